@@ -1,0 +1,139 @@
+"""Splitting a pool with more requests than one task should decide, without changing a result.
+
+The pool's requests are cut into consecutive segments. A segment can be decided on its own once
+its opening counter and its callers' tickets are known, and those follow from the segments before
+it. So all segments are decided at once from guessed openings, new openings are derived from the
+results, and the segments whose opening moved are decided again.
+
+When no opening moves, the result is exact: the first segment's opening is given, and each right
+segment makes the next one's right. That also bounds the passes by the number of segments. In
+practice they number about as many as the times that one seat changes hands, since a wrong guess
+can spread only along such a chain.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.ordered import rows_so_far, running
+from tallyhouse.operators.reservations.rules import IS_RESERVE, IS_WELL_FORMED
+from tallyhouse.operators.reservations.segments import SEGMENT, Segments
+from tallyhouse.sources.scratch import Workspace
+
+# A visit is one person's calls within one segment.
+_VISIT = [*SEGMENT, "pesel"]
+_TICKET_TYPE = "STRUCT<holds: BOOLEAN, idr: STRING>"
+_EFFECT_TYPE = (
+    f"STRUCT<ticket: {_TICKET_TYPE}, turned_away: BOOLEAN, last_turn: BIGINT, counter: BIGINT>"
+)
+
+
+def split_into_segments(
+    calls: DataFrame, pools: DataFrame, tickets: DataFrame, order: Sequence[str], size: int
+) -> Segments:
+    """Cut ``calls`` into segments of ``size`` and find the true opening state of each."""
+    workspace = Workspace(calls.sparkSession)
+    numbered = running(workspace.keep("calls", calls), ["pool_id"], order, sums={"turn": "1"})
+    calls = workspace.keep("calls", numbered.withColumn("segment", F.expr(f"(turn - 1) DIV {size}")))
+
+    contenders = calls.where(IS_WELL_FORMED).select(*_VISIT, "turn", "op", "idr")
+    openings = workspace.keep("openings", _first_openings(calls, pools))
+    visits = workspace.keep("visits", _first_visits(contenders, tickets))
+    while not (stale := openings.where("stale")).isEmpty():
+        trial = _segments(
+            contenders.join(stale, SEGMENT, "left_semi"),
+            stale,
+            visits.join(stale, SEGMENT, "left_semi"),
+        )
+        visits = workspace.keep("visits", _next_visits(visits, _effects(trial.decide(["turn"]))))
+        openings = workspace.keep("openings", _next_openings(openings, visits))
+    return _segments(calls.drop("turn"), openings, visits)
+
+
+def _segments(calls: DataFrame, openings: DataFrame, visits: DataFrame) -> Segments:
+    return Segments(
+        calls,
+        openings.select(*SEGMENT, "max_reservations", "counter"),
+        visits.where("on_entry.holds").select(*_VISIT, "on_entry.idr"),
+    )
+
+
+def _first_openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
+    segments = calls.select(*SEGMENT).distinct().join(pools, "pool_id")
+    return segments.selectExpr(
+        *SEGMENT,
+        "max_reservations",
+        "current_reservations",
+        "current_reservations AS counter",
+        "true AS stale",
+    )
+
+
+def _first_visits(contenders: DataFrame, tickets: DataFrame) -> DataFrame:
+    held = tickets.selectExpr("pool_id", "pesel", "idr", "true AS holds")
+    ticket = "struct(holds IS NOT NULL AS holds, idr)"
+    visits = contenders.select(*_VISIT).distinct().join(held, ["pool_id", "pesel"], "left")
+    return visits.selectExpr(
+        *_VISIT,
+        f"{ticket} AS at_start",
+        f"{ticket} AS on_entry",
+        f"CAST(NULL AS {_EFFECT_TYPE}) AS effect",
+    )
+
+
+def _effects(decided: DataFrame) -> DataFrame:
+    """Per visit: the ticket its last success left, and the counter after its last call."""
+    effect = f"""struct(
+        max_by(struct({IS_RESERVE} AS holds, if({IS_RESERVE}, idr, NULL) AS idr), turn)
+            FILTER (WHERE succeeded) AS ticket,
+        bool_or({IS_RESERVE} AND NOT succeeded AND counter >= max_reservations) AS turned_away,
+        max(turn) AS last_turn,
+        max_by(counter, turn) AS counter)"""
+    return decided.groupBy(*_VISIT).agg(F.expr(effect).alias("new_effect"))
+
+
+def _next_visits(visits: DataFrame, effects: DataFrame) -> DataFrame:
+    """People enter a segment with what their last success left them. One row per segment each."""
+    updated = visits.join(effects, _VISIT, "left").withColumn(
+        "effect", F.coalesce("new_effect", "effect")
+    )
+    earlier_visits = rows_so_far(["pool_id", "pesel"], ["segment"], current=False)
+    carried = F.coalesce(F.last("effect.ticket", ignorenulls=True).over(earlier_visits), "at_start")
+    return updated.withColumn("carried", carried).selectExpr(
+        *_VISIT, "at_start", "carried AS on_entry", "effect", "carried <> on_entry AS moved"
+    )
+
+
+def _next_openings(openings: DataFrame, visits: DataFrame) -> DataFrame:
+    """Pass the counter from segment to segment.
+
+    A segment is taken to turn an opening counter c into min(c + demand, ceiling), where demand
+    includes the people it turned away. That is exact for the opening it was tried with and a good
+    guess for others, and a chain of such steps is a running sum plus a running minimum.
+    """
+    results = visits.groupBy(*SEGMENT).agg(
+        F.expr("max_by(effect.counter, effect.last_turn) AS closing"),
+        F.expr("count_if(effect.turned_away AND NOT on_entry.holds) AS turned_away"),
+        F.expr("bool_or(moved) AS moved"),
+    )
+    highest_possible = "greatest(max_reservations, current_reservations, 0)"
+    steps = openings.join(results, SEGMENT, "left").selectExpr(
+        "*",
+        "coalesce(closing - counter + turned_away, 0) AS demand",
+        f"if(turned_away > 0, closing, {highest_possible}) AS ceiling",
+    )
+    demand_so_far = F.sum("demand").over(rows_so_far(["pool_id"], ["segment"]))
+    earlier_segments = rows_so_far(["pool_id"], ["segment"], current=False)
+    opening = "demand_so_far - demand + least(current_reservations, tightest)"
+    return (
+        steps.withColumn("demand_so_far", demand_so_far)
+        .withColumn("tightest", F.expr("min(ceiling - demand_so_far)").over(earlier_segments))
+        .selectExpr(
+            *SEGMENT,
+            "max_reservations",
+            "current_reservations",
+            f"{opening} AS counter",
+            f"{opening} <> counter OR moved IS TRUE AS stale",
+        )
+    )

@@ -1,0 +1,101 @@
+"""Deciding interleaved reserves and cancels within segments of bounded size.
+
+Whether a cancel works depends on an earlier admission, and later admissions depend on that
+cancel, so this one step has to run in order. Spark partitions and sorts; the loop here only
+carries a counter and the tickets of one segment.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tallyhouse.operators.reservations.rules import IS_RESERVE, IS_WELL_FORMED
+
+SEGMENT = ["pool_id", "segment"]
+
+# What a row asks of the loop. The first two set up a segment; the last cannot change anything.
+_OPEN, _HOLD, _RESERVE, _CANCEL, _WATCH = range(5)
+
+
+class Segments(NamedTuple):
+    """Stretches of a pool's requests, each with the state in which it starts.
+
+    All three tables have ``pool_id`` and ``segment``. A segment of an unknown pool has no opening.
+    """
+
+    calls: DataFrame
+    """Clean reserves and cancels."""
+    openings: DataFrame
+    """One row per segment: ``max_reservations, counter``."""
+    holdings: DataFrame
+    """``pesel, idr`` of the tickets held at the start, at least by the segment's callers."""
+
+    def union(self, other: "Segments") -> "Segments":
+        """The segments of both."""
+        return Segments(*(mine.unionByName(theirs) for mine, theirs in zip(self, other)))
+
+    def decide(self, order: Sequence[str]) -> DataFrame:
+        """The calls with ``succeeded``, ``max_reservations`` and the ``counter`` after each."""
+        step = (
+            f"CASE WHEN NOT {IS_WELL_FORMED} THEN {_WATCH} WHEN {IS_RESERVE} THEN {_RESERVE}"
+            f" WHEN idr IS NULL THEN {_WATCH} ELSE {_CANCEL} END"
+        )
+        rows = self.calls.selectExpr("*", f"{step} AS step")
+        for seeds, kind in ((self.openings, _OPEN), (self.holdings, _HOLD)):
+            rows = rows.unionByName(seeds.selectExpr("*", f"{kind} AS step"), True)
+        in_order = (
+            rows.selectExpr("*", f"least(step, {_RESERVE}) AS phase")
+            .repartition(*SEGMENT)
+            .sortWithinPartitions(*SEGMENT, "phase", *order)
+        )
+        schema = (
+            T.StructType(list(self.calls.schema))
+            .add("succeeded", T.BooleanType())
+            .add("max_reservations", T.LongType())
+            .add("counter", T.LongType())
+        )
+        return in_order.mapInArrow(_decider(self.calls.columns), schema)
+
+
+def _decider(call_columns: Sequence[str]):
+    """The loop, as a closure so that executors need not have this package installed."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = limit = counter = None
+        held: dict[str, str | None] = {}
+        for batch in batches:
+            pools, numbers, steps, people, tokens = (
+                batch[name].to_numpy(zero_copy_only=False).tolist()
+                for name in (*SEGMENT, "step", "pesel", "idr")
+            )
+            successes, limits, counters = [], [], []
+            for row, segment in enumerate(zip(pools, numbers)):
+                if segment != current:
+                    current, held = segment, {}
+                    limit = batch["max_reservations"][row].as_py()
+                    counter = batch["counter"][row].as_py()
+                step = _WATCH if limit is None else steps[row]
+                person, token, succeeded = people[row], tokens[row], False
+                if step == _HOLD:
+                    held[person] = token
+                elif step == _RESERVE and counter < limit and person not in held:
+                    held[person] = token
+                    counter, succeeded = counter + 1, True
+                elif step == _CANCEL and held.get(person) == token:
+                    del held[person]
+                    counter, succeeded = max(counter - 1, 0), True
+                successes.append(succeeded)
+                limits.append(limit)
+                counters.append(counter)
+            yield (
+                batch.select(call_columns)
+                .append_column("succeeded", pa.array(successes, pa.bool_()))
+                .append_column("max_reservations", pa.array(limits, pa.int64()))
+                .append_column("counter", pa.array(counters, pa.int64()))
+                .filter(batch["step"].to_numpy(zero_copy_only=False) >= _RESERVE)
+            )
+
+    return decide
