@@ -1,14 +1,21 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for building small tables, comparing results and stopping jobs half way."""
 
 import math
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.store import Store
 
@@ -67,3 +74,26 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 def reopened(store: Store) -> Store:
     """The store as a newly started job would find it."""
     return Store(store.spark, store.root)
+
+
+@contextmanager
+def failing_commit(after: int = 0):
+    """Expect the job inside to die with its files written, once ``after`` commits have worked."""
+    create_text, commits = files.create_text, count()
+
+    def create_or_fail(*arguments):
+        if next(commits) >= after:
+            raise OSError("simulated stop")
+        create_text(*arguments)
+
+    stopped = pytest.raises((OSError, StreamingQueryException), match="simulated stop")
+    with patch.object(files, "create_text", create_or_fail), stopped:
+        yield
+
+
+def forget_last_batch(store: Store, stream: str) -> None:
+    """Act as if a stream died after storing its last batch but before Spark noted it as done."""
+    notes = Path(store.root, "checkpoints", stream, "commits")
+    last = max(notes.glob("[0-9]*"), key=lambda note: int(note.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
