@@ -1,16 +1,20 @@
 """Safe embedding of names and values in Spark SQL expressions."""
 
+import re
+
 from pyspark.sql.types import DataType
 
 
 def identifier(name: str) -> str:
-    """``name`` as a column name, whatever characters it holds."""
+    """``name`` as a column name. One that Spark would expand as a variable is refused."""
+    if "${" in name:
+        raise ValueError(f"Spark SQL cannot quote the column name {name}")
     return "`" + name.replace("`", "``") + "`"
 
 
 def text_literal(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal, safe from variable substitution too."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
 
 
 def typed_literal(value: object, data_type: DataType) -> str:

@@ -35,8 +35,10 @@ def fit_segments(profiles: DataFrame, segments: int) -> KMeansModel | None:
         return None
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, featuresCol="profile", predictionCol="segment")
-        return means.fit(profiles)
+        # The default block solver fails when there are fewer distinct profiles than segments.
+        return KMeans(
+            k=segments, seed=seed, solver="row", featuresCol="profile", predictionCol="segment"
+        ).fit(profiles)
 
     models = side_by_side(profiles.sparkSession, fit, _SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost)

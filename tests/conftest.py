@@ -5,8 +5,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, for which the optimising JIT compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving exposes any reliance on the session's zone.
@@ -44,6 +41,12 @@ def data(data_root) -> str:
     return str(data_root / os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    tables = awkward_tables(seed=int(os.environ.get("TEST_SEED", "1")))
+    return write_tables(tmp_path_factory.mktemp("awkward"), tables)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -20,11 +20,15 @@ from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.store import Store
 
 
+def arrow_table(schema: str, rows) -> pa.Table:
+    """A table of tuples; ``schema`` is the name of a standard table or a column list."""
+    columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+
+
 def frame(spark, schema: str, rows) -> DataFrame:
-    """A DataFrame of tuples; ``schema`` is the name of a standard table or a column list."""
-    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    """As ``arrow_table``, but a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

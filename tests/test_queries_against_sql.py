@@ -9,8 +9,10 @@ QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
+@pytest.mark.parametrize("tables", ["data", "awkward_data"])
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_query_matches_its_definition(spark, data, name):
+def test_query_matches_its_definition(spark, request, name, tables):
+    data = request.getfixturevalue(tables)
     result = QUERIES[name](spark, data)
     columns, expected = sql(data, DEFINITIONS[name])
     assert result.columns == columns
