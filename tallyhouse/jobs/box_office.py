@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.reservations.admission import cancel_reservations
 from tallyhouse.operators.reservations.reconciliation import counter_findings, repaired_pools
 from tallyhouse.operators.reservations.replay import replay_requests
-from tallyhouse.operators.reservations.rules import CALL_ORDER
+from tallyhouse.operators.reservations.rules import CALL_ORDER, IS_CANCEL
 from tallyhouse.operators.reservations.state import (
     active_reservations,
     attempt_log,
@@ -21,7 +21,7 @@ from tallyhouse.operators.reservations.state import (
     pools_after_cancels,
 )
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import checkpointed, clearing_scratch, written
 from tallyhouse.sources.store import Progress, Store, Table
 from tallyhouse.sources.tables import load_numbers
 
@@ -52,6 +52,7 @@ def decided_requests(store: Store) -> DataFrame:
     return store.read(ATTEMPTS).where("request_seq IS NOT NULL")
 
 
+@clearing_scratch()
 def decide_requests(
     store: Store,
     requests: DataFrame,
@@ -62,20 +63,21 @@ def decide_requests(
 
     ``progress`` is committed along with the new state.
     """
-    blocks = TICKETS.partitions_of(requests)
-    pools, tickets = store.read(POOLS), store.read(TICKETS, blocks)
-    pending = _undecided(store, requests, blocks)
-    outcomes = checkpointed(replay_requests(pending, pools, tickets, order))
-    counters = pool_occupancy(outcomes, pools, order).select(*pools.columns)
-    _record(store, outcomes, counters, blocks, order, progress)
+    reach = _Reach(store, requests)
+    outcomes = written(replay_requests(requests, reach.pools, reach.tickets, order, reach.decided))
+    counters = pool_occupancy(outcomes, reach.pools).drop("admitted", "cancelled")
+    reach.commit(outcomes, counters, order, progress)
 
 
+@clearing_scratch()
 def apply_cancels(store: Store, requests: DataFrame) -> None:
     """Decide and log only the cancels among ``requests``, which needs no sequential step."""
-    blocks = TICKETS.partitions_of(requests)
-    pools, tickets = store.read(POOLS), store.read(TICKETS, blocks)
-    outcomes = checkpointed(cancel_reservations(_undecided(store, requests, blocks), pools, tickets))
-    _record(store, outcomes, pools_after_cancels(outcomes, pools), blocks, CALL_ORDER, None)
+    reach = _Reach(store, requests)
+    if reach.decided is not None:
+        cancels = requests.where(IS_CANCEL).dropDuplicates(["request_seq"])
+        requests = cancels.join(reach.decided, "request_seq", "left_anti")
+    outcomes = written(cancel_reservations(requests, reach.pools, reach.tickets))
+    reach.commit(outcomes, pools_after_cancels(outcomes, reach.pools), CALL_ORDER)
 
 
 def decide_deliveries(store: Store, requests: DataFrame) -> None:
@@ -117,35 +119,44 @@ def pool_sizes(store: Store) -> DataFrame:
     return pools
 
 
-def _undecided(store: Store, requests: DataFrame, blocks: list[str]) -> DataFrame:
-    if store.progress(_LAST_ATTEMPT) is None:
-        return requests
-    # The range lets Parquet skip all of the log but the part that these requests could repeat.
-    lowest, highest = requests.selectExpr("min(request_seq)", "max(request_seq)").first()
-    logged = store.read(ATTEMPTS, blocks).where(F.col("request_seq").between(lowest, highest))
-    return requests.dropDuplicates(["request_seq"]).join(logged, "request_seq", "left_anti")
-
-
-def _record(
-    store: Store,
-    outcomes: DataFrame,
-    counters: DataFrame,
-    blocks: list[str],
-    order: Sequence[str],
-    progress: Progress | None,
-) -> None:
-    last_id = store.progress(_LAST_ATTEMPT)
-    if last_id is None:
-        last_id = store.read(ATTEMPTS).selectExpr("coalesce(max(attempt_id), 0)").first()[0]
-    writes = []
-    if decided := outcomes.count():
-        tickets = active_reservations(outcomes, store.read(TICKETS, blocks), order)
-        writes = [
-            POOLS.replace(counters),
-            TICKETS.replace_partitions(blocks, tickets),
-            ATTEMPTS.append(_as_log(attempt_log(outcomes, last_id, order))),
-        ]
-    store.commit(writes, {_LAST_ATTEMPT: last_id + decided, **(progress or {})})
+class _Reach:
+    """The part of the stored state that a set of requests can touch, found in one scan of them."""
+
+    def __init__(self, store: Store, requests: DataFrame):
+        self._store = store
+        self._blocks, lowest, highest = requests.selectExpr(
+            f"CAST(collect_set({_POOL_BLOCK}) AS ARRAY<STRING>)",
+            "min(request_seq)",
+            "max(request_seq)",
+        ).first()
+        self.pools = store.read(POOLS)
+        self.tickets = store.read(TICKETS, self._blocks)
+        self.decided = None
+        if store.progress(_LAST_ATTEMPT) is not None:
+            # The range lets Parquet skip all of the log but what these requests could repeat.
+            log = store.read(ATTEMPTS, self._blocks)
+            self.decided = log.where(F.col("request_seq").between(lowest, highest))
+
+    def commit(
+        self,
+        outcomes: DataFrame,
+        counters: DataFrame,
+        order: Sequence[str],
+        progress: Progress | None = None,
+    ) -> None:
+        """Store the counters, tickets and log that follow from ``outcomes``."""
+        last_id = self._store.progress(_LAST_ATTEMPT)
+        if last_id is None:
+            last_id = self._store.read(ATTEMPTS).selectExpr("max(attempt_id)").first()[0] or 0
+        writes = []
+        if decided := outcomes.count():
+            tickets = active_reservations(outcomes, self.tickets)
+            writes = [
+                POOLS.replace(counters),
+                TICKETS.replace_partitions(self._blocks, tickets),
+                ATTEMPTS.append(_as_log(attempt_log(outcomes, last_id, order))),
+            ]
+        self._store.commit(writes, {_LAST_ATTEMPT: last_id + decided, **(progress or {})})
 
 
 def _as_log(rows: DataFrame) -> DataFrame:

@@ -7,5 +7,6 @@ The operators share four kinds of table:
 - *requests*: ``request_seq, pool_id, requested_at, op, pesel, idr``, reserves and cancels;
 - *attempts*: ``attempt_id, pool_id, pesel, status, idr, attempt_at, error_msg``, the audit log.
 
-An *outcome* is a request with its ``status`` and ``error_msg``.
+An *outcome* is a request with its ``status``, its ``error_msg`` and a ``turn`` that rises in the
+order in which its pool's requests were decided.
 """

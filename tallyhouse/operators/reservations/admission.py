@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordered import running, running_count
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
+    HOLDER,
     IS_CANCEL,
     IS_RESERVE,
     IS_WELL_FORMED,
+    TICKET,
     clean_requests,
     with_status,
 )
@@ -28,37 +30,27 @@ def admit_reservations(requests: DataFrame, pools: DataFrame, tickets: DataFrame
     The limit is tested against the pool's counter, not against a count of its tickets.
     """
     reserves = requests.where(IS_RESERVE)
-    holder = ["pool_id", "pesel"]
-    claims = first_requests(reserves, holder).join(tickets, holder, "left_anti")
+    claims = first_requests(reserves, HOLDER).join(tickets, HOLDER, "left_anti")
     return seat_in_order(reserves, claims, pools)
 
 
 def admit_single_pool(requests: DataFrame, limit: int) -> DataFrame:
     """The outcomes of all reserves competing for ``limit`` seats, whichever pool they name."""
     reserves = requests.where(IS_RESERVE)
-    marked = checkpointed(_mark_claims(reserves, first_requests(reserves, ["pesel"])))
-    queue = running_count(marked, CALL_ORDER, "place", counted="claims")
-    return with_status(
-        queue,
-        succeeded=f"claims AND place <= {limit:d}",
-        pool_full=f"place >= {limit:d}",
-        no_pool="false",
-    ).drop("claims", "place")
+    claims = checkpointed(first_requests(reserves, ["pesel"]).select("request_seq"))
+    last_seat = running_count(claims, CALL_ORDER, "place").where(f"place = {limit:d}").collect()
+    sold_out = f"request_seq > {last_seat[0].request_seq}" if last_seat else f"{limit:d} <= 0"
+    return _decide(_mark_claims(reserves, claims), pool_full=sold_out, no_pool="false")
 
 
 def cancel_reservations(requests: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
     """The outcomes of the cancels. Only the first to match a ticket's pool, person and token works."""
     cancels = requests.where(IS_CANCEL)
-    ticket = ["pool_id", "pesel", "idr"]
-    presented = first_requests(cancels.where("idr <> ''"), ticket)
-    marked = _mark_claims(cancels, presented.join(tickets, ticket, "left_semi"))
+    presented = first_requests(cancels.where("idr <> ''"), TICKET)
+    marked = _mark_claims(cancels, presented.join(tickets, TICKET, "left_semi"))
     known = pools.selectExpr("pool_id", "true AS known")
-    return with_status(
-        lookup(marked, known, ["pool_id"], spread_by="request_seq"),
-        succeeded="claims",
-        pool_full="false",
-        no_pool="known IS NULL",
-    ).drop("claims", "known")
+    placed = lookup(marked, known, ["pool_id"], spread_by="request_seq")
+    return _decide(placed, pool_full="false", no_pool="known IS NULL").drop("known")
 
 
 def first_requests(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,17 +60,19 @@ def first_requests(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def seat_in_order(reserves: DataFrame, claims: DataFrame, pools: DataFrame) -> DataFrame:
-    """The outcomes of ``reserves``, where those listed in ``claims`` take a seat if one is left."""
-    marked = checkpointed(_mark_claims(reserves, claims))
-    queue = running(
-        marked, ["pool_id"], CALL_ORDER, sums={"place": "int(claims)"}, group_facts=free_seats(pools)
-    )
-    return with_status(
-        queue,
-        succeeded="claims AND place <= free",
-        pool_full="place >= free",
-        no_pool="free IS NULL",
-    ).drop("claims", "place", "free")
+    """The outcomes of ``reserves``, where those listed in ``claims`` take a seat if one is left.
+
+    Only the claims are queued, to find the one that takes each pool's last seat. Every request is
+    then judged by whether it came after that one.
+    """
+    claims = checkpointed(claims.select("pool_id", "request_seq"))
+    seats = free_seats(pools)
+    queue = running(claims, ["pool_id"], CALL_ORDER, sums={"place": "1"}, group_facts=seats)
+    last_seats = queue.where("place = free").selectExpr("pool_id", "request_seq AS last_seat")
+    closings = checkpointed(seats.join(last_seats, "pool_id", "left"))
+    placed = lookup(_mark_claims(reserves, claims), closings, ["pool_id"], spread_by="request_seq")
+    sold_out = "free <= 0 OR request_seq > last_seat"
+    return _decide(placed, pool_full=sold_out, no_pool="free IS NULL").drop("free", "last_seat")
 
 
 def free_seats(pools: DataFrame) -> DataFrame:
@@ -89,5 +83,10 @@ def free_seats(pools: DataFrame) -> DataFrame:
 def _mark_claims(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Clean requests with the flag ``claims``. The join is on a unique key, so it cannot skew."""
     listed = claims.selectExpr("request_seq", "true AS claims")
-    marked = clean_requests(requests).join(listed, "request_seq", "left")
-    return marked.fillna({"claims": False})
+    return clean_requests(requests).join(listed, "request_seq", "left")
+
+
+def _decide(marked: DataFrame, *, pool_full: str, no_pool: str) -> DataFrame:
+    succeeded = f"claims AND ({pool_full}) IS NOT TRUE"
+    outcomes = with_status(marked, succeeded=succeeded, pool_full=pool_full, no_pool=no_pool)
+    return outcomes.selectExpr("* EXCEPT (claims)", "request_seq AS turn")

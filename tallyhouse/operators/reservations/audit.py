@@ -14,9 +14,9 @@ from tallyhouse.operators.reservations.rules import (
     MALFORMED,
     NOT_FOUND,
     POOL_FULL,
+    TICKET,
 )
 
-TICKET = ["pool_id", "pesel", "idr"]
 NAMES_A_TICKET = "(pesel IS NOT NULL AND idr IS NOT NULL)"
 
 _OUTCOME_COUNTS = {

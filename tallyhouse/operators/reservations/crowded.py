@@ -2,8 +2,8 @@
 
 The pool's requests are cut into consecutive segments. A segment can be decided on its own once
 its opening counter and its callers' tickets are known, and those follow from the segments before
-it. So all segments are decided at once from guessed openings, new openings are derived from the
-results, and the segments whose opening moved are decided again.
+it. So all segments are tried at once from guessed openings, new openings are derived from the
+results, and the segments whose opening moved are tried again.
 
 When no opening moves, the result is exact: the first segment's opening is given, and each right
 segment makes the next one's right. That also bounds the passes by the number of segments. In
@@ -17,52 +17,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import rows_so_far, running
-from tallyhouse.operators.reservations.rules import IS_RESERVE, IS_WELL_FORMED
+from tallyhouse.operators.reservations.rules import HOLDER, IS_RESERVE, IS_WELL_FORMED
 from tallyhouse.operators.reservations.segments import SEGMENT, Segments
 from tallyhouse.sources.scratch import Workspace
 
 # A visit is one person's calls within one segment.
 _VISIT = [*SEGMENT, "pesel"]
-_TICKET_TYPE = "STRUCT<holds: BOOLEAN, idr: STRING>"
-_EFFECT_TYPE = (
-    f"STRUCT<ticket: {_TICKET_TYPE}, turned_away: BOOLEAN, last_turn: BIGINT, counter: BIGINT>"
-)
+_EFFECT_TYPE = """STRUCT<
+    ticket: STRUCT<holds: BOOLEAN, idr: STRING>, refusals: BIGINT, turn: BIGINT, counter: BIGINT>"""
 
 
 def split_into_segments(
     calls: DataFrame, pools: DataFrame, tickets: DataFrame, order: Sequence[str], size: int
 ) -> Segments:
-    """Cut ``calls`` into segments of ``size`` and find the true opening state of each."""
+    """Cut distinct ``calls`` into segments of ``size`` and find the true opening state of each."""
     workspace = Workspace(calls.sparkSession)
-    numbered = running(workspace.keep("calls", calls), ["pool_id"], order, sums={"turn": "1"})
-    calls = workspace.keep("calls", numbered.withColumn("segment", F.expr(f"(turn - 1) DIV {size}")))
+    numbered = running(workspace.keep("calls", calls), ["pool_id"], order, sums={"place": "1"})
+    calls = workspace.keep("calls", numbered.selectExpr("*", f"(place - 1) DIV {size} AS segment"))
+    contenders = calls.where(IS_WELL_FORMED).select(*_VISIT, "place", "request_seq", "op", "idr")
+
+    # Most people call within one segment. Only the others can carry a ticket between segments.
+    all_visits = workspace.keep("all_visits", _visits(contenders, tickets))
+    only_visits = all_visits.where("NOT returns").select(*_VISIT, "on_entry")
+    visits = all_visits.where("returns").selectExpr("*", f"CAST(NULL AS {_EFFECT_TYPE}) AS effect")
+    returning = visits.select(*_VISIT, "returns")
+    contenders = workspace.keep("contenders", contenders.join(returning, _VISIT, "left"))
+
+    def holdings() -> DataFrame:
+        entries = only_visits.union(visits.select(*_VISIT, "on_entry"))
+        return entries.where("on_entry.holds").select(*_VISIT, "on_entry.idr")
 
-    contenders = calls.where(IS_WELL_FORMED).select(*_VISIT, "turn", "op", "idr")
     openings = workspace.keep("openings", _first_openings(calls, pools))
-    visits = workspace.keep("visits", _first_visits(contenders, tickets))
-    while not (stale := openings.where("stale")).isEmpty():
-        trial = _segments(
+    # Nothing depends on a pool's last segment, so it is never tried.
+    while not (stale := openings.where("stale AND NOT is_last")).isEmpty():
+        trial = Segments(
             contenders.join(stale, SEGMENT, "left_semi"),
-            stale,
-            visits.join(stale, SEGMENT, "left_semi"),
+            _counters(stale),
+            holdings().join(stale, SEGMENT, "left_semi"),
         )
-        visits = workspace.keep("visits", _next_visits(visits, _effects(trial.decide(["turn"]))))
+        visits = workspace.keep("visits", _next_visits(visits, _effects(trial.decide(["place"]))))
         openings = workspace.keep("openings", _next_openings(openings, visits))
-    return _segments(calls.drop("turn"), openings, visits)
+    return Segments(calls.drop("place"), _counters(openings), holdings())
 
 
-def _segments(calls: DataFrame, openings: DataFrame, visits: DataFrame) -> Segments:
-    return Segments(
-        calls,
-        openings.select(*SEGMENT, "max_reservations", "counter"),
-        visits.where("on_entry.holds").select(*_VISIT, "on_entry.idr"),
-    )
+def _counters(openings: DataFrame) -> DataFrame:
+    return openings.select(*SEGMENT, "max_reservations", "counter")
 
 
 def _first_openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
     segments = calls.select(*SEGMENT).distinct().join(pools, "pool_id")
     return segments.selectExpr(
         *SEGMENT,
+        "segment = max(segment) OVER (PARTITION BY pool_id) AS is_last",
         "max_reservations",
         "current_reservations",
         "current_reservations AS counter",
@@ -70,35 +76,42 @@ def _first_openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _first_visits(contenders: DataFrame, tickets: DataFrame) -> DataFrame:
-    held = tickets.selectExpr("pool_id", "pesel", "idr", "true AS holds")
+def _visits(contenders: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every visit, guessed to begin with the person's starting ticket.
+
+    Here and below, a person's window has at most one row per segment.
+    """
+    held = tickets.selectExpr(*HOLDER, "idr", "true AS holds")
     ticket = "struct(holds IS NOT NULL AS holds, idr)"
-    visits = contenders.select(*_VISIT).distinct().join(held, ["pool_id", "pesel"], "left")
+    visits = contenders.select(*_VISIT).distinct().join(held, HOLDER, "left")
     return visits.selectExpr(
         *_VISIT,
+        "count(*) OVER (PARTITION BY pool_id, pesel) > 1 AS returns",
         f"{ticket} AS at_start",
         f"{ticket} AS on_entry",
-        f"CAST(NULL AS {_EFFECT_TYPE}) AS effect",
     )
 
 
 def _effects(decided: DataFrame) -> DataFrame:
-    """Per visit: the ticket its last success left, and the counter after its last call."""
+    """Per visit: the ticket that its last success left, and the counter after its last call.
+
+    The people who do not return are summed up as one visit per segment, without a person.
+    """
     effect = f"""struct(
         max_by(struct({IS_RESERVE} AS holds, if({IS_RESERVE}, idr, NULL) AS idr), turn)
-            FILTER (WHERE succeeded) AS ticket,
-        bool_or({IS_RESERVE} AND NOT succeeded AND counter >= max_reservations) AS turned_away,
-        max(turn) AS last_turn,
+            FILTER (WHERE succeeded AND returns) AS ticket,
+        count_if({IS_RESERVE} AND NOT succeeded AND counter >= max_reservations) AS refusals,
+        max(turn) AS turn,
         max_by(counter, turn) AS counter)"""
-    return decided.groupBy(*_VISIT).agg(F.expr(effect).alias("new_effect"))
+    visits = decided.withColumn("pesel", F.expr("if(returns, pesel, '')")).groupBy(*_VISIT)
+    return visits.agg(F.expr(effect).alias("new_effect"))
 
 
 def _next_visits(visits: DataFrame, effects: DataFrame) -> DataFrame:
-    """People enter a segment with what their last success left them. One row per segment each."""
-    updated = visits.join(effects, _VISIT, "left").withColumn(
-        "effect", F.coalesce("new_effect", "effect")
-    )
-    earlier_visits = rows_so_far(["pool_id", "pesel"], ["segment"], current=False)
+    """People enter a segment with whatever their last success before it left them."""
+    latest = F.coalesce("new_effect", "effect")
+    updated = visits.join(effects, _VISIT, "full").withColumn("effect", latest)
+    earlier_visits = rows_so_far(HOLDER, ["segment"], current=False)
     carried = F.coalesce(F.last("effect.ticket", ignorenulls=True).over(earlier_visits), "at_start")
     return updated.withColumn("carried", carried).selectExpr(
         *_VISIT, "at_start", "carried AS on_entry", "effect", "carried <> on_entry AS moved"
@@ -112,9 +125,12 @@ def _next_openings(openings: DataFrame, visits: DataFrame) -> DataFrame:
     includes the people it turned away. That is exact for the opening it was tried with and a good
     guess for others, and a chain of such steps is a running sum plus a running minimum.
     """
+    unserved = """CASE
+        WHEN on_entry IS NULL THEN effect.refusals
+        WHEN NOT on_entry.holds THEN int(effect.refusals > 0) END"""
     results = visits.groupBy(*SEGMENT).agg(
-        F.expr("max_by(effect.counter, effect.last_turn) AS closing"),
-        F.expr("count_if(effect.turned_away AND NOT on_entry.holds) AS turned_away"),
+        F.expr("max_by(effect.counter, effect.turn) AS closing"),
+        F.expr(f"coalesce(sum({unserved}), 0) AS turned_away"),
         F.expr("bool_or(moved) AS moved"),
     )
     highest_possible = "greatest(max_reservations, current_reservations, 0)"
@@ -131,6 +147,7 @@ def _next_openings(openings: DataFrame, visits: DataFrame) -> DataFrame:
         .withColumn("tightest", F.expr("min(ceiling - demand_so_far)").over(earlier_segments))
         .selectExpr(
             *SEGMENT,
+            "is_last",
             "max_reservations",
             "current_reservations",
             f"{opening} AS counter",

@@ -9,12 +9,12 @@ from tallyhouse.operators.reservations.replay import replay_requests
 from tallyhouse.operators.reservations.rules import (
     ARRIVAL_ORDER,
     CALL_ORDER,
+    HOLDER,
     IS_DONE,
     IS_RESERVE,
     IS_WELL_FORMED,
     POOL_FULL,
 )
-from tallyhouse.operators.reservations.state import HOLDER
 from tallyhouse.sources.scratch import checkpointed
 
 _TURNED_AWAY = f"status = {POOL_FULL} AND {IS_WELL_FORMED}"

@@ -19,6 +19,8 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.session import task_rows
 from tallyhouse.sources.scratch import Workspace, checkpointed
 
+_CLAIM = ["pool_id", "request_seq"]
+
 
 def admit_one_ticket_overall(
     requests: DataFrame, pools: DataFrame, tickets: DataFrame
@@ -40,7 +42,7 @@ def admit_one_ticket_overall(
     for number in count():
         alive = workspace.keep(f"alive{number}", _settle(claims, seats))
         won = alive.where("wins")
-        winners.append(won.select("request_seq"))
+        winners.append(won.select(*_CLAIM))
         seats = _seats_left(seats, won)
         claims = workspace.keep("claims", _without_people(alive.drop("wins"), won.select("pesel")))
         if claims.count() <= task_rows(spark):
@@ -81,19 +83,19 @@ def _seats_left(seats: DataFrame, won: DataFrame) -> DataFrame:
 
 
 def _decide_in_order(claims: DataFrame) -> DataFrame:
-    """The ``request_seq`` of the winners among claims that are few enough for one task."""
+    """The winners among claims that are few enough for one task."""
 
     def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seats, seated = {}, set()
         for batch in batches:
             wins = []
-            for claim in batch.to_pylist():
-                pool, person = claim["pool_id"], claim["pesel"]
-                wins.append(seats.setdefault(pool, claim["free"]) > 0 and person not in seated)
+            columns = (batch[name].to_pylist() for name in ("pool_id", "pesel", "free"))
+            for pool, person, free in zip(*columns):
+                wins.append(seats.setdefault(pool, free) > 0 and person not in seated)
                 if wins[-1]:
                     seats[pool] -= 1
                     seated.add(person)
-            yield batch.filter(pa.array(wins, pa.bool_())).select(["request_seq"])
+            yield batch.filter(pa.array(wins, pa.bool_())).select(_CLAIM)
 
     in_order = claims.repartition(1).sortWithinPartitions(*CALL_ORDER)
-    return in_order.mapInArrow(winners, claims.select("request_seq").schema)
+    return in_order.mapInArrow(winners, claims.select(*_CLAIM).schema)

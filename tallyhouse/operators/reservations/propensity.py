@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reservations.audit import NAMES_A_TICKET, TICKET
-from tallyhouse.operators.reservations.rules import IS_GRANT, IS_RELEASE
+from tallyhouse.operators.reservations.audit import NAMES_A_TICKET
+from tallyhouse.operators.reservations.rules import IS_GRANT, IS_RELEASE, TICKET
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import checkpointed
 

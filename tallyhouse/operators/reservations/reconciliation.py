@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reservations.audit import NAMES_A_TICKET, TICKET
-from tallyhouse.operators.reservations.rules import IS_DONE, IS_GRANT
+from tallyhouse.operators.reservations.audit import NAMES_A_TICKET
+from tallyhouse.operators.reservations.rules import IS_DONE, IS_GRANT, TICKET
 
 
 def counter_findings(pools: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
     IS_CANCEL,
     IS_RESERVE,
-    clean_requests,
+    blanks_as_null,
     with_status,
 )
 from tallyhouse.operators.reservations.segments import Segments
@@ -17,24 +17,38 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.session import task_rows
 from tallyhouse.sources.scratch import checkpointed
 
+# Splitting takes about this many passes, so a pool of fewer segments is quicker decided whole.
+_LEAST_SEGMENTS = 8
+
 
 def replay_requests(
-    requests: DataFrame, pools: DataFrame, tickets: DataFrame, order: Sequence[str] = CALL_ORDER
+    requests: DataFrame,
+    pools: DataFrame,
+    tickets: DataFrame,
+    order: Sequence[str] = CALL_ORDER,
+    already_decided: DataFrame | None = None,
 ) -> DataFrame:
     """The outcomes of deciding each pool's reserves and cancels one by one, in ``order``.
 
-    A cancel frees both the seat and the person. Other operations are ignored and repeated rows
-    count once. Each outcome also has the pool's ``max_reservations`` and its ``counter`` after
-    the request; both are null for an unknown pool.
+    A cancel frees both the seat and the person. Repeated rows count once. Other operations are
+    ignored, and so is any ``request_seq`` in ``already_decided``. Each outcome also has the pool's
+    ``max_reservations`` and its ``counter`` after the request; both are null for an unknown pool.
 
-    An ordinary pool is one segment, decided by one task. A pool beyond the task limit is split.
+    An ordinary pool is one segment, so its requests, counter and tickets meet in a single shuffle.
+    A crowded pool, found by counting first, is split over many tasks.
     """
-    calls = requests.where(f"{IS_RESERVE} OR {IS_CANCEL}")
-    limit = task_rows(requests.sparkSession)
+    calls = blanks_as_null(requests.where(f"{IS_RESERVE} OR {IS_CANCEL}"))
+    size = task_rows(requests.sparkSession)
     loads = calls.select("pool_id").union(tickets.select("pool_id")).groupBy("pool_id").count()
-    crowded = loads.where(f"count > {limit}").select("pool_id")
+    crowded = loads.where(f"count > {_LEAST_SEGMENTS * size}").select("pool_id")
+
+    def pending(rows: DataFrame) -> DataFrame:
+        if already_decided is None:
+            return rows
+        return rows.join(already_decided, "request_seq", "left_anti")
+
     if crowded.isEmpty():
-        segments = _whole_pools(calls, pools, tickets)
+        segments = _whole_pools(pending(calls), pools, tickets)
     else:
         crowded = checkpointed(crowded)
 
@@ -42,12 +56,14 @@ def replay_requests(
             return lookup(rows, crowded, ["pool_id"], spread_by=spread_by, how=how)
 
         ordinary = _whole_pools(
-            pick(calls, "request_seq", "left_anti"),
+            pending(pick(calls, "request_seq", "left_anti")),
             pools.join(crowded, "pool_id", "left_anti"),
             pick(tickets, "pesel", "left_anti"),
         )
-        busy_calls = clean_requests(pick(calls, "request_seq", "left_semi"))
-        segments = ordinary.union(split_into_segments(busy_calls, pools, tickets, order, limit))
+        # Copies of one request may be what crowds the pool, so here they go before anything else.
+        busy = pending(pick(calls, "request_seq", "left_semi").dropDuplicates(["request_seq"]))
+        held = pick(tickets, "pesel", "left_semi")
+        segments = ordinary.union(split_into_segments(busy, pools, held, order, size))
 
     return with_status(
         segments.decide(order),
@@ -60,7 +76,7 @@ def replay_requests(
 def _whole_pools(calls: DataFrame, pools: DataFrame, tickets: DataFrame) -> Segments:
     only = "0L AS segment"
     return Segments(
-        clean_requests(calls).selectExpr("*", only),
+        calls.selectExpr("*", only),
         pools.selectExpr("pool_id", only, "max_reservations", "current_reservations AS counter"),
         tickets.selectExpr("pool_id", only, "pesel", "idr"),
     )

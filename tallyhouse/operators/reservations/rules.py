@@ -18,6 +18,10 @@ ALREADY_HELD = 3
 NOT_FOUND = 4
 ERROR = 9
 
+# The columns that identify a person in a pool, and a ticket.
+HOLDER = ["pool_id", "pesel"]
+TICKET = [*HOLDER, "idr"]
+
 # The orders in which requests can be decided.
 CALL_ORDER = ("request_seq",)
 ARRIVAL_ORDER = ("batch_no", "request_seq")
@@ -49,10 +53,14 @@ _DECISIONS = (
 )
 
 
+def blanks_as_null(requests: DataFrame) -> DataFrame:
+    """Requests with an empty person or token as null. Nothing is trimmed."""
+    return requests.withColumns({name: F.expr(empty_as_null(name)) for name in ("pesel", "idr")})
+
+
 def clean_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with an empty person or token as null. Nothing is trimmed."""
-    blanked = {name: F.expr(empty_as_null(name)) for name in ("pesel", "idr")}
-    return requests.dropDuplicates(["request_seq"]).withColumns(blanked)
+    """Each request once, with blanks as null."""
+    return blanks_as_null(requests.dropDuplicates(["request_seq"]))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ SEGMENT = ["pool_id", "segment"]
 
 # What a row asks of the loop. The first two set up a segment; the last cannot change anything.
 _OPEN, _HOLD, _RESERVE, _CANCEL, _WATCH = range(5)
+_TURNS_PER_SEGMENT = 2**32
 
 
 class Segments(NamedTuple):
@@ -27,7 +28,7 @@ class Segments(NamedTuple):
     """
 
     calls: DataFrame
-    """Clean reserves and cancels."""
+    """Reserves and cancels, with blanks as null. Copies of a request must share a segment."""
     openings: DataFrame
     """One row per segment: ``max_reservations, counter``."""
     holdings: DataFrame
@@ -38,7 +39,7 @@ class Segments(NamedTuple):
         return Segments(*(mine.unionByName(theirs) for mine, theirs in zip(self, other)))
 
     def decide(self, order: Sequence[str]) -> DataFrame:
-        """The calls with ``succeeded``, ``max_reservations`` and the ``counter`` after each."""
+        """Each call once, with ``turn, succeeded, max_reservations`` and the ``counter`` after."""
         step = (
             f"CASE WHEN NOT {IS_WELL_FORMED} THEN {_WATCH} WHEN {IS_RESERVE} THEN {_RESERVE}"
             f" WHEN idr IS NULL THEN {_WATCH} ELSE {_CANCEL} END"
@@ -53,6 +54,7 @@ class Segments(NamedTuple):
         )
         schema = (
             T.StructType(list(self.calls.schema))
+            .add("turn", T.LongType())
             .add("succeeded", T.BooleanType())
             .add("max_reservations", T.LongType())
             .add("counter", T.LongType())
@@ -66,36 +68,48 @@ def _decider(call_columns: Sequence[str]):
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = limit = counter = None
         held: dict[str, str | None] = {}
+        seen: set[int] = set()
         for batch in batches:
             pools, numbers, steps, people, tokens = (
                 batch[name].to_numpy(zero_copy_only=False).tolist()
                 for name in (*SEGMENT, "step", "pesel", "idr")
             )
-            successes, limits, counters = [], [], []
+            seqs = batch["request_seq"].fill_null(0).to_numpy().tolist()
+            rows, turns, successes, limits, counters = [], [], [], [], []
             for row, segment in enumerate(zip(pools, numbers)):
                 if segment != current:
-                    current, held = segment, {}
+                    current, held, seen = segment, {}, set()
                     limit = batch["max_reservations"][row].as_py()
                     counter = batch["counter"][row].as_py()
-                step = _WATCH if limit is None else steps[row]
-                person, token, succeeded = people[row], tokens[row], False
+                step, person, token = steps[row], people[row], tokens[row]
                 if step == _HOLD:
                     held[person] = token
-                elif step == _RESERVE and counter < limit and person not in held:
-                    held[person] = token
-                    counter, succeeded = counter + 1, True
-                elif step == _CANCEL and held.get(person) == token:
+                if step < _RESERVE or seqs[row] in seen:
+                    continue
+                seen.add(seqs[row])
+
+                if limit is None:
+                    succeeded = False
+                elif step == _RESERVE:
+                    if succeeded := counter < limit and person not in held:
+                        held[person] = token
+                        counter += 1
+                elif succeeded := step == _CANCEL and held.get(person) == token:
                     del held[person]
-                    counter, succeeded = max(counter - 1, 0), True
+                    counter = max(counter - 1, 0)
+
+                rows.append(row)
+                turns.append(numbers[row] * _TURNS_PER_SEGMENT + len(seen))
                 successes.append(succeeded)
                 limits.append(limit)
                 counters.append(counter)
             yield (
                 batch.select(call_columns)
+                .take(pa.array(rows, pa.int64()))
+                .append_column("turn", pa.array(turns, pa.int64()))
                 .append_column("succeeded", pa.array(successes, pa.bool_()))
                 .append_column("max_reservations", pa.array(limits, pa.int64()))
                 .append_column("counter", pa.array(counters, pa.int64()))
-                .filter(batch["step"].to_numpy(zero_copy_only=False) >= _RESERVE)
             )
 
     return decide

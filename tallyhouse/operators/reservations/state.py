@@ -6,30 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import running_count
-from tallyhouse.operators.reservations.rules import CALL_ORDER, IS_CANCEL, IS_DONE, IS_RESERVE
+from tallyhouse.operators.reservations.rules import (
+    CALL_ORDER,
+    IS_CANCEL,
+    IS_DONE,
+    IS_RESERVE,
+    TICKET,
+)
 from tallyhouse.operators.skew import lookup
 
-HOLDER = ["pool_id", "pesel"]
 
-
-def last_by(value: str, order: Sequence[str]) -> str:
-    """The aggregate that picks ``value`` from the last row in ``order``."""
-    return f"max_by({value}, struct({', '.join(order)}))"
-
-
-def active_reservations(
-    outcomes: DataFrame, tickets: DataFrame, order: Sequence[str] = CALL_ORDER
-) -> DataFrame:
-    """The tickets held after ``outcomes``: each person's last success in a pool decides."""
-    success = f"struct({IS_RESERVE} AS holds, idr, requested_at AS created_at)"
-    latest = outcomes.where(IS_DONE).groupBy(*HOLDER).agg(F.expr(f"{last_by(success, order)} AS now"))
-    before = tickets.selectExpr(*HOLDER, "struct(true AS holds, idr, created_at) AS before")
-    merged = before.join(latest, HOLDER, "full").withColumn("ticket", F.coalesce("now", "before"))
-    return merged.where("ticket.holds").select(*HOLDER, "ticket.idr", "ticket.created_at")
+def active_reservations(outcomes: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The tickets held after ``outcomes``: those issued more often than they were cancelled."""
+    changes = outcomes.where(IS_DONE).selectExpr(
+        *TICKET, f"if({IS_RESERVE}, 1, -1) AS change", "requested_at AS created_at", "turn"
+    )
+    starting = tickets.selectExpr(*TICKET, "1 AS change", "created_at", "NULL AS turn")
+    balances = (
+        changes.union(starting)
+        .groupBy(*TICKET)
+        .agg(
+            F.expr("coalesce(max_by(created_at, turn), max(created_at)) AS created_at"),
+            F.expr("sum(change) > 0 AS held"),
+        )
+    )
+    return balances.where("held").drop("held")
 
 
 def pool_activity(
-    outcomes: DataFrame, keys: Sequence[str] = ("pool_id",), order: Sequence[str] = CALL_ORDER
+    outcomes: DataFrame, keys: Sequence[str] = ("pool_id",), turn: str = "turn"
 ) -> DataFrame:
     """``requests, admitted, cancelled, closing_counter`` of a replay, for known pools only."""
     return (
@@ -39,16 +44,14 @@ def pool_activity(
             F.expr("count(*) AS requests"),
             F.expr(f"count_if({IS_DONE} AND {IS_RESERVE}) AS admitted"),
             F.expr(f"count_if({IS_DONE} AND {IS_CANCEL}) AS cancelled"),
-            F.expr(f"{last_by('counter', order)} AS closing_counter"),
+            F.expr(f"max_by(counter, {turn}) AS closing_counter"),
         )
     )
 
 
-def pool_occupancy(
-    outcomes: DataFrame, pools: DataFrame, order: Sequence[str] = CALL_ORDER
-) -> DataFrame:
+def pool_occupancy(outcomes: DataFrame, pools: DataFrame) -> DataFrame:
     """Every pool after a replay, with the numbers ``admitted`` and ``cancelled``."""
-    return pools.join(pool_activity(outcomes, order=order), "pool_id", "left").selectExpr(
+    return pools.join(pool_activity(outcomes), "pool_id", "left").selectExpr(
         "pool_id",
         "max_reservations",
         "coalesce(closing_counter, current_reservations) AS current_reservations",
@@ -77,4 +80,4 @@ def lookup_reservations(tickets: DataFrame, people: DataFrame) -> DataFrame:
     """``pool_id, pesel, idr`` of every ticket held by someone whose ``pesel`` is in ``people``."""
     listed = people.select("pesel").where("pesel <> ''").distinct()
     found = lookup(tickets, listed, ["pesel"], spread_by="pool_id", how="left_semi")
-    return found.select(*HOLDER, "idr")
+    return found.select(*TICKET)

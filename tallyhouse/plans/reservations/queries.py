@@ -89,7 +89,8 @@ def replay_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide one delivery per run from stored state; return each run's activity per pool."""
     store = _open_office(spark, data_dir)
     box_office.decide_deliveries(store, read_table(spark, data_dir, "res_request"))
-    return state.pool_activity(box_office.decided_requests(store), ["batch_no", "pool_id"])
+    log = box_office.decided_requests(store)
+    return state.pool_activity(log, ["batch_no", "pool_id"], turn="attempt_id")
 
 
 def admission_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 TASK_ROWS = "spark.tallyhouse.taskRows"
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 
-_DEFAULT_TASK_ROWS = 1_000_000
+_DEFAULT_TASK_ROWS = 500_000
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SETTINGS = {
@@ -45,7 +45,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may work through in sequence."""
+    """The size of the pieces into which work that must run in sequence is cut."""
     return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
 
 

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from tallyhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_workspaces_to_clear: ContextVar[list["Workspace"]] = ContextVar("workspaces_to_clear")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,11 +31,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that several later steps read."""
+    """Compute ``rows`` once, for a narrow result that several later steps read."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As ``checkpointed``, but to Parquet: for wide rows of which later steps read only parts."""
+    return Workspace(rows.sparkSession).keep("rows", rows)
+
+
 class Workspace:
     """Named working tables for a loop, each replaced pass after pass.
 
@@ -41,6 +51,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._written: dict[str, str] = {}
+        _workspaces_to_clear.get([]).append(self)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The previous table of that name becomes invalid."""
@@ -59,3 +70,15 @@ class Workspace:
         if name in self._written:
             system, location = files.locate(self._spark, self._written.pop(name))
             system.delete(location, True)
+
+
+@contextmanager
+def clearing_scratch() -> Iterator[None]:
+    """On leaving, clear the workspaces made inside, so that repeated jobs do not pile them up."""
+    token = _workspaces_to_clear.set(workspaces := [])
+    try:
+        yield
+    finally:
+        _workspaces_to_clear.reset(token)
+        for workspace in workspaces:
+            workspace.clear()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.jobs.box_office import decide_requests
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.reservations.rules import ARRIVAL_ORDER
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import written
 from tallyhouse.sources.store import Progress, Store
 from tallyhouse.streaming.sink import start_stream
 
@@ -44,7 +44,7 @@ def start_concurrent_admission(
     def apply(batch: DataFrame, progress: Progress) -> None:
         queued = running(batch, ["channel"], ARRIVAL_ORDER, sums={"place": "1"})
         merged = queued.withColumn("served", F.expr(f"place * {len(channels)} + channel"))
-        decide_requests(store, checkpointed(merged.drop("place", "channel")), ["served"], progress)
+        decide_requests(store, written(merged.drop("place", "channel")), ["served"], progress)
 
     union = reduce(DataFrame.unionByName, labelled)
     return start_stream(store, "concurrent_admission", union, apply, every=every)

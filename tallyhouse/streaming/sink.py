@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.scratch import Workspace
+from tallyhouse.sources.scratch import Workspace, clearing_scratch
 from tallyhouse.sources.store import Progress, Store
 
 
@@ -27,14 +27,11 @@ def start_stream(
     key = f"stream {name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        workspace = Workspace(store.spark)
-        try:
+        with clearing_scratch():
             # Even a repeated batch must be read in full, or stateful operators would not advance.
-            rows = workspace.keep("batch", batch)
+            rows = Workspace(store.spark).keep("batch", batch)
             if batch_id > store.progress(key, -1):
                 apply(rows, {key: batch_id})
-        finally:
-            workspace.clear()
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -150,7 +150,7 @@ def test_random_logs_match_the_sequential_office(spark, configure, seed):
 def test_splitting_crowded_pools_changes_nothing(
     spark, configure, seed, people, order, sort, broadcast_bytes
 ):
-    configure(TASK_ROWS, 35)
+    configure(TASK_ROWS, 5)
     configure(BROADCAST_BYTES, broadcast_bytes)
     scenario = Scenario.random(seed, people=people)
     requests, pools, tickets = scenario.frames(spark)
@@ -158,7 +158,7 @@ def test_splitting_crowded_pools_changes_nothing(
     outcomes = replay_requests(requests, pools, tickets, order)
 
     assert_rows(outcomes.select(*OUTCOME), office.outcomes(sort(scenario.requests)))
-    assert_rows(pool_occupancy(outcomes, pools, order).select(*pools.columns), office.pool_rows())
+    assert_rows(pool_occupancy(outcomes, pools).select(*pools.columns), office.pool_rows())
 
 
 def test_one_seat_handed_on_through_every_segment(spark):
