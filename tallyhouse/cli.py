@@ -17,7 +17,7 @@ from tallyhouse.plans import named_queries
 from tallyhouse.plans.dates import RANKING_PERIOD
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.sources.tables import check_tables, read_table, stream_table
+from tallyhouse.sources.tables import available_tables, check_tables, read_table, stream_table
 from tallyhouse.streaming import admission, traffic
 from tallyhouse.streaming import sales as sales_streams
 from tallyhouse.streaming.landing import Landing
@@ -27,6 +27,7 @@ _ARGUMENTS = {
     "input": {"help": "folder that holds the input tables"},
     "output": {"help": "folder of the store that the job keeps"},
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "one of %(choices)s"},
+    "statement": {"help": "a Spark SQL query"},
     "table": {"help": "name of a stored table"},
     "pool": {"type": int, "help": "id of the pool"},
     "landing": {"help": "folder into which whole deliveries are moved"},
@@ -39,12 +40,17 @@ _ARGUMENTS = {
         "default": (RANKING_PERIOD.start, RANKING_PERIOD.end),
         "help": "period for best sellers, END excluded (default: February 2024)",
     },
-    "--packs": {"type": int, "nargs": 2, "metavar": ("OLD", "NEW"), "help": "default: the last two"},
+    "--packs": {
+        "type": int,
+        "nargs": 2,
+        "metavar": ("OLD", "NEW"),
+        "help": "packs to compare (default: the last two)",
+    },
     "--diff": {"action": "store_true", "help": "also replace the table of changed cells"},
     "--delivery": {"required": True, "help": "name of the delivery; each name is loaded once"},
     "--by-delivery": {"action": "store_true", "help": "commit after every batch_no"},
     "--gap": {"type": int, "default": 600, "help": "seconds of silence that end a session"},
-    "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up, stop)"},
+    "--every": {"help": "keep running at this interval, such as '1 minute' (default: run once)"},
     "--to": {"help": "new folder for the whole result, as Parquet (default: print the first rows)"},
 }
 
@@ -197,6 +203,13 @@ def _monthly_report(call: Call) -> None:
     reports.store_monthly_report(call.store, sales, employees, call.as_of)
 
 
+@_command("refresh-report", "input", "output", "--as-of")
+def _refresh_report(call: Call) -> None:
+    """Update the stored monthly report for merged changes and for a new month."""
+    sales, employees = as_sales(call.sales()), as_employees(call.employees())
+    reports.refresh_monthly_report(call.store, sales, employees, call.as_of)
+
+
 @_command("top-sellers", "input", "output", "--period")
 def _top_sellers(call: Call) -> None:
     """Store each region's best seller for a period."""
@@ -214,11 +227,12 @@ def _stream_packs(call: Call) -> None:
 @_command("stream-admission", "input", "output", "channels", "--every")
 def _stream_admission(call: Call) -> None:
     """Decide the requests that land in one folder, or in several at once."""
-    streams = [Landing(call.spark, path, "res_request").stream() for path in call.arguments.channels]
+    store, channels, every = call.box_office(), call.arguments.channels, call.arguments.every
+    streams = [Landing(call.spark, folder, "res_request").stream() for folder in channels]
     if len(streams) == 1:
-        query = admission.start_admission(call.box_office(), streams[0], call.arguments.every)
+        query = admission.start_admission(store, streams[0], every)
     else:
-        query = admission.start_concurrent_admission(call.box_office(), streams, call.arguments.every)
+        query = admission.start_concurrent_admission(store, streams, every)
     query.awaitTermination()
 
 
@@ -269,6 +283,19 @@ def _query(call: Call) -> None:
     call.emit(named_queries()[call.arguments.query](call.spark, call.arguments.input))
 
 
+@_command("sql", "statement", "input", "--as-of", "--period", "--to")
+def _sql(call: Call) -> None:
+    """Run SQL over the inputs and the views monthly_sales_report and top_seller_per_region."""
+    tables = {name: call.table(name) for name in available_tables(call.spark, call.arguments.input)}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    if {"sprzedaz", "pracownicy", "regiony"} <= set(tables):
+        sales, employees = as_sales(tables["sprzedaz"]), as_employees(tables["pracownicy"])
+        reports.monthly_report_view(sales, employees, call.as_of)
+        reports.top_sellers_view(sales, employees, as_regions(tables["regiony"]), call.period)
+    call.emit(call.spark.sql(call.arguments.statement))
+
+
 @_command("export", "output", "table", "--to")
 def _export(call: Call) -> None:
     """Print a stored table, or copy it to a plain Parquet folder."""

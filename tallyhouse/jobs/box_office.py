@@ -32,8 +32,8 @@ POOLS = Table("counters")
 TICKETS = Table("tickets", partition="pool_block", derived_as=_POOL_BLOCK)
 ATTEMPTS = Table("attempts", partition="pool_block", derived_as=_POOL_BLOCK)
 
-# The added columns are null in rows that the log inherited.
-_LOG_SCHEMA = f"{SCHEMAS['res_attempt']}, request_seq BIGINT, op STRING, batch_no INT, counter BIGINT"
+# What the stored log adds to an attempt. These are null in rows that it inherited.
+_DECISION_COLUMNS = "request_seq BIGINT, op STRING, batch_no INT, counter BIGINT"
 
 _LAST_ATTEMPT = "last attempt id"
 _LAST_BATCH = "last request batch"
@@ -42,8 +42,8 @@ _LAST_BATCH = "last request batch"
 def open_box_office(
     store: Store, pools: DataFrame, tickets: DataFrame, attempts: DataFrame | None = None
 ) -> None:
-    """Copy in the starting state, unless the store already has one."""
-    log = pools.limit(0) if attempts is None else attempts
+    """Copy in the starting state, unless the store has one. By default the log starts empty."""
+    log = pools.select("pool_id").limit(0) if attempts is None else attempts
     store.seed({POOLS: pools, TICKETS: tickets, ATTEMPTS: _as_log(log)})
 
 
@@ -85,7 +85,8 @@ def decide_deliveries(store: Store, requests: DataFrame) -> None:
     finished = store.progress(_LAST_BATCH)
     waiting = requests if finished is None else requests.where(f"batch_no > {finished}")
     for number in load_numbers(waiting, "batch_no"):
-        decide_requests(store, waiting.where(f"batch_no = {number}"), progress={_LAST_BATCH: number})
+        delivery = waiting.where(f"batch_no = {number}")
+        decide_requests(store, delivery, progress={_LAST_BATCH: number})
 
 
 def reset_pool(store: Store, pool_id: int) -> None:
@@ -160,4 +161,4 @@ class _Reach:
 
 
 def _as_log(rows: DataFrame) -> DataFrame:
-    return rows.to(StructType.fromDDL(_LOG_SCHEMA))
+    return rows.to(StructType.fromDDL(f"{SCHEMAS['res_attempt']}, {_DECISION_COLUMNS}"))

@@ -21,9 +21,10 @@ from tallyhouse.operators.sales.ranking import top_seller_per_region
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.operators.snapshots.comparison import snapshot_status
 from tallyhouse.sources.scratch import checkpointed
-from tallyhouse.sources.store import Store, Table
+from tallyhouse.sources.store import Store, Table, Write
 
 MONTHLY_REPORT = Table("monthly_report", partition="year_month")
+OUTDATED_ROWS = Table("outdated_report_rows")
 TOP_SELLERS = Table("top_sellers")
 
 _REPORT_KEY = ["employee_id", "year_month"]
@@ -59,7 +60,8 @@ def store_monthly_report(
     store: Store, sales: DataFrame, employees: DataFrame, as_of: date | None = None
 ) -> None:
     """Replace the stored monthly report by a full rebuild."""
-    store.commit([MONTHLY_REPORT.replace(monthly_sales_report(sales, employees, as_of))])
+    report = monthly_sales_report(sales, employees, as_of)
+    store.commit([MONTHLY_REPORT.replace(report), *store.emptying(OUTDATED_ROWS)])
 
 
 def store_top_sellers(
@@ -69,24 +71,30 @@ def store_top_sellers(
     store.commit([TOP_SELLERS.replace(top_seller_per_region(sales, employees, regions, period))])
 
 
+def mark_outdated(store: Store, cells: DataFrame | None = None) -> list[Write]:
+    """The writes that tell the next refresh which rows of a stored report to sum again.
+
+    ``cells`` lists the ``employee_id, month_start`` whose sales changed; by default, all did.
+    """
+    if not store.has(MONTHLY_REPORT):
+        return []
+    rows = store.read(MONTHLY_REPORT) if cells is None else cells.selectExpr("*", YEAR_MONTH)
+    return [OUTDATED_ROWS.append(rows.select(*_REPORT_KEY))]
+
+
 def refresh_monthly_report(
-    store: Store,
-    sales: DataFrame,
-    employees: DataFrame,
-    touched: DataFrame,
-    as_of: date | None = None,
+    store: Store, sales: DataFrame, employees: DataFrame, as_of: date | None = None
 ) -> None:
     """Bring the stored report to what a full rebuild from ``sales`` would give.
 
-    ``touched`` lists the ``employee_id, month_start`` whose sales changed since it was stored.
-    Only those rows and the ones that are new to the report are summed again, and only the months
-    that come out different are rewritten or dropped.
+    Only the rows that are marked as outdated or are new to the report are summed again, and only
+    the months that come out different are rewritten or dropped.
     """
     period = Period.months_before(as_of or date.today())
     stored = store.read(MONTHLY_REPORT)
-    labels = employees.drop("employee_id", "region_id").columns
-    outdated = touched.selectExpr("employee_id", YEAR_MONTH)
-    reusable = stored.drop(*labels).join(outdated, _REPORT_KEY, "left_anti")
+    reusable = stored.drop(*employees.drop("employee_id").columns)
+    if store.has(OUTDATED_ROWS):
+        reusable = reusable.join(store.read(OUTDATED_ROWS), _REPORT_KEY, "left_anti")
 
     grid = month_grid(employees, period).selectExpr("*", YEAR_MONTH)
     stale = checkpointed(grid.join(reusable, _REPORT_KEY, "left_anti"))
@@ -96,9 +104,11 @@ def refresh_monthly_report(
         .unionByName(grid.join(reusable, _REPORT_KEY))
         .select(*stored.columns)
     )
+    writes = store.emptying(OUTDATED_ROWS)
     if months := MONTHLY_REPORT.partitions_of(snapshot_status(stored, report, _REPORT_KEY)):
         rewritten = report.where(F.col("year_month").isin(months))
-        store.commit([MONTHLY_REPORT.replace_partitions(months, rewritten)])
+        writes.append(MONTHLY_REPORT.replace_partitions(months, rewritten))
+    store.commit(writes)
 
 
 def _sums_for(cells: DataFrame, sales: DataFrame, period: Period) -> DataFrame:

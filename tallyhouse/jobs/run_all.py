@@ -40,11 +40,11 @@ _log = logging.getLogger(__name__)
 def run_all(store: Store, data_dir: str, as_of: date, period: Period) -> list[str]:
     """Run the jobs that this run has not finished, in order, and return their names.
 
-    A run is identified by ``as_of`` and the best sellers' ``period``: the same values resume it,
-    and the next day's start a new one. The inputs are checked before anything is written.
+    A run is identified by its arguments: the same ones resume it, and the next day's ``as_of``
+    starts a new one. The inputs are checked before anything is written.
     """
     check_tables(store.spark, data_dir, INPUTS)
-    run = f"as of {as_of}, best sellers from {period.start} to {period.end}"
+    run = f"{data_dir} as of {as_of}, best sellers from {period.start} to {period.end}"
     finished = []
     for name, job in _jobs(store, data_dir, as_of, period).items():
         key = f"finished {name}"
@@ -68,7 +68,9 @@ def output_counts(store: Store) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _jobs(store: Store, data_dir: str, as_of: date, period: Period) -> dict[str, Callable[[], None]]:
+def _jobs(
+    store: Store, data_dir: str, as_of: date, period: Period
+) -> dict[str, Callable[[], None]]:
     history, pools, tickets, attempts, requests, sales, employees, regions = read_tables(
         store.spark, data_dir, *INPUTS
     )

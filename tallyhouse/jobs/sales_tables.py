@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_label
+from tallyhouse.jobs.reports import mark_outdated
 from tallyhouse.operators.sales.changes import (
     apply_changes,
     latest_changes,
     screen_changes,
     screen_sales,
+    touched_cells,
 )
 from tallyhouse.operators.sales.staff import merge_staff, screen_staff
 from tallyhouse.sources.scratch import checkpointed
@@ -41,9 +43,9 @@ def load_sales_tables(
         SALES.replace(loaded_sales),
         STAFF_QUARANTINE.replace(refused_staff),
         SALES_QUARANTINE.replace(refused_sales),
+        *store.emptying(APPLIED_CHANGES),
+        *mark_outdated(store),
     ]
-    if store.has(APPLIED_CHANGES):
-        writes.append(APPLIED_CHANGES.replace(store.read(APPLIED_CHANGES).limit(0)))
     store.commit(writes)
 
 
@@ -76,16 +78,18 @@ def merge_sales_changes(
         invalid = invalid.join(store.read(CHANGE_QUARANTINE), "change_seq", "left_anti")
 
     blocks = SALES.partitions_of(latest)
+    stored = store.read(SALES, blocks)
     writes = [
-        SALES.replace_partitions(blocks, apply_changes(store.read(SALES, blocks), latest)),
+        SALES.replace_partitions(blocks, apply_changes(stored, latest)),
         APPLIED_CHANGES.append(latest.select("id", "change_seq")),
         CHANGE_QUARANTINE.append(invalid),
+        *mark_outdated(store, touched_cells(stored, latest)),
     ]
     store.commit(writes, progress)
 
 
 def sales_with_last_change(store: Store) -> DataFrame:
-    """The stored sales with ``last_change_seq``, which is null for a sale that no change touched."""
+    """The stored sales with ``last_change_seq``, which is null for an untouched sale."""
     sales = store.read(SALES)
     if not store.has(APPLIED_CHANGES):
         return sales.selectExpr("*", "bigint(NULL) AS last_change_seq")
@@ -94,11 +98,12 @@ def sales_with_last_change(store: Store) -> DataFrame:
 
 def employee_overview(store: Store) -> DataFrame:
     """Every stored employee with their region and the count and total of all their sales."""
-    totals = store.read(SALES).groupBy(F.col("prac_id").alias("id"))
+    by_employee = store.read(SALES).groupBy(F.col("prac_id").alias("id"))
+    totals = by_employee.agg(F.expr("count(*) AS sales"), F.expr("sum(wartosc) AS total"))
     regions = store.read(REGIONS).withColumnRenamed("id", "reg_id")
     return (
         store.read(EMPLOYEES)
-        .join(totals.agg(F.expr("count(*) AS sales"), F.expr("sum(wartosc) AS total")), "id", "left")
+        .join(totals, "id", "left")
         .join(regions, "reg_id", "left")
         .selectExpr(
             "id AS employee_id",

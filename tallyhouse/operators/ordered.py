@@ -6,7 +6,7 @@ slices contribute is added from a table with one row per group and slice.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from tallyhouse.operators.skew import SALT, has_hot_key, parallelism, salt
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
+_MAX_SLICES = 4_096
 
 
 def with_slices(rows: DataFrame, column: str) -> DataFrame:
@@ -30,19 +30,25 @@ def with_slices(rows: DataFrame, column: str) -> DataFrame:
     which affects only how evenly work is spread, never a result.
     """
     slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
-    shares = [number / slices for number in range(1, slices)]
-    cuts = sorted(set(rows.approxQuantile(column, shares, relativeError=0.5 / slices)))
+    shares = _double_array(number / slices for number in range(1, slices))
+    quantiles = f"percentile_approx(double({identifier(column)}), {shares}, {2 * slices})"
+    # Coalescing bounds the number of partial summaries that one task has to merge.
+    cuts = sorted(set(rows.coalesce(slices).selectExpr(quantiles).first()[0] or []))
 
     depth = max(len(cuts).bit_length(), 1)
     cuts += [math.inf] * (2**depth - 1 - len(cuts))
-    cut_array = "array(" + ", ".join(f"double('{cut!r}')" for cut in cuts) + ")"
     steps = "array(" + ", ".join(str(2**level) for level in reversed(range(depth))) + ")"
-    passed = f"element_at({cut_array}, found + step) < double({identifier(column)})"
+    passed = f"element_at({_double_array(cuts)}, found + step) < double({identifier(column)})"
     binary_search = f"aggregate({steps}, 0, (found, step) -> if({passed}, found + step, found))"
     # Declaring the number non-null keeps joins from repeating the search in a null check.
     return rows.withColumn(SLICE, F.expr(f"coalesce({binary_search}, 0)"))
 
 
+def _double_array(values: Iterable[float]) -> str:
+    """A constant array as a single literal, which plans much faster than thousands of them."""
+    return f"CAST(split('{','.join(map(repr, values))}', ',') AS ARRAY<DOUBLE>)"
+
+
 def rows_so_far(
     keys: Sequence[str], order: Sequence[str], *, descending: bool = False, current: bool = True
 ) -> WindowSpec:

@@ -44,7 +44,7 @@ def admit_single_pool(requests: DataFrame, limit: int) -> DataFrame:
 
 
 def cancel_reservations(requests: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The outcomes of the cancels. Only the first to match a ticket's pool, person and token works."""
+    """The outcomes of the cancels: the first to match a ticket's pool, person and token works."""
     cancels = requests.where(IS_CANCEL)
     presented = first_requests(cancels.where("idr <> ''"), TICKET)
     marked = _mark_claims(cancels, presented.join(tickets, TICKET, "left_semi"))

@@ -1,6 +1,6 @@
 """Reading the audit log. Its order is that of ``attempt_id``; the times may lag or be missing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_label, whole_seconds
@@ -33,7 +33,8 @@ _OUTCOME_COUNTS = {
 def recent_attempts(attempts: DataFrame, count: int = 30) -> DataFrame:
     """The last ``count`` rows of the log, with ``row_no`` numbering them oldest first."""
     latest = attempts.orderBy(F.desc("attempt_id")).limit(count)
-    listed = latest.selectExpr("sort_array(collect_list(struct(attempt_id, struct(*) AS row))) AS rows")
+    oldest_first = "sort_array(collect_list(struct(attempt_id, struct(*) AS row)))"
+    listed = latest.selectExpr(f"{oldest_first} AS rows")
     return listed.selectExpr("posexplode(rows)").selectExpr("pos + 1 AS row_no", "col.row.*")
 
 
@@ -116,7 +117,7 @@ def occupancy_timeline(attempts: DataFrame) -> DataFrame:
 
     earlier_slices = rows_so_far(["pool_id"], [SLICE], current=False)
 
-    def before(aggregate: str):
+    def before(aggregate: str) -> Column:
         return F.coalesce(F.expr(aggregate).over(earlier_slices), F.lit(0))
 
     openings = (

@@ -18,6 +18,7 @@ from tallyhouse.operators.reservations.rules import (
 from tallyhouse.sources.scratch import checkpointed
 
 _TURNED_AWAY = f"status = {POOL_FULL} AND {IS_WELL_FORMED}"
+_NO_LIMIT = 2**62
 
 
 def pool_sellout(outcomes: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -63,6 +64,24 @@ def late_request_impact(requests: DataFrame, pools: DataFrame, tickets: DataFram
     return counted.where("wins = 1").drop("wins")
 
 
+def required_capacity(requests: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per pool, the ``seats_needed`` to admit everyone, and its ``shortfall`` against the limit.
+
+    This is the counter's peak in a replay without limits. It is lower than the number of people
+    who asked, because seats that are given back are used again.
+    """
+    unlimited = pools.withColumn("max_reservations", F.lit(_NO_LIMIT))
+    outcomes = replay_requests(requests, unlimited, tickets)
+    peaks = outcomes.groupBy("pool_id").agg(F.expr("max(counter) AS peak"))
+    needed = "greatest(current_reservations, peak)"
+    return pools.join(peaks, "pool_id", "left").selectExpr(
+        "pool_id",
+        "max_reservations",
+        f"{needed} AS seats_needed",
+        f"greatest({needed} - max_reservations, 0) AS shortfall",
+    )
+
+
 def waiting_list(attempts: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
     """The people whom a full pool refused and who still lack a ticket, queued by first refusal.
 

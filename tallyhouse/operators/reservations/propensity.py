@@ -42,7 +42,7 @@ def cancel_propensity(attempts: DataFrame, cutoff: date, prior_grants: float = 3
 
 def _labelled_grants(attempts: DataFrame, known: str) -> DataFrame:
     """Grants with two labels: whether a release followed at all, and whether a known one did."""
-    releases = (
+    releases = checkpointed(
         attempts.where(f"{IS_RELEASE} AND {NAMES_A_TICKET}")
         .groupBy(*TICKET)
         .agg(
@@ -50,7 +50,7 @@ def _labelled_grants(attempts: DataFrame, known: str) -> DataFrame:
             F.expr(f"max(attempt_id) FILTER (WHERE {known}) AS last_known_release"),
         )
     )
-    grants = lookup(attempts.where(IS_GRANT), checkpointed(releases), TICKET, spread_by="attempt_id")
+    grants = lookup(attempts.where(IS_GRANT), releases, TICKET, spread_by="attempt_id")
     return grants.selectExpr(
         "attempt_id",
         "attempt_at",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reservations.audit import NAMES_A_TICKET
-from tallyhouse.operators.reservations.rules import IS_DONE, IS_GRANT, TICKET
+from tallyhouse.operators.ordered import running
+from tallyhouse.operators.reservations.audit import NAMES_A_TICKET, ticket_lifetimes
+from tallyhouse.operators.reservations.rules import HOLDER, IS_DONE, IS_GRANT, TICKET
+from tallyhouse.sources.scratch import checkpointed
 
 
 def counter_findings(pools: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -52,3 +54,16 @@ def log_findings(attempts: DataFrame, tickets: DataFrame) -> DataFrame:
     compared = last_word.join(tickets.selectExpr(*TICKET, "true AS held"), TICKET, "full")
     findings = compared.selectExpr(*TICKET, f"{finding} AS finding", "last_attempt_id")
     return findings.where("finding IS NOT NULL")
+
+
+def double_bookings(attempts: DataFrame) -> DataFrame:
+    """Grants after which, by the log, a person held several tickets to one pool: ``tickets_held``.
+
+    Each points to a race between callers, or to an earlier grant that was logged but rolled back.
+    """
+    lifetimes = ticket_lifetimes(attempts.where(NAMES_A_TICKET))
+    moves = lifetimes.selectExpr(
+        *HOLDER, "stack(2, grant_id, 1, release_id, -1) AS (attempt_id, move)"
+    ).where("attempt_id IS NOT NULL")
+    held = running(checkpointed(moves), HOLDER, ["attempt_id"], sums={"tickets_held": "move"})
+    return held.where("move = 1 AND tickets_held > 1").select("attempt_id", *HOLDER, "tickets_held")

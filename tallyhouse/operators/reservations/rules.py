@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import text_literal
 from tallyhouse.functions.text import empty_as_null, matches_whole
-from tallyhouse.sources.schemas import PESEL_LENGTH
+from tallyhouse.sources.schemas import PESEL_LENGTH, TOKEN_LENGTH
 
 RESERVE = "reserve"
 CANCEL = "cancel"
@@ -63,6 +63,18 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     return blanks_as_null(requests.dropDuplicates(["request_seq"]))
 
 
+def draw_tokens(requests: DataFrame, secret: str) -> DataFrame:
+    """Give every reserve that lacks a token one, for sources that do not draw their own.
+
+    The token is a hash of the request's number, so a retried task draws the same one. Without
+    ``secret`` nobody can work it out.
+    """
+    digest = f"sha2(concat_ws(':', {text_literal(secret)}, pool_id, request_seq), 256)"
+    lacks_token = f"{IS_RESERVE} AND {empty_as_null('idr')} IS NULL"
+    token = f"if({lacks_token}, upper(left({digest}, {TOKEN_LENGTH})), idr)"
+    return requests.withColumn("idr", F.expr(token))
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with ``is_malformed``: it names a person, but not by 11 ASCII digits."""
     return clean_requests(requests).withColumn("is_malformed", F.expr(IS_MALFORMED))

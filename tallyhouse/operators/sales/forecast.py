@@ -51,9 +51,8 @@ def sales_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataF
         return f"season[pmod({target.month - 1} - {months_ago}, 12)]"
 
     # Months before an employee's first sale do not count against them.
-    recent_season = (
-        f"aggregate(sequence(1, tenure), 0D, (sum, age) -> sum + pow({_MEMORY}, age) * {season('age')})"
-    )
+    weighted = f"pow({_MEMORY}, age) * {season('age')}"
+    recent_season = f"aggregate(sequence(1, tenure), 0D, (sum, age) -> sum + {weighted})"
     expected_sales = f"recent_sales / {recent_season} * {season('0')}"
     forecasts = _with_season(histories).selectExpr(
         "employee_id",

@@ -44,11 +44,6 @@ def month_grid(employees: DataFrame, period: Period) -> DataFrame:
     return employees.drop("region_id").selectExpr("*", f"explode(array({months})) AS month_start")
 
 
-def sums_on_grid(sales: DataFrame, employees: DataFrame, period: Period) -> DataFrame:
-    """``monthly_sums`` for every employee and month of ``period``; null where nothing was sold."""
-    return month_grid(employees, period).join(monthly_sums(sales, period), CELL, "left")
-
-
 def monthly_sales_report(
     sales: DataFrame, employees: DataFrame, as_of: date | None = None, months: int = 12
 ) -> DataFrame:
@@ -57,7 +52,8 @@ def monthly_sales_report(
     ``as_of`` is today by default.
     """
     period = Period.months_before(as_of or date.today(), months)
-    return sums_on_grid(sales, employees, period).select(
+    filled = month_grid(employees, period).join(monthly_sums(sales, period), CELL, "left")
+    return filled.select(
         *employees.drop("region_id").columns, *map(F.expr, (YEAR_MONTH, *REPORT_FIGURES))
     )
 
@@ -70,9 +66,12 @@ def region_monthly_rollup(
     All regions together have a null ``region_id``, and the whole period the month ``ALL``.
     """
     placed = monthly_sums(sales, period).join(employee_regions(employees, regions), "employee_id")
-    subtotals = placed.cube("region_id", "month_start").agg(
+    # Counting each seller in their first month only avoids a distinct count over the whole cube.
+    first = F.expr("month_start = min(month_start) OVER (PARTITION BY employee_id)")
+    cube = placed.withColumn("is_first_month", first).cube("region_id", "month_start")
+    subtotals = cube.agg(
         F.expr("sum(sales) AS sales"),
-        F.expr("count(DISTINCT employee_id) AS sellers"),
+        F.expr("if(grouping(month_start) = 1, count_if(is_first_month), count(*)) AS sellers"),
         F.expr("sum(amounts) AS amounts"),
         F.expr("CAST(sum(total) AS DECIMAL(28,2)) AS total"),
         F.expr("max(largest) AS largest"),

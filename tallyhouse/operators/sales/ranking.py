@@ -14,6 +14,7 @@ from tallyhouse.functions.times import Period
 from tallyhouse.operators.ordered import rank_highest_first
 from tallyhouse.operators.sales.model import employee_regions
 from tallyhouse.operators.sales.monthly import YEAR_MONTH, monthly_sums
+from tallyhouse.operators.snapshots.comparison import NEW_ROW, OLD_ROW, Comparison
 from tallyhouse.sources.scratch import checkpointed
 
 NullTotals = Literal["first", "last"]
@@ -64,6 +65,21 @@ def best_sellers(
     return totals.groupBy(*keys).agg(F.expr(f"min_by(struct(*), {rank}) AS best")).select("best.*")
 
 
+def changed_winners(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The regions whose best seller or winning total differs between two rankings.
+
+    Both sides are shown; one is null where that ranking has no winner for the region.
+    """
+    compared = ["employee_id", "total_amount"]
+    comparison = Comparison(before.schema, after.schema, ["region_id"], compared)
+    changed = comparison.pair(before, after, "full").where(f"{comparison.status} IS NOT NULL")
+    sides = {"old": OLD_ROW, "new": NEW_ROW}
+    return changed.selectExpr(
+        "region_id",
+        *(f"{row}.{name} AS {side}_{name}" for name in compared for side, row in sides.items()),
+    )
+
+
 def top_seller_by_month(sales: DataFrame, employees: DataFrame, regions: DataFrame) -> DataFrame:
     """Each region's best seller in every month, beside the winner of the calendar month before."""
     totals = (

@@ -1,82 +1,64 @@
 """How each employee's sales develop from month to month.
 
-Every window here runs over one row per employee and month, never over single sales.
+An employee's monthly sums, a couple of dozen at most, are gathered into one row. Every figure is
+then read from that row, so the zero-filled grid is never shuffled or sorted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import Period, add_months, month_label, month_start
-from tallyhouse.operators.sales.monthly import YEAR_MONTH, sums_on_grid
-
-_BY_EMPLOYEE = "PARTITION BY employee_id ORDER BY month_start"
+from tallyhouse.functions.times import Period, add_months, month_label
+from tallyhouse.operators.sales.monthly import YEAR_MONTH, month_grid, monthly_sums
 
 
 def trailing_year_totals(sales: DataFrame, employees: DataFrame, period: Period) -> DataFrame:
     """For each month of ``period``, the figures of that month and the eleven before it."""
-    over = f"OVER ({_BY_EMPLOYEE} ROWS 11 PRECEDING)"
-    return _looking_back(
-        sales,
-        employees,
-        period,
-        months_back=11,
-        figures=[
-            f"coalesce(sum(sales) {over}, 0) AS sale_count",
-            f"int(count(sales) {over}) AS active_months",
-            f"CAST(coalesce(sum(total) {over}, 0) AS DECIMAL(28,2)) AS total_amount",
-            f"coalesce(max(largest) {over}, 0) AS max_amount",
-        ],
+    grid = month_grid(_with_months(sales, employees, period, months_back=11), period)
+    covered = "filter(months, each -> each.month BETWEEN year_start AND month_start)"
+    years = grid.withColumn("year_start", F.add_months("month_start", -11))
+    add_total = "(sum, total) -> CAST(sum + coalesce(total, 0) AS DECIMAL(28,2))"
+    return years.withColumn("year", F.expr(covered)).selectExpr(
+        "employee_id",
+        YEAR_MONTH,
+        "aggregate(year.sales, 0L, (sum, sales) -> sum + sales) AS sale_count",
+        "size(year) AS active_months",
+        f"aggregate(year.total, CAST(0 AS DECIMAL(28,2)), {add_total}) AS total_amount",
+        "coalesce(array_max(year.largest), 0) AS max_amount",
     )
 
 
 def sales_year_over_year(sales: DataFrame, employees: DataFrame, period: Period) -> DataFrame:
     """Each month's total beside those of a month and a year earlier, with the ``year_growth``."""
-    over = f"OVER ({_BY_EMPLOYEE})"
-    compared = _looking_back(
-        sales,
-        employees,
-        period,
-        months_back=12,
-        figures=[
-            "coalesce(total, 0) AS total_amount",
-            f"coalesce(lag(total, 1) {over}, 0) AS previous_month_total",
-            f"coalesce(lag(total, 12) {over}, 0) AS previous_year_total",
-        ],
+    totals = _with_months(sales, employees, period, months_back=12).selectExpr(
+        "employee_id", "map_from_arrays(months.month, months.total) AS totals"
+    )
+    lags = {"total_amount": 0, "previous_month_total": 1, "previous_year_total": 12}
+    compared = month_grid(totals, period).selectExpr(
+        "employee_id",
+        YEAR_MONTH,
+        *(
+            f"coalesce(try_element_at(totals, add_months(month_start, -{lag})), 0) AS {name}"
+            for name, lag in lags.items()
+        ),
     )
     change, base = "double(total_amount - previous_year_total)", "double(abs(previous_year_total))"
     return compared.withColumn("year_growth", F.expr(f"try_divide({change}, {base})"))
 
 
-def _looking_back(
-    sales: DataFrame, employees: DataFrame, period: Period, months_back: int, figures: list[str]
-) -> DataFrame:
-    """Window ``figures`` for the months of ``period``, over a grid that starts earlier."""
-    extended = Period(add_months(period.start, -months_back), period.end)
-    grid = sums_on_grid(sales, employees.select("employee_id"), extended)
-    windowed = grid.selectExpr("employee_id", "month_start", YEAR_MONTH, *figures)
-    return windowed.where(period.contains("month_start")).drop("month_start")
-
-
 def idle_streaks(sales: DataFrame, employees: DataFrame, period: Period) -> DataFrame:
     """Every longest run of months in ``period`` in which an employee sold nothing.
 
     The runs are the spaces between an employee's active months, with the months on either side of
     the period counted as active. A run is ``ongoing`` if it reaches the end of the period.
     """
-    active = (
-        sales.where(period.contains("sold_at"))
-        .selectExpr("employee_id", f"{month_start('sold_at')} AS month_start")
-        .distinct()
-        .groupBy("employee_id")
-        .agg(F.expr("sort_array(collect_list(month_start)) AS months"))
-    )
     before, after = (
         f"DATE '{month}'" for month in (add_months(period.start, -1), add_months(period.end, 0))
     )
-    months = "coalesce(months, array())"
-    neighbours = f"arrays_zip(array_prepend({months}, {before}), array_append({months}, {after}))"
-    spaces = employees.join(active, "employee_id", "left").selectExpr(
-        "employee_id", f"inline({neighbours}) AS (last_active, next_active)"
+    last_active = f"array_prepend(months.month, {before})"
+    next_active = f"array_append(months.month, {after})"
+    spaces = _with_months(sales, employees, period, sums=()).selectExpr(
+        "employee_id",
+        f"inline(arrays_zip({last_active}, {next_active})) AS (last_active, next_active)",
     )
     return spaces.selectExpr(
         "employee_id",
@@ -85,3 +67,19 @@ def idle_streaks(sales: DataFrame, employees: DataFrame, period: Period) -> Data
         "int(months_between(next_active, last_active)) - 1 AS idle_months",
         f"next_active = {after} AS ongoing",
     ).where("idle_months > 0")
+
+
+def _with_months(
+    sales: DataFrame,
+    employees: DataFrame,
+    period: Period,
+    months_back: int = 0,
+    sums: tuple[str, ...] = ("sales", "total", "largest"),
+) -> DataFrame:
+    """Every ``employee_id`` with ``months``: each active ``month`` and its ``sums``, in order."""
+    reach = Period(add_months(period.start, -months_back), period.end)
+    entry = f"struct({', '.join(['month_start AS month', *sums])})"
+    gathered = monthly_sums(sales, reach).groupBy("employee_id")
+    months = gathered.agg(F.expr(f"sort_array(collect_list({entry})) AS months"))
+    everyone = employees.join(months, "employee_id", "left")
+    return everyone.selectExpr("employee_id", "coalesce(months, array()) AS months")

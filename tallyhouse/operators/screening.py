@@ -1,6 +1,7 @@
 """Splitting delivered rows into those to load and those to quarantine."""
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,8 +31,8 @@ def flag_orphans(rows: DataFrame, column: str, parents: DataFrame, *, spread_by:
 
 def screen(rows: DataFrame, faults: Mapping[str, str]) -> Screened:
     """Reject each row for the first of ``faults``, reason to SQL condition, that is true of it."""
-    cases = " ".join(f"WHEN {fault} THEN {text_literal(reason)}" for reason, fault in faults.items())
-    judged = rows.withColumn(REASON, F.expr(f"CASE {cases} END"))
+    cases = [f"WHEN {fault} THEN {text_literal(reason)}" for reason, fault in faults.items()]
+    judged = rows.withColumn(REASON, F.expr(f"CASE {' '.join(cases)} END"))
     return Screened(
         accepted=judged.where(f"{REASON} IS NULL").drop(REASON),
         rejected=judged.where(f"{REASON} IS NOT NULL"),
@@ -51,3 +52,13 @@ def screen_keyed_lines(
     accepted = by_key.agg(F.min_by(F.struct("*"), line).alias("first")).select("first.*")
     repeats = valid.join(by_key.agg(F.min(line).alias(line)).select(line), line, "left_anti")
     return Screened(accepted, invalid.unionByName(repeats.withColumn(REASON, F.lit(DUPLICATE_KEY))))
+
+
+def rejection_counts(deliveries: Mapping[str, Screened]) -> DataFrame:
+    """``table_name, reason, row_count`` of what loading each named delivery would quarantine."""
+    reasons = (
+        screened.rejected.selectExpr(f"{text_literal(name)} AS table_name", REASON)
+        for name, screened in deliveries.items()
+    )
+    grouped = reduce(DataFrame.union, reasons).groupBy("table_name", REASON)
+    return grouped.agg(F.expr("count(*) AS row_count"))

@@ -83,7 +83,10 @@ def _kind_of_change(field: T.StructField) -> str:
         kind = _text_change(old, new)
     else:
         kind = "'changed'"
-    return f"CASE WHEN {old} IS NULL THEN 'filled' WHEN {new} IS NULL THEN 'blanked' ELSE {kind} END"
+    return f"""CASE
+        WHEN {old} IS NULL THEN 'filled'
+        WHEN {new} IS NULL THEN 'blanked'
+        ELSE {kind} END"""
 
 
 def _number_change(old: str, new: str) -> str:

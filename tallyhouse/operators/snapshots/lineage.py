@@ -57,7 +57,7 @@ def lineage(history: DataFrame, key: str) -> DataFrame:
 
 
 def _first_hops(moves: DataFrame) -> DataFrame:
-    """Chains of one hop. ``link_pack`` is where ``origin_id`` was itself last given out, if ever."""
+    """Chains of one hop. ``link_pack`` is where ``origin_id`` was last given out, if ever."""
     ends = moves.selectExpr("*", "explode(array(new_id, previous_id)) AS id")
     given_out = "max(if(id = new_id, id_pack, NULL)) OVER (PARTITION BY id ORDER BY id_pack)"
     linked = ends.withColumn("link_pack", F.expr(given_out)).where("id = previous_id")

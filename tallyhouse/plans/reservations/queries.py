@@ -110,9 +110,8 @@ def concurrent_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     which they were served.
     """
     store = _open_office(spark, data_dir)
-    landings = [
-        Landing(spark, f"{store.root}/channel{number}", "res_request") for number in range(_CHANNELS)
-    ]
+    folders = (f"{store.root}/channel{number}" for number in range(_CHANNELS))
+    landings = [Landing(spark, folder, "res_request") for folder in folders]
     for deliveries in instalments(read_table(spark, data_dir, "res_request"), "batch_no"):
         for number, landing in enumerate(landings):
             landing.deliver(deliveries.where(f"pmod(hash(request_seq), {_CHANNELS}) = {number}"))
@@ -144,6 +143,11 @@ def late_request_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.late_request_impact(*read_tables(spark, data_dir, "res_request", *_STATE))
 
 
+def required_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seats each pool would have needed to turn nobody away."""
+    return demand.required_capacity(*read_tables(spark, data_dir, "res_request", *_STATE))
+
+
 def pool_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reopen the first pool in stored copies of the tables; return what each pool then holds."""
     store = _open_office(spark, data_dir, with_log=True)
@@ -164,6 +168,11 @@ def log_ticket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.log_findings(attempts, tickets)
 
 
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged grants that broke the rule of one ticket per person and pool."""
+    return reconciliation.double_bookings(read_table(spark, data_dir, "res_attempt"))
+
+
 def lookup_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens held by everyone who asks to cancel."""
     tickets, requests = read_tables(spark, data_dir, "res_reservation", "res_request")

@@ -14,6 +14,7 @@ from tallyhouse.operators.sales import (
     trends,
 )
 from tallyhouse.operators.sales.model import as_employees, as_regions, as_sales
+from tallyhouse.operators.sales.staff import merge_staff, screen_staff
 from tallyhouse.plans.dates import (
     AS_OF,
     LAST_FULL_MONTH,
@@ -163,6 +164,21 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.report_restatement(sales, pending, employees, REPORT_YEAR)
 
 
+def top_seller_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best sellers of February 2024 that the pending sales and staff changes would restate."""
+    sales, staff, export, regions = read_tables(
+        spark, data_dir, "sprzedaz", "pracownicy", "pracownicy_feed", "regiony"
+    )
+
+    def winners(sales: DataFrame, staff: DataFrame) -> DataFrame:
+        tables = as_sales(sales), as_employees(staff, labels={}), as_regions(regions)
+        return ranking.top_seller_per_region(*tables, RANKING_PERIOD)
+
+    corrected = changes.apply_changes(sales, _pending_changes(spark, data_dir))
+    reassigned = merge_staff(staff, screen_staff(export, regions).accepted)
+    return ranking.changed_winners(winners(sales, staff), winners(corrected, reassigned))
+
+
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store last month's report, then refresh it for the pending changes and the new month."""
     sales, staff = read_tables(spark, data_dir, "sprzedaz", "pracownicy")
@@ -172,8 +188,8 @@ def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pending = _pending_changes(spark, data_dir)
     corrected = as_sales(changes.apply_changes(sales, pending))
-    touched = changes.touched_cells(sales, pending)
-    reports.refresh_monthly_report(store, corrected, employees, touched, AS_OF)
+    store.commit(reports.mark_outdated(store, changes.touched_cells(sales, pending)))
+    reports.refresh_monthly_report(store, corrected, employees, AS_OF)
     return store.read(reports.MONTHLY_REPORT)
 
 

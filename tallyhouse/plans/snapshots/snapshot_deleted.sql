@@ -5,7 +5,8 @@ WITH new_rows AS (
 old_rows AS (
     SELECT * FROM fact_history
     WHERE id_pack = (
-        SELECT max(id_pack) FROM fact_history WHERE id_pack < (SELECT max(id_pack) FROM fact_history)
+        SELECT max(id_pack) FROM fact_history
+        WHERE id_pack < (SELECT max(id_pack) FROM fact_history)
     )
 )
 SELECT id_fact, 3 AS status, col_v1, col_n1, col_d1

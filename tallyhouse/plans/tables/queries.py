@@ -10,6 +10,10 @@ from tallyhouse.jobs.run_all import output_counts, run_all
 from tallyhouse.jobs.sales_tables import SALES_BY_MONTH
 from tallyhouse.operators import conform, constraints
 from tallyhouse.operators.constraints import ForeignKey, Rules
+from tallyhouse.operators.sales.changes import screen_changes
+from tallyhouse.operators.sales.staff import screen_staff
+from tallyhouse.operators.screening import rejection_counts
+from tallyhouse.operators.snapshots.delivery import screen_delivery
 from tallyhouse.plans.dates import AS_OF, RANKING_PERIOD
 from tallyhouse.sources.schemas import (
     FACT,
@@ -19,7 +23,7 @@ from tallyhouse.sources.schemas import (
     TOKEN_LENGTH,
 )
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, read_tables
 
 _INCOMING_RULES = {
     "fact_feed": Rules(
@@ -69,6 +73,20 @@ def orders_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     return _violations(spark, data_dir, _ORDER_RULES)
 
 
+def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each pending feed a load would refuse, and why."""
+    facts, staff, regions, changes, employees = read_tables(
+        spark, data_dir, "fact_feed", "pracownicy_feed", "regiony", "sprzedaz_feed", "pracownicy"
+    )
+    return rejection_counts(
+        {
+            "fact_feed": screen_delivery(facts),
+            "pracownicy_feed": screen_staff(staff, regions),
+            "sprzedaz_feed": screen_changes(changes.dropDuplicates(["change_seq"]), employees),
+        }
+    )
+
+
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fact feed, typed, with its load time and each line's count of unreadable values."""
     typed = conform.conform_table(

@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     system, location = locate(spark, folder)

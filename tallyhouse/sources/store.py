@@ -122,11 +122,18 @@ class Store:
             return table.replace(rows)
         touched = table.partitions_of(rows) if table.partition else None
         merged = rows.unionByName(self.read(table, touched).join(rows, list(keys), "left_anti"))
-        return table.replace(merged) if touched is None else table.replace_partitions(touched, merged)
+        if touched is None:
+            return table.replace(merged)
+        return table.replace_partitions(touched, merged)
+
+    def emptying(self, table: Table) -> list[Write]:
+        """The writes that leave ``table`` without rows: none if the store does not have it."""
+        return [table.replace(self.read(table).limit(0))] if self.has(table) else []
 
     def seed(self, tables: Mapping[Table, DataFrame]) -> None:
         """Copy in those of ``tables`` that the store does not have yet."""
-        if missing := [table.replace(rows) for table, rows in tables.items() if not self.has(table)]:
+        missing = [table.replace(rows) for table, rows in tables.items() if not self.has(table)]
+        if missing:
             self.commit(missing)
 
     def commit(self, writes: Sequence[Write], progress: Progress | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Reading the input tables of a data folder, where table ``t`` is the file or folder ``t.parquet``."""
+"""Reading a data folder, in which table ``t`` is the file or folder ``t.parquet``."""
 
 from collections.abc import Iterable
 
@@ -12,11 +12,20 @@ from tallyhouse.sources.schemas import SCHEMAS
 # There is one load per pack or delivery, so their number does not grow with the size of a table.
 MAX_LOADS = 100_000
 
+# Spark takes small numbers in partition folder names for ints.
+_ALSO_READABLE = {"bigint": "int"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks columns that are expected of it, or has them with other types."""
 
 
+def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The declared tables that the folder holds."""
+    present = files.list_names(spark, data_dir)
+    return [name for name in SCHEMAS if f"{name}.parquet" in present]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -31,12 +40,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 1024**3
 ) -> DataFrame:
     """The table as a stream of its present and future files, for jobs that need no order."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", bytes_per_batch)
-        # Written as a pattern, the path may name a single file as well as a folder.
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    path = f"{data_dir}/{name}.parquet"
+    if files.is_file(spark, path):
+        # A stream takes a single file only if it is named by a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 def load_numbers(rows: DataFrame, column: str, latest: int | None = None) -> list[int]:
@@ -60,16 +69,16 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
     column would flow silently into the results.
     """
     faults = []
-    present = files.list_names(spark, data_dir)
+    available = available_tables(spark, data_dir)
     for name in names:
-        if f"{name}.parquet" not in present:
+        if name not in available:
             faults.append(f"{name} is missing")
             continue
         found = column_types(spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
         faults += [
             f"{name}.{column} is {found.get(column, 'missing')}, expected {declared}"
             for column, declared in column_types(StructType.fromDDL(SCHEMAS[name])).items()
-            if found.get(column) != declared
+            if found.get(column) not in (declared, _ALSO_READABLE.get(declared, declared))
         ]
     if faults:
         raise SchemaMismatch("; ".join(faults))

@@ -39,7 +39,7 @@ def start_concurrent_admission(
     then form one serial order, recorded as ``attempt_id``, in which no pool is oversold and nobody
     gets two tickets to one pool.
     """
-    labelled = (stream.withColumn("channel", F.lit(number)) for number, stream in enumerate(channels))
+    labelled = (rows.withColumn("channel", F.lit(number)) for number, rows in enumerate(channels))
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         queued = running(batch, ["channel"], ARRIVAL_ORDER, sums={"place": "1"})

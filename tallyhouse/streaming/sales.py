@@ -28,7 +28,8 @@ def start_monthly_sales(
     def apply(changed: DataFrame, progress: Progress) -> None:
         known = changed.join(employees, "employee_id", "left_semi")
         figures = known.selectExpr("employee_id", YEAR_MONTH, *REPORT_FIGURES)
-        store.commit([store.upsert(MONTHLY_SALES, figures, ["employee_id", "year_month"])], progress)
+        upsert = store.upsert(MONTHLY_SALES, figures, ["employee_id", "year_month"])
+        store.commit([upsert], progress)
 
     sums = monthly_sums(sales.where("sold_at IS NOT NULL AND employee_id IS NOT NULL"))
     return start_stream(store, "monthly_sales", sums, apply, output_mode="update", every=every)

@@ -29,6 +29,7 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with clearing_scratch():
             # Even a repeated batch must be read in full, or stateful operators would not advance.
+            # Reading it back in the store's session also gives later steps adaptive execution.
             rows = Workspace(store.spark).keep("batch", batch)
             if batch_id > store.progress(key, -1):
                 apply(rows, {key: batch_id})

@@ -28,21 +28,17 @@ def start_pack_watch(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         finished = store.progress(LAST_PACK.name)
-        arrived = pack_ids(batch)
-        fresh = [pack for pack in arrived if finished is None or pack > finished]
-        writes = []
-        if fresh != arrived:
-            writes.append(LATE_ROWS.append(batch.where(f"id_pack <= {finished}")))
-        if fresh:
-            rows = batch.where(f"id_pack >= {fresh[0]}")
-            if finished is None:
-                changes = change_log(rows, keys, fresh, from_empty=True)
-            else:
-                rows = rows.unionByName(store.read(LAST_PACK))
-                changes = change_log(rows, keys, [finished, *fresh])
-            finished = fresh[-1]
-            writes.append(PACK_CHANGES.append(changes))
-            writes.append(LAST_PACK.replace(batch.where(f"id_pack = {finished}")))
-        store.commit(writes, {**progress, LAST_PACK.name: finished})
+        numbers, history, writes = pack_ids(batch), batch, []
+        if finished is not None:
+            if numbers and numbers[0] <= finished:
+                writes.append(LATE_ROWS.append(batch.where(f"id_pack <= {finished}")))
+            numbers = [finished, *(number for number in numbers if number > finished)]
+            history = batch.where(f"id_pack > {finished}").unionByName(store.read(LAST_PACK))
+
+        changes = change_log(history, keys, numbers, from_empty=finished is None)
+        writes.append(PACK_CHANGES.append(changes))
+        if (latest := max(numbers, default=None)) != finished:
+            writes.append(LAST_PACK.replace(batch.where(f"id_pack = {latest}")))
+        store.commit(writes, {**progress, LAST_PACK.name: latest})
 
     return start_stream(store, "pack_watch", packs, apply, every=every)

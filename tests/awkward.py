@@ -15,7 +15,7 @@ from tallyhouse.sources.schemas import SCHEMAS
 from tests.reservations.model import Scenario, person
 from tests.support import arrow_table
 
-TEXTS = [None, "", "#NULL#", "a", "A", "a ", "é", "é", "it's\n\U0001f600"]
+TEXTS = [None, "", "#NULL#", "a", "A", "a ", "\u00e9", "e\u0301", "it's\n\U0001f600"]
 NUMBERS = [
     None,
     *map(Decimal, ["0", "-0.5", "100", "0.0000000001", "-999999999999"]),
@@ -23,7 +23,20 @@ NUMBERS = [
 ]
 # The last two do not exist on a Central European clock.
 TIMES = [None, datetime(1900, 1, 1), datetime(2024, 3, 31, 2, 30), datetime(2025, 3, 30, 2, 0, 1)]
-NUMBER_TEXTS = [None, "", "100", "0100.000", "-0.5", " 1", "1,5", ".5", "1.", "1e3", "9" * 29, "1\n"]
+NUMBER_TEXTS = [
+    None,
+    "",
+    "100",
+    "0100.000",
+    "-0.5",
+    " 1",
+    "1,5",
+    ".5",
+    "1.",
+    "1e3",
+    "9" * 29,
+    "1\n",
+]
 TIME_TEXTS = [
     *[None, "", "1900-01-01", "2024-03-31 02:30:00", "2024-02-29"] * 3,
     *["2023-02-29", "2024-1-1", "2024-01-01 24:00:00", "2024-01-01T00:00:00", "0000-01-01"],
@@ -81,7 +94,13 @@ def _snapshots(rng):
         "fact_history": _history(rng, [-3, 1, 2, 5, 6, 40], facts, [TEXTS, NUMBERS, TIMES]),
         "fact_wide": _history(rng, [7, 9, 10], lines, wide),
         "fact_feed": [
-            (line, pick([None, 1, rng.randrange(170)]), pick(texts), pick(NUMBER_TEXTS), pick(TIME_TEXTS))
+            (
+                line,
+                pick([None, 1, rng.randrange(170)]),
+                pick(texts),
+                pick(NUMBER_TEXTS),
+                pick(TIME_TEXTS),
+            )
             for line in rng.sample(range(10_000), 600)
         ],
     }
@@ -95,7 +114,11 @@ def _reservations(rng):
     for attempt_id in rng.sample(range(-50, 1_100), 900):
         ticket = 1, person(1), TOKENS[-1]
         if rng.random() < 0.6:
-            ticket = rng.randint(1, 7), pick([None, "", "123", *map(person, range(9))]), pick(TOKENS)
+            ticket = (
+                rng.randint(1, 7),
+                pick([None, "", "123", *map(person, range(9))]),
+                pick(TOKENS),
+            )
         pool, pesel, token = ticket
         status = pick([0, 0, 0, 0, 0, 1, 1, 2, 3, 4, 4, 9, 7, None])
         attempts.append((attempt_id, pool, pesel, status, token, pick(times), pick([None, ""])))

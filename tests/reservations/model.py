@@ -118,7 +118,9 @@ class Scenario:
         return cls([Request(*row) for row in requests], pools, tickets)
 
     @classmethod
-    def random(cls, seed: int, pools: int = 30, requests: int = 1_500, people: int = 14) -> "Scenario":
+    def random(
+        cls, seed: int, pools: int = 30, requests: int = 1_500, people: int = 14
+    ) -> "Scenario":
         """Tight pools with drifted counters and every kind of bad request. Pool 1 is hot."""
         rng = random.Random(seed)
         configs = [

@@ -1,5 +1,7 @@
 """Batches of one kind of request. All identifiers and tokens are made up for the tests."""
 
+import re
+
 import pytest
 
 from tallyhouse.operators.reservations.admission import (
@@ -8,7 +10,7 @@ from tallyhouse.operators.reservations.admission import (
     cancel_reservations,
 )
 from tallyhouse.operators.reservations.exclusive import admit_one_ticket_overall
-from tallyhouse.operators.reservations.rules import validate_requests
+from tallyhouse.operators.reservations.rules import draw_tokens, validate_requests
 from tallyhouse.operators.reservations.state import (
     active_reservations,
     lookup_reservations,
@@ -21,11 +23,12 @@ from tests.reservations.model import (
     START,
     Office,
     Scenario,
+    cancel,
     in_call_order,
     person,
     reserve,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 
 def test_only_eleven_ascii_digits_are_well_formed(spark):
@@ -40,6 +43,20 @@ def test_only_eleven_ascii_digits_are_well_formed(spark):
     )
 
 
+def test_tokens_are_drawn_only_for_reserves_without_one(spark):
+    bare = [reserve(1, person(1))._replace(idr=None), reserve(2, person(1))._replace(idr="")]
+    requests = frame(
+        spark, "res_request", [*bare, reserve(3, person(1)), cancel(4, person(1), None)]
+    )
+    # The secrets are made up for the test.
+    first, again, other = (
+        [token for (token,) in rows_of(draw_tokens(requests, secret), "idr")] for secret in "aab"
+    )
+    assert first == again and first[2:] == ["T3", None]
+    assert len({*first[:2], *other[:2]}) == 4
+    assert re.fullmatch("[0-9A-F]{32}", first[0])
+
+
 @pytest.mark.parametrize("people", [14, 400])
 def test_reserves_match_the_sequential_office(spark, people):
     scenario = Scenario.random(seed=people, people=people)
@@ -106,5 +123,7 @@ def test_one_ticket_overall_query(spark, data):
 def test_lookup_gives_each_ticket_of_a_listed_person_once(spark):
     held = [("A", 1, person(1)), ("B", 2, person(1)), ("C", 1, person(2)), ("D", 1, "")]
     tickets = frame(spark, "res_reservation", [(*ticket, START) for ticket in held])
-    people = frame(spark, "pesel STRING", [(person(1),), (person(1),), (person(3),), ("",), (None,)])
+    people = frame(
+        spark, "pesel STRING", [(person(1),), (person(1),), (person(3),), ("",), (None,)]
+    )
     assert_rows(lookup_reservations(tickets, people), [(1, person(1), "A"), (2, person(1), "B")])

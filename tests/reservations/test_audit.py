@@ -40,7 +40,8 @@ def test_gaps_in_very_short_logs(spark, ids):
     log = frame(spark, "res_attempt", [(number, 1, None, None, None, None, None) for number in ids])
     expected = [(low, high, high - low - 1) for low, high in zip(ids, ids[1:]) if high > low + 1]
     assert_rows(audit.attempt_id_gaps(log).drop("after_at", "before_at"), expected)
-    assert rows_of(audit.recent_attempts(log, 2), "row_no", "attempt_id") == list(enumerate(ids[-2:], 1))
+    last_two = rows_of(audit.recent_attempts(log, 2), "row_no", "attempt_id")
+    assert last_two == list(enumerate(ids[-2:], 1))
 
 
 def test_applicant_estimates(spark, data):
@@ -66,8 +67,13 @@ def test_heavy_requesters_query(spark, data):
 def test_heavy_requesters_among_far_more_people_than_the_sketch_tracks(spark):
     who = "CASE WHEN id % 3 = 0 THEN 'bot' WHEN id % 498 = 1 THEN 'just over' ELSE string(id) END"
     calls = spark.range(300_000).selectExpr(f"{who} AS pesel")
-    found = {pesel: estimate for pesel, estimate, _ in rows_of(callers.heavy_requesters(calls, 0.002))}
-    assert found == {"bot": pytest.approx(100_000, abs=300), "just over": pytest.approx(603, abs=300)}
+    found = {
+        pesel: estimate for pesel, estimate, _ in rows_of(callers.heavy_requesters(calls, 0.002))
+    }
+    assert found == {
+        "bot": pytest.approx(100_000, abs=300),
+        "just over": pytest.approx(603, abs=300),
+    }
 
 
 def test_propensity_separates_held_out_cancellations(spark, data):
@@ -78,7 +84,8 @@ def test_propensity_separates_held_out_cancellations(spark, data):
                FROM res_attempt r
                WHERE r.status = 0 AND r.error_msg IS NOT NULL AND r.attempt_id > g.attempt_id
                    AND r.pool_id = g.pool_id AND r.pesel = g.pesel AND r.idr = g.idr)
-           FROM res_attempt g WHERE status = 0 AND error_msg IS NULL AND attempt_at >= '2025-10-01'""",
+           FROM res_attempt g
+           WHERE status = 0 AND error_msg IS NULL AND attempt_at >= '2025-10-01'""",
     )
     assert_rows(scored.drop("probability"), expected)
 
@@ -131,7 +138,9 @@ def test_traffic_stream_queries(spark, data):
         ("retry_sessions", traffic.start_retry_sessions, traffic.SESSIONS, expected_sessions),
     ],
 )
-def test_traffic_streams_take_late_and_repeated_rows(spark, store, tmp_path, name, start, table, expected):
+def test_traffic_streams_take_late_and_repeated_rows(
+    spark, store, tmp_path, name, start, table, expected
+):
     midnight = datetime(2025, 3, 30)
 
     def at(seconds, who=1):

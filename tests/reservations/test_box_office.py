@@ -206,7 +206,14 @@ def test_replay_in_batches_query(spark, data):
         for request in requests:
             tallies[request.pool_id][request.op, office.decide(request)] += 1
         expected += [
-            (batch, pool, tally.total(), tally["reserve", 0], tally["cancel", 0], office.counters[pool])
+            (
+                batch,
+                pool,
+                tally.total(),
+                tally["reserve", 0],
+                tally["cancel", 0],
+                office.counters[pool],
+            )
             for pool, tally in tallies.items()
             if pool in office.counters
         ]

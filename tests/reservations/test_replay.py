@@ -1,5 +1,6 @@
 """Interleaved reserves and cancels. All identifiers and tokens are made up for the tests."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -110,7 +111,9 @@ def test_every_decision_is_logged_with_its_message(spark):
     ]
     outcomes = replay_requests(*Scenario(requests, [(1, 2, 0)], []).frames(spark))
     assert_rows(
-        attempt_log(outcomes, last_attempt_id=100).select("attempt_id", "status", "idr", "error_msg"),
+        attempt_log(outcomes, last_attempt_id=100).select(
+            "attempt_id", "status", "idr", "error_msg"
+        ),
         [
             (101, 2, None, "Invalid PESEL format"),
             (102, 9, None, "Config row not found (reserve)"),
@@ -209,7 +212,12 @@ def test_pool_sellout(spark, data):
     assert_rows(
         queries.pool_sellout(spark, data),
         [
-            (pool, *sold_out.get(pool, (None, None)), len(people), len(people - office.tickets.keys()))
+            (
+                pool,
+                *sold_out.get(pool, (None, None)),
+                len(people),
+                len(people - office.tickets.keys()),
+            )
             for pool, people in refused.items()
         ],
     )
@@ -224,3 +232,20 @@ def test_late_request_impact(spark, data):
     expected = [(*request, request in on_arrival) for request in as_called ^ on_arrival]
     assert expected
     assert_rows(queries.late_request_impact(spark, data), expected)
+
+
+def test_required_capacity_is_the_peak_of_an_unlimited_office(spark, data):
+    scenario = Scenario.load(data)
+    office = scenario.office()
+    office.limits = dict.fromkeys(office.limits, math.inf)
+    peaks = dict(office.counters)
+    for request in in_call_order(scenario.requests):
+        if office.decide(request) == 0:
+            peaks[request.pool_id] = max(peaks[request.pool_id], office.counters[request.pool_id])
+    assert_rows(
+        queries.required_capacity(spark, data),
+        [
+            (pool, limit, peaks[pool], max(peaks[pool] - limit, 0))
+            for pool, limit, _ in scenario.pools
+        ],
+    )

@@ -2,7 +2,6 @@ from datetime import date, datetime
 
 from tallyhouse.jobs import reports, sales_tables
 from tallyhouse.jobs.reports import MONTHLY_REPORT
-from tallyhouse.operators.sales.changes import apply_changes, touched_cells
 from tallyhouse.operators.sales.model import as_sales
 from tallyhouse.operators.sales.monthly import monthly_sales_report
 from tallyhouse.streaming import sales as streams
@@ -23,7 +22,12 @@ EXPORT = [
     (6, None, "No", "Body", 1),
     (7, 6, "Flo", "Fir", 3),
 ]
-REFUSED_LINES = [(3, "duplicate_key"), (4, "name_too_long"), (5, "unknown_region"), (6, "missing_id")]
+REFUSED_LINES = [
+    (3, "duplicate_key"),
+    (4, "name_too_long"),
+    (5, "unknown_region"),
+    (6, "missing_id"),
+]
 
 
 def upsert(seq, sale, amount, employee=1, time=DAY):
@@ -40,8 +44,12 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, store):
     for _ in range(2):
         sales_tables.load_sales_tables(store, *inputs, frame(spark, "sprzedaz", sales))
 
-    assert_rows(store.read(sales_tables.EMPLOYEES), [EXPORT[0][1:], (2, "Ben", None, None), EXPORT[6][1:]])
-    assert_rows(store.read(sales_tables.STAFF_QUARANTINE).select("line_no", "reason"), REFUSED_LINES)
+    assert_rows(
+        store.read(sales_tables.EMPLOYEES), [EXPORT[0][1:], (2, "Ben", None, None), EXPORT[6][1:]]
+    )
+    assert_rows(
+        store.read(sales_tables.STAFF_QUARANTINE).select("line_no", "reason"), REFUSED_LINES
+    )
     assert_rows(store.read(sales_tables.SALES), [sale for sale in sales if sale[2] in (1, 2, None)])
     assert_rows(
         store.read(sales_tables.SALES_QUARANTINE),
@@ -58,14 +66,22 @@ def test_a_staff_upsert_deletes_nobody_and_can_be_repeated(spark, store):
     assert_rows(first.select("id", "action"), enumerate(actions, 1))
     assert_rows(second.select("action").distinct(), [("unchanged",), ("absent",)])
     assert_rows(store.read(sales_tables.EMPLOYEES), first.drop("action"))
-    assert_rows(store.read(sales_tables.STAFF_QUARANTINE).select("line_no", "reason"), REFUSED_LINES)
+    assert_rows(
+        store.read(sales_tables.STAFF_QUARANTINE).select("line_no", "reason"), REFUSED_LINES
+    )
 
 
 def test_a_merge_is_atomic_repeatable_and_leaves_distant_sales_alone(spark, store):
     stored = [(1, DAY, 1, 10), (2, DAY, 1, 20), (FAR_SALE, DAY, 1, 30)]
     store.seed({sales_tables.SALES: frame(spark, "sprzedaz", stored)})
     files_before = set(store.read(sales_tables.SALES).inputFiles())
-    changes = [upsert(2, 1, 12), upsert(1, 1, 11), upsert(3, 1, 13, employee=99), delete(4, 2), delete(5, None)]
+    changes = [
+        upsert(2, 1, 12),
+        upsert(1, 1, 11),
+        upsert(3, 1, 13, employee=99),
+        delete(4, 2),
+        delete(5, None),
+    ]
     inputs = frame(spark, "sprzedaz_feed", changes * 2), frame(spark, "pracownicy", EMPLOYEES)
 
     with failing_commit():
@@ -81,7 +97,9 @@ def test_a_merge_is_atomic_repeatable_and_leaves_distant_sales_alone(spark, stor
 
 
 def test_an_older_change_that_streams_in_late_is_ignored(spark, store, tmp_path):
-    store.seed({sales_tables.SALES: frame(spark, "sprzedaz", [(sale, DAY, 1, 0) for sale in range(1, 5)])})
+    store.seed(
+        {sales_tables.SALES: frame(spark, "sprzedaz", [(sale, DAY, 1, 0) for sale in range(1, 5)])}
+    )
     employees = frame(spark, "pracownicy", EMPLOYEES)
     landing = Landing(spark, str(tmp_path / "landing"), "sprzedaz_feed")
     for changes in (
@@ -97,22 +115,33 @@ def test_an_older_change_that_streams_in_late_is_ignored(spark, store, tmp_path)
 
 
 def test_a_refresh_equals_a_rebuild_and_rewrites_only_what_changed(spark, store):
-    raw, (_, employees, _) = frame(spark, "sprzedaz", sale_rows(SALES)), firm(spark)
-    reports.store_monthly_report(store, as_sales(raw), employees, date(2024, 6, 1))
-    moved = frame(spark, "sprzedaz_feed", [upsert(1, 4, 700, employee=2)])
-    sales, touched, as_of = as_sales(apply_changes(raw, moved)), touched_cells(raw, moved), date(2024, 7, 1)
+    raw_sales = frame(spark, "sprzedaz", sale_rows(SALES))
+    raw_staff = frame(spark, "pracownicy", EMPLOYEES)
+    _, employees, _ = firm(spark)
+    july = date(2024, 7, 1)
 
-    def refresh(staff):
+    def refresh(staff) -> set[str]:
+        sales = as_sales(store.read(sales_tables.SALES))
         before = set(store.read(MONTHLY_REPORT).inputFiles())
-        reports.refresh_monthly_report(store, sales, staff, touched, as_of)
-        assert_rows(store.read(MONTHLY_REPORT), monthly_sales_report(sales, staff, as_of))
+        reports.refresh_monthly_report(store, sales, staff, july)
+        assert_rows(store.read(MONTHLY_REPORT), monthly_sales_report(sales, staff, july))
         written = set(store.read(MONTHLY_REPORT).inputFiles()) - before
         return {path.split("year_month=")[1][:7] for path in written}
 
+    store.seed({sales_tables.SALES: raw_sales})
+    reports.store_monthly_report(store, as_sales(raw_sales), employees, date(2024, 6, 1))
+    moved_to_may = frame(spark, "sprzedaz_feed", [upsert(1, 4, 700, employee=2)])
+    sales_tables.merge_sales_changes(store, moved_to_may, raw_staff)
     assert refresh(employees) == {"2024-02", "2024-05", "2024-06"}
     assert refresh(employees) == set()
-    _, renamed_and_hired, _ = firm(spark, employees=[(1, "Ada", "Aspen", 1), *EMPLOYEES[1:4], (6, "Flo", "Fir", 3)])
-    assert len(refresh(renamed_and_hired)) == 12
+
+    renamed_left_and_hired = [(1, "Ada", "Aspen", 1), *EMPLOYEES[1:4], (6, "Flo", "Fir", 3)]
+    _, employees, _ = firm(spark, employees=renamed_left_and_hired)
+    assert len(refresh(employees)) == 12
+
+    export = raw_staff.selectExpr("id AS line_no", "*")
+    sales_tables.load_sales_tables(store, frame(spark, "regiony", REGIONS), export, raw_sales)
+    assert refresh(employees) == {"2024-02", "2024-05"}
 
 
 def test_sales_streams_follow_late_sales_and_refunds(spark, store, tmp_path):
@@ -123,10 +152,17 @@ def test_sales_streams_follow_late_sales_and_refunds(spark, store, tmp_path):
         landing.deliver(frame(spark, "sprzedaz", sale_rows(sales)))
         stream = as_sales(landing.stream())
         streams.start_monthly_sales(reopened(store), stream, employees).awaitTermination()
-        streams.start_top_sellers(reopened(store), stream, employees, regions, FEBRUARY).awaitTermination()
+        streams.start_top_sellers(
+            reopened(store), stream, employees, regions, FEBRUARY
+        ).awaitTermination()
         return reopened(store)
 
-    latest = deliver((1, "2024-02-05", 500), (2, "2024-02-06", 300), (1, "2024-03-01", None), (99, "2024-02-01", 1))
+    latest = deliver(
+        (1, "2024-02-05", 500),
+        (2, "2024-02-06", 300),
+        (1, "2024-03-01", None),
+        (99, "2024-02-01", 1),
+    )
     assert_rows(latest.read(streams.LEADERS), [(1, 1, 500)])
     for name in ("monthly_sales", "top_sellers"):
         forget_last_batch(store, name)
@@ -135,5 +171,9 @@ def test_sales_streams_follow_late_sales_and_refunds(spark, store, tmp_path):
     assert_rows(latest.read(streams.LEADERS), [(1, 2, 300)])
     assert_rows(
         latest.read(streams.MONTHLY_SALES),
-        [(1, "2024-02", 2, 100, 50, 500), (2, "2024-02", 1, 300, 300, 300), (1, "2024-03", 1, 0, None, 0)],
+        [
+            (1, "2024-02", 2, 100, 50, 500),
+            (2, "2024-02", 1, 300, 300, 300),
+            (1, "2024-03", 1, 0, None, 0),
+        ],
     )

@@ -29,13 +29,21 @@ def test_the_forecast_beats_both_naive_ones_on_a_held_out_month(spark, data):
 
     _, actual, last_month, yearly_mean = np.array(history, dtype=float).T
     forecast = np.array([row[1] for row in result])
-    error, *naive_errors = (np.abs(guess - actual).mean() for guess in (forecast, last_month, yearly_mean))
+    error, *naive_errors = (
+        np.abs(guess - actual).mean() for guess in (forecast, last_month, yearly_mean)
+    )
     assert error < 0.85 * min(naive_errors)
 
 
 def test_the_forecast_ignores_the_future_and_a_freak_amount(spark):
-    steady = [(1, f"2024-{month:02d}-{day:02d}", 100) for month in range(1, 13) for day in range(1, 21)]
-    freak, unknown, future = (1, "2024-11-25", 10**9), (2, "2024-12-01", None), (3, "2025-01-01", 500)
+    steady = [
+        (1, f"2024-{month:02d}-{day:02d}", 100) for month in range(1, 13) for day in range(1, 21)
+    ]
+    freak, unknown, future = (
+        (1, "2024-11-25", 10**9),
+        (2, "2024-12-01", None),
+        (3, "2025-01-01", 500),
+    )
     sales, employees, _ = firm(spark, [*steady, freak, unknown, future])
     forecasts = dict(rows_of(sales_forecast(sales, employees, date(2025, 1, 20))))
     assert forecasts == {1: pytest.approx(2_000, rel=0.05), 2: 0, 3: 0, 4: 0, 5: 0}
@@ -63,14 +71,16 @@ def test_segments_explain_most_of_the_spread(spark, data):
     profiles = np.array([np.bincount(months, minlength=12) / len(months) for _, months in sellers])
     segments = np.array([row[2] for row in result])
     assert set(segments) == {0, 1, 2, 3}
-    assert sum(spread(profiles[segments == number]) for number in range(4)) <= 0.5 * spread(profiles)
+    within_segments = sum(spread(profiles[segments == number]) for number in range(4))
+    assert within_segments <= 0.5 * spread(profiles)
 
 
 def test_segments_of_fewer_profiles_than_groups(spark):
     year = Period(date(2024, 1, 1), date(2025, 1, 1))
-    sales = [(1, "2024-07-01", 1)] * 24 + [(2, "2024-07-09", None)] * 48 + [(3, "2024-12-01", 1)] * 30
+    summer = [(1, "2024-07-01", 1)] * 24 + [(2, "2024-07-09", None)] * 48
+    winter = [(3, "2024-12-01", 1)] * 30
     too_few = [(4, "2024-01-01", 1)] * 23
-    result = seller_segments(*firm(spark, sales + too_few)[:2], year)
+    result = seller_segments(*firm(spark, summer + winter + too_few)[:2], year)
     segments = dict(rows_of(result, "employee_id", "segment"))
     assert set(segments) == {1, 2, 3} and segments[1] == segments[2] != segments[3]
     assert_rows(seller_segments(*firm(spark, too_few)[:2], year), [])

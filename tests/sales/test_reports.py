@@ -68,7 +68,11 @@ def test_window_edges_unknown_amounts_and_refunds(spark):
     report = monthly_sales_report(*firm(spark, sales)[:2], date(2025, 11, 15))
     assert_rows(
         months_with_sales(report),
-        [(1, "2024-11", 1, 0, None, 0), (2, "2025-10", 2, 10, 10, 10), (3, "2025-05", 1, -7, -7, -7)],
+        [
+            (1, "2024-11", 1, 0, None, 0),
+            (2, "2025-10", 2, 10, 10, 10),
+            (3, "2025-05", 1, -7, -7, -7),
+        ],
     )
 
 
@@ -89,7 +93,9 @@ def test_best_sellers_of_february(spark):
     )
 
 
-@pytest.mark.parametrize(("null_totals", "winner"), [("first", (2, 4, None)), ("last", (2, 3, 100))])
+@pytest.mark.parametrize(
+    ("null_totals", "winner"), [("first", (2, 4, None)), ("last", (2, 3, 100))]
+)
 def test_ties_and_unknown_totals(spark, null_totals, winner):
     day = "2024-02-01"
     sales = [(2, day, -5), (1, day, -5), (3, day, 100), (4, day, None), (5, "2024-03-01", 1)]
@@ -127,5 +133,7 @@ def test_quantiles_of_a_group_far_larger_than_the_sketch(spark):
     sales = spark.range(300_000).selectExpr(
         "1L AS employee_id", "TIMESTAMP_NTZ '2024-02-01' AS sold_at", "id * 0.01 AS amount"
     )
-    [(_, _, count, *quantiles)] = rows_of(sale_amount_quantiles(sales, employees, regions, FEBRUARY))
+    [(_, _, count, *quantiles)] = rows_of(
+        sale_amount_quantiles(sales, employees, regions, FEBRUARY)
+    )
     assert_near_their_ranks([Decimal(cents) / 100 for cents in range(count)], quantiles)

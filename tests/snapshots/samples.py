@@ -21,5 +21,9 @@ def two_packs(spark):
 
 def text_history(spark, packs: dict[int, dict[int, str | None]]):
     """A history from pack to fact to text; the other two columns are null."""
-    rows = [(pack, fact, text, None, None) for pack, facts in packs.items() for fact, text in facts.items()]
+    rows = [
+        (pack, fact, text, None, None)
+        for pack, facts in packs.items()
+        for fact, text in facts.items()
+    ]
     return frame(spark, "fact_history", rows)

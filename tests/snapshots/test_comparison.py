@@ -49,7 +49,9 @@ def test_latest_packs_of_short_histories(spark):
 
 def test_placeholders_hide_a_change_only_when_asked(spark):
     old = frame(spark, FACT, [(1, None, None, None), (2, None, None, None)])
-    new = frame(spark, FACT, [(1, "#NULL#", -999999999999, datetime(1900, 1, 1)), (2, None, None, None)])
+    new = frame(
+        spark, FACT, [(1, "#NULL#", -999999999999, datetime(1900, 1, 1)), (2, None, None, None)]
+    )
     assert_rows(snapshot_modified(old, new, FACT_KEYS), [(1, MODIFIED, "col_d1,col_n1,col_v1")])
     assert_rows(snapshot_status(old, new, FACT_KEYS, placeholders=FACT_PLACEHOLDERS), [])
 
@@ -58,10 +60,14 @@ def test_placeholders_hide_a_change_only_when_asked(spark):
     ("column_type", "equal", "different"),
     [
         ("DOUBLE", [(float("nan"), float("nan")), (0.0, -0.0)], [(None, float("nan"))]),
-        ("STRING", [(None, None)], [("", None), ("a", "A"), ("a", "a "), ("é", "é")]),
+        ("STRING", [(None, None)], [("", None), ("a", "A"), ("a", "a "), ("\u00e9", "e\u0301")]),
         ("ARRAY<INT>", [([1, None], [1, None])], [([], None), ([1, 2], [2, 1]), ([None], [])]),
         ("STRUCT<a: INT>", [({"a": None}, {"a": None})], [({"a": None}, None)]),
-        ("MAP<INT, INT>", [([(1, 2), (3, None)], [(3, None), (1, 2)])], [([], None), ([(1, 2)], [(1, 3)])]),
+        (
+            "MAP<INT, INT>",
+            [([(1, 2), (3, None)], [(3, None), (1, 2)])],
+            [([], None), ([(1, 2)], [(1, 3)])],
+        ),
         (
             "ARRAY<STRUCT<m: MAP<INT, INT>>>",
             [([{"m": [(1, 2), (3, 4)]}], [{"m": [(3, 4), (1, 2)]}])],
@@ -74,16 +80,22 @@ def test_what_counts_as_equal(spark, column_type, equal, different):
         frame(spark, f"id INT, value {column_type}", enumerate(side))
         for side in zip(*different, *equal)
     )
-    assert_rows(snapshot_status(old, new, ["id"]), [(key, MODIFIED) for key in range(len(different))])
+    assert_rows(
+        snapshot_status(old, new, ["id"]), [(key, MODIFIED) for key in range(len(different))]
+    )
 
 
 def test_awkward_column_names(spark):
-    old, new = (frame(spark, "`the key` INT, `a.b` INT, `it's` INT", [(1, value, 0)]) for value in (1, 2))
+    old, new = (
+        frame(spark, "`the key` INT, `a.b` INT, `it's` INT", [(1, value, 0)]) for value in (1, 2)
+    )
     assert_rows(snapshot_column_diff(old, new, ["the key"]), [(1, "A.B", "NUMBER", "1", "2")])
 
 
 def test_a_table_of_keys_only(spark):
-    assert_rows(snapshot_status(spark.range(2), spark.range(1, 3), ["id"]), [(0, DELETED), (2, NEW)])
+    assert_rows(
+        snapshot_status(spark.range(2), spark.range(1, 3), ["id"]), [(0, DELETED), (2, NEW)]
+    )
 
 
 @pytest.mark.parametrize(

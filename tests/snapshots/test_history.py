@@ -21,7 +21,13 @@ def test_versions_rebuild_every_pack(spark):
     table = versions(history, FACT_KEYS)
     assert_rows(
         table.drop("col_n1", "col_d1"),
-        [(1, 1, 1, 4, "a"), (1, 2, 4, 8, "b"), (1, 3, 8, None, "a"), (2, 1, 1, 3, None), (2, 2, 4, None, None)],
+        [
+            (1, 1, 1, 4, "a"),
+            (1, 2, 4, 8, "b"),
+            (1, 3, 8, None, "a"),
+            (2, 1, 1, 3, None),
+            (2, 2, 4, None, None),
+        ],
     )
     for pack in packs:
         assert_rows(snapshot_from_versions(table, pack), snapshot(history, pack))
@@ -76,7 +82,11 @@ def pack_contents(data):
 def test_fingerprint_query(spark, data):
     contents = pack_contents(data)
     expected = [
-        (pack, len(rows), next((old for old in contents if old < pack and contents[old] == rows), None))
+        (
+            pack,
+            len(rows),
+            next((old for old in contents if old < pack and contents[old] == rows), None),
+        )
         for pack, rows in contents.items()
     ]
     assert_rows(queries.pack_fingerprints(spark, data).drop("fingerprint"), expected)
@@ -116,7 +126,11 @@ def test_column_profile_query(spark, data):
 def test_planted_anomalies_rank_first(spark):
     rng, day = random.Random(0), datetime(2024, 1, 1)
     rows = {
-        (pack, fact): ["name", 1_000 + rng.choice([0, 20, 40]), day + timedelta(rng.choice([0, 0, 3]))]
+        (pack, fact): [
+            "name",
+            1_000 + rng.choice([0, 20, 40]),
+            day + timedelta(rng.choice([0, 0, 3])),
+        ]
         for pack in range(1, 5)
         for fact in range(200)
     }
@@ -127,11 +141,19 @@ def test_planted_anomalies_rank_first(spark):
     history = frame(spark, "fact_history", [(*key, *values) for key, values in rows.items()])
 
     ranked = change_anomalies(history, FACT_KEYS).collect()
-    assert {row.id_fact for row in ranked} == {fact for fact in range(200) if rows[3, fact] != rows[4, fact]}
+    assert {row.id_fact for row in ranked} == {
+        fact for fact in range(200) if rows[3, fact] != rows[4, fact]
+    }
     reasons = {row.id_fact: row.reason for row in ranked if row.anomaly_rank <= 4}
     assert reasons.pop(7).startswith("COL_N1 up by 1e")
-    assert reasons == {8: "COL_N1 changed sign", 9: "COL_V1 blanked", 10: "COL_D1 earlier by decades"}
+    assert reasons == {
+        8: "COL_N1 changed sign",
+        9: "COL_V1 blanked",
+        10: "COL_D1 earlier by decades",
+    }
 
 
 def test_anomalies_without_anything_to_learn_from(spark):
-    assert_rows(change_anomalies(two_packs(spark), FACT_KEYS).select("id_fact", "anomaly_rank"), [(100, 1)])
+    assert_rows(
+        change_anomalies(two_packs(spark), FACT_KEYS).select("id_fact", "anomaly_rank"), [(100, 1)]
+    )

@@ -29,12 +29,15 @@ def test_a_delivery_is_loaded_once_and_accounted_for_in_full(spark, store):
     store = reopened(store)
     loaded = (3, 7, None, 2, datetime(2024, 2, 29))
     assert_rows(store.read(jobs.HISTORY), [*rows_of(two_packs(spark)), loaded])
-    assert_rows(store.read(jobs.QUARANTINE), [(3, *line, reason) for reason, line in refused.items()])
+    assert_rows(
+        store.read(jobs.QUARANTINE), [(3, *line, reason) for reason, line in refused.items()]
+    )
     assert jobs.load_pack(store, feed, "tuesday") == 4
 
 
 def test_the_first_pack_of_a_new_store_is_number_one(spark, store):
-    assert jobs.load_pack(store, frame(spark, "fact_feed", [(1, 1, None, None, None)]), "first") == 1
+    feed = frame(spark, "fact_feed", [(1, 1, None, None, None)])
+    assert jobs.load_pack(store, feed, "first") == 1
 
 
 def test_publishing_replaces_only_what_was_asked_for(spark, store):

@@ -23,7 +23,9 @@ from tallyhouse.sources.store import Store
 def arrow_table(schema: str, rows) -> pa.Table:
     """A table of tuples; ``schema`` is the name of a standard table or a column list."""
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [dict(zip(columns.names, row, strict=True)) for row in rows], columns
+    )
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -56,7 +58,9 @@ def _without_floats(row: tuple) -> str:
 
 def _close(left: tuple, right: tuple) -> bool:
     return all(
-        math.isclose(a, b, rel_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-12)
+        if isinstance(a, float) and isinstance(b, float)
+        else a == b
         for a, b in zip(left, right, strict=True)
     )
 

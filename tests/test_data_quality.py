@@ -44,11 +44,20 @@ def test_the_first_valid_line_of_a_key_wins(spark):
     faults = {"missing_id": "id IS NULL", "negative": "value < 0"}
     accepted, rejected = screen_keyed_lines(lines, faults, key="id")
     assert_rows(accepted, [(2, 7, 20), (5, 8, None)])
-    assert_rows(rejected.select("line_no", "reason"), [(1, "negative"), (3, "duplicate_key"), (4, "missing_id")])
+    assert_rows(
+        rejected.select("line_no", "reason"),
+        [(1, "negative"), (3, "duplicate_key"), (4, "missing_id")],
+    )
 
 
 def test_null_breaks_only_the_not_null_rule(spark):
-    children = [(1, 1, "ab"), (1, 1, "abc"), (1, 2, "\U0001f600" * 2), (2, None, None), (2, None, None)]
+    children = [
+        (1, 1, "ab"),
+        (1, 1, "abc"),
+        (1, 2, "\U0001f600" * 2),
+        (2, None, None),
+        (2, None, None),
+    ]
     tables = {
         "child": frame(spark, "a INT, b INT, `a name` STRING", children),
         "parent": frame(spark, "x INT, y INT", [(1, 1), (1, 1), (1, None)]),

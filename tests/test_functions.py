@@ -85,7 +85,8 @@ def test_clock_functions_ignore_the_session_zone(spark):
 
 def test_the_report_window_is_the_same_all_month():
     window = Period.months_before(date(2025, 1, 31))
-    assert window == Period.months_before(date(2025, 1, 1)) == Period(date(2024, 1, 1), date(2025, 1, 1))
+    assert window == Period.months_before(date(2025, 1, 1))
+    assert window == Period(date(2024, 1, 1), date(2025, 1, 1))
     assert window.months() == [date(2024, month, 1) for month in range(1, 13)]
     with pytest.raises(ValueError, match="at least one month"):
         Period.months_before(date(2025, 1, 1), months=0)

@@ -1,20 +1,39 @@
 """Every named query that has a SQL definition returns exactly what that definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans import named_queries, sql_definitions
-from tests.support import assert_rows, sql
+from tests.support import assert_rows, rows_of, sql
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("tables", ["data", "awkward_data"])
+@pytest.fixture(scope="module", params=["data", "awkward_data"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, folder):
+    """The selected queries, started together: on tables this small each leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_query_matches_its_definition(spark, request, name, tables):
-    data = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data)
-    columns, expected = sql(data, DEFINITIONS[name])
-    assert result.columns == columns
-    assert expected
-    assert_rows(result, expected)
+def test_query_matches_its_definition(runs, folder, name):
+    columns, rows = runs[name].result()
+    expected_columns, expected_rows = sql(folder, DEFINITIONS[name])
+    assert columns == expected_columns
+    assert expected_rows
+    assert_rows(rows, expected_rows)

@@ -53,7 +53,9 @@ def test_a_comparison_reads_only_its_packs_and_columns(spark, tiny_data, plan_of
 
 def test_the_stored_history_is_pruned_by_pack(spark, store, tiny_data, plan_of):
     store.seed({HISTORY: read_table(spark, tiny_data, "fact_history")})
-    assert re.search(r"PartitionFilters: \[.*id_pack#\d+L = 2", plan_of(snapshot(store.read(HISTORY), 2)))
+    assert re.search(
+        r"PartitionFilters: \[.*id_pack#\d+L = 2", plan_of(snapshot(store.read(HISTORY), 2))
+    )
 
 
 def test_a_whole_history_takes_one_scan_and_one_shuffle(spark, tiny_data, plan_of):

@@ -9,7 +9,7 @@ from tallyhouse.jobs.run_all import INPUTS, OUTPUTS, output_counts, run_all
 from tallyhouse.plans import sql_definitions
 from tallyhouse.plans.dates import AS_OF, RANKING_PERIOD
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.sources.tables import SchemaMismatch
+from tallyhouse.sources.tables import SchemaMismatch, read_table
 from tests.reservations.model import Scenario, in_call_order
 from tests.support import arrow_table, assert_rows, failing_commit, reopened, sql_rows
 
@@ -93,3 +93,24 @@ def test_a_stream_command_catches_up_and_stops(store, tiny_data, cli):
 def test_a_named_query_is_printed(tiny_data, cli, capsys):
     cli("query", "recent_attempts", tiny_data)
     assert "attempt_id" in capsys.readouterr().out
+
+
+def test_sql_joins_a_report_view_to_an_input_table(spark, tiny_data, tmp_path, cli):
+    statement = "SELECT best.* FROM top_seller_per_region best JOIN regiony ON id = region_id"
+    cli("sql", statement, tiny_data, "--to", tmp_path / "result")
+    expected = sql_rows(tiny_data, DEFINITIONS["top_seller_per_region"])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+
+
+def test_a_table_may_be_a_partitioned_folder(spark, store, tiny_data, tmp_path, cli):
+    for name, column in (("fact_history", "id_pack"), ("res_request", "batch_no")):
+        table = read_table(spark, tiny_data, name)
+        table.write.partitionBy(column).parquet(str(tmp_path / f"{name}.parquet"))
+    cli("compare", tmp_path, store.root)
+    cli("stream-request-rates", tmp_path, store.root)
+
+    store = reopened(store)
+    statuses, rates = (store.read(Table(name)) for name in ("compare_status", "request_rates"))
+    assert_rows(statuses, sql_rows(tiny_data, DEFINITIONS["snapshot_publish"]))
+    requests = sql_rows(tiny_data, "SELECT count(DISTINCT request_seq) FROM res_request")
+    assert_rows(rates.selectExpr("sum(requests)"), requests)

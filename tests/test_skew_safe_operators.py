@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.ordered import SLICE, rank_highest_first, running, running_count, with_slices
+from tallyhouse.operators.ordered import rank_highest_first, running, running_count
 from tallyhouse.operators.skew import fits_broadcast, has_hot_key, lookup
 from tallyhouse.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import assert_rows, frame, rows_of
@@ -21,7 +21,12 @@ def events(hot_share: float, count: int = 2_000) -> list[tuple]:
     # Numbers this large are not all distinct as doubles.
     seqs = [*rng.sample(range(10**6), count - 50), *range(2**62, 2**62 + 50)]
     return [
-        (0 if rng.random() < hot_share else rng.randint(1, 40), rng.randint(1, 3), seq, rng.randint(-9, 9))
+        (
+            0 if rng.random() < hot_share else rng.randint(1, 40),
+            rng.randint(1, 3),
+            seq,
+            rng.randint(-9, 9),
+        )
         for seq in seqs
     ]
 
@@ -58,7 +63,9 @@ def test_lookup_equals_a_plain_join(spark, configure, how, broadcast_bytes, hot_
     configure(BROADCAST_BYTES, broadcast_bytes)
     rows = frame(spark, EVENTS, [*events(hot_share), (None, 1, -1, 0)])
     table = frame(spark, "key INT, label STRING", [(key, f"k{key}") for key in range(0, 60, 2)])
-    assert_rows(lookup(rows, table, ["key"], spread_by="seq", how=how), rows.join(table, "key", how))
+    assert_rows(
+        lookup(rows, table, ["key"], spread_by="seq", how=how), rows.join(table, "key", how)
+    )
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -68,7 +75,9 @@ def test_running_aggregates_equal_a_loop(spark, hot_share, descending):
     for row in sorted(rows, key=lambda row: row[1:3], reverse=descending):
         values = seen[row[0]]
         values.append(row[3])
-        expected.append((*row, sum(values), min(values), max(values), "hot" if row[0] == 0 else None))
+        expected.append(
+            (*row, sum(values), min(values), max(values), "hot" if row[0] == 0 else None)
+        )
 
     result = running(
         frame(spark, EVENTS, rows),
@@ -86,7 +95,9 @@ def test_running_aggregates_equal_a_loop(spark, hot_share, descending):
 def test_running_count_spans_the_whole_table(spark):
     rows = sorted(events(0), key=lambda row: row[1:3])
     counts = list(accumulate((row[3] > 0 for row in rows), initial=100))[1:]
-    result = running_count(frame(spark, EVENTS, rows), ["batch", "seq"], "n", counted="value > 0", start=100)
+    result = running_count(
+        frame(spark, EVENTS, rows), ["batch", "seq"], "n", counted="value > 0", start=100
+    )
     assert_rows(result.select("seq", "n"), zip((row[2] for row in rows), counts))
     assert running_count(frame(spark, EVENTS, []), ["seq"], "n").count() == 0
 
@@ -94,7 +105,9 @@ def test_running_count_spans_the_whole_table(spark):
 @pytest.mark.parametrize("hot_share", [0, 0.8])
 def test_rank_shares_places_and_puts_nulls_last(spark, hot_share):
     rows = frame(spark, EVENTS, events(hot_share)).withColumn("value", F.expr("nullif(value, 3)"))
-    expected = rows.selectExpr("seq", "rank() OVER (PARTITION BY key ORDER BY value DESC NULLS LAST)")
+    expected = rows.selectExpr(
+        "seq", "rank() OVER (PARTITION BY key ORDER BY value DESC NULLS LAST)"
+    )
     ranked = rank_highest_first(rows, ["key"], "value", "place", spread_by="seq")
     assert_rows(ranked.select("seq", "place"), expected)
 
@@ -106,7 +119,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, plain_shuffles):
     assert largest_task_share(lookup(rows, table, ["key"], spread_by="seq")) < 0.25
     assert largest_task_share(running(rows, ["key"], ["seq"], sums={"total": "value"})) < 0.25
     all_tied = rows.withColumn("value", F.expr("value DIV 100"))
-    assert largest_task_share(rank_highest_first(all_tied, ["key"], "value", "n", spread_by="seq")) < 0.25
+    ranked = rank_highest_first(all_tied, ["key"], "value", "n", spread_by="seq")
+    assert largest_task_share(ranked) < 0.25
 
 
 @pytest.mark.parametrize("task_rows", [20, 1_000_000])

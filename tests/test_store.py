@@ -44,7 +44,8 @@ def test_a_failed_write_publishes_none_of_the_commit(spark, store):
         store.commit([LEFT.replace(spark.range(5)), RIGHT.replace(broken)], {"step": 2})
 
     store = reopened(store)
-    assert (store.read(LEFT).count(), store.read(RIGHT).count(), store.progress("step")) == (1, 2, 1)
+    assert (store.read(LEFT).count(), store.read(RIGHT).count()) == (1, 2)
+    assert store.progress("step") == 1
 
 
 def test_a_reader_is_not_disturbed_by_later_commits(spark, store):
@@ -67,7 +68,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     def rows(*values):
         return frame(spark, "day STRING, key INT, value INT", values)
 
-    store.commit([store.upsert(BY_DAY, rows(("a/1", 1, 1), ("b:2", 1, 1), ("b:2", 2, 1)), ["day", "key"])])
+    store.commit(
+        [store.upsert(BY_DAY, rows(("a/1", 1, 1), ("b:2", 1, 1), ("b:2", 2, 1)), ["day", "key"])]
+    )
     untouched = store.read(BY_DAY, ["a/1"]).inputFiles()
     store.commit([store.upsert(BY_DAY, rows(("b:2", 2, 9), ("007", 1, 9)), ["day", "key"])])
 
