@@ -31,6 +31,11 @@ class Period:
             raise ValueError(f"A report needs at least one month, not {months}")
         return cls(add_months(as_of, -months), add_months(as_of, 0))
 
+    @classmethod
+    def month_of(cls, day: date) -> "Period":
+        """The calendar month in which ``day`` lies."""
+        return cls(add_months(day, 0), add_months(day, 1))
+
     def months(self) -> list[date]:
         """The first day of every month, from that of ``start`` to the one before ``end``."""
         count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month

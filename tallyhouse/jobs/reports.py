@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import Period, month_start
+from tallyhouse.functions.times import Period, month_label, month_start
 from tallyhouse.operators.sales.monthly import (
     CELL,
     REPORT_FIGURES,
@@ -20,7 +20,7 @@ from tallyhouse.operators.sales.monthly import (
 from tallyhouse.operators.sales.ranking import top_seller_per_region
 from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.operators.snapshots.comparison import snapshot_status
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import clearing_scratch, written
 from tallyhouse.sources.store import Store, Table, Write
 
 MONTHLY_REPORT = Table("monthly_report", partition="year_month")
@@ -78,45 +78,67 @@ def mark_outdated(store: Store, cells: DataFrame | None = None) -> list[Write]:
     """
     if not store.has(MONTHLY_REPORT):
         return []
-    rows = store.read(MONTHLY_REPORT) if cells is None else cells.selectExpr("*", YEAR_MONTH)
-    return [OUTDATED_ROWS.append(rows.select(*_REPORT_KEY))]
+    if cells is None:
+        report = store.read(MONTHLY_REPORT)
+        cells = report.selectExpr("employee_id", "date(concat(year_month, '-01')) AS month_start")
+    return [OUTDATED_ROWS.append(cells)]
 
 
+@clearing_scratch()
 def refresh_monthly_report(
     store: Store, sales: DataFrame, employees: DataFrame, as_of: date | None = None
 ) -> None:
     """Bring the stored report to what a full rebuild from ``sales`` would give.
 
-    Only the rows that are marked as outdated or are new to the report are summed again, and only
-    the months that come out different are rewritten or dropped.
+    Months that left the window are dropped. Rows are summed again only if they are marked as
+    outdated, lie in a month that entered the window, or belong to an employee who is new or
+    changed. Sales are read only for the months of such rows, and a month is rewritten only if one
+    of them comes out different.
     """
     period = Period.months_before(as_of or date.today())
-    stored = store.read(MONTHLY_REPORT)
-    reusable = stored.drop(*employees.drop("employee_id").columns)
-    if store.has(OUTDATED_ROWS):
-        reusable = reusable.join(store.read(OUTDATED_ROWS), _REPORT_KEY, "left_anti")
-
-    grid = month_grid(employees, period).selectExpr("*", YEAR_MONTH)
-    stale = checkpointed(grid.join(reusable, _REPORT_KEY, "left_anti"))
-    fresh = stale.join(_sums_for(stale.select(*CELL), sales, period), CELL, "left")
-    report = checkpointed(
-        fresh.selectExpr(*grid.columns, *REPORT_FIGURES)
-        .unionByName(grid.join(reusable, _REPORT_KEY))
-        .select(*stored.columns)
-    )
+    window = {f"{month:%Y-%m}": month for month in period.months()}
+    stale = written(_stale_cells(store, employees, period))
+    stale_months = MONTHLY_REPORT.partitions_of(stale)
+
+    before = store.read(MONTHLY_REPORT, stale_months).join(stale, _REPORT_KEY, "left_semi")
+    sums = _sums_for(stale.select(*CELL), sales, [window[month] for month in stale_months])
+    summed = stale.join(employees, "employee_id").join(sums, CELL, "left")
+    fresh = written(summed.selectExpr("*", *REPORT_FIGURES).select(*before.columns))
+    changed = MONTHLY_REPORT.partitions_of(snapshot_status(before, fresh, _REPORT_KEY))
+    expired = [month for month in store.partitions(MONTHLY_REPORT) if month not in window]
+
     writes = store.emptying(OUTDATED_ROWS)
-    if months := MONTHLY_REPORT.partitions_of(snapshot_status(stored, report, _REPORT_KEY)):
-        rewritten = report.where(F.col("year_month").isin(months))
-        writes.append(MONTHLY_REPORT.replace_partitions(months, rewritten))
+    if changed or expired:
+        kept = store.read(MONTHLY_REPORT, changed).join(stale, _REPORT_KEY, "left_anti")
+        rewritten = kept.unionByName(fresh.where(F.col("year_month").isin(changed)))
+        writes.append(MONTHLY_REPORT.replace_partitions(changed + expired, rewritten))
     store.commit(writes)
 
 
-def _sums_for(cells: DataFrame, sales: DataFrame, period: Period) -> DataFrame:
-    """Monthly sums that cover ``cells``.
+def _stale_cells(store: Store, employees: DataFrame, period: Period) -> DataFrame:
+    """``employee_id, month_start, year_month`` of the rows to sum again, or to drop."""
+    stored_months = store.partitions(MONTHLY_REPORT)
+    staff = employees.drop("region_id")
+    # Every month lists the same staff, so any one of them shows whom the report knows.
+    reported = store.read(MONTHLY_REPORT, stored_months[-1:]).select(*staff.columns)
+    changed_staff = snapshot_status(reported, staff, ["employee_id"]).select("employee_id")
+
+    everyone = month_grid(staff.select("employee_id"), period)
+    entering = everyone.where(~F.expr(month_label("month_start")).isin(stored_months))
+    cells = entering.union(month_grid(changed_staff, period))
+    if store.has(OUTDATED_ROWS):
+        cells = cells.union(store.read(OUTDATED_ROWS).where(period.contains("month_start")))
+    return cells.distinct().selectExpr("*", YEAR_MONTH)
+
+
+def _sums_for(cells: DataFrame, sales: DataFrame, months: list[date]) -> DataFrame:
+    """Monthly sums that cover ``cells``, which lie in ``months``.
 
     With too many cells to broadcast, summing every sale is cheaper than shuffling them to filter.
     """
+    in_months = " OR ".join(Period.month_of(month).contains("sold_at") for month in months)
+    sales = sales.where(in_months or "false")
     if fits_broadcast(cells):
         dated = sales.withColumn("month_start", F.expr(month_start("sold_at")))
         sales = dated.join(F.broadcast(cells), CELL, "left_semi").drop("month_start")
-    return monthly_sums(sales, period)
+    return monthly_sums(sales)

@@ -13,7 +13,7 @@ from tallyhouse.operators.sales.changes import (
     touched_cells,
 )
 from tallyhouse.operators.sales.staff import merge_staff, screen_staff
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import checkpointed, clearing_scratch, written
 from tallyhouse.sources.store import Progress, Store, Table
 
 # Changes name a sale by id, and mostly recent ones, so they reach few of these partitions.
@@ -57,6 +57,7 @@ def upsert_staff(store: Store, staff_export: DataFrame, regions: DataFrame) -> D
     return merged
 
 
+@clearing_scratch()
 def merge_sales_changes(
     store: Store, feed: DataFrame, employees: DataFrame, progress: Progress | None = None
 ) -> None:
@@ -67,11 +68,11 @@ def merge_sales_changes(
     committed along with the tables.
     """
     valid, invalid = screen_changes(feed, employees)
-    latest = checkpointed(latest_changes(valid))
+    latest = written(latest_changes(valid))
     if store.has(APPLIED_CHANGES):
         applied = _last_changes(store.read(APPLIED_CHANGES, SALES.partitions_of(latest)))
         is_newer = "last_change_seq IS NULL OR change_seq > last_change_seq"
-        latest = checkpointed(latest.join(applied, "id", "left").where(is_newer))
+        latest = written(latest.join(applied, "id", "left").where(is_newer))
 
     invalid = invalid.dropDuplicates(["change_seq"])
     if store.has(CHANGE_QUARANTINE):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import identifier
 from tallyhouse.operators.skew import SALT, has_hot_key, parallelism, salt
+from tallyhouse.sources.scratch import checkpointed
 
 SLICE = "_slice"
 
@@ -172,7 +173,7 @@ def rank_highest_first(
     ``rows`` and ``group_facts`` are as in ``running``.
     """
     salted = rows.withColumn(SALT, salt(rows.sparkSession, spread_by))
-    levels = salted.groupBy(*keys, value, SALT).agg(F.expr("count(*) AS _tied"))
+    levels = checkpointed(salted.groupBy(*keys, value, SALT).agg(F.expr("count(*) AS _tied")))
     counted = running(
         levels, keys, [value], sums={"_reached": "_tied"}, descending=True, group_facts=group_facts
     )

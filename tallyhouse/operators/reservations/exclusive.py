@@ -66,7 +66,7 @@ def _settle(claims: DataFrame, seats: DataFrame) -> DataFrame:
     earliest = claims.groupBy("pesel").agg(F.expr("min(request_seq) AS request_seq"))
     flags = earliest.selectExpr("request_seq", "1 AS earliest")
     queue = running(
-        claims.join(flags, "request_seq", "left").fillna({"earliest": 0}),
+        checkpointed(claims.join(flags, "request_seq", "left").fillna({"earliest": 0})),
         ["pool_id"],
         CALL_ORDER,
         sums={"claims_so_far": "1", "earliest_so_far": "earliest"},

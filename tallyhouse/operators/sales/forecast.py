@@ -3,8 +3,8 @@
 Most employees sell only a few times a month, too little to tell their own season from noise. So
 the model borrows the season from their peers, and forecasts
 
-    expected number of sales = recent level, with the season taken out, x the month's season
-    total = expected number of sales x the employee's typical amount
+    expected sales = recent sales / season of those months * season of the coming month
+    total = expected sales * the employee's typical amount
 
 Counts and medians, unlike sums, are not thrown off by a single huge amount.
 """
@@ -64,7 +64,7 @@ def sales_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataF
 
 def backtest_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataFrame:
     """``sales_forecast`` for a past month, beside the ``actual_amount``."""
-    actual = period_sums(sales, Period(add_months(month, 0), add_months(month, 1)))
+    actual = period_sums(sales, Period.month_of(month))
     compared = sales_forecast(sales, employees, month).join(actual, "employee_id", "left")
     return compared.selectExpr(
         "employee_id", "forecast_amount", "coalesce(total_amount, 0) AS actual_amount"

@@ -23,7 +23,7 @@ from tallyhouse.plans.dates import (
     RANKING_PERIOD,
     REPORT_YEAR,
 )
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.sources.scratch import written
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, read_tables, stream_table
 from tallyhouse.streaming import sales as streams
@@ -41,7 +41,7 @@ def _with_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def _pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, employees = read_tables(spark, data_dir, "sprzedaz_feed", "pracownicy")
-    return checkpointed(changes.latest_changes(changes.screen_changes(feed, employees).accepted))
+    return written(changes.latest_changes(changes.screen_changes(feed, employees).accepted))
 
 
 def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

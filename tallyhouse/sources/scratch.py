@@ -37,7 +37,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """As ``checkpointed``, but to Parquet: for wide rows of which later steps read only parts."""
+    """As ``checkpointed``, but to Parquet.
+
+    Writing costs more, but later steps read only the columns they need, and the planner knows the
+    true size when it chooses how to join.
+    """
     return Workspace(rows.sparkSession).keep("rows", rows)
 
 

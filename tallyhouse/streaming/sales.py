@@ -54,8 +54,15 @@ def start_top_sellers(
         leaders = best_sellers(placed, ["region_id"]).select("region_id", *changed.columns)
         store.commit([totals, LEADERS.replace(leaders)], progress)
 
-    sums = period_sums(sales, period)
-    return start_stream(store, "top_sellers", sums, apply, output_mode="update", every=every)
+    return start_stream(
+        store,
+        "top_sellers",
+        period_sums(sales, period),
+        apply,
+        output_mode="update",
+        parameters=f"the period {period.start} to {period.end}",
+        every=every,
+    )
 
 
 def start_sales_merge(

@@ -16,6 +16,7 @@ def start_stream(
     apply: Callable[[DataFrame, Progress], None],
     *,
     output_mode: str = "append",
+    parameters: str = "",
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` with each micro-batch.
@@ -23,16 +24,21 @@ def start_stream(
     ``apply`` must commit the progress it is given together with its writes. Spark repeats a batch
     if it stopped before noting it as done; that progress is how the repeat is recognised. The
     checkpoint lies inside the store, since neither is of use without the other.
+
+    ``parameters`` describes what the accumulated state depends on. Resuming with other values
+    would mix two meanings in one table, and is refused.
     """
-    key = f"stream {name}"
+    batch_key, parameters_key = f"{name} batch", f"{name} parameters"
+    if (earlier := store.progress(parameters_key, parameters)) != parameters:
+        raise ValueError(f"{name} ran here with {earlier}; {parameters} needs a new store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with clearing_scratch():
             # Even a repeated batch must be read in full, or stateful operators would not advance.
             # Reading it back in the store's session also gives later steps adaptive execution.
             rows = Workspace(store.spark).keep("batch", batch)
-            if batch_id > store.progress(key, -1):
-                apply(rows, {key: batch_id})
+            if batch_id > store.progress(batch_key, -1):
+                apply(rows, {batch_key: batch_id, parameters_key: parameters})
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -49,4 +49,5 @@ def start_retry_sessions(
 
     counted = requests.where(IS_WELL_FORMED).select("request_seq", "pesel", "requested_at", "op")
     distinct = counted.dropDuplicates(["request_seq"])
-    return start_stream(store, "retry_sessions", distinct, apply, every=every)
+    gap = f"a gap of {gap_seconds} seconds"
+    return start_stream(store, "retry_sessions", distinct, apply, parameters=gap, every=every)

@@ -1,4 +1,4 @@
-"""A small firm. The people are made up."""
+"""Sample regions, employees and sales with known reports. The people are made up."""
 
 from datetime import date, datetime
 
@@ -8,13 +8,13 @@ from tests.support import frame
 
 FEBRUARY = Period(date(2024, 2, 1), date(2024, 3, 1))
 
-REGIONS = [(1, "North"), (2, "South"), (3, "West")]
+REGIONS = [(1, "Polska Północ"), (2, "Polska Południe"), (3, "Polska Zachód")]
 EMPLOYEES = [
-    (1, "Ada", "Alder", 1),
-    (2, "Ben", "Birch", 1),
-    (3, "Cy", "Cedar", 2),
-    (4, "Di", "Dogwood", 2),
-    (5, "Ed", "Elm", 3),
+    (1, "Jan", "Kowalski", 1),
+    (2, "Anna", "Nowak", 1),
+    (3, "Piotr", "Wiśniewski", 2),
+    (4, "Kasia", "Zielińska", 2),
+    (5, "Tomek", "Lewandowski", 3),
 ]
 # Employee, day and amount.
 SALES = [

@@ -1,5 +1,8 @@
 from datetime import date, datetime
 
+import pytest
+
+from tallyhouse.functions.times import Period
 from tallyhouse.jobs import reports, sales_tables
 from tallyhouse.jobs.reports import MONTHLY_REPORT
 from tallyhouse.operators.sales.model import as_sales
@@ -14,13 +17,13 @@ FAR_SALE = 10**9
 
 # A staff export with deliberate faults, made up for the tests.
 EXPORT = [
-    (1, 1, "Ada", "Alder", 1),
-    (2, 2, "Ben", "", None),
-    (3, 2, "Ben", "Birch", 1),
+    (1, 1, "Jan", "Kowalski", 1),
+    (2, 2, "Anna", "", None),
+    (3, 2, "Anna", "Nowak", 1),
     (4, 3, "C" * 51, None, 2),
-    (5, 4, "Di", "Dogwood", 99),
+    (5, 4, "Kasia", "Zielińska", 99),
     (6, None, "No", "Body", 1),
-    (7, 6, "Flo", "Fir", 3),
+    (7, 6, "Ewa", "Lis", 3),
 ]
 REFUSED_LINES = [
     (3, "duplicate_key"),
@@ -45,7 +48,7 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, store):
         sales_tables.load_sales_tables(store, *inputs, frame(spark, "sprzedaz", sales))
 
     assert_rows(
-        store.read(sales_tables.EMPLOYEES), [EXPORT[0][1:], (2, "Ben", None, None), EXPORT[6][1:]]
+        store.read(sales_tables.EMPLOYEES), [EXPORT[0][1:], (2, "Anna", None, None), EXPORT[6][1:]]
     )
     assert_rows(
         store.read(sales_tables.STAFF_QUARANTINE).select("line_no", "reason"), REFUSED_LINES
@@ -135,7 +138,7 @@ def test_a_refresh_equals_a_rebuild_and_rewrites_only_what_changed(spark, store)
     assert refresh(employees) == {"2024-02", "2024-05", "2024-06"}
     assert refresh(employees) == set()
 
-    renamed_left_and_hired = [(1, "Ada", "Aspen", 1), *EMPLOYEES[1:4], (6, "Flo", "Fir", 3)]
+    renamed_left_and_hired = [(1, "Jan", "Mazur", 1), *EMPLOYEES[1:4], (6, "Ewa", "Lis", 3)]
     _, employees, _ = firm(spark, employees=renamed_left_and_hired)
     assert len(refresh(employees)) == 12
 
@@ -177,3 +180,22 @@ def test_sales_streams_follow_late_sales_and_refunds(spark, store, tmp_path):
             (1, "2024-03", 1, 0, None, 0),
         ],
     )
+
+
+def test_a_running_stream_follows_arrivals_and_keeps_its_period(spark, store, tmp_path):
+    _, employees, regions = firm(spark)
+    landing = Landing(spark, str(tmp_path / "landing"), "sprzedaz")
+    inputs = store, as_sales(landing.stream()), employees, regions
+
+    query = streams.start_top_sellers(*inputs, FEBRUARY, every="100 milliseconds")
+    try:
+        for employee, amount in ((1, 10), (2, 20)):
+            sale = employee, "2024-02-05", amount
+            landing.deliver(frame(spark, "sprzedaz", sale_rows([sale])))
+            query.processAllAvailable()
+            assert_rows(reopened(store).read(streams.LEADERS), [(1, employee, amount)])
+    finally:
+        query.stop()
+
+    with pytest.raises(ValueError, match="needs a new store"):
+        streams.start_top_sellers(*inputs, Period(date(2024, 3, 1), date(2024, 4, 1)))

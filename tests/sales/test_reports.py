@@ -89,7 +89,10 @@ def test_best_sellers_of_february(spark):
     assert_rows(totals.select(*WINNER), [(1, 1, 1200), (1, 2, 300), (2, 3, 1300), (2, 4, 1000)])
     assert_rows(
         top_seller_per_region(*firm(spark), FEBRUARY),
-        [(1, "North", 1, "Ada", "Alder", 1200), (2, "South", 3, "Cy", "Cedar", 1300)],
+        [
+            (1, "Polska Północ", 1, "Jan", "Kowalski", 1200),
+            (2, "Polska Południe", 3, "Piotr", "Wiśniewski", 1300),
+        ],
     )
 
 

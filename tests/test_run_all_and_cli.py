@@ -77,8 +77,9 @@ def test_a_comparison_sees_the_pack_that_was_just_loaded(store, tiny_data, cli):
 
 
 def test_a_report_sees_merged_changes_and_can_be_exported(spark, store, tiny_data, tmp_path, cli):
+    cli("monthly-report", tiny_data, store.root, "--as-of", "2025-09-01")
     cli("merge-sales", tiny_data, store.root)
-    cli("monthly-report", tiny_data, store.root, "--as-of", AS_OF)
+    cli("refresh-report", tiny_data, store.root, "--as-of", AS_OF)
     cli("export", store.root, "monthly_report", "--to", tmp_path / "report")
     exported = spark.read.parquet(str(tmp_path / "report")).drop("first_name", "last_name")
     assert_rows(exported, sql_rows(tiny_data, DEFINITIONS["monthly_report_refresh"]))
