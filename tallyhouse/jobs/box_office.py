@@ -23,7 +23,7 @@ from tallyhouse.operators.reservations.state import (
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.scratch import checkpointed, clearing_scratch, written
 from tallyhouse.sources.store import Progress, Store, Table
-from tallyhouse.sources.tables import load_numbers
+from tallyhouse.sources.tables import empty_table, load_numbers
 
 # Neighbouring pools share a partition, so a job leaves the files of dormant events alone.
 _POOL_BLOCK = "pmod(pool_id DIV 4096, 256)"
@@ -43,7 +43,7 @@ def open_box_office(
     store: Store, pools: DataFrame, tickets: DataFrame, attempts: DataFrame | None = None
 ) -> None:
     """Copy in the starting state, unless the store has one. By default the log starts empty."""
-    log = pools.select("pool_id").limit(0) if attempts is None else attempts
+    log = empty_table(store.spark, "res_attempt") if attempts is None else attempts
     store.seed({POOLS: pools, TICKETS: tickets, ATTEMPTS: _as_log(log)})
 
 

@@ -30,8 +30,9 @@ IS_RESERVE = f"op = '{RESERVE}'"
 IS_CANCEL = f"op = '{CANCEL}'"
 IS_DONE = f"status = {DONE}"
 
+PESEL_PATTERN = f"[0-9]{{{PESEL_LENGTH}}}"
 # A missing identifier is neither well formed nor malformed.
-IS_WELL_FORMED = f"coalesce({matches_whole('pesel', f'[0-9]{{{PESEL_LENGTH}}}')}, false)"
+IS_WELL_FORMED = f"coalesce({matches_whole('pesel', PESEL_PATTERN)}, false)"
 IS_MALFORMED = f"({empty_as_null('pesel')} IS NOT NULL AND NOT {IS_WELL_FORMED})"
 
 # The audit log has no operation column; of the successes, only cancels carry a message.
@@ -75,9 +76,10 @@ def draw_tokens(requests: DataFrame, secret: str) -> DataFrame:
     return requests.withColumn("idr", F.expr(token))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with ``is_malformed``: it names a person, but not by 11 ASCII digits."""
-    return clean_requests(requests).withColumn("is_malformed", F.expr(IS_MALFORMED))
+def validate_requests(requests: DataFrame, pattern: str = PESEL_PATTERN) -> DataFrame:
+    """Each request once, with ``is_malformed``: it names a person, but not as ``pattern`` asks."""
+    mismatch = F.expr(f"{matches_whole('pesel', pattern)} IS FALSE")
+    return clean_requests(requests).withColumn("is_malformed", mismatch)
 
 
 def with_status(rows: DataFrame, *, succeeded: str, pool_full: str, no_pool: str) -> DataFrame:

@@ -5,15 +5,21 @@ cancel, so this one step has to run in order. Spark partitions and sorts; the lo
 carries a counter and the tickets of one segment.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tallyhouse.operators.reservations.rules import IS_RESERVE, IS_WELL_FORMED
 
+# Ship the loop with each job, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEGMENT = ["pool_id", "segment"]
 
 # What a row asks of the loop. The first two set up a segment; the last cannot change anything.
@@ -46,7 +52,8 @@ class Segments(NamedTuple):
         )
         rows = self.calls.selectExpr("*", f"{step} AS step")
         for seeds, kind in ((self.openings, _OPEN), (self.holdings, _HOLD)):
-            rows = rows.unionByName(seeds.selectExpr("*", f"{kind} AS step"), True)
+            steps = seeds.selectExpr("*", f"{kind} AS step")
+            rows = rows.unionByName(steps, allowMissingColumns=True)
         in_order = (
             rows.selectExpr("*", f"least(step, {_RESERVE}) AS phase")
             .repartition(*SEGMENT)
@@ -59,57 +66,64 @@ class Segments(NamedTuple):
             .add("max_reservations", T.LongType())
             .add("counter", T.LongType())
         )
-        return in_order.mapInArrow(_decider(self.calls.columns), schema)
-
-
-def _decider(call_columns: Sequence[str]):
-    """The loop, as a closure so that executors need not have this package installed."""
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = limit = counter = None
-        held: dict[str, str | None] = {}
-        seen: set[int] = set()
-        for batch in batches:
-            pools, numbers, steps, people, tokens = (
-                batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in (*SEGMENT, "step", "pesel", "idr")
-            )
-            seqs = batch["request_seq"].fill_null(0).to_numpy().tolist()
-            rows, turns, successes, limits, counters = [], [], [], [], []
-            for row, segment in enumerate(zip(pools, numbers)):
-                if segment != current:
-                    current, held, seen = segment, {}, set()
-                    limit = batch["max_reservations"][row].as_py()
-                    counter = batch["counter"][row].as_py()
-                step, person, token = steps[row], people[row], tokens[row]
-                if step == _HOLD:
-                    held[person] = token
-                if step < _RESERVE or seqs[row] in seen:
-                    continue
+        return in_order.mapInArrow(partial(_decide_batches, self.calls.columns), schema)
+
+
+class _Seats:
+    """A pool's counter and tickets, as the calls of one segment change them."""
+
+    def __init__(self, limit: int | None, counter: int | None):
+        self.limit = limit
+        self.counter = counter
+        self.tokens: dict[str, str | None] = {}
+
+    def attempt(self, step: int, person: str, token: str | None) -> bool:
+        """Carry out a call if the rules allow it, and say whether they did."""
+        if self.limit is None:
+            return False
+        if step == _RESERVE and self.counter < self.limit and person not in self.tokens:
+            self.tokens[person] = token
+            self.counter += 1
+            return True
+        if step == _CANCEL and self.tokens.get(person) == token:
+            del self.tokens[person]
+            self.counter = max(self.counter - 1, 0)
+            return True
+        return False
+
+
+def _decide_batches(
+    call_columns: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Work through sorted segments. One may span several batches, and a batch several segments."""
+    current, seats, seen = None, None, set()
+    for batch in batches:
+        pools, numbers, steps, people, tokens = (
+            batch[name].to_numpy(zero_copy_only=False).tolist()
+            for name in (*SEGMENT, "step", "pesel", "idr")
+        )
+        # With nulls, NumPy would hold the numbers as floats and merge large ones.
+        seqs = batch["request_seq"].fill_null(0).to_numpy().tolist()
+        rows, turns, successes, limits, counters = [], [], [], [], []
+        for row, segment in enumerate(zip(pools, numbers)):
+            if segment != current:
+                current, seen = segment, set()
+                limit, counter = batch["max_reservations"][row], batch["counter"][row]
+                seats = _Seats(limit.as_py(), counter.as_py())
+            if steps[row] == _HOLD:
+                seats.tokens[people[row]] = tokens[row]
+            elif steps[row] != _OPEN and seqs[row] not in seen:
                 seen.add(seqs[row])
-
-                if limit is None:
-                    succeeded = False
-                elif step == _RESERVE:
-                    if succeeded := counter < limit and person not in held:
-                        held[person] = token
-                        counter += 1
-                elif succeeded := step == _CANCEL and held.get(person) == token:
-                    del held[person]
-                    counter = max(counter - 1, 0)
-
                 rows.append(row)
                 turns.append(numbers[row] * _TURNS_PER_SEGMENT + len(seen))
-                successes.append(succeeded)
-                limits.append(limit)
-                counters.append(counter)
-            yield (
-                batch.select(call_columns)
-                .take(pa.array(rows, pa.int64()))
-                .append_column("turn", pa.array(turns, pa.int64()))
-                .append_column("succeeded", pa.array(successes, pa.bool_()))
-                .append_column("max_reservations", pa.array(limits, pa.int64()))
-                .append_column("counter", pa.array(counters, pa.int64()))
-            )
-
-    return decide
+                successes.append(seats.attempt(steps[row], people[row], tokens[row]))
+                limits.append(seats.limit)
+                counters.append(seats.counter)
+        yield (
+            batch.select(call_columns)
+            .take(pa.array(rows, pa.int64()))
+            .append_column("turn", pa.array(turns, pa.int64()))
+            .append_column("succeeded", pa.array(successes, pa.bool_()))
+            .append_column("max_reservations", pa.array(limits, pa.int64()))
+            .append_column("counter", pa.array(counters, pa.int64()))
+        )

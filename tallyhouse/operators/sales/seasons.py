@@ -47,7 +47,7 @@ def fit_segments(profiles: DataFrame, segments: int) -> KMeansModel | None:
 def seller_segments(
     sales: DataFrame, employees: DataFrame, period: Period, segments: int = 4
 ) -> DataFrame:
-    """``employee_id, sale_count, segment`` of those with enough sales in ``period`` to judge by."""
+    """``employee_id, sale_count, segment`` of those with at least ``MIN_SALES`` in ``period``."""
     profiles = seasonal_profiles(monthly_sums(sales, period), employees)
     regulars = checkpointed(profiles.where(f"sale_count >= {MIN_SALES}"))
     model = fit_segments(regulars, segments)

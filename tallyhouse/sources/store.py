@@ -28,13 +28,16 @@ from tallyhouse.sources.tables import SchemaMismatch, column_types
 
 Progress = Mapping[str, Any]
 
+# The folder name that Spark gives to the partition of null or empty values.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table's name and layout.
 
     ``partition`` is one of its columns or, with ``derived_as``, a hidden column computed by that
-    SQL expression. Partition values must not be null.
+    SQL expression.
     """
 
     name: str
@@ -44,7 +47,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong: one value per folder, not per row."""
         values = rows.selectExpr(f"string({self.derived_as or self.partition})").distinct()
-        return [value for (value,) in values.collect()]
+        return [value or _NO_VALUE for (value,) in values.collect()]
 
     def replace(self, rows: DataFrame) -> "Write":
         """Make ``rows`` the whole table."""

@@ -36,6 +36,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A declared table without rows, such as the tickets of an event that has not opened yet."""
+    return spark.range(0).select().to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 1024**3
 ) -> DataFrame:

@@ -43,6 +43,12 @@ def test_only_eleven_ascii_digits_are_well_formed(spark):
     )
 
 
+def test_another_identifier_pattern_can_be_checked(spark):
+    requests = frame(spark, "res_request", [reserve(1, "AB12"), reserve(2, person(1))])
+    flagged = validate_requests(requests, pattern=r"[A-Z]{2}\d+")
+    assert_rows(flagged.select("request_seq", "is_malformed"), [(1, False), (2, True)])
+
+
 def test_tokens_are_drawn_only_for_reserves_without_one(spark):
     bare = [reserve(1, person(1))._replace(idr=None), reserve(2, person(1))._replace(idr="")]
     requests = frame(

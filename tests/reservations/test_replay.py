@@ -164,6 +164,28 @@ def test_splitting_crowded_pools_changes_nothing(
     assert_rows(pool_occupancy(outcomes, pools).select(*pools.columns), office.pool_rows())
 
 
+def test_pools_crowded_by_copies_tickets_or_junk(spark, configure):
+    configure(TASK_ROWS, 5)
+    copies = [reserve(1, ANNA)] * 100 + [reserve(2, BORIS)]
+    junk = [reserve(seq, "123", pool=3) for seq in range(10, 60)] + [reserve(60, ANNA, pool=3)]
+    unknown = [reserve(seq, ANNA, pool=9) for seq in range(100, 150)]
+    held = [(f"H{number}", 2, person(number), START) for number in range(100)]
+    requests = [*copies, cancel(3, person(7), "H7", pool=2), *junk, *unknown]
+    scenario = Scenario(requests, [(1, 1, 0), (2, 100, 100), (3, 1, 0)], held)
+    outcomes = replay_requests(*scenario.frames(spark))
+    assert_rows(outcomes.select(*OUTCOME), scenario.office().outcomes(in_call_order(requests)))
+
+
+def test_neighbouring_huge_numbers_stay_apart(spark):
+    pool = 2**62
+    requests = [
+        reserve(0, person(step), pool + step % 2)._replace(request_seq=2**62 + step)
+        for step in range(4)
+    ]
+    scenario = Scenario(requests, [(pool, 1, 0), (pool + 1, 2, 0)], [])
+    assert statuses(replay_requests(*scenario.frames(spark))) == [0, 0, 1, 0]
+
+
 def test_one_seat_handed_on_through_every_segment(spark):
     """The worst case for splitting: each segment's opening depends on the one just before it."""
     calls = [reserve(1, person(0))]

@@ -78,6 +78,13 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, store):
     assert store.read(BY_DAY, ["a/1"]).inputFiles() == untouched
 
 
+def test_upsert_finds_the_partition_of_null_values(spark, store):
+    for value in (1, 2):
+        rows = frame(spark, "day STRING, key INT, value INT", [(None, 1, value)])
+        store.commit([store.upsert(BY_DAY, rows, ["key"])])
+    assert_rows(store.read(BY_DAY), [(None, 1, 2)])
+
+
 def test_an_empty_table_keeps_its_schema(spark, store):
     empty = frame(spark, "value INT, day BIGINT", [])
     store.commit([BY_DAY.replace(empty)])
