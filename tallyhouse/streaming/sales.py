@@ -32,7 +32,7 @@ def start_monthly_sales(
         store.commit([upsert], progress)
 
     sums = monthly_sums(sales.where("sold_at IS NOT NULL AND employee_id IS NOT NULL"))
-    return start_stream(store, "monthly_sales", sums, apply, output_mode="update", every=every)
+    return start_stream(store, "monthly_sales", sums, apply, stateful=True, every=every)
 
 
 def start_top_sellers(
@@ -59,7 +59,7 @@ def start_top_sellers(
         "top_sellers",
         period_sums(sales, period),
         apply,
-        output_mode="update",
+        stateful=True,
         parameters=f"the period {period.start} to {period.end}",
         every=every,
     )

@@ -15,7 +15,7 @@ def start_stream(
     stream: DataFrame,
     apply: Callable[[DataFrame, Progress], None],
     *,
-    output_mode: str = "append",
+    stateful: bool = False,
     parameters: str = "",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -25,21 +25,23 @@ def start_stream(
     if it stopped before noting it as done; that progress is how the repeat is recognised. The
     checkpoint lies inside the store, since neither is of use without the other.
 
-    ``parameters`` describes what the accumulated state depends on. Resuming with other values
+    For a ``stateful`` stream, such as an aggregation, a batch holds the rows that changed.
+    ``parameters`` describes what the accumulated results depend on. Resuming with other values
     would mix two meanings in one table, and is refused.
     """
     batch_key, parameters_key = f"{name} batch", f"{name} parameters"
     if (earlier := store.progress(parameters_key, parameters)) != parameters:
         raise ValueError(f"{name} ran here with {earlier}; {parameters} needs a new store")
 
+    @clearing_scratch()
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with clearing_scratch():
-            # Even a repeated batch must be read in full, or stateful operators would not advance.
-            # Reading it back in the store's session also gives later steps adaptive execution.
-            rows = Workspace(store.spark).keep("batch", batch)
-            if batch_id > store.progress(batch_key, -1):
-                apply(rows, {batch_key: batch_id, parameters_key: parameters})
-
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+        if stateful:
+            # State advances only if a batch, even a repeated one, is read in full, and once is
+            # enough. Reading it back in the store's session also restores adaptive execution.
+            batch = Workspace(store.spark).keep("batch", batch)
+        if batch_id > store.progress(batch_key, -1):
+            apply(batch, {batch_key: batch_id, parameters_key: parameters})
+
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update" if stateful else "append")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()

@@ -1,19 +1,28 @@
 """Monitoring incoming requests.
 
-Every request counts once, however late it arrives. No watermark is therefore set, and the state
-store remembers each ``request_seq``.
+Every request counts once, however late it arrives, so no watermark can ever release streaming
+state. The requests seen so far are therefore kept in a stored table, by day, of which a batch reads
+only its own days. The executors hold nothing between batches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.reservations.rules import IS_WELL_FORMED
 from tallyhouse.operators.reservations.traffic import hourly_rates, retry_sessions
-from tallyhouse.sources.store import Progress, Store, Table
+from tallyhouse.sources.scratch import written
+from tallyhouse.sources.store import Progress, Store, Table, Write
 from tallyhouse.streaming.sink import start_stream
 
-REQUEST_RATES = Table("request_rates", partition="day_no", derived_as="unix_date(date(hour_start))")
-SESSIONS = Table("retry_sessions", partition="day_no", derived_as="unix_date(date(last_at))")
+
+def _by_day(name: str, time: str) -> Table:
+    return Table(name, partition="day_no", derived_as=f"unix_date(date({time}))")
+
+
+REQUEST_RATES = _by_day("request_rates", "hour_start")
+SESSIONS = _by_day("retry_sessions", "last_at")
+
+_HOUR = ["pool_id", "hour_start"]
 
 
 def start_request_rates(
@@ -21,11 +30,17 @@ def start_request_rates(
 ) -> StreamingQuery:
     """Keep ``REQUEST_RATES`` current, rewriting only the days whose counts changed."""
 
-    def apply(changed: DataFrame, progress: Progress) -> None:
-        store.commit([store.upsert(REQUEST_RATES, changed, ["pool_id", "hour_start"])], progress)
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        unseen, remember = _first_sightings(store, REQUEST_RATES, batch)
+        days, rates = [], hourly_rates(unseen)
+        if store.has(REQUEST_RATES):
+            days = REQUEST_RATES.partitions_of(rates)
+            totals = [F.sum(name).alias(name) for name in rates.drop(*_HOUR).columns]
+            rates = rates.unionByName(store.read(REQUEST_RATES, days)).groupBy(*_HOUR).agg(*totals)
+        store.commit([REQUEST_RATES.replace_partitions(days, rates), remember], progress)
 
-    rates = hourly_rates(requests.dropDuplicates(["request_seq"]))
-    return start_stream(store, "request_rates", rates, apply, output_mode="update", every=every)
+    counted = requests.select("request_seq", "pool_id", "pesel", "requested_at", "op")
+    return start_stream(store, "request_rates", counted, apply, every=every)
 
 
 def start_retry_sessions(
@@ -38,16 +53,27 @@ def start_retry_sessions(
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
+        unseen, remember = _first_sightings(store, SESSIONS, batch)
         days, earlier = [], None
         if store.has(SESSIONS):
             reach = f"unix_date(date(min(requested_at) - INTERVAL {gap_seconds:d} SECONDS))"
-            if (first_day := batch.selectExpr(reach).first()[0]) is not None:
+            if (first_day := unseen.selectExpr(reach).first()[0]) is not None:
                 days = [day for day in store.partitions(SESSIONS) if int(day) >= first_day]
             earlier = store.read(SESSIONS, days)
-        sessions = retry_sessions(batch, gap_seconds, earlier)
-        store.commit([SESSIONS.replace_partitions(days, sessions)], progress)
+        sessions = retry_sessions(unseen, gap_seconds, earlier)
+        store.commit([SESSIONS.replace_partitions(days, sessions), remember], progress)
 
-    counted = requests.where(IS_WELL_FORMED).select("request_seq", "pesel", "requested_at", "op")
-    distinct = counted.dropDuplicates(["request_seq"])
+    counted = requests.select("request_seq", "pesel", "requested_at", "op")
     gap = f"a gap of {gap_seconds} seconds"
-    return start_stream(store, "retry_sessions", distinct, apply, parameters=gap, every=every)
+    return start_stream(store, "retry_sessions", counted, apply, parameters=gap, every=every)
+
+
+def _first_sightings(store: Store, result: Table, batch: DataFrame) -> tuple[DataFrame, Write]:
+    """The requests that ``result`` does not count yet, and the write that remembers them."""
+    seen = _by_day(f"{result.name}_seen", "requested_at")
+    unseen = batch.dropDuplicates(["request_seq"])
+    if store.has(seen):
+        earlier = store.read(seen, seen.partitions_of(batch))
+        unseen = unseen.join(earlier, "request_seq", "left_anti")
+    unseen = written(unseen)
+    return unseen, seen.append(unseen.select("request_seq", "requested_at"))

@@ -1,4 +1,5 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from tallyhouse.plans import sql_definitions
 from tallyhouse.plans.dates import AS_OF, RANKING_PERIOD
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.sources.tables import SchemaMismatch, read_table
+from tallyhouse.streaming.landing import Landing
 from tests.reservations.model import Scenario, in_call_order
 from tests.support import arrow_table, assert_rows, failing_commit, reopened, sql_rows
 
@@ -115,3 +117,34 @@ def test_a_table_may_be_a_partitioned_folder(spark, store, tiny_data, tmp_path,
     assert_rows(statuses, sql_rows(tiny_data, DEFINITIONS["snapshot_publish"]))
     requests = sql_rows(tiny_data, "SELECT count(DISTINCT request_seq) FROM res_request")
     assert_rows(rates.selectExpr("sum(requests)"), requests)
+
+
+def test_each_remaining_command_fills_its_table(spark, tiny_data, tmp_path, cli):
+    packs, web, phone = (str(tmp_path / name) for name in ("packs", "web", "phone"))
+    for folder, name in ((packs, "fact_history"), (web, "res_request")):
+        Landing(spark, folder, name).deliver(read_table(spark, tiny_data, name))
+    # The table that is filled, the command, its input and any further arguments.
+    commands = [
+        ("fact_current", "track-history", tiny_data),
+        ("tickets", "decide", tiny_data),
+        ("counters", "reset-pool", tiny_data, 1),
+        ("counters", "repair-counters", tiny_data),
+        ("sales", "load-sales", tiny_data),
+        ("employees", "upsert-staff", tiny_data),
+        ("top_sellers", "top-sellers", tiny_data, "--period", "2024-01-01", "2025-01-01"),
+        ("pack_changes", "stream-packs", packs),
+        ("tickets", "stream-admission", tiny_data, web),
+        ("tickets", "stream-admission", tiny_data, web, phone),
+        ("retry_sessions", "stream-retry-sessions", tiny_data, "--gap", 60),
+        ("monthly_sales", "stream-monthly-sales", tiny_data),
+        ("applied_changes", "stream-sales-changes", tiny_data),
+    ]
+
+    def fills_its_table(number: int) -> bool:
+        table, command, source, *options = commands[number]
+        root = str(tmp_path / f"store{number}")
+        cli(command, source, root, *options)
+        return not Store(spark, root).read(Table(table)).isEmpty()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert list(pool.map(fills_its_table, range(len(commands)))) == [True] * len(commands)
