@@ -68,6 +68,8 @@ def extend_change_log(store: Store, history: DataFrame, keys: Sequence[str] = FA
     logged = store.progress(CHANGE_LOG.name)
     recent = history if logged is None else history.where(f"id_pack >= {logged}")
     packs = pack_ids(recent)
+    if logged is not None and logged not in packs:
+        raise ValueError(f"The log ends at pack {logged}, which the history no longer has")
     if len(packs) > 1 or not store.has(CHANGE_LOG):
         changes = change_log(recent, keys, packs)
         store.commit([CHANGE_LOG.append(changes)], {CHANGE_LOG.name: max(packs, default=None)})

@@ -14,7 +14,7 @@ from tallyhouse.operators.reservations.rules import (
 
 
 def hourly_rates(requests: DataFrame) -> DataFrame:
-    """Counts per pool and clock hour, over a table or a stream of distinct requests."""
+    """Counts of the distinct ``requests`` per pool and clock hour."""
     return requests.groupBy("pool_id", F.expr(f"{hour_start('requested_at')} AS hour_start")).agg(
         F.expr("count(*) AS requests"),
         F.expr(f"count_if({IS_RESERVE}) AS reserves"),

@@ -26,7 +26,7 @@ _SETTINGS = {
     # Jobs run the same plans batch after batch, and should compile each of them only once.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # The streams accept rows however late they come, so their state must live off the heap.
+    # Streaming sums accept sales however late they come, so their state must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the fully qualified ``path`` is somewhere below ``folder``."""
+    system, location = locate(spark, folder)
+    return path.startswith(system.makeQualified(location).toString().rstrip("/") + "/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, less those Spark treats as hidden; none if it is absent."""
     system, location = locate(spark, folder)

@@ -16,12 +16,15 @@ _workspaces_to_clear: ContextVar[list["Workspace"]] = ContextVar("workspaces_to_
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """This application's part of the folder that the session names; a temporary one if local."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if named and not (in_use and files.lies_within(spark, in_use, named)):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 

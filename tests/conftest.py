@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving exposes any reliance on the session's zone.
             "spark.sql.session.timeZone": "Europe/Warsaw",
@@ -62,7 +63,7 @@ def configure(spark):
         spark.conf.set(key, str(value))
 
     yield set_option
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -138,7 +138,7 @@ class Scenario:
             pool = 1 if rng.random() < 0.35 else rng.randint(2, pools)
             pesel = person(rng.randrange(people))
             batch = 1 + 3 * seq // (7 * requests + 10) + (rng.random() < 0.05)
-            if rng.random() < 0.6:
+            if rng.random() < 0.6 or not issued:
                 row = reserve(seq, pesel, pool, batch)
                 issued.append((pool, pesel, row.idr))
             else:

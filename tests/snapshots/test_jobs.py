@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import pytest
+
 from tallyhouse.jobs import snapshots as jobs
 from tallyhouse.operators.snapshots.history import change_log
 from tallyhouse.sources.schemas import FACT_KEYS
@@ -76,6 +78,8 @@ def test_the_change_log_grows_to_what_a_backfill_gives(spark, store):
     for last in (0, 1, 2, 7, 7):
         jobs.extend_change_log(store, history.where(f"id_pack <= {last}"))
     assert_rows(store.read(jobs.CHANGE_LOG), change_log(history, FACT_KEYS))
+    with pytest.raises(ValueError, match="ends at pack 7"):
+        jobs.extend_change_log(store, text_history(spark, {8: {1: "a"}, 9: {1: "b"}}))
 
 
 def test_the_pack_stream_reports_each_change_once(spark, store, tmp_path):

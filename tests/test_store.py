@@ -121,6 +121,13 @@ def test_a_workspace_removes_only_its_own_superseded_tables(spark):
     assert elsewhere.exists() and not second_folder.exists()
 
 
+def test_scratch_follows_the_folder_that_the_session_names(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", tmp_path)
+    first, second = (Path(urlparse(scratch_path(spark, "rows")).path) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.is_relative_to(tmp_path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
