@@ -16,19 +16,27 @@ scopes AS (
 periods AS (
     SELECT year_month FROM months UNION ALL SELECT 'ALL'
 ),
-counted AS (
-    SELECT * FROM placed SEMI JOIN months USING (year_month)
+subtotals AS (
+    SELECT
+        region_id,
+        coalesce(year_month, 'ALL') AS period,
+        count(*) AS sales,
+        count(DISTINCT employee_id) AS sellers,
+        count(wartosc) AS amounts,
+        sum(wartosc) AS total,
+        max(wartosc) AS largest
+    FROM placed SEMI JOIN months USING (year_month)
+    GROUP BY CUBE (region_id, year_month)
 )
 SELECT
     scopes.region_id,
     periods.year_month,
-    count(s.id) AS sale_count,
-    count(DISTINCT employee_id) AS sellers,
-    coalesce(sum(wartosc), 0)::DECIMAL(28, 2) AS total_amount,
-    if(sale_count = 0, 0, sum(wartosc)::DOUBLE / count(wartosc)) AS avg_amount,
-    coalesce(max(wartosc), 0) AS max_amount
+    coalesce(sales, 0) AS sale_count,
+    coalesce(sellers, 0) AS sellers,
+    coalesce(total, 0)::DECIMAL(28, 2) AS total_amount,
+    if(sale_count = 0, 0, total::DOUBLE / amounts) AS avg_amount,
+    coalesce(largest, 0) AS max_amount
 FROM scopes
 JOIN periods ON true
-LEFT JOIN counted s ON coalesce(scopes.region_id, s.region_id) = s.region_id
-    AND periods.year_month IN ('ALL', s.year_month)
-GROUP BY scopes.region_id, periods.year_month
+LEFT JOIN subtotals s
+    ON s.region_id IS NOT DISTINCT FROM scopes.region_id AND s.period = periods.year_month
