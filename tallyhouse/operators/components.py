@@ -1,52 +1,52 @@
 """Connected components of a graph of any size or diameter."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import lookup
-from tallyhouse.session import task_rows
-from tallyhouse.sources.scratch import Workspace, checkpointed
+from tallyhouse.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node that an edge ``a, b`` links to another node.
+    """``node, component, size`` for every node that an edge ``a, b`` links to another node.
 
-    ``component`` is an arbitrary member of the node's component. The graph is shrunk by
-    randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash, which removes a constant share of the nodes per pass even on
-    a long chain. What is left once it is within the task limit is finished by union-find.
+    ``component`` is the lowest node that can be reached. The graph is shrunk by randomised
+    contraction (Bögeholz, Brand and Todor, 2020) until no edge is left: every node merges into its
+    lowest-ranked neighbour, which removes a constant share of the nodes even on a long chain, so
+    the passes grow with the logarithm of the largest component.
     """
-    spark = edges.sparkSession
-    workspace = Workspace(spark)
-    edges = checkpointed(_simplified(edges))
+    workspace = Workspace(edges.sparkSession)
+    edges = workspace.keep("edges", _simplified(edges))
     contractions = []
-    for number in count():
-        if edges.count() <= task_rows(spark):
-            break
-        merged_into = workspace.keep(f"merges{number}", _lowest_neighbours(edges, seed=number))
+    while not contractions or not edges.isEmpty():
+        number = len(contractions)
+        # Using each ranking twice collapses a star, of which a new ranking would take only half.
+        merged_into = workspace.keep(f"merges{number}", _lowest_neighbours(edges, number // 2))
         edges = workspace.keep("edges", _contracted(edges, merged_into))
         contractions.append(merged_into)
 
-    labels = checkpointed(_union_find(edges))
+    labels = contractions.pop()
     for merged_into in reversed(contractions):
-        later = labels.selectExpr("node AS target", "component")
+        later = labels.selectExpr("node AS target", "target AS final")
         resolved = lookup(merged_into, later, ["target"], spread_by="node")
         labels = workspace.keep(
-            "labels", resolved.selectExpr("node", "coalesce(component, target) AS component")
+            "labels", resolved.selectExpr("node", "coalesce(final, target) AS target")
         )
-    return labels
+    components = labels.groupBy("target").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    )
+    components = workspace.keep("components", components)
+    return lookup(labels, components, ["target"], spread_by="node").drop("target")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("a", "b")]
+def _lowest_neighbours(edges: DataFrame, ranking: int) -> DataFrame:
+    """Ranking 0 is the nodes' own order, which suits edges that lead to a group's lowest member."""
+    rank = f"xxhash64({ranking}, {{}})" if ranking else "0"
+    ends = [f"struct({rank.format(end)} AS rank, {end} AS node)" for end in ("a", "b")]
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).node AS target"))
 
@@ -56,26 +56,3 @@ def _contracted(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
         targets = merged_into.selectExpr(f"node AS {end}", f"target AS {end}_target")
         edges = lookup(edges, targets, [end], spread_by=other_end)
     return _simplified(edges.selectExpr("a_target AS a", "b_target AS b"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            nodes = list(parents)
-            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    name = edges.schema["a"].dataType.simpleString()
-    return edges.repartition(1).mapInArrow(label, f"node {name}, component {name}")

@@ -69,8 +69,4 @@ def token_sharing_groups(attempts: DataFrame) -> DataFrame:
     links = lookup(shown, shared, ["idr"], spread_by="pesel", how="inner")
 
     members = connected_components(links.selectExpr("first AS a", "pesel AS b"))
-    groups = members.groupBy("component").agg(
-        F.expr("min(node) AS group_pesel"), F.expr("count(*) AS group_size")
-    )
-    described = lookup(members, groups, ["component"], spread_by="node")
-    return described.selectExpr("node AS pesel", "group_pesel", "group_size")
+    return members.selectExpr("node AS pesel", "component AS group_pesel", "size AS group_size")

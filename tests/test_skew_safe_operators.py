@@ -3,14 +3,16 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import components
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordered import rank_highest_first, running, running_count
 from tallyhouse.operators.skew import fits_broadcast, has_hot_key, lookup
-from tallyhouse.session import BROADCAST_BYTES, TASK_ROWS
+from tallyhouse.session import BROADCAST_BYTES
 from tests.support import assert_rows, frame, rows_of
 
 EVENTS = "key INT, batch INT, seq BIGINT, value INT"
@@ -123,16 +125,15 @@ def test_a_hot_key_is_spread_over_tasks(spark, plain_shuffles):
     assert largest_task_share(ranked) < 0.25
 
 
-@pytest.mark.parametrize("task_rows", [20, 1_000_000])
-def test_components_of_chains_stars_and_pairs(spark, configure, task_rows):
-    configure(TASK_ROWS, task_rows)
-    configure(BROADCAST_BYTES, 0)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_components_of_chains_stars_and_pairs(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
     chain = random.Random(0).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((1_000, leaf) for leaf in range(1_001, 1_200))]
     edges += [(2_000, 2_001), (2_001, 2_000), (3_000, 3_000)]
 
-    groups = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "a INT, b INT", edges))):
-        groups[component].add(node)
-    expected = [set(range(200)), set(range(1_000, 1_200)), {2_000, 2_001}]
-    assert sorted(groups.values(), key=min) == expected
+    with patch.object(components, "_contracted", wraps=components._contracted) as contraction:
+        found = connected_components(frame(spark, "a INT, b INT", edges))
+    groups = [range(200), range(1_000, 1_200), range(2_000, 2_002)]
+    assert_rows(found, [(node, group[0], len(group)) for group in groups for node in group])
+    assert contraction.call_count <= 14
