@@ -12,6 +12,8 @@ from tallyhouse.sources.schemas import SCHEMAS
 # There is one load per pack or delivery, so their number does not grow with the size of a table.
 MAX_LOADS = 100_000
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 # Spark takes small numbers in partition folder names for ints.
 _ALSO_READABLE = {"bigint": "int"}
 
@@ -42,14 +44,21 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 1024**3
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of its present and future files, for jobs that need no order."""
-    path = f"{data_dir}/{name}.parquet"
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], bytes_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A Parquet file, or a folder's present and future ones, as a stream."""
     if files.is_file(spark, path):
         # A stream takes a single file only if it is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 
