@@ -25,11 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import batches as arrays
 from tallyhouse.llm.corpus import texts
-from tallyhouse.operators.skew import parallelism
 
-_STRIPE_BYTES = 8 * arrays.MEBIBYTE
-# A block takes the entries of this much text, about a million.
-_BLOCK_BYTES = 8 * arrays.MEBIBYTE
+_STRIPE_BYTES = 4 * arrays.MEBIBYTE
+# A block takes the entries of this much text, about a million. Smaller blocks would leave the
+# cells between them nearly empty.
+_BLOCK_BYTES = 6 * arrays.MEBIBYTE
 # A stripe sends a column's block this many of its entries at most, which splits a hot column.
 _WITNESSES = 4
 _LEVELS_PER_DOUBLING = 4
@@ -83,8 +83,8 @@ def reduced_rows(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     - ``fingerprint``: equal for documents with the same set.
     """
     rows = texts(docs).where("doc_id IS NOT NULL")
-    total_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    blocks = max(total_bytes // _BLOCK_BYTES, 4 * parallelism(docs.sparkSession))
+    total_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0) + 8 * count(*)").first()[0]
+    blocks = total_bytes // _BLOCK_BYTES + 1
 
     def shared_entries(cells: pa.Table) -> pa.Table:
         entries = _without_lone_columns(_Entries.unpack(cells))
