@@ -11,11 +11,11 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import identifier
-from tallyhouse.operators.skew import SALT, has_hot_key, parallelism, salt
+from tallyhouse.operators.skew import SALT, hot_key_test, parallelism, salt
 from tallyhouse.sources.scratch import checkpointed
 
 SLICE = "_slice"
@@ -30,12 +30,20 @@ def with_slices(rows: DataFrame, column: str) -> DataFrame:
     There are a few slices per task; nulls fall in the first. The cuts are approximate quantiles,
     which affects only how evenly work is spread, never a result.
     """
+    return _sliced_at(rows, column, _measure(rows, column)[0])
+
+
+def _measure(rows: DataFrame, column: str, *more: str) -> Row:
+    """The quantiles of ``column`` at which to slice, and any ``more`` aggregates, in one scan."""
     slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
     shares = _double_array(number / slices for number in range(1, slices))
     quantiles = f"percentile_approx(double({identifier(column)}), {shares}, {2 * slices})"
     # Coalescing bounds the number of partial summaries that one task has to merge.
-    cuts = sorted(set(rows.coalesce(slices).selectExpr(quantiles).first()[0] or []))
+    return rows.coalesce(slices).selectExpr(quantiles, *more).first()
 
+
+def _sliced_at(rows: DataFrame, column: str, quantiles: list[float] | None) -> DataFrame:
+    cuts = sorted(set(quantiles or []))
     depth = max(len(cuts).bit_length(), 1)
     cuts += [math.inf] * (2**depth - 1 - len(cuts))
     steps = "array(" + ", ".join(str(2**level) for level in reversed(range(depth))) + ")"
@@ -108,13 +116,14 @@ def running(
     def with_facts(frame: DataFrame) -> DataFrame:
         return frame if group_facts is None else frame.join(group_facts, keys, "left")
 
-    if not has_hot_key(rows, keys):
+    quantiles, is_hot = _measure(rows, order[-1], hot_key_test(rows.sparkSession, keys))
+    if not is_hot:
         whole_group = rows_so_far(keys, order, descending=descending)
         return with_facts(
             rows.withColumns({each.name: each.value.over(whole_group) for each in aggregates})
         )
 
-    sliced = with_slices(rows, order[-1])
+    sliced = _sliced_at(rows, order[-1], quantiles)
     slice_order = [*order[:-1], SLICE]
     in_slice = rows_so_far(keys + slice_order, order[-1:], descending=descending)
     earlier_slices = rows_so_far(keys, slice_order, descending=descending, current=False)

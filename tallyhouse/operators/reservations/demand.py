@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.reservations.admission import free_seats
-from tallyhouse.operators.reservations.replay import replay_requests
+from tallyhouse.operators.reservations.replay import MOVE, replay_requests, unlimited_replay
 from tallyhouse.operators.reservations.rules import (
     ARRIVAL_ORDER,
     CALL_ORDER,
@@ -18,7 +18,6 @@ from tallyhouse.operators.reservations.rules import (
 from tallyhouse.sources.scratch import checkpointed
 
 _TURNED_AWAY = f"status = {POOL_FULL} AND {IS_WELL_FORMED}"
-_NO_LIMIT = 2**62
 
 
 def pool_sellout(outcomes: DataFrame, pools: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -68,11 +67,18 @@ def required_capacity(requests: DataFrame, pools: DataFrame, tickets: DataFrame)
     """Per pool, the ``seats_needed`` to admit everyone, and its ``shortfall`` against the limit.
 
     This is the counter's peak in a replay without limits. It is lower than the number of people
-    who asked, because seats that are given back are used again.
+    who asked, because seats that are given back are used again. Without a limit people do not
+    affect each other, so no step takes a whole pool in order.
     """
-    unlimited = pools.withColumn("max_reservations", F.lit(_NO_LIMIT))
-    outcomes = replay_requests(requests, unlimited, tickets)
-    peaks = outcomes.groupBy("pool_id").agg(F.expr("max(counter) AS peak"))
+    replayed = unlimited_replay(requests, tickets)
+    calls = replayed.selectExpr("pool_id", *CALL_ORDER, f"{MOVE} AS move")
+    moves = checkpointed(calls.where("move <> 0"))
+    sums = running(moves, ["pool_id"], CALL_ORDER, sums={"net": "move"}, group_facts=pools)
+    # A counter that stops at 0 is the plain running sum less that sum's lowest point below 0.
+    plain = "current_reservations + net"
+    lowest = {"lowest": f"if(move < 0, least({plain}, 0), 0)"}
+    counters = running(checkpointed(sums), ["pool_id"], CALL_ORDER, minima=lowest)
+    peaks = counters.groupBy("pool_id").agg(F.expr(f"max({plain} - lowest) AS peak"))
     needed = "greatest(current_reservations, peak)"
     return pools.join(peaks, "pool_id", "left").selectExpr(
         "pool_id",

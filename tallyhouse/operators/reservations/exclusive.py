@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordered import running
 from tallyhouse.operators.reservations.admission import first_requests, free_seats, seat_in_order
 from tallyhouse.operators.reservations.rules import CALL_ORDER, IS_RESERVE
 from tallyhouse.operators.skew import lookup
-from tallyhouse.session import task_rows
-from tallyhouse.sources.scratch import Workspace, checkpointed
+from tallyhouse.sources.scratch import Workspace, checkpointed, written
 
 _CLAIM = ["pool_id", "request_seq"]
 
@@ -28,29 +28,29 @@ def admit_one_ticket_overall(
     """The outcomes that deciding all reserves one by one, across pools, would give.
 
     Each pass settles in parallel the claims whose fate no longer depends on others, which removes
-    the winners' other claims and so settles more in the next. Once the contested remainder is
-    within the task limit, it is decided in order.
+    the winners' other claims and so settles more in the next. Passes go on while they halve the
+    claims, so there are at most logarithmically many. The rest falls into groups of pools that
+    share no claimant, and each group is decided in order, side by side with the others.
     """
-    spark = requests.sparkSession
     reserves = requests.where(IS_RESERVE)
     # Whatever refused a person's first request to a pool also refuses their later ones.
-    firsts = first_requests(reserves, ["pool_id", "pesel"])
-    claims = checkpointed(_without_people(firsts, tickets.select("pesel").distinct()))
-    seats = free_seats(pools)
+    firsts = checkpointed(first_requests(reserves, ["pool_id", "pesel"]))
+    claims = checkpointed(_without_people(firsts, written(tickets.select("pesel").distinct())))
+    seats, left = free_seats(pools), claims.count()
 
-    workspace, winners = Workspace(spark), []
+    workspace, winners = Workspace(requests.sparkSession), []
     for number in count():
         alive = workspace.keep(f"alive{number}", _settle(claims, seats))
         won = alive.where("wins")
         winners.append(won.select(*_CLAIM))
-        seats = _seats_left(seats, won)
+        seats = workspace.keep("seats", _seats_left(seats, won))
         claims = workspace.keep("claims", _without_people(alive.drop("wins"), won.select("pesel")))
-        if claims.count() <= task_rows(spark):
+        before, left = left, claims.count()
+        if not 0 < 2 * left <= before:
             break
-        seats = workspace.keep("seats", seats)
 
-    winners.append(_decide_in_order(claims.join(seats, "pool_id")))
-    return seat_in_order(reserves, reduce(DataFrame.union, winners), pools)
+    grouped = lookup(claims, _grouped(seats, claims), ["pool_id"], spread_by="pesel", how="inner")
+    return seat_in_order(reserves, reduce(DataFrame.union, winners, _decide_groups(grouped)), pools)
 
 
 def _without_people(claims: DataFrame, people: DataFrame) -> DataFrame:
@@ -82,20 +82,31 @@ def _seats_left(seats: DataFrame, won: DataFrame) -> DataFrame:
     return taken.selectExpr("pool_id", "free - coalesce(count, 0) AS free").where("free > 0")
 
 
-def _decide_in_order(claims: DataFrame) -> DataFrame:
-    """The winners among claims that are few enough for one task."""
+def _grouped(seats: DataFrame, claims: DataFrame) -> DataFrame:
+    """``seats`` with a ``group`` that is common to pools which a chain of claimants links."""
+    lowest = written(claims.groupBy("pesel").agg(F.expr("min(pool_id) AS a")))
+    links = lookup(claims, lowest, ["pesel"], spread_by="pool_id").selectExpr("a", "pool_id AS b")
+    groups = connected_components(links).selectExpr("node AS pool_id", "component")
+    placed = seats.join(groups, "pool_id", "left")
+    return written(placed.selectExpr("pool_id", "free", "coalesce(component, pool_id) AS group"))
+
+
+def _decide_groups(claims: DataFrame) -> DataFrame:
+    """The winners among claims, each ``group`` of which is taken in order."""
 
     def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seats, seated = {}, set()
+        current = None
         for batch in batches:
             wins = []
-            columns = (batch[name].to_pylist() for name in ("pool_id", "pesel", "free"))
-            for pool, person, free in zip(*columns):
+            columns = (batch[name].to_pylist() for name in ("group", "pool_id", "pesel", "free"))
+            for group, pool, person, free in zip(*columns):
+                if group != current:
+                    current, seats, seated = group, {}, set()
                 wins.append(seats.setdefault(pool, free) > 0 and person not in seated)
                 if wins[-1]:
                     seats[pool] -= 1
                     seated.add(person)
             yield batch.filter(pa.array(wins, pa.bool_())).select(_CLAIM)
 
-    in_order = claims.repartition(1).sortWithinPartitions(*CALL_ORDER)
+    in_order = claims.repartition("group").sortWithinPartitions("group", *CALL_ORDER)
     return in_order.mapInArrow(winners, claims.select(*_CLAIM).schema)

@@ -32,7 +32,7 @@ def cancel_propensity(attempts: DataFrame, cutoff: date, prior_grants: float = 3
     rate = f"(count_if(known_cancelled) + {prior_grants} * {base}) / (count(*) + {prior_grants})"
     for feature in _FEATURES:
         evidence = F.expr(f"{_log_odds(rate)} - {_log_odds(base)} AS {feature}_evidence")
-        weights = training.groupBy(feature).agg(evidence)
+        weights = checkpointed(training.groupBy(feature).agg(evidence))
         scored = lookup(scored, weights, [feature], spread_by="attempt_id")
 
     terms = [_log_odds(base), *(f"coalesce({feature}_evidence, 0)" for feature in _FEATURES)]

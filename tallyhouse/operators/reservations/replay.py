@@ -1,24 +1,49 @@
-"""Deciding a log in which reserves and cancels are interleaved."""
+"""Deciding a log in which reserves and cancels are interleaved.
+
+Whether a cancel works depends on an earlier admission, and later admissions depend on that cancel.
+Yet people affect each other only once seats run out, so most of even a hot pool can be settled in
+parallel. The order is cut into *periods* of about equal traffic, and then:
+
+1. Each person's calls are decided as if there were no limit. A cancel that matches no earlier
+   ticket or reserve fails whatever happens.
+2. Totals per pool and period show from when a pool may be *contested*. Until then, step 1 stands.
+3. From then on, an upper bound on the free seats refuses the reserves that meet a full pool.
+4. Only the calls that are still in doubt are taken in order, per pool and each once.
+5. Every call's counter follows from a running sum within its period.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.reservations.crowded import split_into_segments
+from tallyhouse.operators.ordered import SLICE, with_slices
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
+    HOLDER,
     IS_CANCEL,
     IS_RESERVE,
-    blanks_as_null,
+    IS_WELL_FORMED,
+    TICKET,
+    clean_requests,
     with_status,
 )
-from tallyhouse.operators.reservations.segments import Segments
-from tallyhouse.operators.skew import lookup
-from tallyhouse.session import task_rows
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.operators.reservations.sequential import (
+    CANCEL,
+    HOLD,
+    OPEN,
+    RELEASE,
+    RESERVE,
+    within_limits,
+    without_limits,
+)
+from tallyhouse.sources.scratch import written
 
-# Splitting takes about this many passes, so a pool of fewer segments is quicker decided whole.
-_LEAST_SEGMENTS = 8
+# What a row of ``unlimited_replay`` does to its pool's counter.
+MOVE = f"int(succeeded) * CASE WHEN {IS_RESERVE} THEN 1 WHEN {IS_CANCEL} THEN -1 ELSE 0 END"
+
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def replay_requests(
@@ -31,52 +56,170 @@ def replay_requests(
     """The outcomes of deciding each pool's reserves and cancels one by one, in ``order``.
 
     A cancel frees both the seat and the person. Repeated rows count once. Other operations are
-    ignored, and so is any ``request_seq`` in ``already_decided``. Each outcome also has the pool's
-    ``max_reservations`` and its ``counter`` after the request; both are null for an unknown pool.
-
-    An ordinary pool is one segment, so its requests, counter and tickets meet in a single shuffle.
-    A crowded pool, found by counting first, is split over many tasks.
+    ignored, and so is any ``request_seq`` in ``already_decided``. Each outcome also has its
+    ``turn``, the pool's ``max_reservations`` and its ``counter`` after the request; the last two
+    are null for an unknown pool.
     """
-    calls = blanks_as_null(requests.where(f"{IS_RESERVE} OR {IS_CANCEL}"))
-    size = task_rows(requests.sparkSession)
-    loads = calls.select("pool_id").union(tickets.select("pool_id")).groupBy("pool_id").count()
-    crowded = loads.where(f"count > {_LEAST_SEGMENTS * size}").select("pool_id")
-
-    def pending(rows: DataFrame) -> DataFrame:
-        if already_decided is None:
-            return rows
-        return rows.join(already_decided, "request_seq", "left_anti")
-
-    if crowded.isEmpty():
-        segments = _whole_pools(pending(calls), pools, tickets)
-    else:
-        crowded = checkpointed(crowded)
-
-        def pick(rows: DataFrame, spread_by: str, how: str) -> DataFrame:
-            return lookup(rows, crowded, ["pool_id"], spread_by=spread_by, how=how)
-
-        ordinary = _whole_pools(
-            pending(pick(calls, "request_seq", "left_anti")),
-            pools.join(crowded, "pool_id", "left_anti"),
-            pick(tickets, "pesel", "left_anti"),
-        )
-        # Copies of one request may be what crowds the pool, so here they go before anything else.
-        busy = pending(pick(calls, "request_seq", "left_semi").dropDuplicates(["request_seq"]))
-        held = pick(tickets, "pesel", "left_semi")
-        segments = ordinary.union(split_into_segments(busy, pools, held, order, size))
+    calls = written(unlimited_replay(requests, tickets, order, already_decided))
+    periods = _periods(calls, pools)
+    rows = _triaged(calls, periods, order).unionByName(_openings(periods), allowMissingColumns=True)
+    doubtful = rows.where("in_doubt").repartition("pool_id")
+    doubtful = doubtful.sortWithinPartitions("pool_id", "period", *order)
+    decided = doubtful.mapInArrow(within_limits, rows.schema).where(f"step <= {CANCEL}")
+    settled = rows.where(f"NOT in_doubt OR step > {CANCEL}")
 
+    everything = decided.union(settled).where(f"op IS NOT NULL OR step = {OPEN}")
+    counted = _with_counters(everything, order)
+    outcomes = counted.where("op IS NOT NULL").selectExpr(
+        *requests.columns,
+        f"struct({', '.join(order)}) AS turn",
+        "seats AS max_reservations",
+        "counter",
+        "succeeded",
+    )
     return with_status(
-        segments.decide(order),
+        outcomes,
         succeeded="succeeded",
         pool_full="counter >= max_reservations",
         no_pool="counter IS NULL",
-    ).drop("segment", "succeeded")
+    ).drop("succeeded")
+
+
+def unlimited_replay(
+    requests: DataFrame,
+    tickets: DataFrame,
+    order: Sequence[str] = CALL_ORDER,
+    already_decided: DataFrame | None = None,
+) -> DataFrame:
+    """Each call once, with whether it would have ``succeeded`` in a pool without a limit.
 
+    Callers' starting tickets are included as rows without an ``op``. All rows have their ``step``,
+    their ``period``, their person's ``last_period`` and a flag for a ``newcomer``'s first reserve.
+    """
+    calls = clean_requests(with_slices(requests.where(f"{IS_RESERVE} OR {IS_CANCEL}"), order[-1]))
+    if already_decided is not None:
+        calls = calls.join(already_decided, "request_seq", "left_anti")
+    rows = calls.unionByName(tickets.select(*TICKET), allowMissingColumns=True).selectExpr(
+        *requests.columns,
+        f"struct({', '.join([*order[:-1], SLICE])}) AS period",
+        # Calls that name nobody are not one person's, and must not gather in one task.
+        f"if({IS_WELL_FORMED}, NULL, coalesce(request_seq, 0)) AS nobody",
+    )
 
-def _whole_pools(calls: DataFrame, pools: DataFrame, tickets: DataFrame) -> Segments:
-    only = "0L AS segment"
-    return Segments(
-        calls.selectExpr("*", only),
-        pools.selectExpr("pool_id", only, "max_reservations", "current_reservations AS counter"),
-        tickets.selectExpr("pool_id", only, "pesel", "idr"),
+    in_order = f"ORDER BY {', '.join(order)}"
+    person = "PARTITION BY pool_id, pesel, nobody"
+    follows_issue = f"lag(op IS NULL OR {IS_RESERVE}) OVER ({person}, idr {in_order})"
+    step = f"""CASE WHEN nobody IS NOT NULL THEN NULL WHEN op IS NULL THEN {HOLD}
+        WHEN {IS_RESERVE} THEN {RESERVE}
+        WHEN idr IS NOT NULL AND {follows_issue} THEN {CANCEL} END"""
+    rows = (
+        rows.repartition(*HOLDER, "nobody")
+        .selectExpr("*", f"{step} AS step")
+        .selectExpr(
+            "* EXCEPT (nobody)",
+            f"last(step, true) OVER ({person} {in_order} {_BEFORE}) AS previous",
+            f"""last(period) OVER ({person} {in_order}
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_period""",
+            f"""max(step = {CANCEL}) OVER ({person} {in_order}
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cancels""",
+        )
+        .where(f"last_period.{SLICE} IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (previous, cancels)",
+            f"step <=> {RESERVE} AND previous IS NULL AS newcomer",
+            "step IS NOT NULL AND previous IS NULL AS succeeded",
+            # Without a limit, a reserve can work only as a person's first or right after a cancel.
+            f"""step IS NOT NULL AND cancels
+                AND {CANCEL} IN (step, coalesce(previous, {CANCEL})) AS in_chain""",
+        )
     )
+    chains = rows.where("in_chain").sortWithinPartitions(*HOLDER, *order)
+    followed = chains.mapInArrow(without_limits, rows.schema)
+    return rows.where("NOT in_chain").union(followed).drop("in_chain")
+
+
+def _periods(calls: DataFrame, pools: DataFrame) -> DataFrame:
+    """Per known pool and period: how it opens, and from which period the pool is contested.
+
+    ``counter`` is exact up to and including that period. ``free`` is never too low: it supposes
+    that every cancel that could work does, after the period's newcomers have taken what they could.
+    A counter that is below the tickets held may stop at 0, which also has to be followed in order.
+    """
+    totals = calls.groupBy("pool_id", "period").agg(
+        F.expr(f"count_if(succeeded AND step = {RESERVE}) AS taken"),
+        F.expr(f"count_if(succeeded AND step = {CANCEL}) AS returned"),
+        F.expr(f"count_if(step = {HOLD}) AS held"),
+        F.expr(f"count_if(step = {CANCEL}) AS cancels"),
+        F.expr("count_if(newcomer) AS newcomers"),
+    )
+    earlier = f"OVER (PARTITION BY pool_id ORDER BY period {_BEFORE})"
+    may_refuse = "taken > 0 AND counter + taken > max_reservations"
+    may_stop = f"returned > greatest(counter, 0) AND sum(held) {earlier} > current_reservations"
+    return (
+        totals.join(pools, "pool_id")
+        .selectExpr(
+            "*",
+            f"current_reservations + coalesce(sum(taken - returned) {earlier}, 0) AS counter",
+            f"coalesce(sum(cancels - newcomers) {earlier}, 0) AS freed",
+        )
+        .selectExpr(
+            "*",
+            f"({may_refuse}) OR ({may_stop}) OR (returned > 0 AND counter < 0) AS is_contested",
+            f"""freed + greatest(max_reservations - current_reservations, 0,
+                max(newcomers - freed) {earlier}) AS free""",
+        )
+        .selectExpr(
+            "pool_id",
+            "period",
+            "max_reservations AS seats",
+            "counter",
+            "free",
+            "min(if(is_contested, period, NULL)) OVER (PARTITION BY pool_id) AS contested_from",
+        )
+    )
+
+
+def _openings(periods: DataFrame) -> DataFrame:
+    in_doubt = "(period >= contested_from) IS TRUE AS in_doubt"
+    return periods.selectExpr("pool_id", "period", "seats", "counter", f"{OPEN} AS step", in_doubt)
+
+
+def _triaged(calls: DataFrame, periods: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Flag as ``in_doubt`` what the pool's loop has to see.
+
+    That is the contested calls that may work, and the earlier successes of the people who call
+    in the contest, which become ``HOLD`` and ``RELEASE`` steps.
+    """
+    before = f"OVER (PARTITION BY pool_id, period ORDER BY {', '.join(order)} {_BEFORE})"
+    change = f"int(step <=> {CANCEL}) - int(newcomer)"
+    contested = "(period >= contested_from) IS TRUE"
+    has_room = f"free > least(min(free + {change}) {before}, 0)"
+    may_work = f"step = {CANCEL} OR step = {RESERVE} AND {has_room}"
+    in_doubt = f"if({contested}, {may_work}, succeeded AND last_period >= contested_from) IS TRUE"
+    return (
+        calls.join(periods.drop("seats", "counter"), ["pool_id", "period"], "left")
+        .withColumn("free", F.expr(f"free + coalesce(sum({change}) {before}, 0)"))
+        .withColumns(
+            {
+                "in_doubt": F.expr(in_doubt),
+                "succeeded": F.expr(f"succeeded AND NOT {contested}"),
+                "step": F.expr(f"if({contested}, step, if(step = {CANCEL}, {RELEASE}, {HOLD}))"),
+            }
+        )
+        .drop("free", "contested_from", "last_period", "newcomer")
+    )
+
+
+def _with_counters(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Carry each period's opening through its calls.
+
+    A counter that stops at 0 is the plain running sum less that sum's lowest point below 0.
+    """
+    so_far = f"OVER (PARTITION BY pool_id, period ORDER BY {', '.join(order)} {_SO_FAR})"
+    opening = f"max(if(step = {OPEN}, counter, NULL)) {so_far}"
+    return rows.withColumns(
+        {
+            "seats": F.expr(f"max(seats) {so_far}"),
+            "counter": F.expr(f"{opening} + sum({MOVE}) {so_far}"),
+        }
+    ).withColumn("counter", F.expr(f"counter - least(min(if({MOVE} < 0, counter, 0)) {so_far}, 0)"))

@@ -1,5 +1,7 @@
 """The statuses, and the one decision table that every admission operator answers from."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +66,13 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     return blanks_as_null(requests.dropDuplicates(["request_seq"]))
 
 
-def draw_tokens(requests: DataFrame, secret: str) -> DataFrame:
+def draw_tokens(requests: DataFrame, secret: str | None = None) -> DataFrame:
     """Give every reserve that lacks a token one, for sources that do not draw their own.
 
     The token is a hash of the request's number, so a retried task draws the same one. Without
-    ``secret`` nobody can work it out.
+    ``secret`` nobody can work it out; by default, one is made for this call and forgotten.
     """
+    secret = secret or secrets.token_hex()
     digest = f"sha2(concat_ws(':', {text_literal(secret)}, pool_id, request_seq), 256)"
     lacks_token = f"{IS_RESERVE} AND {empty_as_null('idr')} IS NULL"
     token = f"if({lacks_token}, upper(left({digest}, {TOKEN_LENGTH})), idr)"

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordered import running_count
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
+    HOLDER,
     IS_CANCEL,
     IS_DONE,
     IS_RESERVE,
     TICKET,
 )
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import written
 
 
 def active_reservations(outcomes: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -33,6 +35,18 @@ def active_reservations(outcomes: DataFrame, tickets: DataFrame) -> DataFrame:
     return balances.where("held").drop("held")
 
 
+def ticket_changes(outcomes: DataFrame) -> DataFrame:
+    """Per person and pool with a success: the last one's ticket, and if it was ``released``."""
+    last = f"max_by(struct(idr, requested_at AS created_at, {IS_CANCEL} AS released), turn) AS last"
+    return outcomes.where(IS_DONE).groupBy(*HOLDER).agg(F.expr(last)).select(*HOLDER, "last.*")
+
+
+def counter_changes(outcomes: DataFrame) -> DataFrame:
+    """The pools in which a request of a replay succeeded, as they are afterwards."""
+    pools = outcomes.where(IS_DONE).groupBy("pool_id", "max_reservations")
+    return pools.agg(F.expr("max_by(counter, turn) AS current_reservations"))
+
+
 def pool_activity(
     outcomes: DataFrame, keys: Sequence[str] = ("pool_id",), turn: str = "turn"
 ) -> DataFrame:
@@ -79,5 +93,5 @@ def attempt_log(
 def lookup_reservations(tickets: DataFrame, people: DataFrame) -> DataFrame:
     """``pool_id, pesel, idr`` of every ticket held by someone whose ``pesel`` is in ``people``."""
     listed = people.select("pesel").where("pesel <> ''").distinct()
-    found = lookup(tickets, listed, ["pesel"], spread_by="pool_id", how="left_semi")
+    found = lookup(tickets, written(listed), ["pesel"], spread_by="pool_id", how="left_semi")
     return found.select(*TICKET)

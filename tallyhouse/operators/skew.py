@@ -29,14 +29,17 @@ def salt(spark: SparkSession, spread_by: str) -> Column:
     return F.expr(f"pmod(xxhash64({identifier(spread_by)}), {4 * parallelism(spark)})")
 
 
+def hot_key_test(spark: SparkSession, keys: Sequence[str]) -> str:
+    """An aggregate that says whether some key holds more than one task's share of the rows."""
+    key = f"xxhash64({', '.join(map(identifier, keys))})"
+    largest = f"coalesce(get(approx_top_k({key}, 1, {_TRACKED_KEYS}), 0).count, 0)"
+    return f"{largest} > count(*) * {max(1 / parallelism(spark), _LEAST_HOT_SHARE)!r}D"
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key holds more than one task's share of ``rows``. Takes one scan."""
-    tasks = parallelism(rows.sparkSession)
-    hashes = rows.select(F.xxhash64(*keys).alias("key")).coalesce(tasks)
-    total, largest = hashes.selectExpr(
-        "count(*)", f"coalesce(get(approx_top_k(key, 1, {_TRACKED_KEYS}), 0).count, 0)"
-    ).first()
-    return largest > total * max(1 / tasks, _LEAST_HOT_SHARE)
+    """The ``hot_key_test`` of ``rows``. Takes one scan."""
+    spark = rows.sparkSession
+    return rows.coalesce(parallelism(spark)).selectExpr(hot_key_test(spark, keys)).first()[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:

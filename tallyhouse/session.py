@@ -1,4 +1,4 @@
-"""Session defaults, and the two size limits that decide when an operator splits its work."""
+"""Session defaults, and helpers for running actions under them."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,10 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-TASK_ROWS = "spark.tallyhouse.taskRows"
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 
-_DEFAULT_TASK_ROWS = 500_000
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 STATE_ON_DISK = {
@@ -65,11 +63,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-def task_rows(spark: SparkSession) -> int:
-    """The size of the pieces into which work that must run in sequence is cut."""
-    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
-
-
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table to broadcast; 0 where the session forbids broadcast joins."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

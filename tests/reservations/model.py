@@ -5,10 +5,15 @@ All identifiers and tokens in these tests are made up.
 
 import random
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
+from unittest.mock import patch
 
+from pyspark.accumulators import AddingAccumulatorParam
+
+from tallyhouse.operators.reservations import replay
 from tests.support import frame, sql_rows
 
 START = datetime(2025, 11, 1)
@@ -49,6 +54,20 @@ def in_arrival_order(requests) -> list[Request]:
     return sorted(in_call_order(requests), key=lambda request: request.batch_no)
 
 
+@contextmanager
+def rows_seen_by(spark, loop: str):
+    """Gather the ``pesel`` of every row that a loop of the replay is given."""
+    seen = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+    original = getattr(replay, loop)
+
+    def noted(batch):
+        seen.add(tuple(batch["pesel"].to_pylist()))
+        return batch
+
+    with patch.object(replay, loop, lambda batches: original(map(noted, batches))):
+        yield seen
+
+
 class Office:
     def __init__(self, pools, tickets, one_ticket_overall=False):
         self.limits = {pool: limit for pool, limit, _ in pools}

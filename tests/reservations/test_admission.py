@@ -1,9 +1,11 @@
 """Batches of one kind of request. All identifiers and tokens are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from tallyhouse.operators.reservations import exclusive
 from tallyhouse.operators.reservations.admission import (
     admit_reservations,
     admit_single_pool,
@@ -17,7 +19,7 @@ from tallyhouse.operators.reservations.state import (
     pools_after_cancels,
 )
 from tallyhouse.plans.reservations import queries
-from tallyhouse.session import BROADCAST_BYTES, TASK_ROWS
+from tallyhouse.session import BROADCAST_BYTES
 from tests.reservations.model import (
     OUTCOME,
     START,
@@ -94,10 +96,9 @@ def test_cancels_match_the_sequential_office(spark, configure, broadcast_bytes):
     assert_rows(active_reservations(outcomes, tickets), office.ticket_rows())
 
 
-@pytest.mark.parametrize("task_rows", [0, 1_000_000])
-def test_one_ticket_overall_matches_the_sequential_office(spark, configure, task_rows):
-    configure(TASK_ROWS, task_rows)
-    scenario = Scenario.random(seed=3, people=160)
+@pytest.mark.parametrize("people", [160, 600])
+def test_one_ticket_overall_matches_the_sequential_office(spark, people):
+    scenario = Scenario.random(seed=3, people=people)
     office = scenario.office(one_ticket_overall=True)
     expected = office.outcomes(in_call_order(scenario.requests, ["reserve"]))
     assert_rows(admit_one_ticket_overall(*scenario.frames(spark)).select(*OUTCOME), expected)
@@ -112,8 +113,11 @@ def test_a_refusal_ripples_through_a_long_chain_of_pools(spark):
             reserve(2 * number + 1, person(number), pool=number),
         ]
     scenario = Scenario(requests, [(pool, 1, 0) for pool in range(1, 300)], [])
+    with patch.object(exclusive, "_settle", wraps=exclusive._settle) as settle:
+        outcomes = admit_one_ticket_overall(*scenario.frames(spark))
+    assert settle.call_count == 1
     assert_rows(
-        admit_one_ticket_overall(*scenario.frames(spark)).select("request_seq", "status"),
+        outcomes.select("request_seq", "status"),
         [(row.request_seq, 0 if row.request_seq % 2 else 1) for row in requests],
     )
 

@@ -5,12 +5,10 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.operators.reservations.crowded import split_into_segments
 from tallyhouse.operators.reservations.replay import replay_requests
 from tallyhouse.operators.reservations.rules import ARRIVAL_ORDER, CALL_ORDER
 from tallyhouse.operators.reservations.state import active_reservations, attempt_log, pool_occupancy
 from tallyhouse.plans.reservations import queries
-from tallyhouse.session import BROADCAST_BYTES, TASK_ROWS
 from tests.reservations.model import (
     OUTCOME,
     START,
@@ -21,6 +19,7 @@ from tests.reservations.model import (
     is_well_formed,
     person,
     reserve,
+    rows_seen_by,
 )
 from tests.support import assert_rows, rows_of
 
@@ -150,11 +149,11 @@ def test_random_logs_match_the_sequential_office(spark, configure, seed):
         (2, 150, ARRIVAL_ORDER, in_arrival_order, 1_000_000),
     ],
 )
-def test_splitting_crowded_pools_changes_nothing(
+def test_hot_pools_match_the_sequential_office_in_either_order(
     spark, configure, seed, people, order, sort, broadcast_bytes
 ):
-    configure(TASK_ROWS, 5)
-    configure(BROADCAST_BYTES, broadcast_bytes)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    configure("spark.sql.shuffle.partitions", 20)
     scenario = Scenario.random(seed, people=people)
     requests, pools, tickets = scenario.frames(spark)
     office = scenario.office()
@@ -164,8 +163,7 @@ def test_splitting_crowded_pools_changes_nothing(
     assert_rows(pool_occupancy(outcomes, pools).select(*pools.columns), office.pool_rows())
 
 
-def test_pools_crowded_by_copies_tickets_or_junk(spark, configure):
-    configure(TASK_ROWS, 5)
+def test_pools_crowded_by_copies_tickets_or_junk(spark):
     copies = [reserve(1, ANNA)] * 100 + [reserve(2, BORIS)]
     junk = [reserve(seq, "123", pool=3) for seq in range(10, 60)] + [reserve(60, ANNA, pool=3)]
     unknown = [reserve(seq, ANNA, pool=9) for seq in range(100, 150)]
@@ -186,8 +184,8 @@ def test_neighbouring_huge_numbers_stay_apart(spark):
     assert statuses(replay_requests(*scenario.frames(spark))) == [0, 0, 1, 0]
 
 
-def test_one_seat_handed_on_through_every_segment(spark):
-    """The worst case for splitting: each segment's opening depends on the one just before it."""
+def test_one_seat_handed_on_through_every_period(spark):
+    """The worst case for splitting: each period's opening depends on the one just before it."""
     calls = [reserve(1, person(0))]
     for number in range(1, 5):
         seq = 10 * number
@@ -197,15 +195,53 @@ def test_one_seat_handed_on_through_every_segment(spark):
             reserve(seq + 1, person(number)),
         ]
     scenario = Scenario(calls, [(1, 1, 0)], [])
-    segments = split_into_segments(*scenario.frames(spark), CALL_ORDER, size=3)
-
-    assert max(Counter(rows_of(segments.calls, "segment")).values()) == 3
     assert_rows(
-        segments.decide(CALL_ORDER).select("request_seq", "succeeded"),
+        replay_requests(*scenario.frames(spark)).selectExpr("request_seq", "status = 0"),
         [(call.request_seq, call.pesel != person(99)) for call in calls],
     )
 
 
+def calls_taken_in_order(spark, scenario) -> int:
+    """Check a replay, and count the calls that went through the loop of a whole pool."""
+    with rows_seen_by(spark, "within_limits") as seen:
+        outcomes = rows_of(replay_requests(*scenario.frames(spark)), *OUTCOME)
+    assert_rows(outcomes, scenario.office().outcomes(in_call_order(scenario.requests)))
+    return sum(pesel is not None for pesel in seen.value)
+
+
+def test_a_pool_that_never_fills_is_not_taken_in_order(spark):
+    calls = [reserve(2 * number, person(number % 700)) for number in range(2_000)]
+    calls += [cancel(call.request_seq + 101, call.pesel, call.idr) for call in calls[::3]]
+    assert calls_taken_in_order(spark, Scenario(calls, [(1, 1_000, 0)], [])) == 0
+
+
+def test_the_queue_at_a_full_pool_is_refused_in_parallel(spark):
+    calls = [reserve(2 * number, person(number)) for number in range(4_000)]
+    calls += [cancel(1_001 + 500 * n, person(n), f"T{2 * n}") for n in range(10)]
+    assert calls_taken_in_order(spark, Scenario(calls, [(1, 50, 0)], [])) < 400
+
+
+def test_heavy_cancelling_in_a_sold_out_pool_costs_in_proportion(spark):
+    def churn(count):
+        calls = [reserve(2 * number, person(number)) for number in range(count)]
+        calls += [cancel(call.request_seq + 151, call.pesel, call.idr) for call in calls]
+        return calls_taken_in_order(spark, Scenario(calls, [(1, 50, 0)], []))
+
+    fewer, more = churn(2_500), churn(5_000)
+    assert more <= min(2.1 * fewer, 10_000)
+
+
+@pytest.mark.parametrize(("seed", "people"), [(7, 6), (8, 40)])
+def test_every_counter_matches_the_sequential_office(spark, seed, people):
+    scenario = Scenario.random(seed, pools=200, requests=12_000, people=people)
+    office, expected = scenario.office(), []
+    for request in in_call_order(scenario.requests):
+        status = office.decide(request)
+        expected.append((request.request_seq, status, office.counters.get(request.pool_id)))
+    outcomes = replay_requests(*scenario.frames(spark))
+    assert_rows(outcomes.select("request_seq", "status", "counter"), expected)
+
+
 def test_final_state_queries(spark, data):
     scenario = Scenario.load(data)
     office = scenario.office()
