@@ -9,7 +9,10 @@ the model borrows the season from their peers, and forecasts
 Counts and medians, unlike sums, are not thrown off by a single huge amount.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +24,34 @@ from tallyhouse.operators.sales.seasons import MIN_SALES, fit_segments, seasonal
 from tallyhouse.sources.scratch import checkpointed
 
 _HISTORY_MONTHS = 24
-_PEER_GROUPS = 4
-# The weight of a month relative to the one after it.
-_MEMORY = 0.75
-# The number of sales at which an employee's own season counts as much as that of their peers.
-_OWN_SEASON_SALES = 1_200
-# The share of the season that is kept flat, so that no month is deemed impossible.
-_FLAT_SHARE = 0.05
-# Absolute error is least at the median, which for a sum of few skewed amounts lies about half a
-# sale below the mean.
-_MEDIAN_OFFSET = 0.5
-
-
-def sales_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataFrame:
+
+
+class Settings(NamedTuple):
+    """The model's constants. The defaults are what ``choose_settings`` found for mid-2025."""
+
+    peer_groups: int = 4
+    memory: float = 0.75
+    """The weight of a month relative to the one after it."""
+    own_season_sales: int = 1_000
+    """The number of sales at which an employee's own season counts as much as their peers'."""
+    flat_share: float = 0.05
+    """The share of the season that is kept flat, so that no month is deemed impossible."""
+    median_offset: float = 0.5
+    """Absolute error is least at the median, which lies this many sales below the mean."""
+
+
+CANDIDATES = {
+    "peer_groups": (2, 4, 8),
+    "memory": (0.5, 0.7, 0.9),
+    "own_season_sales": (100, 1_000, 10_000),
+    "flat_share": (0.01, 0.1),
+    "median_offset": (0.0, 0.5, 1.0),
+}
+
+
+def sales_forecast(
+    sales: DataFrame, employees: DataFrame, month: date, settings: Settings = Settings()
+) -> DataFrame:
     """``employee_id, forecast_amount`` for the month of ``month``, from earlier sales only."""
     target = add_months(month, 0)
     age = f"int(months_between(DATE '{target}', month_start))"
@@ -42,7 +60,7 @@ def sales_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataF
             monthly_sums(sales, Period.months_before(target, _HISTORY_MONTHS)),
             employees,
             f"max({age}) AS tenure",
-            f"sum(sales * pow({_MEMORY}, {age})) AS recent_sales",
+            f"sum(sales * pow({settings.memory}, {age})) AS recent_sales",
             "median(double(total) / sales) AS typical_amount",
         )
     )
@@ -51,38 +69,65 @@ def sales_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataF
         return f"season[pmod({target.month - 1} - {months_ago}, 12)]"
 
     # Months before an employee's first sale do not count against them.
-    weighted = f"pow({_MEMORY}, age) * {season('age')}"
+    weighted = f"pow({settings.memory}, age) * {season('age')}"
     recent_season = f"aggregate(sequence(1, tenure), 0D, (sum, age) -> sum + {weighted})"
     expected_sales = f"recent_sales / {recent_season} * {season('0')}"
-    forecasts = _with_season(histories).selectExpr(
+    offset = settings.median_offset
+    forecasts = _with_season(histories, settings).selectExpr(
         "employee_id",
-        f"greatest({expected_sales} - {_MEDIAN_OFFSET}, 0) * typical_amount AS forecast_amount",
+        f"greatest({expected_sales} - {offset}, 0) * typical_amount AS forecast_amount",
     )
     everyone = employees.select("employee_id").join(forecasts, "employee_id", "left")
     return everyone.fillna({"forecast_amount": 0.0})
 
 
-def backtest_forecast(sales: DataFrame, employees: DataFrame, month: date) -> DataFrame:
+def backtest_forecast(
+    sales: DataFrame, employees: DataFrame, month: date, settings: Settings = Settings()
+) -> DataFrame:
     """``sales_forecast`` for a past month, beside the ``actual_amount``."""
     actual = period_sums(sales, Period.month_of(month))
-    compared = sales_forecast(sales, employees, month).join(actual, "employee_id", "left")
-    return compared.selectExpr(
+    forecasts = sales_forecast(sales, employees, month, settings)
+    return forecasts.join(actual, "employee_id", "left").selectExpr(
         "employee_id", "forecast_amount", "coalesce(total_amount, 0) AS actual_amount"
     )
 
 
-def _with_season(histories: DataFrame) -> DataFrame:
+def choose_settings(
+    sales: DataFrame,
+    employees: DataFrame,
+    months: Sequence[date],
+    candidates: Mapping[str, Sequence[float]] = CANDIDATES,
+) -> Settings:
+    """Tune one constant after the other, from the first candidates, by backtests on ``months``.
+
+    Sales after the last of them have no influence, so later months remain a fair test.
+    """
+
+    @cache
+    def error(settings: Settings) -> float:
+        backtests = (backtest_forecast(sales, employees, month, settings) for month in months)
+        missed = "coalesce(sum(abs(forecast_amount - actual_amount)), 0)"
+        return sum(backtest.selectExpr(missed).first()[0] for backtest in backtests)
+
+    best = Settings(**{name: values[0] for name, values in candidates.items()})
+    for name, values in candidates.items():
+        best = min((best._replace(**{name: value}) for value in values), key=error)
+    return best
+
+
+def _with_season(histories: DataFrame, settings: Settings) -> DataFrame:
     """Add ``season``: the expected share of an employee's sales in each calendar month."""
-    model = fit_segments(histories.where(f"sale_count >= {MIN_SALES}"), _PEER_GROUPS)
+    model = fit_segments(histories.where(f"sale_count >= {MIN_SALES}"), settings.peer_groups)
     if model is None:
         peer_profile = "array_repeat(1 / 12, 12)"
     else:
         centres = (", ".join(f"{share}D" for share in centre) for centre in model.clusterCenters())
         peer_profile = "array(" + ", ".join(f"array({centre})" for centre in centres) + ")[segment]"
         histories = model.transform(histories)
+    own_season, flat = settings.own_season_sales, settings.flat_share
     # An employee's own profile is biased unless it covers every calendar month equally often.
-    trust = f"if(tenure = {_HISTORY_MONTHS}, sale_count / (sale_count + {_OWN_SEASON_SALES}), 0)"
+    trust = f"if(tenure = {_HISTORY_MONTHS}, sale_count / (sale_count + {own_season}), 0)"
     blended = f"{trust} * own + (1 - {trust}) * peers"
-    share = f"{_FLAT_SHARE}D / 12 + (1 - {_FLAT_SHARE}D) * ({blended})"
+    share = f"{flat}D / 12 + (1 - {flat}D) * ({blended})"
     season = f"zip_with(profile, {peer_profile}, (own, peers) -> {share})"
     return histories.withColumn("season", F.expr(season))

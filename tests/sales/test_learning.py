@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.functions.times import Period
-from tallyhouse.operators.sales.forecast import sales_forecast
+from tallyhouse.operators.sales.forecast import choose_settings, sales_forecast
 from tallyhouse.operators.sales.seasons import seller_segments
 from tallyhouse.plans.sales import queries
 from tests.sales.samples import firm
@@ -35,6 +35,17 @@ def test_the_forecast_beats_both_naive_ones_on_a_held_out_month(spark, data):
     assert error < 0.85 * min(naive_errors)
 
 
+def test_settings_are_chosen_on_the_given_months_alone(spark):
+    def memory_for(june_sales):
+        counts = {1: 20, 2: 20, 3: 2, 4: 2, 5: 2, 6: june_sales}
+        rows = [(1, f"2024-0{month}-01", 100) for month in counts for _ in range(counts[month])]
+        sales, employees, _ = firm(spark, rows)
+        candidates = {"memory": (0.99, 0.1), "flat_share": (1.0,)}
+        return choose_settings(sales, employees, [date(2024, 5, 1)], candidates).memory
+
+    assert memory_for(0) == memory_for(500) == 0.1
+
+
 def test_the_forecast_ignores_the_future_and_a_freak_amount(spark):
     steady = [
         (1, f"2024-{month:02d}-{day:02d}", 100) for month in range(1, 13) for day in range(1, 21)
