@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import Period
 from tallyhouse.jobs import box_office, reports, sales_tables, snapshots
+from tallyhouse.jobs.inputs import Inputs
 from tallyhouse.jobs.run_all import output_counts, run_all
+from tallyhouse.jobs.views import run_sql
+from tallyhouse.operators.reservations.rules import draw_tokens
 from tallyhouse.operators.sales.model import as_employees, as_regions, as_sales
 from tallyhouse.operators.snapshots.packs import latest_packs
 from tallyhouse.plans import named_queries
 from tallyhouse.plans.dates import RANKING_PERIOD
 from tallyhouse.session import build_session
+from tallyhouse.sources.compaction import compact, superseded_folders
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.sources.tables import available_tables, check_tables, read_table, stream_table
+from tallyhouse.sources.tables import check_tables, read_table, stream_table
 from tallyhouse.streaming import admission, traffic
 from tallyhouse.streaming import sales as sales_streams
 from tallyhouse.streaming.landing import Landing
@@ -32,6 +36,10 @@ _ARGUMENTS = {
     "pool": {"type": int, "help": "id of the pool"},
     "landing": {"help": "folder into which whole deliveries are moved"},
     "channels": {"nargs": "+", "help": "one landing folder per independent source of requests"},
+    "tables": {"nargs": "*", "help": "names of stored tables (default: all)"},
+    "data": {"nargs": "?", "help": "folder that holds the input tables"},
+    "--store": {"help": "folder of a store, whose tables take the place of the inputs they hold"},
+    "--issue-tokens": {"action": "store_true", "help": "give a token to each reserve without one"},
     "--as-of": {"type": date.fromisoformat, "help": "reporting date (default: today)"},
     "--period": {
         "type": date.fromisoformat,
@@ -82,21 +90,27 @@ class Call:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.arguments.input, name)
 
-    def current(self, stored: Table, name: str) -> DataFrame:
-        """The store's version of a table if a load has made one, or else the input table."""
-        return self.store.read(stored) if self.store.has(stored) else self.table(name)
+    @property
+    def current(self) -> Inputs:
+        return Inputs(self.spark, self.arguments.input, self.store)
 
     def history(self) -> DataFrame:
-        return self.current(snapshots.HISTORY, "fact_history")
+        return self.current.read("fact_history")
+
+    def sales(self, period: Period | None = None) -> DataFrame:
+        return self.current.sales(period) if period else self.current.read("sprzedaz")
 
-    def sales(self) -> DataFrame:
-        return self.current(sales_tables.SALES, "sprzedaz")
+    def report_sales(self) -> DataFrame:
+        return self.sales(Period.months_before(self.as_of))
 
     def employees(self) -> DataFrame:
-        return self.current(sales_tables.EMPLOYEES, "pracownicy")
+        return self.current.read("pracownicy")
 
     def regions(self) -> DataFrame:
-        return self.current(sales_tables.REGIONS, "regiony")
+        return self.current.read("regiony")
+
+    def with_tokens(self, requests: DataFrame) -> DataFrame:
+        return draw_tokens(requests) if self.arguments.issue_tokens else requests
 
     def box_office(self) -> Store:
         """The store, given its starting counters, tickets and log from the input on first use."""
@@ -127,7 +141,7 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 @_command("run-all", "input", "output", "--as-of", "--period")
 def _run_all(call: Call) -> None:
     """Run the comparison, the reservations and both reports; resume a run that stopped."""
-    run_all(call.store, call.arguments.input, call.as_of, call.period)
+    run_all(call.store, call.arguments.input, call.arguments.as_of, call.period)
     output_counts(call.store).show()
 
 
@@ -156,11 +170,18 @@ def _track_history(call: Call) -> None:
     snapshots.rebuild_versions(call.store, history)
 
 
-@_command("decide", "input", "output", "--by-delivery")
+@_command("decide", "input", "output", "--by-delivery", "--issue-tokens")
 def _decide(call: Call) -> None:
     """Decide the reserves and cancels that are not decided yet."""
     job = box_office.decide_deliveries if call.arguments.by_delivery else box_office.decide_requests
-    job(call.box_office(), call.table("res_request"))
+    job(call.box_office(), call.with_tokens(call.table("res_request")))
+
+
+@_command("issue-tickets", "input", "output", "--to")
+def _issue_tickets(call: Call) -> None:
+    """Decide the reserves, and hand back the token issued for each new ticket."""
+    issued = box_office.issue_tickets(call.box_office(), call.table("res_request"))
+    call.emit(issued.select("request_seq", "pool_id", "pesel", "status", "idr"))
 
 
 @_command("reset-pool", "input", "output", "pool")
@@ -199,14 +220,14 @@ def _merge_sales(call: Call) -> None:
 @_command("monthly-report", "input", "output", "--as-of")
 def _monthly_report(call: Call) -> None:
     """Store the twelve-month report per employee."""
-    sales, employees = as_sales(call.sales()), as_employees(call.employees())
+    sales, employees = as_sales(call.report_sales()), as_employees(call.employees())
     reports.store_monthly_report(call.store, sales, employees, call.as_of)
 
 
 @_command("refresh-report", "input", "output", "--as-of")
 def _refresh_report(call: Call) -> None:
     """Update the stored monthly report for merged changes and for a new month."""
-    sales, employees = as_sales(call.sales()), as_employees(call.employees())
+    sales, employees = as_sales(call.report_sales()), as_employees(call.employees())
     reports.refresh_monthly_report(call.store, sales, employees, call.as_of)
 
 
@@ -214,7 +235,7 @@ def _refresh_report(call: Call) -> None:
 def _top_sellers(call: Call) -> None:
     """Store each region's best seller for a period."""
     staff = as_employees(call.employees()), as_regions(call.regions())
-    reports.store_top_sellers(call.store, as_sales(call.sales()), *staff, call.period)
+    reports.store_top_sellers(call.store, as_sales(call.sales(call.period)), *staff, call.period)
 
 
 @_command("stream-packs", "landing", "output", "--every")
@@ -224,11 +245,12 @@ def _stream_packs(call: Call) -> None:
     start_pack_watch(call.store, packs, every=call.arguments.every).awaitTermination()
 
 
-@_command("stream-admission", "input", "output", "channels", "--every")
+@_command("stream-admission", "input", "output", "channels", "--every", "--issue-tokens")
 def _stream_admission(call: Call) -> None:
     """Decide the requests that land in one folder, or in several at once."""
     store, channels, every = call.box_office(), call.arguments.channels, call.arguments.every
-    streams = [Landing(call.spark, folder, "res_request").stream() for folder in channels]
+    landings = (Landing(call.spark, folder, "res_request") for folder in channels)
+    streams = [call.with_tokens(landing.stream()) for landing in landings]
     if len(streams) == 1:
         query = admission.start_admission(store, streams[0], every)
     else:
@@ -283,17 +305,23 @@ def _query(call: Call) -> None:
     call.emit(named_queries()[call.arguments.query](call.spark, call.arguments.input))
 
 
-@_command("sql", "statement", "input", "--as-of", "--period", "--to")
+@_command("sql", "statement", "data", "--store", "--as-of", "--period", "--to")
 def _sql(call: Call) -> None:
-    """Run SQL over the inputs and the views monthly_sales_report and top_seller_per_region."""
-    tables = {name: call.table(name) for name in available_tables(call.spark, call.arguments.input)}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    if {"sprzedaz", "pracownicy", "regiony"} <= set(tables):
-        sales, employees = as_sales(tables["sprzedaz"]), as_employees(tables["pracownicy"])
-        reports.monthly_report_view(sales, employees, call.as_of)
-        reports.top_sellers_view(sales, employees, as_regions(tables["regiony"]), call.period)
-    call.emit(call.spark.sql(call.arguments.statement))
+    """Run SQL over inputs, stored tables, monthly_sales_report and top_seller_per_region."""
+    places = {"store_root": call.arguments.store, "data_dir": call.arguments.data}
+    statement = call.arguments.statement
+    call.emit(run_sql(call.spark, statement, **places, as_of=call.as_of, period=call.period))
+
+
+@_command("compact", "output", "tables")
+def _compact(call: Call) -> None:
+    """Compact stored tables, and print the folders that no longer count."""
+    named = [call.store.table(name) for name in call.arguments.tables]
+    for table in named or call.store.tables():
+        if call.store.has(table):
+            compact(call.store, table)
+    for path in superseded_folders(call.store):
+        print(path)
 
 
 @_command("export", "output", "table", "--to")

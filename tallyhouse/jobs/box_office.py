@@ -1,7 +1,8 @@
 """The stored counters, tickets and audit log of a ticket office, and the jobs that change them.
 
 Every job commits the three tables together, so they cannot drift apart. The audit log records the
-``request_seq`` of each request decided here, which is how a repeated request is recognised.
+``request_seq`` of each request decided here, which is how a repeated request is recognised. A batch
+writes only the tickets and counters that it changes.
 """
 
 from collections.abc import Sequence
@@ -13,23 +14,37 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.reservations.admission import cancel_reservations
 from tallyhouse.operators.reservations.reconciliation import counter_findings, repaired_pools
 from tallyhouse.operators.reservations.replay import replay_requests
-from tallyhouse.operators.reservations.rules import CALL_ORDER, IS_CANCEL
+from tallyhouse.operators.reservations.rules import (
+    CALL_ORDER,
+    HOLDER,
+    IS_CANCEL,
+    IS_DONE,
+    IS_RESERVE,
+    IS_WELL_FORMED,
+    TICKET,
+    draw_tokens,
+)
 from tallyhouse.operators.reservations.state import (
-    active_reservations,
     attempt_log,
-    pool_occupancy,
+    counter_changes,
     pools_after_cancels,
+    ticket_changes,
 )
+from tallyhouse.operators.skew import lookup
+from tallyhouse.session import broadcast_bytes
+from tallyhouse.sources.compaction import compact_where_due
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.scratch import checkpointed, clearing_scratch, written
 from tallyhouse.sources.store import Progress, Store, Table
-from tallyhouse.sources.tables import empty_table, load_numbers
+from tallyhouse.sources.tables import empty_table
 
-# Neighbouring pools share a partition, so a job leaves the files of dormant events alone.
+# Neighbouring pools share a partition, so a job does not open the files of dormant events.
 _POOL_BLOCK = "pmod(pool_id DIV 4096, 256)"
+# What a pool and a well-formed person take in a broadcast.
+_BYTES_PER_CALLER = 64
 
-POOLS = Table("counters")
-TICKETS = Table("tickets", partition="pool_block", derived_as=_POOL_BLOCK)
+POOLS = Table("counters", keys=("pool_id",))
+TICKETS = Table("tickets", partition="pool_block", derived_as=_POOL_BLOCK, keys=tuple(HOLDER))
 ATTEMPTS = Table("attempts", partition="pool_block", derived_as=_POOL_BLOCK)
 
 # What the stored log adds to an attempt. These are null in rows that it inherited.
@@ -37,6 +52,7 @@ _DECISION_COLUMNS = "request_seq BIGINT, op STRING, batch_no INT, counter BIGINT
 
 _LAST_ATTEMPT = "last attempt id"
 _LAST_BATCH = "last request batch"
+_HAS_DECIDED = "has decided requests"
 
 
 def open_box_office(
@@ -64,41 +80,70 @@ def decide_requests(
     ``progress`` is committed along with the new state.
     """
     reach = _Reach(store, requests)
-    outcomes = written(replay_requests(requests, reach.pools, reach.tickets, order, reach.decided))
-    counters = pool_occupancy(outcomes, reach.pools).drop("admitted", "cancelled")
-    reach.commit(outcomes, counters, order, progress)
+    outcomes = written(replay_requests(requests, *reach.of_callers(), order, reach.decided))
+    reach.commit(outcomes, counter_changes(outcomes), order, progress)
 
 
 @clearing_scratch()
 def apply_cancels(store: Store, requests: DataFrame) -> None:
     """Decide and log only the cancels among ``requests``, which needs no sequential step."""
-    reach = _Reach(store, requests)
+    cancels = requests.where(IS_CANCEL)
+    reach = _Reach(store, cancels)
     if reach.decided is not None:
-        cancels = requests.where(IS_CANCEL).dropDuplicates(["request_seq"])
-        requests = cancels.join(reach.decided, "request_seq", "left_anti")
-    outcomes = written(cancel_reservations(requests, reach.pools, reach.tickets))
-    reach.commit(outcomes, pools_after_cancels(outcomes, reach.pools), CALL_ORDER)
+        cancels = cancels.dropDuplicates(["request_seq"])
+        cancels = cancels.join(reach.decided, "request_seq", "left_anti")
+    outcomes = written(cancel_reservations(cancels, reach.pools, reach.tickets))
+    lowered = reach.pools.join(outcomes.where(IS_DONE), "pool_id", "left_semi")
+    reach.commit(outcomes, pools_after_cancels(outcomes, lowered), CALL_ORDER)
+
+
+def issue_tickets(store: Store, requests: DataFrame) -> DataFrame:
+    """Decide the reserves, which need no ``idr``, and return their audit rows with the new tokens.
+
+    A repeated request is answered with the token that it was given the first time.
+    """
+    reserves = requests.where(IS_RESERVE).withColumn("idr", F.expr("string(NULL)"))
+    decide_requests(store, draw_tokens(reserves))
+    return decided_requests(store).join(reserves, "request_seq", "left_semi")
+
+
+@clearing_scratch()
+def cancel_held_tickets(store: Store, requests: DataFrame) -> None:
+    """Apply the cancels among ``requests`` with the tokens that their people hold now."""
+    cancels = requests.where(IS_CANCEL).drop("idr")
+    held = store.read(TICKETS, TICKETS.partitions_of(cancels)).select(*TICKET)
+    held = written(held.join(cancels.select(*HOLDER).distinct(), HOLDER, "left_semi"))
+    apply_cancels(store, written(lookup(cancels, held, HOLDER, spread_by="request_seq")))
 
 
 def decide_deliveries(store: Store, requests: DataFrame) -> None:
     """Decide the unfinished deliveries by ascending ``batch_no``, each from the stored state."""
-    finished = store.progress(_LAST_BATCH)
-    waiting = requests if finished is None else requests.where(f"batch_no > {finished}")
-    for number in load_numbers(waiting, "batch_no"):
+    while True:
+        finished = store.progress(_LAST_BATCH)
+        waiting = requests if finished is None else requests.where(f"batch_no > {finished}")
+        if (number := waiting.selectExpr("min(batch_no)").first()[0]) is None:
+            return
         delivery = waiting.where(f"batch_no = {number}")
         decide_requests(store, delivery, progress={_LAST_BATCH: number})
+        compact_where_due(store)
+
+
+def import_attempts(store: Store, attempts: DataFrame, delivery: str) -> None:
+    """Append rows of an earlier audit log. Importing a ``delivery`` again changes nothing."""
+    if not store.progress(key := f"imported {delivery}"):
+        store.commit([ATTEMPTS.append(_as_log(attempts))], {key: True, _LAST_ATTEMPT: None})
 
 
 def reset_pool(store: Store, pool_id: int) -> None:
     """Reopen one pool: zero its counter and drop its tickets and log rows. Its limit stays."""
-    others = f"pool_id <> {pool_id:d}"
+    in_pool = f"pool_id = {pool_id:d}"
     block = TICKETS.partitions_of(store.spark.sql(f"SELECT {pool_id:d}L AS pool_id"))
-    zeroed = F.expr(f"if({others}, current_reservations, 0)")
+    zeroed = store.read(POOLS).where(in_pool).withColumn("current_reservations", F.expr("0L"))
     store.commit(
         [
-            POOLS.replace(store.read(POOLS).withColumn("current_reservations", zeroed)),
-            TICKETS.replace_partitions(block, store.read(TICKETS, block).where(others)),
-            ATTEMPTS.replace_partitions(block, store.read(ATTEMPTS, block).where(others)),
+            store.amend(POOLS, zeroed),
+            store.amend(TICKETS, store.read(TICKETS, block).where(in_pool), deleted="true"),
+            ATTEMPTS.replace_partitions(block, store.read(ATTEMPTS, block).where(f"NOT {in_pool}")),
         ]
     )
 
@@ -124,20 +169,31 @@ class _Reach:
     """The part of the stored state that a set of requests can touch, found in one scan of them."""
 
     def __init__(self, store: Store, requests: DataFrame):
-        self._store = store
-        self._blocks, lowest, highest = requests.selectExpr(
+        self._store, self._requests = store, requests
+        blocks, lowest, highest, self._count = requests.selectExpr(
             f"CAST(collect_set({_POOL_BLOCK}) AS ARRAY<STRING>)",
             "min(request_seq)",
             "max(request_seq)",
+            "count(*)",
         ).first()
         self.pools = store.read(POOLS)
-        self.tickets = store.read(TICKETS, self._blocks)
+        self.tickets = store.read(TICKETS, blocks)
         self.decided = None
-        if store.progress(_LAST_ATTEMPT) is not None:
+        if store.progress(_HAS_DECIDED):
             # The range lets Parquet skip all of the log but what these requests could repeat.
-            log = store.read(ATTEMPTS, self._blocks)
+            log = store.read(ATTEMPTS, blocks)
             self.decided = log.where(F.col("request_seq").between(lowest, highest))
 
+    def of_callers(self) -> tuple[DataFrame, DataFrame]:
+        """The pools and tickets. A batch that counts as small picks its own out during the scan."""
+        if self._count * _BYTES_PER_CALLER > broadcast_bytes(self._store.spark):
+            return self.pools, self.tickets
+        callers = self._requests.where(IS_WELL_FORMED)
+        return (
+            self.pools.join(F.broadcast(self._requests), "pool_id", "left_semi"),
+            self.tickets.join(F.broadcast(callers), HOLDER, "left_semi"),
+        )
+
     def commit(
         self,
         outcomes: DataFrame,
@@ -145,19 +201,19 @@ class _Reach:
         order: Sequence[str],
         progress: Progress | None = None,
     ) -> None:
-        """Store the counters, tickets and log that follow from ``outcomes``."""
+        """Store the changed ``counters``, and the tickets and log that follow from ``outcomes``."""
         last_id = self._store.progress(_LAST_ATTEMPT)
         if last_id is None:
             last_id = self._store.read(ATTEMPTS).selectExpr("max(attempt_id)").first()[0] or 0
         writes = []
         if decided := outcomes.count():
-            tickets = active_reservations(outcomes, self.tickets)
             writes = [
-                POOLS.replace(counters),
-                TICKETS.replace_partitions(self._blocks, tickets),
+                self._store.amend(POOLS, counters),
+                self._store.amend(TICKETS, ticket_changes(outcomes), deleted="released"),
                 ATTEMPTS.append(_as_log(attempt_log(outcomes, last_id, order))),
             ]
-        self._store.commit(writes, {_LAST_ATTEMPT: last_id + decided, **(progress or {})})
+        own_progress = {_LAST_ATTEMPT: last_id + decided, _HAS_DECIDED: True}
+        self._store.commit(writes, {**own_progress, **(progress or {})})
 
 
 def _as_log(rows: DataFrame) -> DataFrame:

@@ -9,21 +9,19 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import Period
 from tallyhouse.jobs import box_office, reports, snapshots
+from tallyhouse.jobs.inputs import Inputs
 from tallyhouse.operators.sales.model import as_employees, as_regions, as_sales
 from tallyhouse.operators.snapshots.packs import latest_packs
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import check_tables, read_tables
-
-INPUTS = (
-    "fact_history",
-    "res_config",
-    "res_reservation",
-    "res_attempt",
-    "res_request",
-    "sprzedaz",
-    "pracownicy",
-    "regiony",
-)
+
+# The jobs in their order, each with the tables that it reads.
+_READS = {
+    "comparison": ("fact_history",),
+    "reservations": ("res_config", "res_reservation", "res_attempt", "res_request"),
+    "monthly_report": ("sprzedaz", "pracownicy"),
+    "top_sellers": ("sprzedaz", "pracownicy", "regiony"),
+}
+INPUTS = tuple(dict.fromkeys(name for names in _READS.values() for name in names))
 OUTPUTS = (
     snapshots.STATUS,
     snapshots.DIFF,
@@ -34,28 +32,38 @@ OUTPUTS = (
     reports.TOP_SELLERS,
 )
 
+_UNFINISHED = "date of the unfinished run"
+
 _log = logging.getLogger(__name__)
 
 
-def run_all(store: Store, data_dir: str, as_of: date, period: Period) -> list[str]:
-    """Run the jobs that this run has not finished, in order, and return their names.
+def run_all(store: Store, data_dir: str, as_of: date | None, period: Period) -> list[str]:
+    """Run the jobs that are not up to date, in order, and return their names.
 
-    A run is identified by its arguments: the same ones resume it, and the next day's ``as_of``
-    starts a new one. The inputs are checked before anything is written.
+    Jobs read the store's version of a table where it has one. A job is up to date if it finished
+    with the same date, period and versions of its tables, so corrected input runs it again. Without
+    ``as_of``, a run that stopped is resumed with its own date, however much later, and a new one is
+    as of today. The inputs are checked before anything is written.
     """
-    check_tables(store.spark, data_dir, INPUTS)
-    run = f"{data_dir} as of {as_of}, best sellers from {period.start} to {period.end}"
+    inputs = Inputs(store.spark, data_dir, store)
+    inputs.check(*INPUTS)
+    as_of = as_of or date.fromisoformat(store.progress(_UNFINISHED) or date.today().isoformat())
+    versions = {name: inputs.version(name) for name in INPUTS}
+    store.commit([], {_UNFINISHED: as_of.isoformat()})
+
     finished = []
-    for name, job in _jobs(store, data_dir, as_of, period).items():
+    for name, job in _jobs(store, inputs, as_of, period).items():
         key = f"finished {name}"
-        if store.progress(key) == run:
-            _log.info("Skipping %s, which has finished", name)
+        basis = [f"{as_of} {period.start} {period.end}", *(versions[each] for each in _READS[name])]
+        if store.progress(key) == basis:
+            _log.info("Skipping %s, which is up to date", name)
             continue
         _log.info("Running %s", name)
         # A stop between a job and this record repeats the job, which all four allow.
         job()
-        store.commit([], {key: run})
+        store.commit([], {key: basis})
         finished.append(name)
+    store.commit([], {_UNFINISHED: None})
     return finished
 
 
@@ -69,23 +77,23 @@ def output_counts(store: Store) -> DataFrame:
 
 
 def _jobs(
-    store: Store, data_dir: str, as_of: date, period: Period
+    store: Store, inputs: Inputs, as_of: date, period: Period
 ) -> dict[str, Callable[[], None]]:
-    history, pools, tickets, attempts, requests, sales, employees, regions = read_tables(
-        store.spark, data_dir, *INPUTS
-    )
-    sales, employees, regions = as_sales(sales), as_employees(employees), as_regions(regions)
-
     def compare() -> None:
+        history = inputs.read("fact_history")
         snapshots.publish_comparison(store, history, *latest_packs(history), build_diff=True)
 
     def reserve() -> None:
-        box_office.open_box_office(store, pools, tickets, attempts)
+        *state, requests = map(inputs.read, _READS["reservations"])
+        box_office.open_box_office(store, *state)
         box_office.decide_requests(store, requests)
 
-    return {
-        "comparison": compare,
-        "reservations": reserve,
-        "monthly_report": lambda: reports.store_monthly_report(store, sales, employees, as_of),
-        "top_sellers": lambda: reports.store_top_sellers(store, sales, employees, regions, period),
-    }
+    def report() -> None:
+        sales = as_sales(inputs.sales(Period.months_before(as_of)))
+        reports.store_monthly_report(store, sales, as_employees(inputs.read("pracownicy")), as_of)
+
+    def rank() -> None:
+        staff = as_employees(inputs.read("pracownicy")), as_regions(inputs.read("regiony"))
+        reports.store_top_sellers(store, as_sales(inputs.sales(period)), *staff, period)
+
+    return dict(zip(_READS, (compare, reserve, report, rank)))

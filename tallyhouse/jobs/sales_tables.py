@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_label
+from tallyhouse.functions.times import Period, add_months, month_label
 from tallyhouse.jobs.reports import mark_outdated
 from tallyhouse.operators.sales.changes import (
-    apply_changes,
+    IS_UPSERT,
     latest_changes,
     screen_changes,
     screen_sales,
@@ -16,14 +16,10 @@ from tallyhouse.operators.sales.staff import merge_staff, screen_staff
 from tallyhouse.sources.scratch import checkpointed, clearing_scratch, written
 from tallyhouse.sources.store import Progress, Store, Table
 
-# Changes name a sale by id, and mostly recent ones, so they reach few of these partitions.
-_ID_BLOCK = "pmod(id DIV 16777216, 1024)"
-
 REGIONS = Table("regions")
 EMPLOYEES = Table("employees")
-SALES = Table("sales", partition="id_block", derived_as=_ID_BLOCK)
-APPLIED_CHANGES = Table("applied_changes", partition="id_block", derived_as=_ID_BLOCK)
-SALES_BY_MONTH = Table("sales_by_month", partition="year_month", derived_as=month_label("dt"))
+SALES = Table("sales", partition="year_month", derived_as=month_label("dt"), keys=("id",))
+APPLIED_CHANGES = Table("applied_changes")
 
 STAFF_QUARANTINE = Table("staff_quarantine")
 SALES_QUARANTINE = Table("sales_quarantine")
@@ -65,12 +61,13 @@ def merge_sales_changes(
 
     Applied changes are remembered, deletes included, so an older change that arrives late neither
     overwrites a newer one nor revives a sale, and a repeated feed changes nothing. ``progress`` is
-    committed along with the tables.
+    committed along with the tables. The winning changes are appended, wherever in the table their
+    sales lie, and compaction later moves them into their months.
     """
     valid, invalid = screen_changes(feed, employees)
     latest = written(latest_changes(valid))
     if store.has(APPLIED_CHANGES):
-        applied = _last_changes(store.read(APPLIED_CHANGES, SALES.partitions_of(latest)))
+        applied = _last_changes(store.read(APPLIED_CHANGES).join(latest, "id", "left_semi"))
         is_newer = "last_change_seq IS NULL OR change_seq > last_change_seq"
         latest = written(latest.join(applied, "id", "left").where(is_newer))
 
@@ -78,17 +75,22 @@ def merge_sales_changes(
     if store.has(CHANGE_QUARANTINE):
         invalid = invalid.join(store.read(CHANGE_QUARANTINE), "change_seq", "left_anti")
 
-    blocks = SALES.partitions_of(latest)
-    stored = store.read(SALES, blocks)
     writes = [
-        SALES.replace_partitions(blocks, apply_changes(stored, latest)),
+        store.amend(SALES, latest, deleted=f"NOT {IS_UPSERT}"),
         APPLIED_CHANGES.append(latest.select("id", "change_seq")),
         CHANGE_QUARANTINE.append(invalid),
-        *mark_outdated(store, touched_cells(stored, latest)),
+        *mark_outdated(store, touched_cells(store.read(SALES), latest)),
     ]
     store.commit(writes, progress)
 
 
+def sales_of_months(store: Store, period: Period) -> DataFrame:
+    """The stored sales of the months that ``period`` touches. No other month is opened."""
+    ends_mid_month = period.end != add_months(period.end, 0)
+    months = Period(period.start, add_months(period.end, ends_mid_month)).months()
+    return store.read(SALES, [month.isoformat()[:7] for month in months])
+
+
 def sales_with_last_change(store: Store) -> DataFrame:
     """The stored sales with ``last_change_seq``, which is null for an untouched sale."""
     sales = store.read(SALES)

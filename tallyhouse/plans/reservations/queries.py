@@ -1,7 +1,10 @@
 """Deciding the pending requests, and analysing the audit log and the traffic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import month_label
 from tallyhouse.jobs import box_office
 from tallyhouse.operators.reservations import (
     admission,
@@ -16,8 +19,9 @@ from tallyhouse.operators.reservations import (
     state,
 )
 from tallyhouse.plans.dates import LAST_FULL_MONTH
-from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import read_table, read_tables, stream_table
+from tallyhouse.sources.compaction import compact
+from tallyhouse.sources.store import Store, Table
+from tallyhouse.sources.tables import empty_table, read_table, read_tables, stream_table
 from tallyhouse.streaming import traffic
 from tallyhouse.streaming.admission import start_admission, start_concurrent_admission
 from tallyhouse.streaming.landing import Landing, instalments
@@ -25,6 +29,7 @@ from tallyhouse.streaming.landing import Landing, instalments
 _STATE = ("res_config", "res_reservation")
 _OUTCOME = ("request_seq", "pool_id", "op", "pesel", "status", "idr")
 _CHANNELS = 3
+_BY_SOURCE = ("source = 'web'", "source = 'app'", "source NOT IN ('web', 'app')")
 
 
 def _open_office(spark: SparkSession, data_dir: str, *, with_log: bool = False) -> Store:
@@ -34,6 +39,26 @@ def _open_office(spark: SparkSession, data_dir: str, *, with_log: bool = False)
     return store
 
 
+def _reset_first_pool(store: Store) -> None:
+    first_pool = store.read(box_office.POOLS).selectExpr("min(pool_id)").first()[0]
+    if first_pool is not None:
+        box_office.reset_pool(store, first_pool)
+
+
+def _decide_channels(
+    spark: SparkSession, data_dir: str, table: str, channels: Sequence[str]
+) -> DataFrame:
+    """Land the rows that meet each condition as a stream of their own, and restart half way."""
+    store = _open_office(spark, data_dir)
+    landings = [Landing(spark, f"{store.root}/channel{n}", table) for n in range(len(channels))]
+    for deliveries in instalments(read_table(spark, data_dir, table), "batch_no"):
+        for landing, belongs in zip(landings, channels):
+            landing.deliver(deliveries.where(belongs))
+        streams = [landing.stream() for landing in landings]
+        start_concurrent_admission(store, streams).awaitTermination()
+    return box_office.decided_requests(store).select(*_OUTCOME, "attempt_id")
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, flagged if its personal identifier is not eleven digits."""
     flagged = rules.validate_requests(read_table(spark, data_dir, "res_request"))
@@ -109,15 +134,22 @@ def concurrent_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     One person's requests race each other on different streams. ``attempt_id`` gives the order in
     which they were served.
     """
+    channels = [f"pmod(hash(request_seq), {_CHANNELS}) = {number}" for number in range(_CHANNELS)]
+    return _decide_channels(spark, data_dir, "res_request", channels)
+
+
+def admission_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide the calls of the web, the app and the kiosks at once, each as its source delivers."""
+    return _decide_channels(spark, data_dir, "res_call", _BY_SOURCE)
+
+
+def issue_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit reserves that bring no token, then cancel with the stored tokens; return the log."""
     store = _open_office(spark, data_dir)
-    folders = (f"{store.root}/channel{number}" for number in range(_CHANNELS))
-    landings = [Landing(spark, folder, "res_request") for folder in folders]
-    for deliveries in instalments(read_table(spark, data_dir, "res_request"), "batch_no"):
-        for number, landing in enumerate(landings):
-            landing.deliver(deliveries.where(f"pmod(hash(request_seq), {_CHANNELS}) = {number}"))
-        streams = [landing.stream() for landing in landings]
-        start_concurrent_admission(store, streams).awaitTermination()
-    return box_office.decided_requests(store).select(*_OUTCOME, "attempt_id")
+    requests = read_table(spark, data_dir, "res_request").drop("idr")
+    box_office.issue_tickets(store, requests)
+    box_office.cancel_held_tickets(store, requests)
+    return box_office.decided_requests(store).select(*_OUTCOME)
 
 
 def active_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +183,23 @@ def required_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reopen the first pool in stored copies of the tables; return what each pool then holds."""
     store = _open_office(spark, data_dir, with_log=True)
-    first_pool = store.read(box_office.POOLS).selectExpr("min(pool_id)").first()[0]
-    if first_pool is not None:
-        box_office.reset_pool(store, first_pool)
+    _reset_first_pool(store)
     return box_office.pool_sizes(store)
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audit log month by month, reset the first pool, compact the log and return it."""
+    store = Store.scratch(spark)
+    pools, attempts = read_tables(spark, data_dir, "res_config", "res_attempt")
+    box_office.open_box_office(store, pools, empty_table(spark, "res_reservation"))
+    by_month = Table("archive", partition="month", derived_as=month_label("attempt_at"))
+    for month in sorted(by_month.partitions_of(attempts)):
+        box_office.import_attempts(store, attempts.where(by_month.partition_value == month), month)
+    _reset_first_pool(store)
+    compact(store, box_office.ATTEMPTS)
+    return store.read(box_office.ATTEMPTS).select(*attempts.columns)
+
+
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored counters, and return the pools that disagreed with their tickets."""
     return box_office.repair_counters(_open_office(spark, data_dir))

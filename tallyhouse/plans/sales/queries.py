@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import add_months
 from tallyhouse.jobs import reports, sales_tables
+from tallyhouse.jobs.views import run_sql
 from tallyhouse.operators.sales import (
     changes,
     distribution,
@@ -29,6 +30,15 @@ from tallyhouse.sources.tables import read_table, read_tables, stream_table
 from tallyhouse.streaming import sales as streams
 from tallyhouse.streaming.landing import Landing, instalments
 
+_BOTH_REPORTS = """
+    SELECT 'monthly' AS view_name, employee_id, year_month, first_name, last_name,
+        NULL AS region_id, NULL AS region_name, sale_count, total_amount, avg_amount, max_amount
+    FROM monthly_sales_report
+    UNION ALL
+    SELECT 'top_seller', employee_id, '{month:%Y-%m}', first_name, last_name,
+        region_id, region_name, NULL, total_amount, NULL, NULL
+    FROM top_seller_per_region"""
+
 
 def _sales_and_staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sales, employees = read_tables(spark, data_dir, "sprzedaz", "pracownicy")
@@ -157,6 +167,18 @@ def sales_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(sales_tables.SALES)
 
 
+def stored_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the staff and sales changes to stored tables, then query both report views by SQL."""
+    store = Store.scratch(spark)
+    stored = sales_tables.REGIONS, sales_tables.EMPLOYEES, sales_tables.SALES
+    store.seed(dict(zip(stored, read_tables(spark, data_dir, "regiony", "pracownicy", "sprzedaz"))))
+    export, feed = read_tables(spark, data_dir, "pracownicy_feed", "sprzedaz_feed")
+    sales_tables.upsert_staff(store, export, store.read(sales_tables.REGIONS))
+    sales_tables.merge_sales_changes(store, feed, store.read(sales_tables.EMPLOYEES))
+    statement = _BOTH_REPORTS.format(month=RANKING_PERIOD.start)
+    return run_sql(spark, statement, store_root=store.root, as_of=AS_OF, period=RANKING_PERIOD)
+
+
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the monthly report that the pending changes would restate."""
     sales, employees = read_tables(spark, data_dir, "sprzedaz", "pracownicy")

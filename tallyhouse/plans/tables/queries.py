@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_label
 from tallyhouse.jobs.run_all import output_counts, run_all
-from tallyhouse.jobs.sales_tables import SALES_BY_MONTH
+from tallyhouse.jobs.sales_tables import SALES
 from tallyhouse.operators import conform, constraints
 from tallyhouse.operators.constraints import ForeignKey, Rules
 from tallyhouse.operators.sales.changes import screen_changes
@@ -104,12 +104,12 @@ def store_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales, store = read_table(spark, data_dir, "sprzedaz"), Store.scratch(spark)
     this_year = f"dt >= TIMESTAMP_NTZ '{date(AS_OF.year, 1, 1)}'"
-    store.commit([SALES_BY_MONTH.replace(sales.where(f"dt IS NULL OR NOT {this_year}"))])
-    store.commit([SALES_BY_MONTH.append(sales.where(this_year))])
+    store.commit([SALES.replace(sales.where(f"dt IS NULL OR NOT {this_year}"))])
+    store.commit([SALES.append(sales.where(this_year))])
     reloaded = sales.where(f"{RANKING_PERIOD.contains('dt')} AND wartosc IS NOT NULL")
-    store.commit([SALES_BY_MONTH.replace_partitions([f"{RANKING_PERIOD.start:%Y-%m}"], reloaded)])
+    store.commit([SALES.replace_partitions([f"{RANKING_PERIOD.start:%Y-%m}"], reloaded)])
 
-    months = store.read(SALES_BY_MONTH).groupBy(F.expr(f"{month_label('dt')} AS year_month"))
+    months = store.read(SALES).groupBy(F.expr(f"{month_label('dt')} AS year_month"))
     return months.agg(F.expr("count(*) AS row_count"), F.expr("sum(wartosc) AS total_amount"))
 
 

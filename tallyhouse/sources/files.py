@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     system, location = locate(spark, folder)

@@ -3,6 +3,10 @@
 _NUMBER = "DECIMAL(38,10)"
 _SALE = "id BIGINT, dt TIMESTAMP_NTZ, prac_id BIGINT, wartosc DECIMAL(18,2)"
 _EMPLOYEE = "id BIGINT, imie STRING, nazwisko STRING, reg_id BIGINT"
+_REQUEST = (
+    "request_seq BIGINT, pool_id BIGINT, requested_at TIMESTAMP_NTZ, op STRING,"
+    " pesel STRING, idr STRING, batch_no INT"
+)
 
 FACT = f"id_fact BIGINT, col_v1 STRING, col_n1 {_NUMBER}, col_d1 TIMESTAMP_NTZ"
 FACT_KEYS = ("id_fact",)
@@ -41,10 +45,8 @@ SCHEMAS = {
         "attempt_id BIGINT, pool_id BIGINT, pesel STRING, status INT, idr STRING,"
         " attempt_at TIMESTAMP_NTZ, error_msg STRING"
     ),
-    "res_request": (
-        "request_seq BIGINT, pool_id BIGINT, requested_at TIMESTAMP_NTZ, op STRING,"
-        " pesel STRING, idr STRING, batch_no INT"
-    ),
+    "res_request": _REQUEST,
+    "res_call": f"{_REQUEST}, source STRING",
     # Sales: regions (regiony), employees (pracownicy) and their sales (sprzedaz).
     "regiony": "id BIGINT, nazwa STRING",
     "pracownicy": _EMPLOYEE,

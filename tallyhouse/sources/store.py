@@ -7,17 +7,21 @@ every table and how far each job has come::
     <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
     <root>/commits/<number>.json
 
+A table with keys can also take changes to single rows. They are appended to a side table,
+``<table>_changes``, and applied on reading until compaction folds them in.
+
 A job that stops before its commit has changed nothing, and nothing is ever deleted.
 """
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,17 +41,28 @@ class Table:
     """A stored table's name and layout.
 
     ``partition`` is one of its columns or, with ``derived_as``, a hidden column computed by that
-    SQL expression.
+    SQL expression. ``keys`` identify a row, for tables that are amended.
     """
 
     name: str
     partition: str | None = None
     derived_as: str | None = None
+    keys: tuple[str, ...] = ()
+
+    @property
+    def changes(self) -> "Table":
+        """The side table of pending changes."""
+        return Table(f"{self.name}_changes")
+
+    @property
+    def partition_value(self) -> Column:
+        """The partition in which a row belongs."""
+        value = f"nullif(string({self.derived_as or self.partition}), '')"
+        return F.expr(f"coalesce({value}, '{_NO_VALUE}')")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong: one value per folder, not per row."""
-        values = rows.selectExpr(f"string({self.derived_as or self.partition})").distinct()
-        return [value or _NO_VALUE for (value,) in values.collect()]
+        return [value for (value,) in rows.select(self.partition_value).distinct().collect()]
 
     def replace(self, rows: DataFrame) -> "Write":
         """Make ``rows`` the whole table."""
@@ -64,7 +79,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Write:
-    """A pending change to a table: new rows, and the partitions they replace (None for all)."""
+    """New rows for a table, and the partitions or folders that they replace (None for all)."""
 
     table: Table
     rows: DataFrame
@@ -99,22 +114,64 @@ class Store:
         """The value last committed under ``key``."""
         return self._state["progress"].get(key, default)
 
+    def table(self, name: str) -> Table:
+        """The table ``name`` with the layout in which it is stored."""
+        partition, derived_as, keys = self._entry(Table(name))["layout"]
+        return Table(name, partition, derived_as, tuple(keys))
+
+    def tables(self) -> list[Table]:
+        """Every stored table."""
+        return [self.table(name) for name in self._state["tables"]]
+
+    def version(self, table: Table) -> int:
+        """The number of the last commit that wrote ``table`` or a change to it."""
+        return max(self._entry(each)["commit"] for each in (table, table.changes) if self.has(each))
+
+    def has_passed(self, folder: str) -> bool:
+        """Whether ``folder`` was written for a commit that can no longer be made."""
+        number = re.match(r"write=c(\d+)-", folder)
+        return bool(number) and int(number[1]) <= self._state["number"]
+
+    def folders(self, table: Table) -> dict[str, str | None]:
+        """The current folders of ``table``, each with its partition."""
+        return self._entry(table)["folders"]
+
     def partitions(self, table: Table) -> list[str]:
-        """The partitions of ``table`` that hold rows."""
-        return sorted(set(self._entry(table)["folders"].values()) - {None})
+        """The partitions of ``table`` that hold rows, pending changes aside."""
+        return sorted(set(self.folders(table).values()) - {None})
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later commits do not affect them."""
-        entry = self._entry(table)
-        base = f"{self.root}/{table.name}"
+        table, folders = self.table(table.name), self.folders(table)
         wanted = None if partitions is None else set(partitions)
-        paths = [
-            f"{base}/{folder}"
-            for folder, partition in entry["folders"].items()
-            if wanted is None or partition in wanted
-        ]
-        schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).to(schema)
+        rows = self.read_folders(
+            table, [folder for folder in folders if wanted is None or folders[folder] in wanted]
+        )
+        if not self.has(table.changes):
+            return rows
+        changes = self.read(table.changes)
+        latest = changes.groupBy(*table.keys).agg(F.expr("max_by(struct(*), _commit) AS latest"))
+        current = latest.select("latest.*").where("NOT _deleted")
+        if wanted is not None:
+            current = current.where(table.partition_value.isin(wanted))
+        untouched = rows.join(changes, list(table.keys), "left_anti")
+        return untouched.select(*rows.columns).union(current.select(*rows.columns))
+
+    def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders, as they were written."""
+        base = f"{self.root}/{table.name}"
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).to(schema)
+
+    def amend(self, table: Table, rows: DataFrame, deleted: str = "false") -> Write:
+        """The write that sets ``rows``, one per key, or removes those that meet ``deleted``.
+
+        It costs only what ``rows`` hold, and leaves the table's own files alone.
+        """
+        columns = StructType.fromJson(self._entry(table)["schema"]).names
+        marks = f"{deleted} AS _deleted", f"{self._state['number'] + 1}L AS _commit"
+        return table.changes.append(rows.selectExpr(*columns, *marks))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
         """The write that inserts ``rows`` or replaces their stored versions.
@@ -143,11 +200,14 @@ class Store:
         """Run ``writes`` side by side, then publish them and ``progress`` in one step."""
         for write in writes:
             self._check_columns(write)
-        tables = dict(self._state["tables"])
+        number, tables = self._state["number"] + 1, dict(self._state["tables"])
         for write, folders in zip(writes, side_by_side(self.spark, self._write_files, writes)):
-            tables[write.table.name] = _entry_after(tables.get(write.table.name), write, folders)
+            entry = _entry_after(tables.get(write.table.name), write, folders)
+            tables[write.table.name] = entry | {"commit": number}
+            if write.replaces is None:
+                tables.pop(write.table.changes.name, None)
         state = {
-            "number": self._state["number"] + 1,
+            "number": number,
             "tables": tables,
             "progress": {**self._state["progress"], **(progress or {})},
         }
@@ -190,10 +250,14 @@ def _entry_after(
     entry: dict[str, Any] | None, write: Write, new_folders: dict[str, str | None]
 ) -> dict[str, Any]:
     if entry is None or write.replaces is None:
-        return {"schema": write.rows.schema.toNullable().jsonValue(), "folders": new_folders}
+        return {
+            "schema": write.rows.schema.toNullable().jsonValue(),
+            "layout": [write.table.partition, write.table.derived_as, write.table.keys],
+            "folders": new_folders,
+        }
     kept = {
         folder: partition
         for folder, partition in entry["folders"].items()
-        if partition not in write.replaces
+        if write.replaces.isdisjoint((folder, partition))
     }
-    return {"schema": entry["schema"], "folders": kept | new_folders}
+    return entry | {"folders": kept | new_folders}

@@ -6,17 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.quoting import typed_literal
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
 
-# There is one load per pack or delivery, so their number does not grow with the size of a table.
-MAX_LOADS = 100_000
-
 BYTES_PER_BATCH = 256 * 1024**3
 
 # Spark takes small numbers in partition folder names for ints.
 _ALSO_READABLE = {"bigint": "int"}
 
+# What a stream reads for a column that a file lacks: values that no real table holds.
+_STAND_INS = {
+    "integer": -2_147_483_629,
+    "long": -9_223_372_036_854_775_783,
+    "decimal": -9_999_999_999_999_937,
+    "string": "\uffffabsent\uffff",
+    "timestamp_ntz": "1600-02-29 01:02:03.040506",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks columns that are expected of it, or has them with other types."""
@@ -58,17 +65,45 @@ def stream_files(
         # A stream takes a single file only if it is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    return checked_stream(spark, path, schema, maxBytesPerTrigger=bytes_per_batch)
+
+
+def checked_stream(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+    """A Parquet stream whose batch fails, before any commit, if a file lacks a declared column.
+
+    Spark would read such a column as nulls. Here it gets a default that shows its absence, which
+    checks every file at no cost in listing or footers. Once the file is corrected or taken away, a
+    restart carries on. A column of the wrong type fails in Spark's own reader.
+    """
+    declared, fault = StructType.fromDDL(schema), F.lit(None)
+    for field in declared:
+        if field.dataType.typeName() in _STAND_INS:
+            stand_in = typed_literal(_STAND_INS[field.dataType.typeName()], field.dataType)
+            field.metadata = {"EXISTS_DEFAULT": stand_in}
+            message = F.concat(F.lit(f"{field.name} is missing from "), "_metadata.file_path")
+            is_absent = F.col(field.name) == F.expr(stand_in)
+            fault = F.when(is_absent, F.raise_error(message)).otherwise(fault)
+    rows = spark.readStream.schema(declared).options(**options).parquet(path).where(fault.isNull())
+    # Other metadata takes the defaults' place, so that they do not reach a stored schema.
+    plain = (F.col(name).alias(name, metadata={"checked": True}) for name in rows.columns)
+    return rows.select(*plain)
+
+
+def listing_digest(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A hash of the names, sizes and times of a table's files, none of which is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(f"{data_dir}/{name}.parquet")
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def load_numbers(rows: DataFrame, column: str, latest: int | None = None) -> list[int]:
-    """The ascending values of a column that numbers whole loads: all, or the ``latest`` few."""
-    highest = rows.select(column).distinct().orderBy(F.desc(column)).limit(latest or MAX_LOADS + 1)
-    numbers = sorted(number for (number,) in highest.collect())
-    if len(numbers) > MAX_LOADS:
-        raise ValueError(f"{column} has over {MAX_LOADS} values, too many to be load numbers")
-    return numbers
+    """The ascending values of a column that numbers whole loads: all, or the ``latest`` few.
+
+    One number per load is collected, however large the loads are.
+    """
+    numbers = rows.select(column).distinct()
+    found = numbers.orderBy(F.desc(column)).take(latest) if latest else numbers.collect()
+    return sorted(number for (number,) in found)
 
 
 def column_types(schema: StructType) -> dict[str, str]:

@@ -1,6 +1,5 @@
 """Landing folders, for streams whose input must arrive in whole deliveries."""
 
-import math
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.tables import load_numbers
+from tallyhouse.sources.tables import checked_stream
 
 
 class Landing:
@@ -32,18 +31,18 @@ class Landing:
 
     def stream(self) -> DataFrame:
         """The deliveries as a stream. It has no rate limit, which could split one."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder)
+        return checked_stream(self._spark, self._folder, self._schema, recursiveFileLookup=True)
 
 
 def instalments(archive: DataFrame, delivery: str, count: int = 2) -> list[DataFrame]:
     """Cut an archive into at most ``count`` runs of whole deliveries, oldest first, to backfill.
 
-    ``delivery`` is the column that numbers them. An empty archive gives one empty instalment.
+    ``delivery`` is the column that numbers them, and its range is divided evenly. An empty archive
+    gives one empty instalment.
     """
-    numbers = load_numbers(archive, delivery)
-    if not numbers:
+    first, last = archive.agg(F.min(delivery), F.max(delivery)).first()
+    if first is None:
         return [archive]
-    size = math.ceil(len(numbers) / count)
-    runs = (numbers[first : first + size] for first in range(0, len(numbers), size))
-    return [archive.where(F.col(delivery).between(run[0], run[-1])) for run in runs]
+    size = (last - first) // count + 1
+    starts = range(first, last + 1, size)
+    return [archive.where(F.col(delivery).between(at, min(at + size - 1, last))) for at in starts]

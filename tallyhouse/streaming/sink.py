@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.compaction import compact_where_due
 from tallyhouse.sources.scratch import Workspace, clearing_scratch
 from tallyhouse.sources.store import Progress, Store
 
@@ -23,7 +24,8 @@ def start_stream(
 
     ``apply`` must commit the progress it is given together with its writes. Spark repeats a batch
     if it stopped before noting it as done; that progress is how the repeat is recognised. The
-    checkpoint lies inside the store, since neither is of use without the other.
+    checkpoint lies inside the store, since neither is of use without the other. Tables that the
+    batches fragment are compacted now and then.
 
     For a ``stateful`` stream, such as an aggregation, a batch holds the rows that changed.
     ``parameters`` describes what the accumulated results depend on. Resuming with other values
@@ -41,6 +43,7 @@ def start_stream(
             batch = Workspace(store.spark).keep("batch", batch)
         if batch_id > store.progress(batch_key, -1):
             apply(batch, {batch_key: batch_id, parameters_key: parameters})
+            compact_where_due(store)
 
     writer = stream.writeStream.foreachBatch(handle).outputMode("update" if stateful else "append")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -49,25 +49,39 @@ def start_retry_sessions(
     """Keep ``SESSIONS`` current; a late request can extend a stored session or join two.
 
     Spark's session windows emit only behind a watermark, and hold a person's whole batch in one
-    task. Instead each batch is merged with the stored sessions that end late enough to meet it.
+    task. Instead each batch is merged with those stored sessions of its own people that it can
+    meet, and only the days on which a session changed are rewritten.
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         unseen, remember = _first_sightings(store, SESSIONS, batch)
-        days, earlier = [], None
-        if store.has(SESSIONS):
-            reach = f"unix_date(date(min(requested_at) - INTERVAL {gap_seconds:d} SECONDS))"
-            if (first_day := unseen.selectExpr(reach).first()[0]) is not None:
-                days = [day for day in store.partitions(SESSIONS) if int(day) >= first_day]
-            earlier = store.read(SESSIONS, days)
-        sessions = retry_sessions(unseen, gap_seconds, earlier)
-        store.commit([SESSIONS.replace_partitions(days, sessions), remember], progress)
+        store.commit([_merged_sessions(store, unseen, gap_seconds), remember], progress)
 
     counted = requests.select("request_seq", "pesel", "requested_at", "op")
     gap = f"a gap of {gap_seconds} seconds"
     return start_stream(store, "retry_sessions", counted, apply, parameters=gap, every=every)
 
 
+def _merged_sessions(store: Store, unseen: DataFrame, gap_seconds: int) -> Write:
+    if not store.has(SESSIONS):
+        return SESSIONS.replace(retry_sessions(unseen, gap_seconds))
+    gap = f"INTERVAL {gap_seconds:d} SECONDS"
+    first_day = unseen.selectExpr(f"unix_date(date(min(requested_at) - {gap}))").first()[0]
+    recent = [
+        day for day in store.partitions(SESSIONS) if first_day is not None and int(day) >= first_day
+    ]
+    reaches = unseen.groupBy(F.expr("pesel AS caller")).agg(
+        F.expr(f"min(requested_at) - {gap} AS since"), F.expr(f"max(requested_at) + {gap} AS until")
+    )
+    meets = F.expr("pesel = caller AND last_at >= since AND first_at <= until")
+    before = written(store.read(SESSIONS, recent).join(reaches, meets, "left_semi"))
+    after = written(retry_sessions(unseen, gap_seconds, before))
+    gone, new = before.exceptAll(after), after.exceptAll(before)
+    days = SESSIONS.partitions_of(gone.union(new))
+    kept = store.read(SESSIONS, days).join(gone, ["pesel", "first_at"], "left_anti")
+    return SESSIONS.replace_partitions(days, kept.unionByName(new))
+
+
 def _first_sightings(store: Store, result: Table, batch: DataFrame) -> tuple[DataFrame, Write]:
     """The requests that ``result`` does not count yet, and the write that remembers them."""
     seen = _by_day(f"{result.name}_seen", "requested_at")

@@ -161,3 +161,16 @@ def test_traffic_streams_take_late_and_repeated_rows(
         assert_rows(reopened(store).read(table), expected(arrived))
         if number == 1:
             forget_last_batch(store, name)
+
+
+def test_a_late_request_rewrites_only_the_day_that_it_changes(spark, store, tmp_path):
+    daily = [reserve(86_400 * day + who, person(who)) for day in range(5) for who in (1, 2)]
+    late = reserve(86_400 + 100, person(1))
+    landing, files = Landing(spark, str(tmp_path / "landing"), "res_request"), []
+    for delivery in (daily, [late]):
+        landing.deliver(frame(spark, "res_request", delivery))
+        traffic.start_retry_sessions(store, landing.stream()).awaitTermination()
+        files.append(set(store.read(traffic.SESSIONS).inputFiles()))
+
+    assert (len(files[0]), len(files[0] & files[1]), len(files[1])) == (5, 4, 5)
+    assert_rows(store.read(traffic.SESSIONS), expected_sessions([*daily, late]))

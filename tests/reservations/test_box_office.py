@@ -1,24 +1,30 @@
 """The stored ticket office, in batch and as a stream. All identifiers are made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import box_office
 from tallyhouse.jobs.box_office import ATTEMPTS, POOLS, TICKETS, decided_requests
 from tallyhouse.plans.reservations import queries
+from tallyhouse.sources import compaction
 from tallyhouse.streaming.admission import start_admission, start_concurrent_admission
-from tallyhouse.streaming.landing import Landing
+from tallyhouse.streaming.landing import Landing, instalments
 from tests.reservations.model import (
     OUTCOME,
     START,
+    Request,
     Scenario,
     cancel,
     in_arrival_order,
     in_call_order,
     person,
     reserve,
+    rows_seen_by,
 )
 from tests.support import (
     assert_rows,
@@ -86,6 +92,80 @@ def test_a_restart_skips_finished_deliveries(store):
     assert_state(store, office, office.outcomes(in_arrival_order(scenario.requests)))
 
 
+def test_a_batch_costs_what_it_holds(store):
+    held = [(f"H{number}", 1 + number % 50, person(number), START) for number in range(2_000)]
+    calls = [cancel(1, person(0), "H0"), reserve(2, person(5_000))]
+    scenario = Scenario(calls, [(pool, 40, 40) for pool in range(1, 51)], held)
+    requests = open_office(store, scenario)
+    before = set(Path(store.root).rglob("*.parquet"))
+    with (
+        rows_seen_by(store.spark, "without_limits") as by_person,
+        rows_seen_by(store.spark, "within_limits") as by_pool,
+    ):
+        box_office.decide_requests(store, requests)
+
+    new_files = set(Path(store.root).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in new_files) == 5
+    assert {*by_person.value, *by_pool.value} <= {None, person(0), person(5_000)}
+    office = scenario.office()
+    assert_state(store, office, office.outcomes(calls))
+
+
+def test_an_issued_token_is_kept_and_cancels_its_ticket_once(spark, store):
+    calls = [reserve(number, person(number)) for number in (1, 2, 3)]
+    requests = open_office(store, Scenario(calls, [(1, 2, 0)], [])).drop("idr")
+    first, again = (
+        sorted(rows_of(box_office.issue_tickets(reopened(store), requests), "pesel", "idr"))
+        for _ in range(2)
+    )
+    assert first == again and first[2] == (person(3), None)
+
+    cancels = [cancel(10, *first[0]), cancel(11, *first[0]), cancel(12, person(2), first[0][1])]
+    box_office.decide_requests(reopened(store), frame(spark, "res_request", cancels))
+    outcomes = decided_requests(reopened(store)).where("request_seq >= 10")
+    assert_rows(outcomes.select("request_seq", "status"), [(10, 0), (11, 4), (12, 4)])
+
+
+def test_issue_tickets_query(spark, data):
+    scenario = Scenario.load(data)
+    result = rows_of(queries.issue_tickets(spark, data))
+    issued = {seq: token for seq, _, op, _, _, token in result if op == "reserve" and token}
+    given = {request.idr for request in scenario.requests} | {row[0] for row in scenario.tickets}
+    assert all(re.fullmatch("[0-9A-F]{32}", token) for token in issued.values())
+    assert len(set(issued.values()) - given) == len(issued)
+
+    office = scenario.office()
+    reserves, cancels = (in_call_order(scenario.requests, [op]) for op in ("reserve", "cancel"))
+    expected = office.outcomes(row._replace(idr=issued.get(row.request_seq)) for row in reserves)
+    held = {holder: token for holder, (token, _) in office.tickets.items()}
+    cancels = [row._replace(idr=held.get((row.pool_id, row.pesel))) for row in cancels]
+    expected += office.outcomes(cancels)
+    assert_rows(result, expected)
+
+
+def test_an_imported_log_is_stored_once_and_numbered_on_from(spark, store):
+    requests = open_office(store, Scenario([reserve(1, person(1))], [(1, 1, 0)], []))
+    archive = frame(spark, "res_attempt", [(41, 1, "bad", 2, None, None, None)])
+    for _ in range(2):
+        box_office.import_attempts(store, archive, "august")
+        box_office.decide_requests(store, requests)
+    assert_rows(store.read(ATTEMPTS).select("attempt_id"), [(41,), (42,)])
+
+
+def test_each_delivery_as_its_own_micro_batch_with_compaction(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MANY_FOLDERS", 3)
+    scenario = Scenario.random(seed=5, requests=400)
+    requests = open_office(store, scenario)
+    landing = Landing(spark, str(tmp_path / "landing"), "res_request")
+    for delivery in instalments(requests, "batch_no", count=100):
+        landing.deliver(delivery)
+        start_admission(store, landing.stream()).awaitTermination()
+
+    assert store.progress("admission batch") == 3 and len(store.folders(ATTEMPTS)) == 2
+    office = scenario.office()
+    assert_state(store, office, office.outcomes(in_arrival_order(scenario.requests)))
+
+
 def test_cancels_update_the_stored_tickets_and_counters_once(store):
     scenario = Scenario.random(seed=3, requests=400)
     requests = open_office(store, scenario)
@@ -176,6 +256,17 @@ def test_concurrent_admission_query_is_one_valid_serial_order(spark, data):
     assert_rows(outcomes.select(*OUTCOME), scenario.office().outcomes(served))
 
 
+def test_admission_by_source_is_a_serial_order_that_keeps_each_sources_own(spark, data):
+    calls = {Request(*row[:-1]): row[-1] for row in sql_rows(data, "FROM res_call")}
+    outcomes = queries.admission_by_source(spark, data)
+    served = served_order(outcomes, calls)
+    assert sorted(served) == in_call_order(calls)
+    for source in set(calls.values()):
+        own = [call for call in served if calls[call] == source]
+        assert own == in_arrival_order(own)
+    assert_rows(outcomes.select(*OUTCOME), Scenario.load(data).office().outcomes(served))
+
+
 def test_admission_stream_query(spark, data):
     scenario = Scenario.load(data)
     ordered = in_arrival_order(scenario.requests)

@@ -74,7 +74,7 @@ def test_a_staff_upsert_deletes_nobody_and_can_be_repeated(spark, store):
     )
 
 
-def test_a_merge_is_atomic_repeatable_and_leaves_distant_sales_alone(spark, store):
+def test_a_merge_is_atomic_repeatable_and_leaves_the_stored_files_alone(spark, store):
     stored = [(1, DAY, 1, 10), (2, DAY, 1, 20), (FAR_SALE, DAY, 1, 30)]
     store.seed({sales_tables.SALES: frame(spark, "sprzedaz", stored)})
     files_before = set(store.read(sales_tables.SALES).inputFiles())
@@ -94,7 +94,7 @@ def test_a_merge_is_atomic_repeatable_and_leaves_distant_sales_alone(spark, stor
     for _ in range(2):
         sales_tables.merge_sales_changes(store, *inputs)
     assert_rows(store.read(sales_tables.SALES), [(1, DAY, 1, 12), stored[2]])
-    assert len(files_before & set(store.read(sales_tables.SALES).inputFiles())) == 1
+    assert files_before < set(store.read(sales_tables.SALES).inputFiles())
     quarantined = store.read(sales_tables.CHANGE_QUARANTINE).select("change_seq", "reason")
     assert_rows(quarantined, [(3, "unknown_employee"), (5, "missing_id")])
 

@@ -157,3 +157,20 @@ def test_anomalies_without_anything_to_learn_from(spark):
     assert_rows(
         change_anomalies(two_packs(spark), FACT_KEYS).select("id_fact", "anomaly_rank"), [(100, 1)]
     )
+
+
+def test_the_anomaly_query_ranks_exactly_the_facts_that_the_last_pack_modified(spark, data):
+    modified = sql_rows(
+        data,
+        """WITH aged AS (SELECT *, dense_rank() OVER (ORDER BY id_pack DESC) age FROM fact_history)
+           SELECT n.id_pack, id_fact FROM aged o JOIN aged n USING (id_fact)
+           WHERE (o.age, n.age) = (2, 1)
+           AND (o.col_v1, o.col_n1, o.col_d1) IS DISTINCT FROM (n.col_v1, n.col_n1, n.col_d1)""",
+    )
+    ranked = queries.change_anomalies(spark, data).collect()
+    assert_rows([(row.id_pack, row.id_fact) for row in ranked], modified)
+    assert len({row.anomaly_score for row in ranked}) > 10
+    for row in ranked:
+        assert row.reason
+        ahead = sum(each.anomaly_score > row.anomaly_score for each in ranked)
+        assert row.anomaly_rank == 1 + ahead

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from tallyhouse.jobs.sales_tables import EMPLOYEES, REGIONS, SALES, merge_sales_changes
 from tallyhouse.jobs.snapshots import HISTORY
+from tallyhouse.jobs.views import run_sql
 from tallyhouse.operators.snapshots.history import versions
 from tallyhouse.operators.snapshots.packs import snapshot
 from tallyhouse.plans import named_queries
+from tallyhouse.plans.dates import AS_OF, RANKING_PERIOD
 from tallyhouse.sources.schemas import FACT_KEYS
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, read_tables
 
 QUERIES = named_queries()
 
@@ -58,6 +61,20 @@ def test_the_stored_history_is_pruned_by_pack(spark, store, tiny_data, plan_of):
     )
 
 
+def test_a_view_of_stored_sales_opens_only_its_months(spark, store, tiny_data):
+    tables = read_tables(spark, tiny_data, "regiony", "pracownicy", "sprzedaz", "sprzedaz_feed")
+    store.seed(dict(zip((REGIONS, EMPLOYEES, SALES), tables)))
+    merge_sales_changes(store, tables[3], tables[1])
+    view = run_sql(
+        spark,
+        "TABLE top_seller_per_region",
+        store_root=store.root,
+        as_of=AS_OF,
+        period=RANKING_PERIOD,
+    )
+    assert set(re.findall("year_month=([^/]+)", " ".join(view.inputFiles()))) == {"2024-02"}
+
+
 def test_a_whole_history_takes_one_scan_and_one_shuffle(spark, tiny_data, plan_of):
     plan = plan_of(versions(read_table(spark, tiny_data, "fact_history"), FACT_KEYS))
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)

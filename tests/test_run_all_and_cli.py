@@ -1,9 +1,11 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import Call, build_parser
 from tallyhouse.jobs.run_all import INPUTS, OUTPUTS, output_counts, run_all
@@ -56,6 +58,67 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, store, tiny_data, tmp_path,
     assert_rows(output_counts(unbroken), expected.items())
 
 
+def test_a_restart_on_a_later_day_keeps_the_date_of_the_stopped_run(store, tiny_data):
+    assert date.today() != AS_OF
+    with failing_commit(after=6):
+        run_all(store, tiny_data, AS_OF, RANKING_PERIOD)
+    resumed = run_all(reopened(store), tiny_data, None, RANKING_PERIOD)
+    assert resumed == ["monthly_report", "top_sellers"]
+    expected = sql_rows(tiny_data, DEFINITIONS["monthly_sales_report"])
+    assert_rows(reopened(store).read(Table("monthly_report")), expected)
+
+
+def test_corrected_input_runs_its_jobs_again_on_the_same_day(store, tiny_data, tmp_path):
+    for name in INPUTS:
+        shutil.copyfile(f"{tiny_data}/{name}.parquet", tmp_path / f"{name}.parquet")
+    run_all(store, str(tmp_path), AS_OF, RANKING_PERIOD)
+    pq.write_table(arrow_table("sprzedaz", []), tmp_path / "sprzedaz.parquet")
+
+    assert run_all(store, str(tmp_path), AS_OF, RANKING_PERIOD) == ["monthly_report", "top_sellers"]
+    assert store.read(Table("top_sellers")).isEmpty()
+
+
+def test_a_run_uses_the_pack_and_the_sales_that_were_loaded(store, tiny_data, cli):
+    cli("monthly-report", tiny_data, store.root, "--as-of", AS_OF)
+    cli("load-pack", tiny_data, store.root, "--delivery", "monday")
+    cli("merge-sales", tiny_data, store.root)
+    cli("run-all", tiny_data, store.root, "--as-of", AS_OF)
+    cli("refresh-report", tiny_data, store.root, "--as-of", AS_OF)
+
+    report = reopened(store).read(Table("monthly_report")).drop("first_name", "last_name")
+    assert_rows(report, sql_rows(tiny_data, DEFINITIONS["monthly_report_refresh"]))
+    [(last_pack,)] = sql_rows(tiny_data, "SELECT max(id_pack) FROM fact_history")
+    assert reopened(store).progress("compare_diff") == [last_pack, last_pack + 1]
+
+
+def test_sql_over_a_store_shows_each_commit_before_and_after_compaction(
+    spark, store, tiny_data, tmp_path, cli, capsys
+):
+    def result(name, statement, *data):
+        options = "--store", store.root, "--as-of", AS_OF, "--to", tmp_path / name
+        cli("sql", statement, *data, *options)
+        return spark.read.parquet(str(tmp_path / name))
+
+    cli("merge-sales", tiny_data, store.root)
+    report = "SELECT * EXCEPT (first_name, last_name) FROM monthly_sales_report"
+    expected = sql_rows(tiny_data, DEFINITIONS["monthly_report_refresh"])
+    assert_rows(result("merged", report, tiny_data), expected)
+
+    cli("compact", store.root)
+    assert f"{store.root}/sales_changes/write=" in capsys.readouterr().out
+    assert_rows(result("compacted", report, tiny_data), expected)
+    sales = sql_rows(tiny_data, DEFINITIONS["sales_feed_merge"])
+    assert_rows(result("stored", "SELECT * FROM sales"), sales)
+
+
+def test_a_stream_can_issue_the_tokens_that_requests_lack(spark, store, tiny_data, tmp_path, cli):
+    requests = read_table(spark, tiny_data, "res_request").withColumn("idr", F.lit(""))
+    Landing(spark, str(tmp_path / "web"), "res_request").deliver(requests)
+    cli("stream-admission", tiny_data, store.root, tmp_path / "web", "--issue-tokens")
+    tickets = reopened(store).read(Table("tickets"))
+    assert tickets.count() == tickets.select("idr").dropna().distinct().count()
+
+
 def test_bad_inputs_stop_a_run_before_it_writes(store, tiny_data, tmp_path):
     for name in set(INPUTS) - {"res_config", "regiony"}:
         shutil.copyfile(f"{tiny_data}/{name}.parquet", tmp_path / f"{name}.parquet")
@@ -127,6 +190,7 @@ def test_each_remaining_command_fills_its_table(spark, tiny_data, tmp_path, cli)
     commands = [
         ("fact_current", "track-history", tiny_data),
         ("tickets", "decide", tiny_data),
+        ("tickets_changes", "issue-tickets", tiny_data),
         ("counters", "reset-pool", tiny_data, 1),
         ("counters", "repair-counters", tiny_data),
         ("sales", "load-sales", tiny_data),

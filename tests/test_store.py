@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tallyhouse.jobs.sales_tables import SALES_BY_MONTH
+from tallyhouse.jobs.sales_tables import SALES
 from tallyhouse.sources.scratch import Workspace, checkpointed, scratch_path
 from tallyhouse.sources.store import Table
 from tallyhouse.sources.tables import SchemaMismatch
@@ -25,13 +25,13 @@ def test_create_append_and_replace_one_month(spark, store):
     def sales(*rows):
         return frame(spark, "sprzedaz", rows)
 
-    store.commit([SALES_BY_MONTH.replace(sales(march, corrected))])
-    store.commit([SALES_BY_MONTH.replace(sales(january, undated, february))])
-    store.commit([SALES_BY_MONTH.append(sales(march, february))])
-    others = set(store.read(SALES_BY_MONTH, ["2024-01", "2024-03", "unknown"]).inputFiles())
-    store.commit([SALES_BY_MONTH.replace_partitions(["2024-02"], sales(corrected))])
+    store.commit([SALES.replace(sales(march, corrected))])
+    store.commit([SALES.replace(sales(january, undated, february))])
+    store.commit([SALES.append(sales(march, february))])
+    others = set(store.read(SALES, ["2024-01", "2024-03", "unknown"]).inputFiles())
+    store.commit([SALES.replace_partitions(["2024-02"], sales(corrected))])
 
-    stored = reopened(store).read(SALES_BY_MONTH)
+    stored = reopened(store).read(SALES)
     assert stored.schema == sales().schema
     assert_rows(stored, [january, undated, march, corrected])
     assert len(others) == 3 and others < set(stored.inputFiles())
