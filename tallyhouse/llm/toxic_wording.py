@@ -36,7 +36,7 @@ _OPENING_QUOTE = re.compile(r"""(?:(?<!\S)["'“‘](?=\S|$)|[„«])(?:[^"'“
 _CLOSING_QUOTE = re.compile(r"""(?<!\s)["'”“’](?!\w)|»""")
 
 # Log-odds that a term is meant as abuse: without any cue, and what each cue adds.
-_BARE, _QUOTED, _REPORTED, _NEGATED, _ADDRESSED = 3.0, -3.5, -3.5, -3.0, 1.0
+_BARE, _QUOTED, _REPORTED, _NEGATED, _ADDRESSED = 3.0, -3.5, -3.5, -3.5, 1.0
 
 
 class Wording(NamedTuple):
@@ -78,7 +78,7 @@ class Wording(NamedTuple):
 
 
 def context_score(before: str, after: str) -> float:
-    """How likely a term between these two stretches of text is abuse, rather than quoted or named."""
+    """How likely a term between these stretches of text is abuse, rather than quoted or named."""
     line, rest = before.rpartition("\n")[2], after.partition("\n")[0]
     earlier = re.findall(r"\w+", line.lower())[-_WINDOW_WORDS:]
     window = earlier + re.findall(r"\w+", rest.lower())[:_WINDOW_WORDS]

@@ -39,7 +39,7 @@ _LISTED, _LEARNED, _NEAR_LISTED, _NEAR_LEARNED = _KINDS = range(4)
 # such a word that are toxic, and the log-odds that a spelling of each other kind is abusive.
 _EXPECTED_TERMS = 100
 _TOXIC_SHARE_OF_TERM = 0.9
-_LISTED_ODDS, _NEAR_LISTED_ODDS, _NEAR_LEARNED_ODDS = 6.0, 1.5, -3.5
+_LISTED_ODDS, _NEAR_LISTED_ODDS, _NEAR_LEARNED_ODDS = 6.0, 2.0, -3.5
 
 # Weights of the strongest hit, the second strongest, the total of each kind and the text's length.
 _PRIOR = Linear([4.0, 3.0, 3.0, 2.0, 3.0, 1.0, 0.0], bias=-4.0)
@@ -123,7 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _vocabulary(examples: DataFrame) -> DataFrame:
-    """Per ``word``: the ``toxic`` and ``clean`` documents with it, and its ``settings`` in the former.
+    """Per ``word``: its ``toxic`` and ``clean`` documents, and its ``settings`` in the former.
 
     A setting is the word before. Counting those keeps the copies of one toxic document from
     incriminating all of its words.
