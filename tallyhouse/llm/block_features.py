@@ -1,4 +1,4 @@
-"""Yes-or-no features of a page's blocks: their ancestors' tags, their text and their surroundings."""
+"""Yes-or-no features of a page's blocks: their ancestors' tags, their text and their place."""
 
 from bisect import bisect
 

@@ -77,7 +77,8 @@ def read_messages(text: Column) -> Column:
         )
 
     def read_turn(turn: Column) -> Column:
-        fields = F.split(F.regexp_replace(turn, _any_of(_BEGIN, *_OPENERS), ""), _any_of(_SEPARATOR))
+        body = F.regexp_replace(turn, _any_of(_BEGIN, *_OPENERS), "")
+        fields = F.split(body, _any_of(_SEPARATOR))
         result = messages(_unescaped(fields[0]), F.slice(fields, 2, F.size(fields)))
         for role, (opener, _) in _MARKS.items():
             result = F.when(turn.contains(opener), messages(F.lit(role), fields)).otherwise(result)
@@ -152,7 +153,8 @@ def _merged(messages: Column) -> Column:
             F.when(goes_on, last["texts"]).otherwise(F.array()), _escaped(message["text"])
         )
         finished = F.slice(turns, 1, F.size(turns) - goes_on.cast("int"))
-        return F.array_append(finished, F.struct(message["role"].alias("role"), texts.alias("texts")))
+        turn = F.struct(message["role"].alias("role"), texts.alias("texts"))
+        return F.array_append(finished, turn)
 
     return F.aggregate(messages, F.array().cast(_TURNS), add)
 
@@ -180,7 +182,8 @@ def _fragments(turn: Column) -> Column:
 def _loss_spans(fragments: Column) -> Column:
     def advance(state: Column, fragment: Column) -> Column:
         end = state["at"] + F.length(fragment["text"])
-        longer = F.array_append(state["spans"], F.struct(state["at"].alias("start"), end.alias("end")))
+        span = F.struct(state["at"].alias("start"), end.alias("end"))
+        longer = F.array_append(state["spans"], span)
         spans = F.when(fragment["learned"], longer).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 

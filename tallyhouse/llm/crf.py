@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -50,7 +50,7 @@ class ChainModel(NamedTuple):
 def fit_chain(
     features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float = 1.0
 ) -> ChainModel:
-    """Maximise the likelihood of ragged chains, less an L2 ``penalty``, by resilient propagation."""
+    """Maximise the likelihood of ragged chains, less an L2 ``penalty``, with Rprop steps."""
     later = _later_items(bounds)
     seen_moves = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
     parameters = np.zeros(features.shape[1] + 4)

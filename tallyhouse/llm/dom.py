@@ -58,7 +58,9 @@ FURNITURE = sum(TRAITS[role] for role in _ROLE_SIGNS if role != "article")
 
 _BY_TAG = {tag: TRAITS[role] for role, (tags, _) in _ROLE_SIGNS.items() for tag in tags.split()}
 _BY_TAG |= {tag: TRAITS[shape] for shape, tags in _SHAPES.items() for tag in tags.split()}
-_BY_WORD = {word: TRAITS[role] for role, (_, words) in _ROLE_SIGNS.items() for word in words.split()}
+_BY_WORD = {
+    word: TRAITS[role] for role, (_, words) in _ROLE_SIGNS.items() for word in words.split()
+}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""

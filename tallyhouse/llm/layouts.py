@@ -118,7 +118,8 @@ class _Layout:
         return f"<h3>{self._words(1, 3)}</h3>{self._some(blurb, self._links()) or blurb}"
 
     def _form(self) -> str:
-        return self._part("form", f"<p>{self._sentence(3, 20)}</p><button>{self._words(1, 2)}</button>")
+        prompt, action = self._sentence(3, 20), self._words(1, 2)
+        return self._part("form", f"<p>{prompt}</p><button>{action}</button>")
 
     def _links(self) -> str:
         longest = self._random.choice((1, 2, 8))

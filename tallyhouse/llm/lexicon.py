@@ -1,6 +1,6 @@
-"""Matching words to a lexicon despite misspellings: a Levenshtein automaton intersected with a trie.
+"""Matching misspelled words to a lexicon: a Levenshtein automaton intersected with a trie.
 
-A state of the intersection is the set of trie nodes that the letters so far can reach, each with the
+A state of the intersection is the set of trie nodes that the letters so far reach, each with the
 fewest edits that get there (Schulz and Mihov, 2002). States are made deterministic only when a word
 first needs them, and all words of a batch advance through the resulting table together.
 """
@@ -126,5 +126,6 @@ class FuzzyLexicon:
             if edits < fewest.get((node, awaited), self._allowance[node] + 1):
                 fewest[node, awaited] = edits
                 if awaited == _NO_LETTER and edits < self._allowance[node]:
-                    moves += [(child, edits + 1, awaited) for child in self._children[node].values()]
+                    children = self._children[node].values()
+                    moves += [(child, edits + 1, awaited) for child in children]
         return frozenset((node, edits, awaited) for (node, awaited), edits in fewest.items())

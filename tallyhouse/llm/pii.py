@@ -24,7 +24,8 @@ from tallyhouse.sources.scratch import written
 _ENTITY = ["kind", "entity"]
 _SPAN = {"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}
 _DOCUMENT = {"doc_id": pa.int64(), "text": pa.string()}
-_DETECTED = pa.schema(_DOCUMENT | {"mentions": pa.list_(pa.struct(_SPAN | {"entity": pa.string()}))})
+_MENTION = _SPAN | {"entity": pa.string()}
+_DETECTED = pa.schema(_DOCUMENT | {"mentions": pa.list_(pa.struct(_MENTION))})
 _REWRITTEN = pa.schema(_DOCUMENT | {"replaced": pa.list_(pa.struct(_SPAN))})
 
 

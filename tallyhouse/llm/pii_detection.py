@@ -25,7 +25,9 @@ NAME_CLASS = {name.lower(): key for key, names in GIVEN_NAMES.items() for name i
 
 # Forms of address, and the endings by which a surname shows gender.
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|Pani"
-_GENDERED = regex.compile(r"(?i)(?<=..)(?:[sc]k[ai]|ová|[oe]va?|[оеё]ва?|ина?|ск(?:ий|ая)|ο[ςυ]|ης?)$")
+_GENDERED = regex.compile(
+    r"(?i)(?<=..)(?:[sc]k[ai]|ová|[oe]va?|[оеё]ва?|ина?|ск(?:ий|ая)|ο[ςυ]|ης?)$"
+)
 
 _ANY_GIVEN = "|".join(form for name in NAME_CLASS for form in (name.title(), name.upper()))
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+"
@@ -109,7 +111,7 @@ _FORMATS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("card", r"\b(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b", _card),
     ("ipv4", r"(?<!\w)(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})\b(?!\.\d)", _ipv4),
     ("ipv6", r"(?i)\b((?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4})\b", str.lower),
-    ("ipv6", r"(?i)\b([23f][0-9a-f]{3}(?::[0-9a-f]{1,4}){0,5}:(?::[0-9a-f]{1,4}){1,6})\b", str.lower),
+    ("ipv6", r"(?i)\b([23f][\da-f]{3}(?::[\da-f]{1,4}){0,5}:(?::[\da-f]{1,4}){1,6})\b", str.lower),
     ("ssn", r"\b(\d{3}-\d{2}-\d{4})\b", digits_of),
     ("phone", r"((?:\(\d{3}\) ?|\b\d{3}[.-])\d{3}[.-]\d{4})\b", digits_of),
     ("phone", r"(?<!\w)\+(?:[17]|\d{3}(?=[ -])|\d{2})[ -]?((?:\d[ .-]?){6,11}\d)\b", digits_of),

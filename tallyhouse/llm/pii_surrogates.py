@@ -1,4 +1,4 @@
-"""Drawing a keyed surrogate for an entity, and spelling it the way a mention spelled the original."""
+"""Drawing a keyed surrogate for an entity, and spelling it as a mention spelled the original."""
 
 import hashlib
 import hmac
@@ -89,7 +89,8 @@ def draw_surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
             body = born + dice.like("000") + dice.pick(string.digits[int(entity[9]) % 2 :: 2])
             return body + pesel_digit(body)
         case "ipv4":
-            spaces = [range(256) if growth else _OCTETS_BY_DIGITS[len(o)] for o in entity.split(".")]
+            widths = map(len, entity.split("."))
+            spaces = [range(256) if growth else _OCTETS_BY_DIGITS[width] for width in widths]
             return ".".join(str(dice.pick(space)) for space in spaces)
         case "phone" | "ssn":
             return dice.pick("2345678") + dice.like(entity[1:] + "0" * growth)

@@ -28,7 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of equal texts. Of rows that share an id, the least stays."""
+    """Keep the lowest id of each group of equal texts. Of rows with one id, the least stays."""
     docs = _one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
     return _without(docs, deduplicate(docs).where("NOT kept"))
 

@@ -61,7 +61,7 @@ def attribute_tokens(
 
 
 def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
-    """``doc_id, text, sections`` of records whose document is ``fields`` joined by ``separator``."""
+    """``doc_id, text, sections``, where the text is ``fields`` joined by ``separator``."""
     start, sections = F.lit(0), []
     for field in fields:
         end = start + F.length(text_of(field))
