@@ -58,16 +58,26 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key, in the cheapest safe way.
 
-    A table that measures small is broadcast. Otherwise the join is a plain shuffle, unless a key
-    is hot: then ``rows`` is salted by ``spread_by``, a column that varies within a key, and each
-    table row is copied only to the salts that its key really has.
+    A table that measures small is broadcast, and any other goes to ``shuffled_lookup``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Both sides are scanned for
     the checks, so checkpoint one that is costly to compute.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return shuffled_lookup(rows, table, keys, spread_by=spread_by, how=how)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """As ``lookup``, for a ``table`` that grows with ``rows`` and is not worth measuring.
+
+    The join is a plain shuffle, unless a key is hot: then ``rows`` is salted by ``spread_by``, a
+    column that varies within a key, and each table row is copied only to the salts that its key
+    really has.
+    """
+    keys = list(keys)
     if not has_hot_key(rows, keys):
         return rows.join(table, keys, how)
     salted = rows.withColumn(SALT, salt(rows.sparkSession, spread_by))

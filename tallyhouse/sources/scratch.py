@@ -68,6 +68,11 @@ class Workspace:
         self._written[name] = path
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def folder(self, name: str) -> str:
+        """A new path for the caller to fill, which is cleared along with the tables."""
+        self._discard(name)
+        return self._written.setdefault(name, scratch_path(self._spark, name))
+
     def clear(self) -> None:
         """Remove the tables that this workspace wrote."""
         for name in list(self._written):
