@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.llm.corpus import text_of, texts
-from tallyhouse.operators.skew import lookup
+from tallyhouse.llm.corpus import staged, text_of, texts
+from tallyhouse.operators.skew import lookup, shuffled_lookup
 from tallyhouse.session import STATE_ON_DISK, configured
-from tallyhouse.sources.scratch import scratch_path, written
+from tallyhouse.sources.scratch import Workspace, written
 from tallyhouse.sources.store import Progress, Store, Table
 from tallyhouse.sources.tables import BYTES_PER_BATCH, stream_files
 from tallyhouse.streaming.sink import start_stream
@@ -26,6 +26,7 @@ LEDGER = Table("dedup_ledger")
 
 _SCHEMA = "doc_id BIGINT, text STRING"
 _LOCATOR = ["file", "row"]
+_VERDICT = ["doc_id", "digest", "first_id"]
 _SHA256_DIGITS = 64
 
 # Runs of white space, other than the single spaces that would be replaced by themselves.
@@ -103,9 +104,9 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     is trimmed, and null equals empty. Repeated rows count once, an id with several texts gets a
     row for each, and rows without an id are left out.
     """
-    source = scratch_path(docs.sparkSession, "arrivals")
-    texts(docs).write.parquet(source)
-    return deduplicate_files(Store.scratch(docs.sparkSession), source)
+    folder = Workspace(docs.sparkSession).folder("dedup")
+    texts(docs).write.parquet(f"{folder}/arrivals")
+    return deduplicate_files(Store(docs.sparkSession, f"{folder}/store"), f"{folder}/arrivals")
 
 
 def _located(files: DataFrame) -> DataFrame:
@@ -123,30 +124,30 @@ def _record(store: Store, source: str, batch: DataFrame, progress: Progress) ->
         "digest", "doc_id AS first_id", "file AS first_file", "row AS first_row"
     )
     arrivals = batch.where("NOT from_state").drop("from_state")
-    arrivals = written(lookup(arrivals, firsts, ["digest"], spread_by="row"))
-    hits = arrivals.where("file <> first_file OR row <> first_row")
-    verdicts = arrivals.join(written(_collisions(hits, source)), _LOCATOR, "left")
-    entries = verdicts.selectExpr("doc_id", "digest", "first_id", "ifnull(variant, '') AS variant")
-    store.commit([LEDGER.append(entries)], progress)
-
-
-def _collisions(hits: DataFrame, source: str) -> DataFrame:
-    """``file, row, variant`` of the hits whose bytes are not those of their digest's first text."""
-    both = hits.select(*_LOCATOR).union(hits.select("first_file", "first_row").distinct())
-    contents = written(_fetch(source, written(both)))
-    firsts = contents.toDF("first_file", "first_row", "first_text")
-    paired = lookup(
-        hits.join(contents, _LOCATOR), firsts, ["first_file", "first_row"], spread_by="row"
+    arrivals = written(shuffled_lookup(arrivals, firsts, ["digest"], spread_by="row"))
+    is_hit = "file <> first_file OR row <> first_row"
+    new = arrivals.where(f"NOT ({is_hit})").selectExpr(*_VERDICT, "'' AS variant")
+    store.commit([LEDGER.append(new.union(_compared(arrivals.where(is_hit), source)))], progress)
+
+
+def _compared(hits: DataFrame, source: str) -> DataFrame:
+    """The ledger rows of ``hits``, whose bytes are checked against their digest's first text."""
+    own = hits.selectExpr(*_LOCATOR, *_VERDICT)
+    firsts = hits.selectExpr("first_file", "first_row", "NULL", "digest", "first_id").distinct()
+    contents = staged(_with_texts(written(own.union(firsts)), source))
+    first_texts = contents.where("doc_id IS NULL").selectExpr("digest", "text AS first_text")
+    paired = shuffled_lookup(
+        contents.where("doc_id IS NOT NULL"), first_texts, ["digest"], spread_by="row"
     )
-    gone = "raise_error('Cannot compare with a document of the missing file ' || first_file)"
-    differing = paired.where(f"text <> coalesce(first_text, {gone})")
-    return differing.selectExpr(*_LOCATOR, "'=' || text AS variant")
-
-
-def _fetch(source: str, locators: DataFrame) -> DataFrame:
-    """``file, row, text`` at ``locators``. Files that hold none of them are not opened."""
-    wanted_files = [file for (file,) in locators.select("file").distinct().collect()]
-    rows = _located(locators.sparkSession.read.schema(_SCHEMA).parquet(source))
-    rows = rows.where(F.col("file").isin(wanted_files))
-    found = lookup(rows, locators, _LOCATOR, spread_by="row", how="left_semi")
-    return found.select(*_LOCATOR, _normalised().alias("text"))
+    gone = "raise_error('The file of document ' || first_id || ' is missing')"
+    variant = f"if(text = coalesce(first_text, {gone}), '', '=' || text) AS variant"
+    return paired.selectExpr(*_VERDICT, variant)
+
+
+def _with_texts(wanted: DataFrame, source: str) -> DataFrame:
+    """Add the normalised ``text`` at each locator. Files that hold none of them are not opened."""
+    wanted_files = [file for (file,) in wanted.select("file").distinct().collect()]
+    rows = _located(wanted.sparkSession.read.schema(_SCHEMA).parquet(source))
+    rows = rows.where(F.col("file").isin(wanted_files)).drop("doc_id")
+    found = lookup(rows, wanted, _LOCATOR, spread_by="row", how="inner")
+    return found.withColumn("text", _normalised())

@@ -89,5 +89,5 @@ def test_a_hit_that_cannot_be_checked_stops_the_stream(store, source):
     catch_up(store, source)
     (source / "monday.parquet").unlink()
     arrive(source, "tuesday", [(2, "a")])
-    with pytest.raises(StreamingQueryException, match="missing file .*monday"):
+    with pytest.raises(StreamingQueryException, match="file of document 1 is missing"):
         catch_up(store, source)
