@@ -23,24 +23,25 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, blank ones among them."""
-    scores = score_quality(docs, read_corpus_table(spark, data_dir, "labels"))
-    return _without(docs, scores.where("NOT kept"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return _without(docs, lambda: score_quality(docs, labels).where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id of each group of equal texts. Of rows with one id, the least stays."""
     docs = _one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
-    return _without(docs, deduplicate(docs).where("NOT kept"))
+    return _without(docs, lambda: deduplicate(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that are linked by similar shingle sets."""
-    return _without(docs, jaccard_join(docs).where("NOT kept"))
+    return _without(docs, lambda: jaccard_join(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark")))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return _without(docs, lambda: benchmark_matches(docs, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +58,12 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[Stage]) -> D
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    """Only the rejected ids outlast the search for them; its working tables are cleared."""
+    verdicts = Workspace(docs.sparkSession)
+    with clearing_scratch():
+        ids = verdicts.keep("rejected", find_rejected().select("doc_id").distinct())
     identified = docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
-    ids = written(rejected.select("doc_id").distinct())
     return lookup(identified, ids, ["doc_id"], spread_by="text", how="left_anti")
 
 
@@ -70,4 +74,4 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
         return docs
     copies = lookup(docs, repeated, ["doc_id"], spread_by="text", how="left_semi")
     least = copies.groupBy("doc_id").agg(F.min(F.struct(*DOCUMENT_COLUMNS)).alias("least"))
-    return _without(docs, repeated).union(least.select("least.*"))
+    return _without(docs, lambda: repeated).union(least.select("least.*"))
