@@ -205,14 +205,15 @@ class _Reach:
         last_id = self._store.progress(_LAST_ATTEMPT)
         if last_id is None:
             last_id = self._store.read(ATTEMPTS).selectExpr("max(attempt_id)").first()[0] or 0
+        log, new_last_id = attempt_log(outcomes, last_id, order)
         writes = []
-        if decided := outcomes.count():
+        if new_last_id > last_id:
             writes = [
                 self._store.amend(POOLS, counters),
                 self._store.amend(TICKETS, ticket_changes(outcomes), deleted="released"),
-                ATTEMPTS.append(_as_log(attempt_log(outcomes, last_id, order))),
+                ATTEMPTS.append(_as_log(log)),
             ]
-        own_progress = {_LAST_ATTEMPT: last_id + decided, _HAS_DECIDED: True}
+        own_progress = {_LAST_ATTEMPT: new_last_id, _HAS_DECIDED: True}
         self._store.commit(writes, {**own_progress, **(progress or {})})
 
 

@@ -152,19 +152,26 @@ def running_count(
     With the defaults this numbers the rows from 1. ``order`` and ``rows`` are as in ``running``.
     Only one count per slice is collected.
     """
+    return count_through(rows, order, name, counted=counted, start=start)[0]
+
+
+def count_through(
+    rows: DataFrame, order: Sequence[str], name: str, *, counted: str = "true", start: int = 0
+) -> tuple[DataFrame, int]:
+    """The ``running_count``, and the value at which it ends."""
     sliced = with_slices(rows, order[-1])
     slice_order = [*order[:-1], SLICE]
     count = F.expr(f"sum(int({counted}))")
     sizes = sliced.groupBy(*slice_order).agg(count.alias("_size")).toArrow()
     sizes = sizes.sort_by([(column, "ascending") for column in slice_order])
-    offsets = pa.array(list(accumulate(sizes["_size"].to_pylist(), initial=start))[:-1], pa.int64())
-    slices = sizes.drop_columns("_size").append_column("_offset", offsets)
-    return (
+    *offsets, end = accumulate(sizes["_size"].to_pylist(), initial=start)
+    slices = sizes.drop_columns("_size").append_column("_offset", pa.array(offsets, pa.int64()))
+    numbered = (
         sliced.withColumn(name, count.over(rows_so_far(slice_order, order[-1:])))
         .join(rows.sparkSession.createDataFrame(slices), slice_order)
         .withColumn(name, F.expr(f"{identifier(name)} + _offset"))
-        .drop(SLICE, "_offset")
     )
+    return numbered.drop(SLICE, "_offset"), end
 
 
 def rank_highest_first(

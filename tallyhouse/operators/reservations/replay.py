@@ -61,8 +61,7 @@ def replay_requests(
     are null for an unknown pool.
     """
     calls = written(unlimited_replay(requests, tickets, order, already_decided))
-    periods = _periods(calls, pools)
-    rows = _triaged(calls, periods, order).unionByName(_openings(periods), allowMissingColumns=True)
+    rows = _triaged(calls.unionByName(_openings(calls, pools), allowMissingColumns=True), order)
     doubtful = rows.where("in_doubt").repartition("pool_id")
     doubtful = doubtful.sortWithinPartitions("pool_id", "period", *order)
     decided = doubtful.mapInArrow(within_limits, rows.schema).where(f"step <= {CANCEL}")
@@ -138,8 +137,8 @@ def unlimited_replay(
     return rows.where("NOT in_chain").union(followed).drop("in_chain")
 
 
-def _periods(calls: DataFrame, pools: DataFrame) -> DataFrame:
-    """Per known pool and period: how it opens, and from which period the pool is contested.
+def _openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
+    """An ``OPEN`` row per known pool and period, with the period from which it is contested.
 
     ``counter`` is exact up to and including that period. ``free`` is never too low: it supposes
     that every cancel that could work does, after the period's newcomers have taken what they could.
@@ -171,6 +170,7 @@ def _periods(calls: DataFrame, pools: DataFrame) -> DataFrame:
         .selectExpr(
             "pool_id",
             "period",
+            f"{OPEN} AS step",
             "max_reservations AS seats",
             "counter",
             "free",
@@ -179,35 +179,31 @@ def _periods(calls: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _openings(periods: DataFrame) -> DataFrame:
-    in_doubt = "(period >= contested_from) IS TRUE AS in_doubt"
-    return periods.selectExpr("pool_id", "period", "seats", "counter", f"{OPEN} AS step", in_doubt)
-
-
-def _triaged(calls: DataFrame, periods: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Flag as ``in_doubt`` what the pool's loop has to see.
+def _triaged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Flag as ``in_doubt`` those calls and openings that the pool's loop has to see.
 
     That is the contested calls that may work, and the earlier successes of the people who call
     in the contest, which become ``HOLD`` and ``RELEASE`` steps.
     """
-    before = f"OVER (PARTITION BY pool_id, period ORDER BY {', '.join(order)} {_BEFORE})"
+    period = f"PARTITION BY pool_id, period ORDER BY {', '.join(order)}"
     change = f"int(step <=> {CANCEL}) - int(newcomer)"
+    bounds = {
+        "free": f"sum(coalesce(free, {change})) OVER ({period} {_BEFORE})",
+        "contested_from": f"max(contested_from) OVER ({period})",
+    }
     contested = "(period >= contested_from) IS TRUE"
-    has_room = f"free > least(min(free + {change}) {before}, 0)"
-    may_work = f"step = {CANCEL} OR step = {RESERVE} AND {has_room}"
-    in_doubt = f"if({contested}, {may_work}, succeeded AND last_period >= contested_from) IS TRUE"
-    return (
-        calls.join(periods.drop("seats", "counter"), ["pool_id", "period"], "left")
-        .withColumn("free", F.expr(f"free + coalesce(sum({change}) {before}, 0)"))
-        .withColumns(
-            {
-                "in_doubt": F.expr(in_doubt),
-                "succeeded": F.expr(f"succeeded AND NOT {contested}"),
-                "step": F.expr(f"if({contested}, step, if(step = {CANCEL}, {RELEASE}, {HOLD}))"),
-            }
-        )
-        .drop("free", "contested_from", "last_period", "newcomer")
-    )
+    has_room = f"free > least(min(free + {change}) OVER ({period} {_BEFORE}), 0)"
+    may_work = f"step IN ({OPEN}, {CANCEL}) OR step = {RESERVE} AND {has_room}"
+    carries_over = "succeeded AND last_period >= contested_from"
+    verdicts = {
+        "in_doubt": f"if({contested}, {may_work}, {carries_over}) IS TRUE",
+        "succeeded": f"succeeded IS TRUE AND NOT {contested}",
+        "step": f"""CASE WHEN {contested} OR step = {OPEN} THEN step
+            WHEN step = {CANCEL} THEN {RELEASE} ELSE {HOLD} END""",
+    }
+    for columns in (bounds, verdicts):
+        rows = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+    return rows.drop("free", "contested_from", "last_period", "newcomer")
 
 
 def _with_counters(rows: DataFrame, order: Sequence[str]) -> DataFrame:

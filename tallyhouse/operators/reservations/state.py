@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import running_count
+from tallyhouse.operators.ordered import count_through
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
     HOLDER,
@@ -84,10 +84,10 @@ def pools_after_cancels(outcomes: DataFrame, pools: DataFrame) -> DataFrame:
 
 def attempt_log(
     outcomes: DataFrame, last_attempt_id: int = 0, order: Sequence[str] = CALL_ORDER
-) -> DataFrame:
-    """``outcomes`` as audit rows, with ``attempt_id`` counting on from ``last_attempt_id``."""
-    numbered = running_count(outcomes, order, "attempt_id", start=last_attempt_id)
-    return numbered.withColumnRenamed("requested_at", "attempt_at")
+) -> tuple[DataFrame, int]:
+    """``outcomes`` as audit rows numbered on from ``last_attempt_id``, and the new last id."""
+    numbered, last_id = count_through(outcomes, order, "attempt_id", start=last_attempt_id)
+    return numbered.withColumnRenamed("requested_at", "attempt_at"), last_id
 
 
 def lookup_reservations(tickets: DataFrame, people: DataFrame) -> DataFrame:

@@ -109,10 +109,10 @@ def test_every_decision_is_logged_with_its_message(spark):
         cancel(110, ANNA, "T40"),
     ]
     outcomes = replay_requests(*Scenario(requests, [(1, 2, 0)], []).frames(spark))
+    log, last_id = attempt_log(outcomes, last_attempt_id=100)
+    assert last_id == 111
     assert_rows(
-        attempt_log(outcomes, last_attempt_id=100).select(
-            "attempt_id", "status", "idr", "error_msg"
-        ),
+        log.select("attempt_id", "status", "idr", "error_msg"),
         [
             (101, 2, None, "Invalid PESEL format"),
             (102, 9, None, "Config row not found (reserve)"),
