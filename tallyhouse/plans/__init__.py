@@ -9,6 +9,7 @@ states it independently, and the tests compare the two.
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,17 +18,21 @@ Query = Callable[[SparkSession, str], DataFrame]
 _AREAS = ("snapshots", "reservations", "sales", "tables")
 
 
-def named_queries() -> dict[str, Query]:
-    """Every named query."""
-    modules = (import_module(f"{__name__}.{area}.queries") for area in _AREAS)
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that ``module`` defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """Every named query."""
+    modules = (import_module(f"{__name__}.{area}.queries") for area in _AREAS)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
 def sql_definitions() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over views named after the tables."""
     return {
