@@ -14,11 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import binary_labels, bounded_sample
 from tallyhouse.llm.logistic import Linear, fit_logistic, sigmoid
 from tallyhouse.llm.quality_features import VIEWS, document_views, unpack
-from tallyhouse.sources.scratch import written
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import clearing_scratch, written
 
 _VIEW_PRIOR_STRENGTH = 0.01
 _CALIBRATION_PRIOR_STRENGTH = 1.0
@@ -64,17 +66,36 @@ def score_quality(
     """
     views = written(document_views(docs))
     model = co_train(views, binary_labels(labels, "quality"), training)
-    schema = "doc_id BIGINT, content_score DOUBLE, metadata_score DOUBLE, score DOUBLE"
-    scored = views.mapInArrow(partial(_score, model), schema)
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    return _scored(views, model).withColumn("kept", F.col("score") >= threshold)
+
+
+def filter_by_quality(
+    docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining(), threshold: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with all their columns.
+
+    Each row is judged as it is read, so no text is shuffled to meet its verdict.
+    """
+    with clearing_scratch():
+        model = co_train(written(document_views(docs)), binary_labels(labels, "quality"), training)
+    scored = _scored(document_views(docs, F.struct("*").alias("row")), model)
+    return scored.where(F.col("score") >= threshold).select("row.*")
 
 
 def co_train(views: DataFrame, labels: DataFrame, training: CoTraining) -> QualityModel:
     """Train on ``document_views`` of which some have a ``doc_id, label``."""
     documents = views.where("NOT is_blank").drop("is_blank")
-    documents = written(documents.join(labels, "doc_id", "left"))
-    labelled = bounded_sample(documents.where("label IS NOT NULL"), "doc_id", training.max_labelled)
-    labelled = labelled.withColumn("calibrates", F.expr("pmod(hash(doc_id), 4) = 0")).toArrow()
+    usable = written(labels.join(documents, "doc_id", "left_semi"))
+    sample = written(bounded_sample(usable, "doc_id", training.max_labelled))
+    documents = lookup(documents, sample, ["doc_id"], spread_by="content")
+    labelled = (
+        documents.where("label IS NOT NULL")
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.struct(*VIEWS)).alias("views"))
+        .selectExpr("doc_id", "label", "views.*", "pmod(hash(doc_id), 4) = 0 AS calibrates")
+        .toArrow()
+        .sort_by("doc_id")
+    )
     calibration = labelled.filter(pc.field("calibrates"))
     examples = labelled.filter(~pc.field("calibrates"))
     unlabelled = documents.where("label IS NULL").drop("label")
@@ -145,10 +166,17 @@ def _pseudo_label(
         yield batch.filter(sure.any(axis=1))
 
 
-def _score(model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        logits = _logits(model.views, batch)
-        chances = sigmoid(np.vstack([logits.T, model.combination.logits(logits)]))
-        chances[:, batch["is_blank"].to_numpy(zero_copy_only=False)] = 0
-        names = ["doc_id", "content_score", "metadata_score", "score"]
-        yield pa.record_batch([batch["doc_id"], *chances], names=names)
+def _scored(views: DataFrame, model: QualityModel) -> DataFrame:
+    """``views`` with the three scores in place of the features."""
+    features = ["is_blank", *VIEWS]
+    scores = StructType.fromDDL("content_score DOUBLE, metadata_score DOUBLE, score DOUBLE")
+    schema = StructType([*views.drop(*features).schema, *scores])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = _logits(model.views, batch)
+            chances = sigmoid(np.vstack([logits.T, model.combination.logits(logits)]))
+            chances[:, batch["is_blank"].to_numpy(zero_copy_only=False)] = 0
+            yield pa.record_batch([*batch.drop_columns(features).columns, *chances], schema.names)
+
+    return views.mapInArrow(score, schema)

@@ -2,7 +2,10 @@
 
 The *content* view is what the text is made of: its characters, its words and how they repeat. The
 *metadata* view is what a crawler records about the page without reading it: its source, language,
-length, number of lines and stored size.
+length, number of lines and compressed size.
+
+Any text repeats itself if it is long enough. Repetition and compression are therefore measured
+stretch by stretch, so that a book does not look like spam to a model that was trained on pages.
 """
 
 import string
@@ -11,8 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import MEBIBYTE, owners, slices, split_words, to_binary, to_bytes
 from tallyhouse.llm.corpus import texts
@@ -24,6 +28,9 @@ _WORD_BUCKETS = 64
 _SOURCE_BUCKETS = 32
 _LANGUAGE_BUCKETS = 8
 _LENGTH_BUCKETS = 16
+_STRETCH_WORDS = 32
+_STRETCH_BYTES = 512
+_INPUTS = ["text", "source", "lang", "length"]
 
 # The number of features in each view.
 VIEWS = {
@@ -32,16 +39,20 @@ VIEWS = {
 }
 
 
-def document_views(docs: DataFrame) -> DataFrame:
-    """``doc_id, is_blank, content, metadata``, each view packed as half-precision numbers."""
+def document_views(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id, is_blank, content, metadata``, each view packed as half-precision numbers.
+
+    Any ``carried`` columns are passed along.
+    """
     rows = texts(
         docs,
         F.expr(f"pmod(xxhash64(source), {_SOURCE_BUCKETS}) AS source"),
         F.expr(f"pmod(xxhash64(lang), {_LANGUAGE_BUCKETS}) AS lang"),
         F.expr(f"least(int(log2(greatest(n_chars, 1))), {_LENGTH_BUCKETS - 1}) AS length"),
+        *carried,
     )
-    schema = "doc_id BIGINT, is_blank BOOLEAN, content BINARY, metadata BINARY"
-    return rows.mapInArrow(_describe, schema)
+    views = StructType.fromDDL("is_blank BOOLEAN, content BINARY, metadata BINARY")
+    return rows.mapInArrow(_describe, StructType([*rows.drop(*_INPUTS).schema, *views]))
 
 
 def unpack(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
@@ -52,13 +63,11 @@ def unpack(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, MEBIBYTE):
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "is_blank": pc.equal(pc.utf8_ltrim_whitespace(batch["text"]), ""),
-                "content": _pack(_content(batch["text"])),
-                "metadata": _pack(_metadata(batch)),
-            }
+        yield (
+            batch.drop_columns(_INPUTS)
+            .append_column("is_blank", pc.equal(pc.utf8_ltrim_whitespace(batch["text"]), ""))
+            .append_column("content", _pack(_content(batch["text"])))
+            .append_column("metadata", _pack(_metadata(batch)))
         )
 
 
@@ -84,7 +93,9 @@ def _content(text: pa.Array) -> np.ndarray:
     def share_equal_to_last(keys: np.ndarray) -> np.ndarray:
         return np.bincount(row[1:][keys[1:] == keys[:-1]], minlength=len(text)) / counts
 
-    keys = row * len(words.distinct) + words.codes
+    place = np.arange(len(row))
+    stretch = place - (place - words.bounds[row]) % _STRETCH_WORDS
+    keys = stretch * len(words.distinct) + words.codes
     stutter, reuse = share_equal_to_last(keys), share_equal_to_last(np.sort(keys))
     return np.column_stack([np.sqrt(characters), vocabulary, stutter, np.sqrt(stutter), reuse])
 
@@ -96,16 +107,22 @@ def _shares(kinds: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
 
 def _metadata(batch: pa.RecordBatch) -> np.ndarray:
     codec = pa.Codec("lz4_raw")
+
+    def compressed_size(text: pa.StringScalar) -> int:
+        data = memoryview(text.as_buffer())
+        stretches = (data[at : at + _STRETCH_BYTES] for at in range(0, len(data), _STRETCH_BYTES))
+        return sum(len(codec.compress(stretch)) for stretch in stretches)
+
     size = pc.binary_length(batch["text"]).to_numpy() + 1
     lines = pc.count_substring(batch["text"], "\n").to_numpy() + 1
-    stored = np.array([len(codec.compress(text.as_buffer())) for text in batch["text"]]) / size
+    stored = np.fromiter(map(compressed_size, batch["text"]), float) / size
     return np.column_stack(
         [
             np.eye(_SOURCE_BUCKETS)[batch["source"].to_numpy()],
             np.eye(_LANGUAGE_BUCKETS)[batch["lang"].to_numpy()],
             np.eye(_LENGTH_BUCKETS)[batch["length"].to_numpy()],
-            np.log10(lines),
-            np.log10(size / lines),
+            np.minimum(np.log10(lines), 2),
+            np.minimum(np.log10(size / lines), 3),
             stored,
             stored**2,
         ]

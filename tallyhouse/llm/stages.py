@@ -14,7 +14,7 @@ from tallyhouse.llm.decontamination import benchmark_matches
 from tallyhouse.llm.exact_dedup import deduplicate
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.packing import pack_sequences
-from tallyhouse.llm.quality import score_quality
+from tallyhouse.llm.quality import filter_by_quality
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import Workspace, clearing_scratch, written
 
@@ -23,13 +23,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, blank ones among them."""
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return _without(docs, lambda: score_quality(docs, labels).where("NOT kept"))
+    return filter_by_quality(_identified(docs), read_corpus_table(spark, data_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the lowest id of each group of equal texts. Of rows with one id, the least stays."""
-    docs = _one_row_per_id(docs.select(*DOCUMENT_COLUMNS))
+    docs = _one_row_per_id(_identified(docs))
     return _without(docs, lambda: deduplicate(docs).where("NOT kept"))
 
 
@@ -58,13 +57,16 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[Stage]) -> D
     return docs
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
+
+
 def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """Only the rejected ids outlast the search for them; its working tables are cleared."""
     verdicts = Workspace(docs.sparkSession)
     with clearing_scratch():
         ids = verdicts.keep("rejected", find_rejected().select("doc_id").distinct())
-    identified = docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
-    return lookup(identified, ids, ["doc_id"], spread_by="text", how="left_anti")
+    return lookup(_identified(docs), ids, ["doc_id"], spread_by="text", how="left_anti")
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
