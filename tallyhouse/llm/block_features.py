@@ -1,6 +1,8 @@
 """Yes-or-no features of a page's blocks: their ancestors' tags, their text and their place."""
 
+import re
 from bisect import bisect
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -8,9 +10,15 @@ from tallyhouse.llm.dom import FURNITURE, TRAITS, Element, Page
 
 # Elements that arrange an article's text rather than set it apart from the rest of the page.
 _TEXT_TAGS = frozenset(
-    """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre
+    """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup ol p pre
     table tbody tfoot th thead tr ul""".split()
 )
+# Headings of what follows an article, and wording that is typical of notices and footers.
+_APPENDIX_HEADING = re.compile(
+    r"(?i)[\W\d]*(?:(?:readers? )?comments?|replies|responses|leave a (?:reply|comment)"
+    r"|related(?: articles| posts| stories)?|kommentare|commentaires|comentarios)[\W\d]*"
+)
+_SMALL_PRINT = ("©", "rights reserved", "cookies", "subscribe", "advertisement", "sponsored")
 _LENGTH_STEPS = (15, 40, 100, 250)
 _LINK_STEPS = (0.01, 0.4, 0.8)
 
@@ -18,16 +26,18 @@ FEATURES = (
     *TRAITS,
     "always",
     "in furniture",
+    "in an appendix",
     "in the marked article",
     "outside the marked article",
     "in the core",
+    "boxed within the core",
     "before the core",
     "after the core",
     "is the page's headline",
     "before the page's headline",
     "among links",
     "ends a sentence",
-    "has a copyright sign",
+    "is small print",
     *(f"length class {number}" for number in range(len(_LENGTH_STEPS) + 1)),
     *(f"link class {number}" for number in range(len(_LINK_STEPS) + 1)),
 )
@@ -42,103 +52,133 @@ def as_matrix(features: np.ndarray | list[int]) -> np.ndarray:
 def block_features(page: Page) -> list[int]:
     """The ``FEATURES`` of each block, packed as bits."""
     outline = _Outline(page)
-    marked = [outline.is_marked(block.element) for block in page.blocks]
-    unmarked = _BIT["outside the marked article"] * any(marked)
-    off_core, packed = _BIT["before the core"], []
+    core = outline.find_core()
+    parts = {core} | {each for each in page.elements if each.is_twin_of(core)}
+    in_core = outline.inside(parts)
+    marks = [each for each in _lineage(core) if each.traits & TRAITS["article"]]
+    mark = next((each for each in marks if each.tag == "article"), marks[0] if marks else None)
+    in_mark = outline.inside(parts | {mark})
+
+    off_core, packed = "before the core", []
     for number, (text, link_share, element) in enumerate(page.blocks):
-        traits, box = outline.traits[element.number], outline.boxes[element.number].number
-        if in_core := outline.in_core[element.number]:
-            off_core = _BIT["after the core"]
+        traits, box = outline.traits[element.number], outline.boxes[element.number]
+        if in_core[element.number]:
+            off_core = "after the core"
         packed.append(
             traits
             | _BIT["always"]
             | _BIT["in furniture"] * bool(traits & FURNITURE)
-            | (_BIT["in the marked article"] if marked[number] else unmarked)
-            | (_BIT["in the core"] if in_core else off_core)
+            | _BIT["in an appendix"] * outline.in_appendix[number]
+            | _BIT["in the marked article"] * bool(mark and in_mark[element.number])
+            | _BIT["outside the marked article"] * bool(mark and not in_mark[element.number])
+            | _BIT["in the core" if in_core[element.number] else off_core]
+            | _BIT["boxed within the core"] * (in_core[box.number] and box not in parts)
             | _BIT["is the page's headline"] * (number == outline.headline)
             | _BIT["before the page's headline"] * (number < outline.headline)
-            | _BIT["among links"] * (2 * outline.linked[box] > outline.size[box])
+            | _BIT["among links"] * (2 * outline.linked[box.number] > outline.size[box.number])
             | _BIT["ends a sentence"] * (text[-1] in ".!?。")
-            | _BIT["has a copyright sign"] * ("©" in text)
+            | _BIT["is small print"] * outline.is_small_print[number]
             | _BIT["length class 0"] << bisect(_LENGTH_STEPS, len(text))
             | _BIT["link class 0"] << bisect(_LINK_STEPS, link_share)
         )
     return packed
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 class _Outline:
-    """Facts about a page as a whole. The lists have one entry per element.
+    """Facts about a page as a whole, in lists with one entry per element or per block.
 
-    An element's *box* is the nearest ancestor, or itself, that is more than text markup. The *core*
-    is the box with the most prose, allowing for what the markup says about it.
+    An element's *box* is the nearest ancestor, or itself, that groups blocks. The *core* is the
+    element with the most prose of its own, allowing for what the markup and the wording say.
     """
 
     def __init__(self, page: Page):
         self._page = page
-        count = len(page.elements)
-        self.size, self.linked = [0.0] * count, [0.0] * count
+        self.size, self.linked, self._blocks = ([0] * len(page.elements) for _ in range(3))
         for text, link_share, element in page.blocks:
             self.size[element.number] += len(text)
             self.linked[element.number] += len(text) * link_share
-        has_children = [False] * count
-        for element in page.elements[:0:-1]:
-            self.size[element.parent.number] += self.size[element.number]
-            self.linked[element.parent.number] += self.linked[element.number]
-            has_children[element.parent.number] = True
+            self._blocks[element.number] += 1
+        for totals in (self.size, self.linked, self._blocks):
+            for element in page.elements[:0:-1]:
+                totals[element.parent.number] += totals[element.number]
 
         self.headline = self._find_headline()
-        self._around_headline = set()
-        element = page.blocks[self.headline].element if self.headline >= 0 else None
-        while element:
-            self._around_headline.add(element.number)
-            element = element.parent
-
+        title = page.blocks[self.headline].element if self.headline >= 0 else None
+        self._around_headline = set(_lineage(title))
         self.traits, self.boxes = [0], page.elements[:1]
         for element in page.elements[1:]:
-            is_text = element.tag in _TEXT_TAGS or (
-                not has_children[element.number] and not element.traits & TRAITS["article"]
-            )
-            self.boxes.append(self.boxes[element.parent.number] if is_text else element)
+            groups = self._blocks[element.number] > 1 and element.tag not in _TEXT_TAGS
+            is_box = groups or element.traits & TRAITS["article"]
+            self.boxes.append(element if is_box else self.boxes[element.parent.number])
             self.traits.append(self.traits[element.parent.number] | self._own_traits(element))
 
-        core = self._find_core()
-        self.in_core = [core == 0]
-        for element in page.elements[1:]:
-            self.in_core.append(element.number == core or self.in_core[element.parent.number])
+        lowered = (block.text.lower() for block in page.blocks)
+        self.is_small_print = [any(map(text.__contains__, _SMALL_PRINT)) for text in lowered]
+        self.in_appendix = list(self._appendices())
 
-    def is_marked(self, element: Element) -> bool:
-        """Whether the markup calls ``element`` part of an article and of nothing else."""
-        return self.traits[element.number] & (TRAITS["article"] | FURNITURE) == TRAITS["article"]
+    def inside(self, roots: set[Element | None]) -> list[bool]:
+        """Whether each element is, or lies within, one of ``roots``."""
+        flags = [self._page.elements[0] in roots]
+        for element in self._page.elements[1:]:
+            flags.append(element in roots or flags[element.parent.number])
+        return flags
+
+    def find_core(self) -> Element:
+        """Prose counts for less the more of it came before, since comments follow an article."""
+        prose, seen = [0.0] * len(self._page.elements), 0.0
+        for number, (text, link_share, element) in enumerate(self._page.blocks):
+            traits, box = self.traits[element.number], self.boxes[element.number]
+            if traits & FURNITURE or self.in_appendix[number]:
+                continue
+            is_unlikely = number < self.headline or self.is_small_print[number]
+            amount = len(text) * (1 - link_share) ** 2 * (0.2 if is_unlikely else 1)
+            weight = amount * (1 - seen / self.size[0]) * (20 if traits & TRAITS["article"] else 1)
+            seen += amount
+            # A lone block may be the whole article, or one of several that only its box unites.
+            is_loose = element is not box and element.tag not in _TEXT_TAGS
+            prose[element.number] += weight * is_loose
+            prose[box.number] += weight * (0.7 if is_loose else 1)
+            if box.parent:
+                share = 1 if box.tag == "section" else 0.2
+                prose[self.boxes[box.parent.number].number] += share * weight
+        if self.headline >= 0:
+            prose[self.boxes[self._page.blocks[self.headline].element.number].number] *= 3
+        return self._page.elements[max(range(len(prose)), key=prose.__getitem__)]
 
     def _find_headline(self) -> int:
         """The first-level heading most likely to be the article's rather than the site's."""
         merits = {}
         for number, (text, link_share, element) in enumerate(self._page.blocks):
-            in_article = bool(element.inherited & TRAITS["article"])
-            is_furniture = element.inherited & FURNITURE & ~(TRAITS["header"] * in_article)
-            if element.inherited & TRAITS["headline"] and (in_article or link_share < 1):
-                in_masthead = element.inherited & TRAITS["header"] and not in_article
-                if not in_masthead:
-                    merits[number] = (not is_furniture, in_article, text in self._page.title)
+            traits = element.inherited
+            in_article = bool(traits & TRAITS["article"])
+            is_logo = not in_article and (link_share == 1 or traits & TRAITS["header"])
+            if traits & TRAITS["headline"] and not is_logo:
+                is_furniture = traits & FURNITURE & ~TRAITS["header"]
+                merits[number] = (not is_furniture, in_article, self._page.title.startswith(text))
         return max(merits, key=merits.get, default=-1)
 
     def _own_traits(self, element: Element) -> int:
-        """What wraps the headline and most of the page is no furniture, whatever it is called."""
-        wraps = element.number in self._around_headline
-        if wraps and 2 * self.size[element.number] > self.size[0]:
-            return element.traits & ~FURNITURE
-        return element.traits
-
-    def _find_core(self) -> int:
-        prose = [0.0] * len(self._page.elements)
-        for text, link_share, element in self._page.blocks:
-            if not self.traits[element.number] & FURNITURE:
-                weight = len(text) * (1 - link_share) * (3 if self.is_marked(element) else 1)
-                box = self.boxes[element.number]
-                prose[box.number] += weight
-                if box.parent:
-                    share = 1 if box.tag == "section" else 0.2
-                    prose[self.boxes[box.parent.number].number] += share * weight
-        if self.headline >= 0:
-            prose[self.boxes[self._page.blocks[self.headline].element.number].number] *= 3
-        return max(reversed(range(len(prose))), key=prose.__getitem__)
+        """What wraps most of the page and its headline is no furniture, whatever it is called."""
+        if element in self._around_headline:
+            wraps = self.size[element.number] > 0.5 * self.size[0]
+        else:
+            is_general = element.tag in ("div", "form") and self._blocks[element.number] > 2
+            wraps = is_general and self.size[element.number] == self.size[0]
+        return element.traits & ~FURNITURE if wraps else element.traits
+
+    def _appendices(self) -> Iterator[bool]:
+        """An appendix runs from its heading to the end of that heading's box."""
+        inside = None
+        for text, _, element in self._page.blocks:
+            if inside and not inside[element.number]:
+                inside = None
+            if not inside and len(text) < 40 and _APPENDIX_HEADING.fullmatch(text):
+                is_heading = element.traits & TRAITS["heading"]
+                inside = self.inside({self.boxes[element.number]}) if is_heading else None
+            yield inside is not None

@@ -50,7 +50,6 @@ _SHAPES = {
     "list": "li dd dt",
     "table": "td th caption",
     "inset": "blockquote figure pre",
-    "link": "a",
 }
 # Each of these is one bit of an element's traits.
 TRAITS = {name: 1 << place for place, name in enumerate([*_ROLE_SIGNS, *_SHAPES])}
@@ -70,17 +69,24 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as has-sidebar or tag-cookies say nothing about the element itself.
-_INCIDENTAL = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_][\w-]*")
+_INCIDENTAL = re.compile(r"(?<![\w-])(?:(?:category|has|no|tag|with)[-_][\w-]*|comments-open)")
 
 
 class Element:
     """An element that can hold blocks. ``inherited`` joins its traits to its ancestors'."""
 
-    __slots__ = ("inherited", "number", "parent", "tag", "traits")
+    __slots__ = ("attributes", "inherited", "number", "parent", "tag", "traits")
 
-    def __init__(self, number: int, tag: str, traits: int, parent: "Element | None"):
-        self.number, self.tag, self.traits, self.parent = number, tag, traits, parent
-        self.inherited = traits | (parent.inherited if parent else 0)
+    def __init__(
+        self, number: int, tag: str, attributes: str, traits: int, parent: "Element | None"
+    ):
+        self.number, self.tag, self.attributes, self.parent = number, tag, attributes, parent
+        self.traits, self.inherited = traits, traits | (parent.inherited if parent else 0)
+
+    def is_twin_of(self, other: "Element") -> bool:
+        """Whether the two are siblings of one class."""
+        same = (self.parent, self.attributes) == (other.parent, other.attributes)
+        return same and self.tag == other.tag and "class" in self.attributes
 
 
 class Block(NamedTuple):
@@ -96,7 +102,7 @@ class Page:
 
     def __init__(self, html: str):
         self.title = ""
-        self.elements = [Element(0, "", 0, None)]
+        self.elements = [Element(0, "", "", 0, None)]
         self.blocks: list[Block] = []
         # Per open tag: its name, the element that takes its text, and whether that is a link.
         self._open = [("", self.elements[0], False)]
@@ -111,8 +117,10 @@ class Page:
             reached = markup.end()
             is_end, tag, attributes = markup.groups("")
             tag = tag.lower()
-            if tag in ("br", "hr"):
+            if tag == "br":
                 self._text.append(" ")
+            elif tag == "hr":
+                self._end_block()
             elif is_end:
                 self._close(tag)
             elif tag in _OPAQUE_END:
@@ -147,7 +155,7 @@ class Page:
         _, element, in_link = self._open[-1]
         if tag in _BLOCK_TAGS or traits & FURNITURE:
             self._end_block()
-            element = Element(len(self.elements), tag, traits, element)
+            element = Element(len(self.elements), tag, attributes, traits, element)
             self.elements.append(element)
         self._open.append((tag, element, in_link or (tag == "a" and "href" in attributes.lower())))
         self._open_counts[tag] += 1

@@ -2,7 +2,7 @@
 
 Pages that mark their own article teach a model to trust that mark and little else. These add what
 it also has to know: comments, adverts and notices inside the article, and pages whose markup says
-nothing. Their wording is filler, since no feature looks at words.
+nothing. Apart from a few telling phrases, their wording is filler.
 """
 
 from random import Random
@@ -20,6 +20,7 @@ _OPENINGS = {
     "comments": (('section id="comments"',), ("comments", "post-responses")),
     "extras": (('div class="related"', "footer"), ("related", "share", "post-meta")),
 }
+_WRAPPERS = ("{}{}", "<div>{}{}</div>", "<table><tr><td>{}<td>{}</table>")
 _SEMANTIC, _NAMED, _MUTE = range(3)
 
 
@@ -33,7 +34,8 @@ class _Layout:
     def __init__(self, random: Random):
         self._random = random
         self._style = random.choice((_SEMANTIC, _NAMED, _MUTE))
-        self._paragraph_tag = "div" if self._by_chance(0.15) else "p"
+        self._is_consistent = self._by_chance(0.5)
+        self._paragraph_tags = random.choices(("p", "div", "div p"), (8, 1, 1))[0]
         self._is_punctuated = self._by_chance(0.8)
         self.main_blocks: list[str] = []
 
@@ -41,41 +43,49 @@ class _Layout:
         headline, site = self._words(1, 10), self._words(1, 2)
         logo = self._random.choice(("<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<div>{}</div>"))
         top = self._some(
-            self._part("notice", f"<p>{self._sentence(8, 40)}</p><button>{site}</button>"),
+            self._part("notice", f"<p>{self._small_print(8, 40)}</p><button>{site}</button>"),
             self._part("header", logo.format(site) + self._part("menu", self._links())),
             self._part("menu", self._links()),
-            self._part("advert", self._sentence(3, 25)),
+            self._part("advert", self._small_print(3, 25)),
         )
-        comments = self._comments() if self._by_chance(0.5) else ""
-        are_nested = self._style != _MUTE and self._by_chance(0.3)
+        are_nested = self._by_chance(0.3)
+        comments = self._comments(are_nested) if self._by_chance(0.5) else ""
         columns = [
             self._article(headline, comments) if are_nested else self._article(headline) + comments,
             self._some(self._part("sidebar", self._box()), self._part("extras", self._box())),
         ]
         self._random.shuffle(columns)
-        middle = "".join(columns)
-        if self._by_chance(0.5):
-            wrapper = "div" if self._style == _MUTE else self._random.choice(("div", "main"))
-            middle = f"<{wrapper}>{middle}</{wrapper}>"
-        legal = f"<p>{self._random.choice(('© ', ''))}{self._sentence(3, 30)}</p>"
+        wrapper = self._random.choice(_WRAPPERS)
+        if self._style != _MUTE and self._by_chance(0.3):
+            wrapper = "<main>{}{}</main>"
+        middle = wrapper.format(*columns)
+        legal = self._random.choice(("<p>{}</p>", "{}")).format(self._small_print(3, 30))
         bottom = self._some(self._form()) + self._part("footer", self._some(self._links()) + legal)
         return f"<html><title>{headline} | {site}</title><body>{top}{middle}{bottom}</body></html>"
 
     def _article(self, headline: str, appendix: str = "") -> str:
-        body = self._paragraph()
-        for _ in range(self._random.choice((0, 1, 3, 5, 8, 12))):
-            body += self._inset() if self._by_chance(0.3) else self._paragraph()
-        if self._by_chance(0.15):
+        body = self._body()
+        if self._by_chance(0.1):
+            advert = self._part("advert", self._small_print(3, 25), _NAMED)
+            body = f"<div class=part>{body}</div>{advert}<div class=part>{self._body()}</div>"
+        if self._by_chance(0.3):
             return self._part("article", body + appendix)
-        title = self._main("h1", headline)
+        title = self._main("h1" if self._by_chance(0.8) else "h2", headline)
         if self._style != _MUTE and self._by_chance(0.25):
-            title = self._part("header", f"{title}<p>{self._words(2, 6)}</p>")
+            title = self._part("header", f"{title}<p>{self._words(2, 6)}</p>", self._style)
         elif self._by_chance(0.1):
             return title + self._part("article", body + appendix)
         if self._by_chance(0.3):
             body = f"<div>{body}</div>"
         return self._part("article", title + body + appendix)
 
+    def _body(self) -> str:
+        if self._by_chance(0.1):
+            return self._main("div", self._sentence(15, self._random.choice((60, 400))))
+        count = self._random.choice((0, 2, 3, 5, 8, 12))
+        rest = (self._inset() if self._by_chance(0.25) else self._paragraph() for _ in range(count))
+        return self._paragraph() + "".join(rest)
+
     def _inset(self) -> str:
         """Something between an article's paragraphs, which may or may not belong to it."""
         match self._random.randrange(5 if self._style == _MUTE else 8):
@@ -92,52 +102,59 @@ class _Layout:
             case 4:
                 return self._part("extras", self._links())
             case 5:
-                return self._some(self._form(), f"<p hidden>{self._sentence(3, 40)}</p>")
+                return self._some(self._form(self._style), f"<p hidden>{self._words(3, 40)}</p>")
             case _:
                 role = self._random.choice(("advert", "notice", "sidebar", "extras"))
-                return self._part(role, f"<p>{self._sentence(3, 60)}</p>")
+                return self._part(role, f"<p>{self._sentence(3, 60)}</p>", self._style)
 
     def _paragraph(self) -> str:
-        text = self._sentence(1, self._random.choice((5, 30, 90)))
-        marked_up = self._main(self._paragraph_tag, text)
+        text = self._sentence(1, self._random.choice((5, 30, 90, 150)))
+        marked_up = self._main(self._paragraph_tags, text + " cookies" * self._by_chance(0.03))
         if self._by_chance(0.2):
             linked = text[: self._random.randint(1, 30)]
             return marked_up.replace(f">{linked}", f'><a href="/">{linked}</a>', 1)
         return marked_up
 
-    def _comments(self) -> str:
+    def _comments(self, are_nested: bool) -> str:
         tag = self._random.choice(("div", "li", "article" if self._style == _SEMANTIC else "div"))
-        comments = (
-            f"<{tag}><div>{self._words(1, 4)}</div><p>{self._sentence(2, 60)}</p></{tag}>"
-            for _ in range(self._random.randint(1, 6))
-        )
-        return self._part("comments", f"<h3>{self._words(1, 2)}</h3>{''.join(comments)}")
+        author = f"<div>{self._words(1, 4)}</div>" * self._by_chance(0.7)
+        count = self._random.randint(1, 6)
+        comments = (f"<{tag}>{author}<p>{self._sentence(2, 60)}</p></{tag}>" for _ in range(count))
+        heading = f"<h3>{count} comments</h3>" * (are_nested or self._by_chance(0.6))
+        return self._part("comments", heading + "".join(comments))
 
     def _box(self) -> str:
         blurb = f"<p>{self._sentence(5, 50)}</p>"
         return f"<h3>{self._words(1, 3)}</h3>{self._some(blurb, self._links()) or blurb}"
 
-    def _form(self) -> str:
+    def _form(self, style: int | None = None) -> str:
         prompt, action = self._sentence(3, 20), self._words(1, 2)
-        return self._part("form", f"<p>{prompt}</p><button>{action}</button>")
+        return self._part("form", f"<p>{prompt}</p><button>{action}</button>", style)
 
     def _links(self) -> str:
         longest = self._random.choice((1, 2, 8))
         links = [f'<a href="/">{self._words(1, longest)}</a>' for _ in range(4)]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._by_chance(0.7) else " | ".join(links)
 
-    def _part(self, role: str, inside: str) -> str:
+    def _part(self, role: str, inside: str, style: int | None = None) -> str:
+        if style is None:
+            style = self._style if self._is_consistent or self._by_chance(0.6) else _MUTE
         semantic, names = _OPENINGS[role]
         opening = {
             _SEMANTIC: self._random.choice(semantic),
             _NAMED: f'div class="{self._random.choice(names)}"',
             _MUTE: "div",
-        }[self._style]
+        }[style]
         return f"<{opening}>{inside}</{opening.split()[0]}>"
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tags: str, text: str) -> str:
         self.main_blocks.append(text)
-        return f"<{tag}>{text}</{tag}>"
+        for tag in reversed(tags.split()):
+            text = f"<{tag}>{text}</{tag}>"
+        return text
+
+    def _small_print(self, fewest: int, most: int) -> str:
+        return "© " * self._by_chance(0.4) + self._sentence(fewest, most)
 
     def _some(self, *parts: str) -> str:
         return "".join(part for part in parts if self._by_chance(0.6))

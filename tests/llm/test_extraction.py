@@ -53,6 +53,13 @@ LAYOUTS = {
         <footer>{X}</footer></article>""",
     "teasers beside it": f"""<main><article><h2>Title</h2><p>{A}<p>{B}<p>{C}</article></main>
         <aside><article><h2>Other</h2><p>{Y}</article></aside><p style="display: none">{X}""",
+    "long comments": f"""<div><p>We use cookies. {Y}</p><button>OK</button></div><div>{MENU}</div>
+        <div><h2>Title</h2><p>{A}<p>{B}<p>{C}</div><div><h3>2 Comments</h3><p>{Y}<p>{Y}</div>""",
+    "unnamed neighbours": f"""<main><div class=x1>{X}</div><article class="post comments-open">
+        <h1>Title</h1><div><p>{A}</div><div><p>{B}</div><div><p>{C}</div></article>
+        <section><article><p>{Y}</article><article><p>{X}</article></section></main>""",
+    "split by an advert": f"""<div>{MENU}</div><div class=text><h2>Title</h2><p>{A}<p>{B}</div>
+        <div class=ad>{X}</div><div class=text><p>{C}</div><div id=bottom>{X}</div>""",
     "nothing else": f"<h1>Title</h1><p>{A}<p>{B}<p>{C}",
 }
 
