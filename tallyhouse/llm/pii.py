@@ -58,6 +58,17 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return rewritten.union(untouched).withColumn("n_replaced", F.size("replaced"))
 
 
+def corpus_key(docs: DataFrame) -> bytes:
+    """A key that only someone who has all the original texts can work out.
+
+    It makes a run repeatable without a stored secret, but changes with every document. Use a key
+    of your own where surrogates must agree between corpora.
+    """
+    digests = texts(docs).selectExpr("doc_id", "sha2(text, 256) AS digest")
+    words = (f"bit_xor(xxhash64({seed}, doc_id, digest))" for seed in range(4))
+    return repr(tuple(digests.selectExpr(*words).first())).encode()
+
+
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """``kind, entity, surrogate``, one to one within each kind.
 

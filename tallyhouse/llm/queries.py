@@ -1,7 +1,6 @@
 """Named queries: each operator, with its production settings, on the tables of a data folder."""
 
 import os
-import secrets
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from tallyhouse.llm.exact_dedup import deduplicate_files
 from tallyhouse.llm.extraction import extract_main_text
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.packing import place_pieces, token_pieces
-from tallyhouse.llm.pii import replace_personal_data
+from tallyhouse.llm.pii import corpus_key, replace_personal_data
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.token_counts import attribute_tokens
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
@@ -22,15 +21,13 @@ from tallyhouse.sources.store import Store
 
 SURROGATE_KEY_VARIABLE = "TALLYHOUSE_SURROGATE_KEY"
 
+# The result of ``exact_duplicates``, stated for DuckDB.
+EXACT_DUPLICATES_SQL = resources.files(__package__).joinpath("exact_duplicates.sql").read_text()
+
 _IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _TOXIC_FROM = 0.7
 
 
-def sql_definition(name: str) -> str:
-    """The DuckDB statement of the query ``name``, over views named after the tables."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by content, by metadata and by both, and whether it is kept."""
     return score_quality(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
@@ -68,10 +65,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of its personal data.
 
-    The key is taken from the environment. Without one, a key is drawn for this run and forgotten.
+    The key is taken from the environment, or else derived from the documents.
     """
-    key = os.environ.get(SURROGATE_KEY_VARIABLE, "").encode() or secrets.token_bytes()
-    return replace_personal_data(_documents(spark, data_dir), key)
+    documents = _documents(spark, data_dir)
+    key = os.environ.get(SURROGATE_KEY_VARIABLE, "").encode() or corpus_key(documents)
+    return replace_personal_data(documents, key)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

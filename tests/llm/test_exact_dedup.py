@@ -28,7 +28,7 @@ def catch_up(store, source, **options):
 
 
 def test_the_query_matches_its_definition(spark, data):
-    expected = corpus_rows(data, queries.sql_definition("exact_duplicates"))
+    expected = corpus_rows(data, queries.EXACT_DUPLICATES_SQL)
     assert_rows(queries.exact_duplicates(spark, data), expected)
 
 
