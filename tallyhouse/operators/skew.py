@@ -12,6 +12,7 @@ from tallyhouse.session import broadcast_bytes
 SALT = "_salt"
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_MEASURABLE = (T.StringType, T.BinaryType)
 _BYTES_PER_FIELD = 24
 
 # A frequent-items sketch of this size counts any key to within 0.05% of the rows.
@@ -46,7 +47,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table``, in one scan, against the session's broadcast limit."""
     limit = broadcast_bytes(table.sparkSession)
     variable = [field for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if limit == 0 or not all(isinstance(field.dataType, T.StringType) for field in variable):
+    if limit == 0 or not all(isinstance(field.dataType, _MEASURABLE) for field in variable):
         return False
     widths = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     widths += [f"coalesce(octet_length({identifier(field.name)}), 0)" for field in variable]
