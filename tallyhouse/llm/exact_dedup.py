@@ -17,7 +17,7 @@ from tallyhouse.operators.skew import lookup, shuffled_lookup
 from tallyhouse.session import STATE_ON_DISK, configured
 from tallyhouse.sources.scratch import Workspace, written
 from tallyhouse.sources.store import Progress, Store, Table
-from tallyhouse.sources.tables import BYTES_PER_BATCH, stream_files
+from tallyhouse.sources.tables import stream_files
 from tallyhouse.streaming.sink import start_stream
 
 # One row per arrival: doc_id, digest, first_id and variant. The variant is empty if the text is
@@ -28,6 +28,8 @@ _SCHEMA = "doc_id BIGINT, text STRING"
 _LOCATOR = ["file", "row"]
 _VERDICT = ["doc_id", "digest", "first_id"]
 _SHA256_DIGITS = 64
+_ALL_THAT_HAS_ARRIVED = 2**62
+_BITMAP_ROWS = 32_768
 
 # Runs of white space, other than the single spaces that would be replaced by themselves.
 _SPACING = r"[ \t-\r](?:[ \t-\r]+|(?<! ))"
@@ -38,17 +40,19 @@ def start_dedup_stream(
     source: str,
     *,
     every: str | None = None,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    bytes_per_batch: int = _ALL_THAT_HAS_ARRIVED,
     digest_digits: int = _SHA256_DIGITS,
 ) -> StreamingQuery:
     """Enter the present and future Parquet files of ``source`` in the store's ledger.
 
-    The files need ``doc_id, text`` and must stay in place, since the state points into them. Fewer
+    The files need ``doc_id, text`` and must stay in place, since the state points into them. A
+    batch rereads the files that its hits point to, so a backlog is best taken as one batch. Fewer
     ``digest_digits`` make the state smaller and collisions likelier, but change no verdict.
     """
-    rows = _located(stream_files(store.spark, source, _SCHEMA, bytes_per_batch))
-    digest = F.substring(F.sha2(_normalised(), 256), 1, digest_digits)
-    arrivals = rows.select(digest.alias("digest"), "doc_id", *_LOCATOR)
+    digest = F.substring(F.sha2("text", 256), 1, digest_digits).alias("digest")
+    rows = _normalised(_located(stream_files(store.spark, source, _SCHEMA, bytes_per_batch)))
+    # Both uses of the arrivals share this narrow shuffle, so each text is read and hashed once.
+    arrivals = rows.select(digest, "doc_id", *_LOCATOR).repartition(*_LOCATOR)
     # The batch's time comes first, so that a digest keeps its document whatever arrives later.
     firsts = (
         arrivals.withColumn("seen_at", F.current_timestamp())
@@ -61,7 +65,7 @@ def start_dedup_stream(
             store,
             "exact_dedup",
             firsts.union(arrivals.withColumn("from_state", F.lit(False))),
-            partial(_record, store, source),
+            partial(_record, store, source, digest),
             stateful=True,
             parameters=f"digests of {digest_digits} digits",
             every=every,
@@ -114,11 +118,13 @@ def _located(files: DataFrame) -> DataFrame:
     return rows.where("doc_id IS NOT NULL")
 
 
-def _normalised() -> Column:
-    return F.regexp_replace(text_of("text"), _SPACING, " ")
+def _normalised(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.regexp_replace(text_of("text"), _SPACING, " "))
 
 
-def _record(store: Store, source: str, batch: DataFrame, progress: Progress) -> None:
+def _record(
+    store: Store, source: str, digest: Column, batch: DataFrame, progress: Progress
+) -> None:
     """Append the verdicts on a batch, which holds the arrivals and the state of their digests."""
     firsts = batch.where("from_state").selectExpr(
         "digest", "doc_id AS first_id", "file AS first_file", "row AS first_row"
@@ -127,27 +133,43 @@ def _record(store: Store, source: str, batch: DataFrame, progress: Progress) ->
     arrivals = written(shuffled_lookup(arrivals, firsts, ["digest"], spread_by="row"))
     is_hit = "file <> first_file OR row <> first_row"
     new = arrivals.where(f"NOT ({is_hit})").selectExpr(*_VERDICT, "'' AS variant")
-    store.commit([LEDGER.append(new.union(_compared(arrivals.where(is_hit), source)))], progress)
+    fetched = _fetch(source, arrivals.where(is_hit))
+    contents = staged(fetched.select("doc_id", "row", "is_first", "text", digest))
+    store.commit([LEDGER.append(new.union(_compared(contents)))], progress)
 
 
-def _compared(hits: DataFrame, source: str) -> DataFrame:
-    """The ledger rows of ``hits``, whose bytes are checked against their digest's first text."""
-    own = hits.selectExpr(*_LOCATOR, *_VERDICT)
-    firsts = hits.selectExpr("first_file", "first_row", "NULL", "digest", "first_id").distinct()
-    contents = staged(_with_texts(written(own.union(firsts)), source))
-    first_texts = contents.where("doc_id IS NULL").selectExpr("digest", "text AS first_text")
-    paired = shuffled_lookup(
-        contents.where("doc_id IS NOT NULL"), first_texts, ["digest"], spread_by="row"
+def _fetch(source: str, hits: DataFrame) -> DataFrame:
+    """The normalised rows of ``hits``, and those of their first documents, flagged ``is_first``.
+
+    The locators are turned into bitmaps of two bits per source row, which are small enough to be
+    broadcast long after a list would not be. Files that hold no wanted row are not opened.
+    """
+    wanted = hits.selectExpr("stack(2, file, row, false, first_file, first_row, true)")
+    bit, bucket = f"row % {_BITMAP_ROWS}", F.expr(f"row DIV {_BITMAP_ROWS} AS bucket")
+    bitmaps = written(
+        wanted.toDF(*_LOCATOR, "is_first")
+        .groupBy("file", bucket)
+        .agg(
+            F.expr(f"bitmap_construct_agg({bit}) AS wanted"),
+            F.expr(f"bitmap_construct_agg({bit}) FILTER (WHERE is_first) AS firsts"),
+        )
     )
-    gone = "raise_error('The file of document ' || first_id || ' is missing')"
-    variant = f"if(text = coalesce(first_text, {gone}), '', '=' || text) AS variant"
-    return paired.selectExpr(*_VERDICT, variant)
+    files = [file for (file,) in bitmaps.select("file").distinct().collect()]
+    rows = _located(hits.sparkSession.read.schema(_SCHEMA).parquet(source))
+    rows = rows.where(F.col("file").isin(files)).select("*", bucket)
 
+    def is_in(bitmap: str) -> Column:
+        byte = f"int(conv(hex(substring({bitmap}, int({bit} DIV 8) + 1, 1)), 16, 10))"
+        return F.expr(f"getbit({byte}, int(row % 8)) = 1")
 
-def _with_texts(wanted: DataFrame, source: str) -> DataFrame:
-    """Add the normalised ``text`` at each locator. Files that hold none of them are not opened."""
-    wanted_files = [file for (file,) in wanted.select("file").distinct().collect()]
-    rows = _located(wanted.sparkSession.read.schema(_SCHEMA).parquet(source))
-    rows = rows.where(F.col("file").isin(wanted_files)).drop("doc_id")
-    found = lookup(rows, wanted, _LOCATOR, spread_by="row", how="inner")
-    return found.withColumn("text", _normalised())
+    marked = lookup(rows, bitmaps, ["file", "bucket"], spread_by="row", how="inner")
+    return _normalised(marked.where(is_in("wanted")).withColumn("is_first", is_in("firsts")))
+
+
+def _compared(contents: DataFrame) -> DataFrame:
+    """The ledger rows of the hits, whose bytes are checked against their digest's first text."""
+    firsts = contents.where("is_first").selectExpr("digest", "doc_id first_id", "text first_text")
+    paired = shuffled_lookup(contents.where("NOT is_first"), firsts, ["digest"], spread_by="row")
+    gone = "raise_error('The file with the first copy of document ' || doc_id || ' is missing')"
+    variant = f"if(text = coalesce(first_text, {gone}), '', '=' || text) AS variant"
+    return paired.selectExpr(*_VERDICT, variant)

@@ -65,8 +65,10 @@ def test_the_state_is_on_disk_and_keeps_its_first_document_across_restarts(store
     arrive(source, "tuesday", [(1, "a"), (7, "c"), (8, "b")])
     with failing_commit():
         catch_up(store, source)
-    [state] = catch_up(store, source).lastProgress.stateOperators
+    progress = catch_up(store, source).lastProgress
 
+    [state] = progress.stateOperators
+    assert progress.numInputRows == 3
     assert state.numRowsTotal == 3 and "rocksdbSstFileSize" in state.customMetrics
     ledger = reopened(store).read(LEDGER).select("doc_id", "first_id")
     assert_rows(ledger, [(5, 5), (6, 6), (1, 5), (7, 7), (8, 6)])
@@ -89,5 +91,5 @@ def test_a_hit_that_cannot_be_checked_stops_the_stream(store, source):
     catch_up(store, source)
     (source / "monday.parquet").unlink()
     arrive(source, "tuesday", [(2, "a")])
-    with pytest.raises(StreamingQueryException, match="file of document 1 is missing"):
+    with pytest.raises(StreamingQueryException, match="copy of document 2 is missing"):
         catch_up(store, source)
