@@ -27,14 +27,14 @@ _HISTORY_MONTHS = 24
 
 
 class Settings(NamedTuple):
-    """The model's constants. The defaults are what ``choose_settings`` found for mid-2025."""
+    """The model's constants. ``choose_settings`` found the defaults on July to September 2025."""
 
     peer_groups: int = 4
-    memory: float = 0.75
+    memory: float = 0.7
     """The weight of a month relative to the one after it."""
-    own_season_sales: int = 1_000
+    own_season_sales: int = 10_000
     """The number of sales at which an employee's own season counts as much as their peers'."""
-    flat_share: float = 0.05
+    flat_share: float = 0.1
     """The share of the season that is kept flat, so that no month is deemed impossible."""
     median_offset: float = 0.5
     """Absolute error is least at the median, which lies this many sales below the mean."""
