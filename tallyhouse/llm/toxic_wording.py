@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,10 @@ _BLANK_PUNCTUATION = bytes(
     for byte in range(256)
 )
 
+# A stem is the beginning of a longer word, followed by this mark.
+STEM_MARK = "-"
+_STEM_LENGTHS = (4, 5, 6, 7)
+
 _WINDOW_BYTES = 120
 _WINDOW_WORDS = 6
 
@@ -77,6 +82,16 @@ class Wording(NamedTuple):
         return context_score(*(side.tobytes().decode(errors="ignore") for side in (before, after)))
 
 
+def readings(words: pa.Array) -> Iterator[pa.DictionaryArray]:
+    """Distinct ``words`` as they are, and then as stems of each length; empty where too short."""
+    yield pa.DictionaryArray.from_arrays(np.arange(len(words), dtype=np.int32), words)
+    lengths = pc.utf8_length(words)
+    for length in _STEM_LENGTHS:
+        beginnings = pc.utf8_slice_codeunits(words, 0, length)
+        stems = pc.binary_join_element_wise(beginnings, STEM_MARK, "")
+        yield pc.if_else(pc.greater(lengths, length), stems, "").dictionary_encode()
+
+
 def context_score(before: str, after: str) -> float:
     """How likely a term between these stretches of text is abuse, rather than quoted or named."""
     line, rest = before.rpartition("\n")[2], after.partition("\n")[0]

@@ -1,9 +1,9 @@
 """Toxicity scores from a lexicon that is matched despite misspellings and read in context.
 
-The lexicon is a list of known insults plus the words that the labelled documents show to be toxic.
-Every word that the Levenshtein automaton accepts is a hit. Its weight is the probability that this
-spelling is abusive, times a score of the words around it that discounts quotation. A logistic model
-turns a document's weights into its score.
+The lexicon is a list of known insults plus the words and stems that the labelled documents show to
+be toxic. Every word that the Levenshtein automaton accepts is a hit. Its weight is the probability
+that this spelling is abusive, times a score of the words around it that discounts quotation. A
+logistic model turns a document's weights into its score.
 """
 
 import math
@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tallyhouse.llm.batches import MEBIBYTE, owners, slices
 from tallyhouse.llm.corpus import binary_labels, bounded_sample, staged, texts
 from tallyhouse.llm.lexicon import NO_TERM, FuzzyLexicon
 from tallyhouse.llm.logistic import Linear, fit_logistic, sigmoid
-from tallyhouse.llm.toxic_wording import Wording
+from tallyhouse.llm.toxic_wording import STEM_MARK, Wording, readings
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import written
 
@@ -32,8 +33,8 @@ INSULTS = tuple(
     estúpido gilipollas idiota""".split()
 )
 
-# The kinds of hit. The first two are terms as they stand, the others misspellings of them.
-_LISTED, _LEARNED, _NEAR_LISTED, _NEAR_LEARNED = _KINDS = range(4)
+# The kinds of hit: terms as they stand, misspellings of them, and words with a toxic stem.
+_LISTED, _LEARNED, _NEAR_LISTED, _NEAR_LEARNED, _STEM = _KINDS = range(5)
 
 # Beliefs before any label is seen: how many words are abusive, the share of the documents with
 # such a word that are toxic, and the log-odds that a spelling of each other kind is abusive.
@@ -42,7 +43,7 @@ _TOXIC_SHARE_OF_TERM = 0.9
 _LISTED_ODDS, _NEAR_LISTED_ODDS, _NEAR_LEARNED_ODDS = 6.0, 2.0, -3.5
 
 # Weights of the strongest hit, the second strongest, the total of each kind and the text's length.
-_PRIOR = Linear([4.0, 3.0, 3.0, 2.0, 3.0, 1.0, 0.0], bias=-4.0)
+_PRIOR = Linear([4.0, 3.0, 3.0, 2.0, 3.0, 1.0, 0.0, 0.0], bias=-4.0)
 _PRIOR_STRENGTH = 0.5
 _LEAST_TERM_ODDS = -1.0
 
@@ -66,7 +67,27 @@ class ToxicityModel:
     def automaton(self) -> FuzzyLexicon:
         """A term may have one edit per five letters; shorter words are too easily confused."""
         terms = [*self.listed, *self.learned]
-        return FuzzyLexicon(terms, [min(len(term) // 5, self.max_edits) for term in terms])
+        budgets = [0 if STEM_MARK in term else len(term) // 5 for term in terms]
+        return FuzzyLexicon(terms, [min(budget, self.max_edits) for budget in budgets])
+
+    def recognise(self, automaton: FuzzyLexicon, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's kind of hit and log-odds, by its worst reading; minus infinity for no hit."""
+        unknown = self.word_odds
+        beliefs = (_LISTED_ODDS, unknown, _NEAR_LISTED_ODDS, _NEAR_LEARNED_ODDS, unknown)
+        worst_kinds, worst_odds = np.zeros(len(words), int), np.full(len(words), -np.inf)
+        for is_stem, reading in enumerate(readings(words)):
+            spellings = reading.dictionary.to_numpy(zero_copy_only=False)
+            terms, edits = automaton.match(spellings)
+            kinds = _LEARNED * (terms >= len(self.listed)) + _NEAR_LISTED * (edits > 0)
+            if is_stem:
+                kinds[:], terms[edits > 0] = _STEM, NO_TERM
+            odds = np.full(len(spellings), -np.inf)
+            for hit in np.flatnonzero(terms != NO_TERM).tolist():
+                odds[hit] = beliefs[kinds[hit]] + self.evidence.get(spellings[hit], 0)
+            codes = reading.indices.to_numpy()
+            worst_kinds = np.where(odds[codes] > worst_odds, kinds[codes], worst_kinds)
+            worst_odds = np.maximum(odds[codes], worst_odds)
+        return worst_kinds, worst_odds
 
 
 def train_toxicity(
@@ -144,19 +165,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 4 * MEBIBYTE):
         words = Wording.of(batch["text"]).words
         row = owners(words.bounds)
-        _, firsts = np.unique(row * len(words.distinct) + words.codes, return_index=True)
-        toxic = batch["label"].to_numpy()[row[firsts]].astype(np.int64)
-        follows = firsts > words.bounds[row[firsts]]
-        setting = (words.hashes()[firsts - 1] * follows).astype(np.int32)
-        uses = pa.table(
-            [words.codes[firsts], pa.array(setting, mask=toxic == 0), toxic, 1 - toxic],
-            names=["code", "setting", "toxic", "clean"],
-        )
-        counts = uses.group_by(["code", "setting"], use_threads=False).aggregate(
-            [("toxic", "sum"), ("clean", "sum")]
-        )
-        columns = [words.distinct.take(counts["code"]), *counts.columns[1:]]
-        yield from pa.table(columns, names=["word", "setting", "toxic", "clean"]).to_batches()
+        firsts = np.sort(np.unique(row << 32 | words.codes, return_index=True)[1])
+        row, codes = row[firsts], words.codes[firsts]
+        toxic = batch["label"].to_numpy()[row].astype(np.int64)
+        setting = (words.hashes()[firsts - 1] * (firsts > words.bounds[row])).astype(np.int32)
+        uses = {"setting": pa.array(setting, mask=toxic == 0), "toxic": toxic, "clean": 1 - toxic}
+        for reading in readings(words.distinct):
+            read_as = reading.indices.to_numpy()[codes]
+            _, once = np.unique(row << 32 | read_as, return_index=True)
+            table = pa.table(uses | {"code": read_as}).take(once)
+            grouped = table.group_by(["code", "setting"], use_threads=False)
+            code, *counts = grouped.aggregate([("toxic", "sum"), ("clean", "sum")]).columns
+            counted = pa.table([reading.dictionary.take(code), *counts], names=["word", *uses])
+            yield from counted.filter(pc.field("word") != "").to_batches()
 
 
 def _accepted(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +192,14 @@ class _Hits:
     def __init__(self, model: ToxicityModel, automaton: FuzzyLexicon, text: pa.Array):
         wording = Wording.of(text)
         distinct, codes, self._bounds = wording.words
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        terms, edits = automaton.match(spellings)
+        kinds, odds = model.recognise(automaton, distinct)
 
-        places = np.flatnonzero((terms != NO_TERM)[codes])
+        places = np.flatnonzero(np.isfinite(odds)[codes])
         rows = np.searchsorted(self._bounds, places, side="right") - 1
         pairs, pair_of = np.unique(rows << 32 | codes[places], return_inverse=True)
         self.row, code = np.divmod(pairs, 2**32)
-        self.spelling = spellings[code]
-        self.kind = _LEARNED * (terms[code] >= len(model.listed)) + _NEAR_LISTED * (edits[code] > 0)
-        beliefs = np.array([_LISTED_ODDS, model.word_odds, _NEAR_LISTED_ODDS, _NEAR_LEARNED_ODDS])
-        self.odds = beliefs[self.kind] + [model.evidence.get(word, 0) for word in self.spelling]
+        self.spelling = distinct.take(code).to_numpy(zero_copy_only=False)
+        self.kind, self.odds = kinds[code], odds[code]
 
         # Everyday words are often one edit from a term. Context cannot make them count.
         self.context = np.where(self.odds > model.word_odds, 0.0, 1.0)

@@ -74,12 +74,12 @@ def test_labels_teach_new_terms_and_innocent_neighbours(spark):
     rows += [(1_000 + n, f"{prose(0)} grumblewort bystander") for n in range(20)]
     labels = [(n, int("grumblewort" in text)) for n, text in rows] + [(None, 1), (1, None), (2, 1)]
     model = train_toxicity(documents(spark, rows + rows[:5]), frame(spark, LABELS, labels))
-    assert model.learned[0] == "grumblewort" and "bystander" not in model.learned
+    assert {"grumblewort", "grumble-"} <= set(model.learned) and "bystander" not in model.learned
 
-    endings = ["grumblewort", "GRUMBL3WORT", "l0ser", "closer", "bystander"]
+    endings = ["grumblewort", "GRUMBL3WORT", "grumblewortish", "l0ser", "closer", "bystander"]
     probes = documents(spark, [(n, f"{prose(500)} {word}") for n, word in enumerate(endings)])
     verdicts = score_toxicity(probes, model).selectExpr("doc_id", "score >= 0.7")
-    assert_rows(verdicts, enumerate([True, True, True, False, False]))
+    assert_rows(verdicts, enumerate([True, True, True, True, False, False]))
 
 
 def test_odd_rows(spark, untrained):
