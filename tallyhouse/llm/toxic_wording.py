@@ -101,12 +101,13 @@ def context_score(before: str, after: str) -> float:
     is_quoted = line.startswith(">") or bool(opening and _CLOSING_QUOTE.search(rest))
     if is_quoted and opening:
         window += re.findall(r"\w+", line[: opening.start()].lower())[-_WINDOW_WORDS:]
+    is_negated = not _NEGATING.isdisjoint(earlier[-2:])
     return sigmoid(
         _BARE
         + _QUOTED * is_quoted
         + _REPORTED * (not _REPORTING.isdisjoint(window))
-        + _NEGATED * (not _NEGATING.isdisjoint(earlier[-2:]))
-        + _ADDRESSED * (not is_quoted and not _ADDRESSING.isdisjoint(window))
+        + _NEGATED * is_negated
+        + _ADDRESSED * (not (is_quoted or is_negated or _ADDRESSING.isdisjoint(window)))
     )
 
 
