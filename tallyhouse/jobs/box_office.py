@@ -170,18 +170,18 @@ class _Reach:
 
     def __init__(self, store: Store, requests: DataFrame):
         self._store, self._requests = store, requests
-        blocks, lowest, highest, self._count = requests.selectExpr(
+        self._blocks, lowest, highest, self._count = requests.selectExpr(
             f"CAST(collect_set({_POOL_BLOCK}) AS ARRAY<STRING>)",
             "min(request_seq)",
             "max(request_seq)",
             "count(*)",
         ).first()
         self.pools = store.read(POOLS)
-        self.tickets = store.read(TICKETS, blocks)
+        self.tickets = store.read(TICKETS, self._blocks)
         self.decided = None
         if store.progress(_HAS_DECIDED):
             # The range lets Parquet skip all of the log but what these requests could repeat.
-            log = store.read(ATTEMPTS, blocks)
+            log = store.read(ATTEMPTS, self._blocks)
             self.decided = log.where(F.col("request_seq").between(lowest, highest))
 
     def of_callers(self) -> tuple[DataFrame, DataFrame]:
@@ -190,8 +190,8 @@ class _Reach:
             return self.pools, self.tickets
         callers = self._requests.where(IS_WELL_FORMED)
         return (
-            self.pools.join(F.broadcast(self._requests), "pool_id", "left_semi"),
-            self.tickets.join(F.broadcast(callers), HOLDER, "left_semi"),
+            self._store.read(POOLS, keys=F.broadcast(self._requests.select("pool_id"))),
+            self._store.read(TICKETS, self._blocks, keys=F.broadcast(callers.select(*HOLDER))),
         )
 
     def commit(

@@ -31,6 +31,8 @@ class Inputs:
     def check(self, *names: str) -> None:
         """Raise ``SchemaMismatch`` unless the tables are stored, or given as declared."""
         if given := [name for name in names if not self._is_stored(name)]:
+            if self.data_dir is None:
+                raise SchemaMismatch(f"{', '.join(given)} must be stored, or a data folder given")
             check_tables(self.spark, self.data_dir, given)
 
     def read(self, name: str) -> DataFrame:

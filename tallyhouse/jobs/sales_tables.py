@@ -79,7 +79,7 @@ def merge_sales_changes(
         store.amend(SALES, latest, deleted=f"NOT {IS_UPSERT}"),
         APPLIED_CHANGES.append(latest.select("id", "change_seq")),
         CHANGE_QUARANTINE.append(invalid),
-        *mark_outdated(store, touched_cells(store.read(SALES), latest)),
+        *mark_outdated(store, touched_cells(store.read(SALES, keys=latest), latest)),
     ]
     store.commit(writes, progress)
 

@@ -5,7 +5,8 @@ from collections import defaultdict
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Store, Table, Write
 
-_SMALL_FOLDER_BYTES = 128 * 1024**2
+_FILE_BYTES = 128 * 1024**2
+_SMALL_FILE_BYTES = _FILE_BYTES // 8
 # A stream merges small folders when this many have gathered, and folds pending changes into their
 # table when they reach this share of its size. Either way a row is rewritten only a few times.
 MANY_FOLDERS = 16
@@ -13,7 +14,7 @@ _FOLDING_SHARE = 0.2
 
 
 def compact(store: Store, table: Table) -> None:
-    """Fold in the table's pending changes and merge its small folders, keeping its partitions.
+    """Fold in the table's pending changes and merge its small files, keeping its partitions.
 
     No row changes, and afterwards no file in use holds a deleted one. A second call does nothing.
     """
@@ -21,18 +22,17 @@ def compact(store: Store, table: Table) -> None:
     if store.has(table.changes):
         _fold_changes(store, table)
     else:
-        _merge_small_folders(store, table, at_least=2)
+        _merge_small_files(store, table, from_folders=1)
 
 
 def compact_where_due(store: Store) -> None:
     """Compact the tables that many commits have fragmented. Mostly there are none."""
     for table in store.tables():
-        if store.has(table.changes) and len(store.folders(table.changes)) >= MANY_FOLDERS:
-            changed, whole = (sum(_sizes(store, each).values()) for each in (table.changes, table))
-            if changed >= _FOLDING_SHARE * whole:
-                _fold_changes(store, table)
+        are_many = store.has(table.changes) and len(store.folders(table.changes)) >= MANY_FOLDERS
+        if are_many and _bytes(store, table.changes) >= _FOLDING_SHARE * _bytes(store, table):
+            _fold_changes(store, table)
     for table in store.tables():
-        _merge_small_folders(store, table, at_least=MANY_FOLDERS)
+        _merge_small_files(store, table, from_folders=MANY_FOLDERS)
 
 
 def superseded_folders(store: Store) -> list[str]:
@@ -56,26 +56,34 @@ def superseded_folders(store: Store) -> list[str]:
 
 
 def _fold_changes(store: Store, table: Table) -> None:
-    store.commit([table.replace(store.read(table).hint("rebalance"))])
+    size = _bytes(store, table) + _bytes(store, table.changes)
+    store.commit([table.replace(store.read(table).coalesce(size // _FILE_BYTES + 1))])
 
 
-def _merge_small_folders(store: Store, table: Table, at_least: int) -> None:
+def _merge_small_files(store: Store, table: Table, from_folders: int) -> None:
+    """Rewrite the folders of small files in each partition that has ``from_folders`` of them."""
     by_partition = defaultdict(list)
     for folder, partition in store.folders(table).items():
         by_partition[partition].append(folder)
     merged = []
     for folders in by_partition.values():
-        if len(folders) >= at_least:
-            sizes = _sizes(store, table, folders)
-            small = [folder for folder in folders if sizes[folder] < _SMALL_FOLDER_BYTES]
-            merged += small if len(small) >= at_least else []
+        if len(folders) < from_folders:
+            continue
+        small = {folder: n for folder in folders if (n := _small_files(store, table, folder))}
+        if len(small) >= from_folders and sum(small.values()) > 1:
+            merged += small
     if merged:
-        rows = store.read_folders(table, merged).hint("rebalance")
+        file_count = _bytes(store, table, merged) // _FILE_BYTES + 1
+        rows = store.read_folders(table, merged).coalesce(file_count)
         store.commit([Write(table, rows, replaces=frozenset(merged))])
 
 
-def _sizes(store: Store, table: Table, folders: list[str] | None = None) -> dict[str, int]:
-    return {
-        folder: files.size(store.spark, f"{store.root}/{table.name}/{folder}")
-        for folder in folders or store.folders(table)
-    }
+def _small_files(store: Store, table: Table, folder: str) -> int:
+    """The number of files in ``folder`` if they are small on average, and otherwise 0."""
+    count = len(files.list_names(store.spark, f"{store.root}/{table.name}/{folder}"))
+    return count if _bytes(store, table, [folder]) < count * _SMALL_FILE_BYTES else 0
+
+
+def _bytes(store: Store, table: Table, folders: list[str] | None = None) -> int:
+    paths = (f"{store.root}/{table.name}/{folder}" for folder in folders or store.folders(table))
+    return sum(files.size(store.spark, path) for path in paths)

@@ -140,16 +140,23 @@ class Store:
         """The partitions of ``table`` that hold rows, pending changes aside."""
         return sorted(set(self.folders(table).values()) - {None})
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. Later commits do not affect them."""
+    def read(
+        self, table: Table, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """All rows, or those of some ``partitions`` and ``keys``. Later commits change nothing."""
+
+        def picked(rows: DataFrame) -> DataFrame:
+            if keys is None:
+                return rows
+            return rows.join(keys, list(table.keys), "left_semi").select(*rows.columns)
+
         table, folders = self.table(table.name), self.folders(table)
         wanted = None if partitions is None else set(partitions)
-        rows = self.read_folders(
-            table, [folder for folder in folders if wanted is None or folders[folder] in wanted]
-        )
+        chosen = [folder for folder in folders if wanted is None or folders[folder] in wanted]
+        rows = picked(self.read_folders(table, chosen))
         if not self.has(table.changes):
             return rows
-        changes = self.read(table.changes)
+        changes = picked(self.read(table.changes))
         latest = changes.groupBy(*table.keys).agg(F.expr("max_by(struct(*), _commit) AS latest"))
         current = latest.select("latest.*").where("NOT _deleted")
         if wanted is not None:

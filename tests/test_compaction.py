@@ -70,6 +70,12 @@ def test_only_fragmented_partitions_are_merged_and_only_once(store):
     assert reopened(store).progress("at") == list(values[-1])
 
 
+def test_the_small_files_of_a_single_write_are_merged(spark, store):
+    store.seed({LOG: spark.range(0, 500_000, 1, 3).selectExpr("md5(string(id)) AS label")})
+    compact(store, LOG)
+    assert (len(files_in_use(store, LOG)), store.read(LOG).count()) == (1, 500_000)
+
+
 def test_streams_merge_small_changes_and_fold_in_large_ones(spark, store, monkeypatch):
     monkeypatch.setattr(compaction, "MANY_FOLDERS", 2)
     large = spark.range(20_000).selectExpr("int(id) id", "1 shelf", "md5(string(id)) label")
