@@ -169,7 +169,8 @@ def _fetch(source: str, hits: DataFrame) -> DataFrame:
 def _compared(contents: DataFrame) -> DataFrame:
     """The ledger rows of the hits, whose bytes are checked against their digest's first text."""
     firsts = contents.where("is_first").selectExpr("digest", "doc_id first_id", "text first_text")
-    paired = shuffled_lookup(contents.where("NOT is_first"), firsts, ["digest"], spread_by="row")
+    # Adaptive execution splits a hot digest here. Salting would shuffle every first text twice.
+    paired = contents.where("NOT is_first").join(firsts, "digest", "left")
     gone = "raise_error('The file with the first copy of document ' || doc_id || ' is missing')"
     variant = f"if(text = coalesce(first_text, {gone}), '', '=' || text) AS variant"
     return paired.selectExpr(*_VERDICT, variant)
