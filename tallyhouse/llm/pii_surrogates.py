@@ -66,7 +66,7 @@ def draw_surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     dice, growth = _Dice(key, kind, entity, attempt), attempt // _ATTEMPTS_PER_LENGTH
     match kind:
         case "given_name":
-            # Going one step round a keyed circle of the names gives each another, without a clash.
+            # One step along a keyed circle of the names gives each another, without a clash.
             names = GIVEN_NAMES[NAME_CLASS[entity]].lower().split()
             names.sort(key=lambda name: hmac.digest(key, name.encode(), "sha256"))
             return names[names.index(entity) - 1]
