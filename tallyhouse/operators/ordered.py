@@ -24,13 +24,15 @@ _SLICES_PER_TASK = 4
 _MAX_SLICES = 4_096
 
 
-def with_slices(rows: DataFrame, column: str) -> DataFrame:
+def with_slices(rows: DataFrame, column: str, measured_on: DataFrame | None = None) -> DataFrame:
     """Add ``SLICE``: a number that rises with the numeric ``column`` and splits the rows evenly.
 
     There are a few slices per task; nulls fall in the first. The cuts are approximate quantiles,
-    which affects only how evenly work is spread, never a result.
+    which affects only how evenly work is spread, never a result. They can therefore be
+    ``measured_on`` a similar table that is cheaper to scan.
     """
-    return _sliced_at(rows, column, _measure(rows, column)[0])
+    quantiles = _measure(rows if measured_on is None else measured_on, column)[0]
+    return _sliced_at(rows, column, quantiles)
 
 
 def _measure(rows: DataFrame, column: str, *more: str) -> Row:

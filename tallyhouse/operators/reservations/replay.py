@@ -95,7 +95,8 @@ def unlimited_replay(
     Callers' starting tickets are included as rows without an ``op``. All rows have their ``step``,
     their ``period``, their person's ``last_period`` and a flag for a ``newcomer``'s first reserve.
     """
-    calls = clean_requests(with_slices(requests.where(f"{IS_RESERVE} OR {IS_CANCEL}"), order[-1]))
+    delivered = requests.where(f"{IS_RESERVE} OR {IS_CANCEL}")
+    calls = with_slices(clean_requests(delivered), order[-1], measured_on=delivered)
     if already_decided is not None:
         calls = calls.join(already_decided, "request_seq", "left_anti")
     rows = calls.unionByName(tickets.select(*TICKET), allowMissingColumns=True).selectExpr(
