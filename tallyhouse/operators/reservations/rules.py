@@ -63,7 +63,9 @@ def blanks_as_null(requests: DataFrame) -> DataFrame:
 
 def clean_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with blanks as null."""
-    return blanks_as_null(requests.dropDuplicates(["request_seq"]))
+    # With dropDuplicates, Spark would not see that two uses of the result can share later shuffles.
+    values = [F.first(name).alias(name) for name in requests.drop("request_seq").columns]
+    return blanks_as_null(requests.groupBy("request_seq").agg(*values).select(*requests.columns))
 
 
 def draw_tokens(requests: DataFrame, secret: str | None = None) -> DataFrame:
