@@ -15,29 +15,52 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.quoting import identifier
-from tallyhouse.operators.skew import SALT, hot_key_test, parallelism, salt
+from tallyhouse.operators.skew import (
+    SALT,
+    hot_key_hashes,
+    hot_key_test,
+    key_hash,
+    parallelism,
+    salt,
+)
 from tallyhouse.sources.scratch import checkpointed
 
 SLICE = "_slice"
+MAX_SLICES = 4_096
 
 _SLICES_PER_TASK = 4
-_MAX_SLICES = 4_096
 
 
-def with_slices(rows: DataFrame, column: str, measured_on: DataFrame | None = None) -> DataFrame:
+def with_slices(rows: DataFrame, column: str) -> DataFrame:
     """Add ``SLICE``: a number that rises with the numeric ``column`` and splits the rows evenly.
 
     There are a few slices per task; nulls fall in the first. The cuts are approximate quantiles,
-    which affects only how evenly work is spread, never a result. They can therefore be
-    ``measured_on`` a similar table that is cheaper to scan.
+    which affects only how evenly work is spread, never a result.
     """
-    quantiles = _measure(rows if measured_on is None else measured_on, column)[0]
-    return _sliced_at(rows, column, quantiles)
+    return _sliced_at(rows, column, _measure(rows, column)[0])
+
+
+def with_hot_slices(
+    rows: DataFrame, keys: Sequence[str], column: str, measured_on: DataFrame
+) -> DataFrame:
+    """As ``with_slices``, but a group with less than a slice's worth of rows stays in slice 0.
+
+    The cuts and the groups' sizes are ``measured_on`` a similar table that is cheaper to scan.
+    """
+    quantiles, hot = _measure(measured_on, column, hot_key_hashes(keys, 1 / _slice_count(rows)))
+    is_hot = F.expr(key_hash(keys)).isin(hot)
+    return _sliced_at(rows, column, quantiles).withColumn(
+        SLICE, F.when(is_hot, F.col(SLICE)).otherwise(0)
+    )
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return min(_SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
 
 
 def _measure(rows: DataFrame, column: str, *more: str) -> Row:
     """The quantiles of ``column`` at which to slice, and any ``more`` aggregates, in one scan."""
-    slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
+    slices = _slice_count(rows)
     shares = _double_array(number / slices for number in range(1, slices))
     quantiles = f"percentile_approx(double({identifier(column)}), {shares}, {2 * slices})"
     # Coalescing bounds the number of partial summaries that one task has to merge.

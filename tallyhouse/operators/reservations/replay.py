@@ -2,14 +2,17 @@
 
 Whether a cancel works depends on an earlier admission, and later admissions depend on that cancel.
 Yet people affect each other only once seats run out, so most of even a hot pool can be settled in
-parallel. The order is cut into *periods* of about equal traffic, and then:
+parallel. A hot pool's calls are cut into *periods* of about equal traffic, and then:
 
 1. Each person's calls are decided as if there were no limit. A cancel that matches no earlier
    ticket or reserve fails whatever happens.
 2. Totals per pool and period show from when a pool may be *contested*. Until then, step 1 stands.
 3. From then on, an upper bound on the free seats refuses the reserves that meet a full pool.
-4. Only the calls that are still in doubt are taken in order, per pool and each once.
-5. Every call's counter follows from a running sum within its period.
+4. Only the calls that are still in doubt are taken in order, per pool and each once. That gives a
+   *reading* of the counter at the opening of each period and at each contested success.
+5. Every call's outcome and counter follow from the readings before it in its period.
+
+Steps 2 to 4 carry only the few columns that they need.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import SLICE, with_slices
+from tallyhouse.operators.ordered import MAX_SLICES, SLICE, with_hot_slices
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
     HOLDER,
@@ -30,10 +33,13 @@ from tallyhouse.operators.reservations.rules import (
 )
 from tallyhouse.operators.reservations.sequential import (
     CANCEL,
+    CONTINUE,
     HOLD,
     OPEN,
     RELEASE,
     RESERVE,
+    SKIP,
+    STEP_COLUMNS,
     within_limits,
     without_limits,
 )
@@ -44,6 +50,7 @@ MOVE = f"int(succeeded) * CASE WHEN {IS_RESERVE} THEN 1 WHEN {IS_CANCEL} THEN -1
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def replay_requests(
@@ -55,26 +62,37 @@ def replay_requests(
 ) -> DataFrame:
     """The outcomes of deciding each pool's reserves and cancels one by one, in ``order``.
 
+    ``order`` is a number that no two requests share, which a 32-bit batch number may precede.
+
     A cancel frees both the seat and the person. Repeated rows count once. Other operations are
     ignored, and so is any ``request_seq`` in ``already_decided``. Each outcome also has its
     ``turn``, the pool's ``max_reservations`` and its ``counter`` after the request; the last two
     are null for an unknown pool.
     """
+    place = order[-1]
     calls = written(unlimited_replay(requests, tickets, order, already_decided))
-    rows = _triaged(calls.unionByName(_openings(calls, pools), allowMissingColumns=True), order)
-    doubtful = rows.where("in_doubt").repartition("pool_id")
-    doubtful = doubtful.sortWithinPartitions("pool_id", "period", *order)
-    decided = doubtful.mapInArrow(within_limits, rows.schema).where(f"step <= {CANCEL}")
-    settled = rows.where(f"NOT in_doubt OR step > {CANCEL}")
-
-    everything = decided.union(settled).where(f"op IS NOT NULL OR step = {OPEN}")
-    counted = _with_counters(everything, order)
-    outcomes = counted.where("op IS NOT NULL").selectExpr(
-        *requests.columns,
-        f"struct({', '.join(order)}) AS turn",
-        "seats AS max_reservations",
-        "counter",
-        "succeeded",
+    doubtful = _in_doubt(calls, _openings(calls, pools), place)
+    readings = (
+        doubtful.repartition("pool_id")
+        .sortWithinPartitions("pool_id", "period", place)
+        .mapInArrow(within_limits, doubtful.drop(*STEP_COLUMNS).schema)
+    )
+
+    # A reading has no ``op``, so it sorts just before the call that it confirms.
+    so_far = f"OVER (PARTITION BY pool_id, period ORDER BY {place}, op {_SO_FAR})"
+    contested = f"first(contested) {so_far}"
+    confirmed = f"last(if(op IS NULL, {place}, NULL), true) {so_far} <=> {place}"
+    outcomes = (
+        calls.where("op IS NOT NULL")
+        .unionByName(readings, allowMissingColumns=True)
+        .selectExpr(
+            *requests.columns,
+            f"struct({', '.join(order)}) AS turn",
+            f"first(seats) {so_far} AS max_reservations",
+            f"last(counter, true) {so_far} + if({contested}, 0, sum({MOVE}) {so_far}) AS counter",
+            f"if({contested}, {confirmed}, succeeded) AS succeeded",
+        )
+        .where("op IS NOT NULL")
     )
     return with_status(
         outcomes,
@@ -92,50 +110,50 @@ def unlimited_replay(
 ) -> DataFrame:
     """Each call once, with whether it would have ``succeeded`` in a pool without a limit.
 
-    Callers' starting tickets are included as rows without an ``op``. All rows have their ``step``,
-    their ``period``, their person's ``last_period`` and a flag for a ``newcomer``'s first reserve.
+    Callers' starting tickets are included as rows without an ``op`` or a ``period``. All rows have
+    their ``step``, their person's ``last_period`` and a flag for a ``newcomer``'s first reserve.
     """
+    *batch, place = order
+    if len(batch) > 1:
+        raise ValueError(f"An order has one or two columns, not {order}")
     delivered = requests.where(f"{IS_RESERVE} OR {IS_CANCEL}")
-    calls = with_slices(clean_requests(delivered), order[-1], measured_on=delivered)
+    calls = with_hot_slices(clean_requests(delivered), ["pool_id"], place, measured_on=delivered)
     if already_decided is not None:
         calls = calls.join(already_decided, "request_seq", "left_anti")
+    period = " + ".join([*(f"{MAX_SLICES}L * {name}" for name in batch), SLICE])
     rows = calls.unionByName(tickets.select(*TICKET), allowMissingColumns=True).selectExpr(
         *requests.columns,
-        f"struct({', '.join([*order[:-1], SLICE])}) AS period",
+        f"{period} AS period",
         # Calls that name nobody are not one person's, and must not gather in one task.
         f"if({IS_WELL_FORMED}, NULL, coalesce(request_seq, 0)) AS nobody",
     )
 
-    in_order = f"ORDER BY {', '.join(order)}"
-    person = "PARTITION BY pool_id, pesel, nobody"
-    follows_issue = f"lag(op IS NULL OR {IS_RESERVE}) OVER ({person}, idr {in_order})"
-    step = f"""CASE WHEN nobody IS NOT NULL THEN NULL WHEN op IS NULL THEN {HOLD}
-        WHEN {IS_RESERVE} THEN {RESERVE}
-        WHEN idr IS NOT NULL AND {follows_issue} THEN {CANCEL} END"""
-    rows = (
-        rows.repartition(*HOLDER, "nobody")
-        .selectExpr("*", f"{step} AS step")
-        .selectExpr(
-            "* EXCEPT (nobody)",
-            f"last(step, true) OVER ({person} {in_order} {_BEFORE}) AS previous",
-            f"""last(period) OVER ({person} {in_order}
-                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_period""",
-            f"""max(step = {CANCEL}) OVER ({person} {in_order}
-                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS cancels""",
-        )
-        .where(f"last_period.{SLICE} IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (previous, cancels)",
-            f"step <=> {RESERVE} AND previous IS NULL AS newcomer",
-            "step IS NOT NULL AND previous IS NULL AS succeeded",
-            # Without a limit, a reserve can work only as a person's first or right after a cancel.
-            f"""step IS NOT NULL AND cancels
-                AND {CANCEL} IN (step, coalesce(previous, {CANCEL})) AS in_chain""",
-        )
+    # With the person first, the sort can tell most rows apart by its short key prefix.
+    person = "PARTITION BY pesel, pool_id, nobody"
+    throughout = f"OVER ({person} ORDER BY period, {place} {_THROUGHOUT})"
+    asks = f"(nobody IS NULL AND (op IS NULL OR {IS_RESERVE}))"
+    asked = f"max({asks}) OVER ({person} ORDER BY period, {place} {_BEFORE})"
+    rows = rows.repartition(*HOLDER, "nobody").selectExpr(
+        "*",
+        f"CASE WHEN NOT {asks} THEN {SKIP} WHEN op IS NULL THEN {HOLD} ELSE {RESERVE} END AS step",
+        f"{asks} AND {asked} IS NOT TRUE AS succeeded",
+        f"{asks} AND {asked} IS NOT TRUE AND op IS NOT NULL AS newcomer",
+        f"max(period) {throughout} AS last_period",
+        f"max({asks}) {throughout} AND max({IS_CANCEL}) {throughout} AS may_cancel",
     )
-    chains = rows.where("in_chain").sortWithinPartitions(*HOLDER, *order)
-    followed = chains.mapInArrow(without_limits, rows.schema)
-    return rows.where("NOT in_chain").union(followed).drop("in_chain")
+
+    # For someone who never cancels, the first reserve works and nothing else does. The holder of a
+    # ticket who makes no call has a null ``may_cancel`` and is left out.
+    follows_issue = f"lag({asks}) OVER ({person}, idr ORDER BY period, {place})"
+    step = f"if({IS_CANCEL} AND idr IS NOT NULL AND {follows_issue}, {CANCEL}, step)"
+    followed = (
+        rows.where("may_cancel")
+        .withColumn("step", F.expr(step))
+        .sortWithinPartitions("pesel", "pool_id", "period", place)
+        .mapInArrow(without_limits, rows.schema)
+    )
+    decided = rows.where("NOT may_cancel").union(followed)
+    return decided.drop("nobody", "may_cancel")
 
 
 def _openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
@@ -180,43 +198,41 @@ def _openings(calls: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _triaged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Flag as ``in_doubt`` those calls and openings that the pool's loop has to see.
+def _in_doubt(calls: DataFrame, openings: DataFrame, place: str) -> DataFrame:
+    """The steps that the loop of a pool has to take.
 
-    That is the contested calls that may work, and the earlier successes of the people who call
-    in the contest, which become ``HOLD`` and ``RELEASE`` steps.
+    They are the openings, the contested calls that may work, and the earlier successes of the
+    people who call in the contest, which become ``HOLD`` and ``RELEASE`` steps.
     """
-    period = f"PARTITION BY pool_id, period ORDER BY {', '.join(order)}"
-    change = f"int(step <=> {CANCEL}) - int(newcomer)"
-    bounds = {
-        "free": f"sum(coalesce(free, {change})) OVER ({period} {_BEFORE})",
-        "contested_from": f"max(contested_from) OVER ({period})",
-    }
-    contested = "(period >= contested_from) IS TRUE"
-    has_room = f"free > least(min(free + {change}) OVER ({period} {_BEFORE}), 0)"
-    may_work = f"step IN ({OPEN}, {CANCEL}) OR step = {RESERVE} AND {has_room}"
+    steps = calls.where(f"step <> {SKIP}").select(
+        "pool_id", "period", place, *STEP_COLUMNS, "succeeded", "newcomer", "last_period"
+    )
+    period = f"PARTITION BY pool_id, period ORDER BY {place}, step"
+    change = f"int(step = {CANCEL}) - int(newcomer)"
+    may_work = f"step = {CANCEL} OR step = {RESERVE} AND has_room"
     carries_over = "succeeded AND last_period >= contested_from"
-    verdicts = {
-        "in_doubt": f"if({contested}, {may_work}, {carries_over}) IS TRUE",
-        "succeeded": f"succeeded IS TRUE AND NOT {contested}",
-        "step": f"""CASE WHEN {contested} OR step = {OPEN} THEN step
-            WHEN step = {CANCEL} THEN {RELEASE} ELSE {HOLD} END""",
-    }
-    for columns in (bounds, verdicts):
-        rows = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
-    return rows.drop("free", "contested_from", "last_period", "newcomer")
-
-
-def _with_counters(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Carry each period's opening through its calls.
-
-    A counter that stops at 0 is the plain running sum less that sum's lowest point below 0.
-    """
-    so_far = f"OVER (PARTITION BY pool_id, period ORDER BY {', '.join(order)} {_SO_FAR})"
-    opening = f"max(if(step = {OPEN}, counter, NULL)) {so_far}"
-    return rows.withColumns(
-        {
-            "seats": F.expr(f"max(seats) {so_far}"),
-            "counter": F.expr(f"{opening} + sum({MOVE}) {so_far}"),
-        }
-    ).withColumn("counter", F.expr(f"counter - least(min(if({MOVE} < 0, counter, 0)) {so_far}, 0)"))
+    return (
+        steps.unionByName(openings, allowMissingColumns=True)
+        .selectExpr(
+            "* EXCEPT (free, contested_from)",
+            f"sum(coalesce(free, {change})) OVER ({period} {_BEFORE}) AS free",
+            f"first(contested_from) OVER ({period} {_SO_FAR}) AS contested_from",
+        )
+        .selectExpr(
+            "*",
+            f"free > least(min(free + {change}) OVER ({period} {_BEFORE}), 0) AS has_room",
+            "(period >= contested_from) IS TRUE AS contested",
+        )
+        .where(f"if(step = {OPEN}, period IS NOT NULL, if(contested, {may_work}, {carries_over}))")
+        .selectExpr(
+            *TICKET,
+            "period",
+            place,
+            "seats",
+            "counter",
+            "contested",
+            f"""CASE WHEN step = {OPEN} THEN if(period > contested_from, {CONTINUE}, {OPEN})
+                WHEN contested THEN step WHEN step = {CANCEL} THEN {RELEASE}
+                ELSE {HOLD} END AS step""",
+        )
+    )

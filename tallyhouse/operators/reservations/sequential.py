@@ -13,53 +13,56 @@ from pyspark import cloudpickle
 # Ship the loops with each job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a row asks of a loop: to note the counter, to decide a call, or to take as given that a
-# person has or has not a ticket. A row that cannot change anything has no step.
-OPEN, RESERVE, CANCEL, HOLD, RELEASE = range(5)
+# What a row asks of a loop: nothing; to open a period with a given counter or with the one that it
+# has reached; to decide a call; or to take as given that a person has or has not a ticket.
+SKIP, OPEN, CONTINUE, RESERVE, CANCEL, HOLD, RELEASE = range(7)
+
+STEP_COLUMNS = ("pesel", "step", "idr")
 
 
 def without_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set ``succeeded`` as if seats never ran out, on rows sorted by pool, person and order."""
+    """Set ``succeeded`` as if seats never ran out, on rows sorted by person, pool and order."""
     current, holds, ticket = None, False, None
     for batch in batches:
         successes = []
-        for *holder, step, token in _rows(batch, "pool_id", "pesel", "step", "idr"):
-            if holder != current:
-                current, holds = holder, False
-            successes.append(holds and ticket == token if step == CANCEL else not holds)
-            if successes[-1]:
+        for pool, person, step, token in _rows(batch, "pool_id", *STEP_COLUMNS):
+            if (pool, person) != current:
+                current, holds = (pool, person), False
+            works = holds and ticket == token if step == CANCEL else step != SKIP and not holds
+            if works:
                 holds, ticket = not holds, token
+            successes.append(works)
         yield _with_values(batch, "succeeded", successes)
 
 
 def within_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set ``succeeded`` and ``counter`` on rows sorted by pool and order.
+    """Of steps sorted by pool and order, keep the openings and successes, with their ``counter``.
 
-    A pool's first ``OPEN`` row gives its limit and counter, and comes before any call to decide.
+    An ``OPEN`` row gives a pool's limit and counter, and one comes before any call to decide.
     """
     current = None
     for batch in batches:
-        successes, counters = [], []
-        for row, (pool, person, step, token) in enumerate(
-            _rows(batch, "pool_id", "pesel", "step", "idr")
-        ):
+        kept, counters = [], []
+        for row, (pool, person, step, token) in enumerate(_rows(batch, "pool_id", *STEP_COLUMNS)):
             if pool != current:
                 current, limit, counter, tickets = pool, None, None, {}
-            succeeded = False
+            is_read = step in (OPEN, CONTINUE)
             if step == RESERVE and counter < limit and person not in tickets:
-                succeeded, counter, tickets[person] = True, counter + 1, token
+                is_read, counter, tickets[person] = True, counter + 1, token
             elif step == CANCEL and tickets.get(person) == token:
-                succeeded, counter = True, max(counter - 1, 0)
+                is_read, counter = True, max(counter - 1, 0)
                 del tickets[person]
             elif step == HOLD:
                 tickets[person] = token
             elif step == RELEASE:
                 del tickets[person]
-            elif step == OPEN and counter is None:
+            elif step == OPEN:
                 limit, counter = (batch[name][row].as_py() for name in ("seats", "counter"))
-            successes.append(succeeded)
-            counters.append(counter)
-        yield _with_values(_with_values(batch, "succeeded", successes), "counter", counters)
+            if is_read:
+                kept.append(row)
+                counters.append(counter)
+        readings = batch.drop_columns(list(STEP_COLUMNS)).take(pa.array(kept, pa.int64()))
+        yield _with_values(readings, "counter", counters)
 
 
 def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:

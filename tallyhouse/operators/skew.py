@@ -30,10 +30,21 @@ def salt(spark: SparkSession, spread_by: str) -> Column:
     return F.expr(f"pmod(xxhash64({identifier(spread_by)}), {4 * parallelism(spark)})")
 
 
+def key_hash(keys: Sequence[str]) -> str:
+    """The number by which a key is counted."""
+    return f"xxhash64({', '.join(map(identifier, keys))})"
+
+
+def hot_key_hashes(keys: Sequence[str], share: float) -> str:
+    """An aggregate that lists the keys with over ``share`` of the rows, a thousand at most."""
+    share = max(share, _LEAST_HOT_SHARE)
+    commonest = f"approx_top_k({key_hash(keys)}, {round(1 / share)}, {_TRACKED_KEYS})"
+    return f"filter({commonest}, entry -> entry.count > count(*) * {share!r}D).item"
+
+
 def hot_key_test(spark: SparkSession, keys: Sequence[str]) -> str:
     """An aggregate that says whether some key holds more than one task's share of the rows."""
-    key = f"xxhash64({', '.join(map(identifier, keys))})"
-    largest = f"coalesce(get(approx_top_k({key}, 1, {_TRACKED_KEYS}), 0).count, 0)"
+    largest = f"coalesce(get(approx_top_k({key_hash(keys)}, 1, {_TRACKED_KEYS}), 0).count, 0)"
     return f"{largest} > count(*) * {max(1 / parallelism(spark), _LEAST_HOT_SHARE)!r}D"
 
 

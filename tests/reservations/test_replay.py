@@ -5,6 +5,8 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.operators.ordered import with_slices
+from tallyhouse.operators.reservations import replay
 from tallyhouse.operators.reservations.replay import replay_requests
 from tallyhouse.operators.reservations.rules import ARRIVAL_ORDER, CALL_ORDER
 from tallyhouse.operators.reservations.state import active_reservations, attempt_log, pool_occupancy
@@ -242,6 +244,33 @@ def test_every_counter_matches_the_sequential_office(spark, seed, people):
     assert_rows(outcomes.select("request_seq", "status", "counter"), expected)
 
 
+@pytest.mark.parametrize(
+    ("seed", "people", "order", "sort"),
+    [(9, 6, CALL_ORDER, in_call_order), (10, 40, ARRIVAL_ORDER, in_arrival_order)],
+)
+def test_cutting_every_pool_into_periods_changes_nothing(
+    spark, monkeypatch, seed, people, order, sort
+):
+    monkeypatch.setattr(
+        replay, "with_hot_slices", lambda rows, keys, column, measured_on: with_slices(rows, column)
+    )
+    scenario = Scenario.random(seed, pools=200, requests=12_000, people=people)
+    office, expected = scenario.office(), []
+    for request in sort(scenario.requests):
+        status = office.decide(request)
+        expected.append((request.request_seq, status, office.counters.get(request.pool_id)))
+    outcomes = replay_requests(*scenario.frames(spark), order)
+    assert_rows(outcomes.select("request_seq", "status", "counter"), expected)
+
+
+def test_only_a_hot_pool_is_cut_into_periods(spark):
+    calls = [reserve(seq, person(seq), pool=1 if seq % 3 else seq % 100 + 2) for seq in range(900)]
+    requests, _, tickets = Scenario(calls, [], []).frames(spark)
+    periods = replay.unlimited_replay(requests, tickets).select("pool_id", "period").distinct()
+    counts = Counter(pool for pool, _ in periods.collect())
+    assert counts.pop(1) > 8 and set(counts.values()) == {1}
+
+
 def test_final_state_queries(spark, data):
     scenario = Scenario.load(data)
     office = scenario.office()
