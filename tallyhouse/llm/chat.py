@@ -44,9 +44,11 @@ def format_conversations(messages: DataFrame, max_messages: int = 1_000) -> Data
     Messages are ordered by turn, null last, and ties by role and text. Repeated rows are all kept.
     A null role or text is empty, and rows without a ``conv_id`` form one conversation.
 
-    A conversation is part 0, unless it has over ``max_messages``: then it is cut between turns into
-    consecutive parts of about that many, so that no task gathers a group of unbounded size.
+    A conversation is part 0, unless it has over ``max_messages``: then it is cut into consecutive
+    parts of that many, through ties and copies too, so that no task gathers an unbounded group.
     """
+    if max_messages < 1:
+        raise ValueError("max_messages must be positive")
     rows = messages.select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
@@ -132,15 +134,36 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
 
 def _with_parts(rows: DataFrame, max_messages: int) -> DataFrame:
-    """Add ``part``. Only the turn numbers of the long conversations are ranked, in slices."""
+    """Add ``part``. Only the messages of the long conversations are ranked."""
     rows = rows.withColumn("key", F.expr("coalesce(string(conv_id), '')"))
     long = written(rows.groupBy("key").count().where(f"count > {max_messages:d}").select("key"))
     if long.isEmpty():
         return rows.withColumn("part", F.expr("0L"))
-    turns = lookup(rows, long, ["key"], spread_by="turn", how="left_semi").groupBy("key", "turn")
-    counted = running(written(turns.count()), ["key"], ["turn"], sums={"so_far": "count"})
-    parts = counted.selectExpr("key", "turn", f"(so_far - count) DIV {max_messages:d} AS part")
-    return rows.join(written(parts), ["key", "turn"], "left").fillna({"part": 0})
+    whole, to_cut = (
+        lookup(rows, long, ["key"], spread_by="text", how=how) for how in ("left_anti", "left_semi")
+    )
+    return whole.withColumn("part", F.expr("0L")).unionByName(_cut(to_cut, max_messages))
+
+
+def _cut(rows: DataFrame, size: int) -> DataFrame:
+    """Number each conversation's runs of ``size`` messages. Copies are ranked as one row."""
+    order = ["key", "turn", "role", "text"]
+    # The rows are distinct and fully sorted, so a retried task gives them the same places.
+    placed = written(
+        rows.groupBy(*rows.columns)
+        .agg(F.expr("count(*) AS copies"))
+        .orderBy(*order)
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    ranked = running(placed, ["key"], ["place"], sums={"until": "copies"})
+    parts = f"explode(sequence((until - copies) DIV {size:d}, (until - 1) DIV {size:d}))"
+    in_part = f"least(until, (part + 1) * {size:d}) - greatest(until - copies, part * {size:d})"
+    return (
+        ranked.withColumn("part", F.expr(parts))
+        .repartition("key", "part")
+        .withColumn("copy", F.expr(f"explode(sequence(1, {in_part}))"))
+        .select(*rows.columns, "part")
+    )
 
 
 def _merged(messages: Column) -> Column:

@@ -71,6 +71,15 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     assert_rows(sizes, [*((1, part, 100) for part in range(9)), (1, 9, 50), (2, 0, 1)])
 
 
+def test_tied_turns_and_copies_are_cut_into_bounded_parts_too(spark):
+    rows = [(1, None, "user", f"line {number}") for number in range(420)]
+    rows += [(1, 7, "assistant", "again")] * 530
+    formatted = format_conversations(messages(spark, rows), max_messages=100)
+    sizes = formatted.select("part", F.size(read_messages(F.col("text"))))
+    assert_rows(sizes, [*((part, 100) for part in range(9)), (9, 50)])
+    assert_rows(conversation_digests(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_no_messages(spark):
     assert conversation_digests(format_conversations(messages(spark, []))).isEmpty()
 
