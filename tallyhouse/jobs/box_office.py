@@ -6,6 +6,7 @@ writes only the tickets and counters that it changes.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reservations.admission import cancel_reservations
 from tallyhouse.operators.reservations.reconciliation import counter_findings, repaired_pools
-from tallyhouse.operators.reservations.replay import replay_requests
+from tallyhouse.operators.reservations.replay import callers_tickets, replay_requests
 from tallyhouse.operators.reservations.rules import (
     CALL_ORDER,
     HOLDER,
     IS_CANCEL,
     IS_DONE,
     IS_RESERVE,
-    IS_WELL_FORMED,
     TICKET,
     draw_tokens,
 )
@@ -40,7 +40,7 @@ from tallyhouse.sources.tables import empty_table
 
 # Neighbouring pools share a partition, so a job does not open the files of dormant events.
 _POOL_BLOCK = "pmod(pool_id DIV 4096, 256)"
-# What a pool and a well-formed person take in a broadcast.
+# What a caller's key takes in a broadcast.
 _BYTES_PER_CALLER = 64
 
 POOLS = Table("counters", keys=("pool_id",))
@@ -185,14 +185,12 @@ class _Reach:
             self.decided = log.where(F.col("request_seq").between(lowest, highest))
 
     def of_callers(self) -> tuple[DataFrame, DataFrame]:
-        """The pools and tickets. A batch that counts as small picks its own out during the scan."""
+        """The callers' tickets, sifted during the scan, and the pools: a small batch's own only."""
+        of_callers = partial(callers_tickets, requests=self._requests, request_count=self._count)
+        tickets = self._store.read(TICKETS, self._blocks, keys=of_callers)
         if self._count * _BYTES_PER_CALLER > broadcast_bytes(self._store.spark):
-            return self.pools, self.tickets
-        callers = self._requests.where(IS_WELL_FORMED)
-        return (
-            self._store.read(POOLS, keys=F.broadcast(self._requests.select("pool_id"))),
-            self._store.read(TICKETS, self._blocks, keys=F.broadcast(callers.select(*HOLDER))),
-        )
+            return self.pools, tickets
+        return self._store.read(POOLS, keys=F.broadcast(self._requests.select("pool_id"))), tickets
 
     def commit(
         self,

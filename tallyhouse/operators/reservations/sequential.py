@@ -1,9 +1,10 @@
-"""The two steps of a replay that have to take calls one by one.
+"""The steps of a replay that have to take calls one by one.
 
-Spark selects, partitions and sorts the few rows that need this. The loops only carry one person's
+Spark selects, partitions and sorts the rows that need this. The loops only carry one person's
 ticket, or one pool's counter and the tickets of those who still compete for it.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -40,29 +41,53 @@ def within_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     An ``OPEN`` row gives a pool's limit and counter, and one comes before any call to decide.
     """
-    current = None
+    for batch, is_read, counters, _ in _follow_pools(batches):
+        readings = _with_values(batch.drop_columns(list(STEP_COLUMNS)), "counter", counters)
+        yield readings.filter(pa.array(is_read, pa.bool_()))
+
+
+def whole_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every step, sorted by pool and order, its ``succeeded``, ``counter`` and ``seats``.
+
+    In a pool without an ``OPEN`` row nothing succeeds, and the other two are null.
+    """
+    for batch, *columns in _follow_pools(batches):
+        for name, values in zip(("succeeded", "counter", "seats"), columns):
+            batch = _with_values(batch, name, values)
+        yield batch
+
+
+def _follow_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each batch, and per row: if it is an opening or a success, the counter, and the limit."""
+    current, seats, limit, counter, tickets = None, None, None, None, {}
     for batch in batches:
-        kept, counters = [], []
-        for row, (pool, person, step, token) in enumerate(_rows(batch, "pool_id", *STEP_COLUMNS)):
+        flags, counters, limits = [], [], []
+        openings = batch.select(["seats", "counter"]).filter(batch["step"].to_numpy() == OPEN)
+        starts = zip(*(column.to_pylist() for column in openings.columns))
+        for pool, person, step, token in _rows(batch, "pool_id", *STEP_COLUMNS):
             if pool != current:
-                current, limit, counter, tickets = pool, None, None, {}
-            is_read = step in (OPEN, CONTINUE)
-            if step == RESERVE and counter < limit and person not in tickets:
-                is_read, counter, tickets[person] = True, counter + 1, token
-            elif step == CANCEL and tickets.get(person) == token:
-                is_read, counter = True, max(counter - 1, 0)
-                del tickets[person]
+                current, seats, counter, tickets = pool, None, None, {}
+            is_read = False
+            if step == RESERVE:
+                if counter is not None and counter < limit and person not in tickets:
+                    is_read, counter, tickets[person] = True, counter + 1, token
+            elif step == CANCEL:
+                if counter is not None and tickets.get(person) == token:
+                    is_read, counter = True, max(counter - 1, 0)
+                    del tickets[person]
             elif step == HOLD:
                 tickets[person] = token
             elif step == RELEASE:
                 del tickets[person]
             elif step == OPEN:
-                limit, counter = (batch[name][row].as_py() for name in ("seats", "counter"))
-            if is_read:
-                kept.append(row)
-                counters.append(counter)
-        readings = batch.drop_columns(list(STEP_COLUMNS)).take(pa.array(kept, pa.int64()))
-        yield _with_values(readings, "counter", counters)
+                is_read, (seats, counter) = True, next(starts)
+                limit = math.inf if seats is None else seats
+            elif step == CONTINUE:
+                is_read = True
+            flags.append(is_read)
+            counters.append(counter)
+            limits.append(seats)
+        yield batch, flags, counters, limits
 
 
 def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:

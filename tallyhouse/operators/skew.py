@@ -19,6 +19,11 @@ _BYTES_PER_FIELD = 24
 _TRACKED_KEYS = 4_096
 _LEAST_HOT_SHARE = 0.001
 
+# What a 64-bit word of a Bloom filter takes in a broadcast, and how many keys may share a word:
+# at this many, it stops half of the other rows.
+_BYTES_PER_WORD = 64
+_KEYS_PER_WORD = 40
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -65,6 +70,27 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Every row that matches one of ``keys``, and perhaps some others. Equal keys fare alike.
+
+    ``keys``, of ``key_count`` rows, become a Bloom filter within the session's broadcast limit, so
+    ``rows`` is thinned during its scan. Too many keys for that are joined exactly, by a shuffle.
+    """
+    words = broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD
+    if key_count >= words * _KEYS_PER_WORD:
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    code = key_hash(keys.columns)
+    word = f"pmod(shiftright({code}, 12), {words})"
+    bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(shiftright({code}, 6) & 63)))"
+    # A hash depends on the type as well as the value.
+    alike = keys.withColumns(
+        {name: F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns}
+    )
+    marks = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _marks"))
+    is_marked = F.expr(f"{word} = _word AND ({bits} & ~_marks) = 0")
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
 ) -> DataFrame:

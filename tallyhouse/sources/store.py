@@ -15,7 +15,7 @@ A job that stops before its commit has changed nothing, and nothing is ever dele
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -141,13 +141,21 @@ class Store:
         return sorted(set(self.folders(table).values()) - {None})
 
     def read(
-        self, table: Table, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+        self,
+        table: Table,
+        partitions: Iterable[str] | None = None,
+        keys: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """All rows, or those of some ``partitions`` and ``keys``. Later commits change nothing."""
+        """All rows, or those of some ``partitions`` and ``keys``. Later commits change nothing.
+
+        ``keys`` is a table of them, or a function that filters rows by their keys alone.
+        """
 
         def picked(rows: DataFrame) -> DataFrame:
             if keys is None:
                 return rows
+            if callable(keys):
+                return keys(rows)
             return rows.join(keys, list(table.keys), "left_semi").select(*rows.columns)
 
         table, folders = self.table(table.name), self.folders(table)

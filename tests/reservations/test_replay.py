@@ -271,6 +271,32 @@ def test_only_a_hot_pool_is_cut_into_periods(spark):
     assert counts.pop(1) > 8 and set(counts.values()) == {1}
 
 
+def one_hot_pool_among_many() -> Scenario:
+    """People below 300 call the hot pool 1, the next 600 call others, and the rest do not call."""
+    pool_of = [1] * 300 + [2 + number % 100 for number in range(600)]
+    calls = [reserve(2 * (n * 7 % 900), person(n), pool) for n, pool in enumerate(pool_of)]
+    calls += [cancel(c.request_seq + 401, c.pesel, c.idr, c.pool_id) for c in calls[::3]]
+    held = [(f"H{n}", pool_of[n % 900], person(n), START) for n in range(0, 9_000, 11)]
+    return Scenario(calls, [(1, 100, 30), *((pool, 4, 1) for pool in range(2, 100))], held)
+
+
+def test_only_a_hot_pool_pays_for_the_pass_by_person(spark):
+    scenario = one_hot_pool_among_many()
+    with rows_seen_by(spark, "without_limits") as seen:
+        outcomes = rows_of(replay_requests(*scenario.frames(spark)), *OUTCOME)
+    assert_rows(outcomes, scenario.office().outcomes(in_call_order(scenario.requests)))
+    assert set(seen.value) == {person(number) for number in range(0, 300, 3)}
+
+
+def test_ordinary_pools_take_each_call_once_and_only_their_callers_tickets(spark):
+    scenario = one_hot_pool_among_many()
+    with rows_seen_by(spark, "whole_pools") as seen:
+        rows_of(replay_requests(*scenario.frames(spark)))
+    callers = [call.pesel for call in scenario.requests if call.pool_id != 1]
+    holders = [pesel for _, _, pesel, _ in scenario.tickets if pesel in callers]
+    assert Counter(filter(None, seen.value)) == Counter(callers + holders)
+
+
 def test_final_state_queries(spark, data):
     scenario = Scenario.load(data)
     office = scenario.office()

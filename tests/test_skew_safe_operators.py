@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import components
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordered import rank_highest_first, running, running_count
-from tallyhouse.operators.skew import fits_broadcast, has_hot_key, lookup
+from tallyhouse.operators.skew import fits_broadcast, has_hot_key, lookup, sifted
 from tallyhouse.session import BROADCAST_BYTES
 from tests.support import assert_rows, frame, rows_of
 
@@ -125,6 +125,23 @@ def test_a_hot_key_is_spread_over_tasks(spark, plain_shuffles):
     assert largest_task_share(ranked) < 0.25
 
 
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "most_others"), [(0, 0), (640, 0), (6_400, 1_000), (10_000_000, 5)]
+)
+def test_sifting_keeps_every_match_and_few_others(spark, configure, broadcast_bytes, most_others):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    rows = [(number, number % 7 - 3, f"n{number % 5_000}") for number in range(10_000)]
+    keys = [row[1:] for row in rows[::20]] * 2 + [(None, "n1"), (1, None)]
+    kept = sifted(
+        frame(spark, "id INT, key BIGINT, name STRING", rows),
+        frame(spark, "key INT, name STRING", keys),
+        len(keys),
+    )
+    counts = Counter(rows_of(kept))
+    assert all(counts.pop(row) == 1 for row in rows[::20])
+    assert counts.total() <= most_others
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
 def test_components_of_chains_stars_and_pairs(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
