@@ -19,11 +19,21 @@ MEBIBYTE = 1024**2
 def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows so that each part has about ``text_bytes`` of ``text``."""
     for batch in batches:
+        release_freed_memory()
         starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, end in pairwise(run_bounds(starts // text_bytes)):
             yield batch.slice(first, end - first)
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what Arrow's allocator and the one under NumPy keep after a free.
+
+    Neither can use what the other keeps, so in a reused worker the peaks of different jobs add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """The bounds of a ragged array whose rows have ``sizes``."""
     bounds = np.zeros(len(sizes) + 1, np.int64)

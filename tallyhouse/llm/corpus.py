@@ -8,6 +8,10 @@ from tallyhouse.sources.scratch import written
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Spark otherwise hands Python up to 64 MB at once, and a task holds several copies of that outside
+# the heap, although it works on a few megabytes at a time. A longer row still travels whole.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -58,6 +62,9 @@ def bounded_sample(rows: DataFrame, key: str, at_most: int, seed: int = 0) -> Da
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """As ``written``, for a bulky table: compressed harder, and its shuffle files freed at once."""
-    with configured(rows.sparkSession, _SPARING_DISK):
+    """As ``written``, for a bulky table: compressed harder, and its shuffle files freed at once.
+
+    Its Python steps get their rows in ``SMALL_BATCHES``.
+    """
+    with configured(rows.sparkSession, _SPARING_DISK | SMALL_BATCHES):
         return written(rows)

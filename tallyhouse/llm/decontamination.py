@@ -150,7 +150,9 @@ def _scan(
     indexes = list(_indexes(items.value, search, fold))
     # Texts are searched together, with gaps between them that no match can afford to cross.
     gap = np.full(search.budget(2 * search.passage_chars) + 1, GAP)
-    for batch in slices(batches, 2 * MEBIBYTE):
+
+    def matches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """A function of its own, so that a slice's arrays are freed before the next is folded."""
         strings = batch["text"].to_pylist()
         lengths = np.array(list(map(len, strings)))
         firsts = bounds_of(lengths + len(gap))
@@ -165,3 +167,6 @@ def _scan(
                 item = [origin.take(found.passage) for origin in origins]
                 columns = [batch["doc_id"].take(row), *item, found.edits, *span]
                 yield pa.record_batch(columns, names=_MATCH)
+
+    for batch in slices(batches, 2 * MEBIBYTE):
+        yield from matches(batch)

@@ -87,6 +87,7 @@ def reduced_rows(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     blocks = total_bytes // _BLOCK_BYTES + 1
 
     def shared_entries(cells: pa.Table) -> pa.Table:
+        arrays.release_freed_memory()
         entries = _without_lone_columns(_Entries.unpack(cells))
         return pa.table(entries.pack(entries.doc_id.view(np.uint64), blocks))
 
@@ -140,31 +141,38 @@ def _shingle_sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _stripes(
     width: int, blocks: int, total_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The cells of one stripe after another. No stripe's arrays outlive its cells."""
+    for stripe in arrays.slices(batches, _STRIPE_BYTES):
+        yield _cells(stripe, width, blocks, total_bytes)
+
+
+def _cells(stripe: pa.RecordBatch, width: int, blocks: int, total_bytes: int) -> pa.RecordBatch:
     """Deal entries to the blocks of their columns, and each row's size to any block.
 
     A column that is common within the stripe is shared for certain. Beyond a few witnesses, which
     show that to other stripes, its entries need not meet and are dealt by document instead.
     """
-    for stripe in arrays.slices(batches, _STRIPE_BYTES):
-        ids = stripe["doc_id"].to_numpy()
-        columns, sizes = _shingle_sets(stripe["text"], width)
-        entries = _Entries(
-            np.append(columns, sizes.astype(np.uint64)),
-            np.append(np.repeat(ids, sizes), ids),
-            np.repeat(np.array([_UNCOUNTED, _ROW_SIZE], np.uint8), [len(columns), len(ids)]),
-        )
-
-        order = np.argsort(columns)
-        bounds = arrays.run_bounds(columns[order])
-        common = np.flatnonzero(np.diff(bounds) > _WITNESSES)
-        firsts, counts = bounds[common], bounds[common + 1] - bounds[common]
-        estimates = counts * max(total_bytes / stripe["text"].nbytes, 1)
-        entries.level[order[arrays.ranges(firsts, counts)]] = np.repeat(_level(estimates), counts)
-
-        by_document = entries.level == _ROW_SIZE
-        by_document[order[arrays.ranges(firsts + _WITNESSES, counts - _WITNESSES)]] = True
-        keys = np.where(by_document, entries.doc_id.view(np.uint64), entries.column)
-        yield entries.pack(keys, blocks)
+    ids = stripe["doc_id"].to_numpy()
+    # Splitting and hashing take many times the size of the text, so they get it in parts.
+    parts = (part["text"] for part in arrays.slices([stripe], arrays.MEBIBYTE))
+    columns, sizes = map(np.concatenate, zip(*(_shingle_sets(text, width) for text in parts)))
+    entries = _Entries(
+        np.append(columns, sizes.astype(np.uint64)),
+        np.append(np.repeat(ids, sizes), ids),
+        np.repeat(np.array([_UNCOUNTED, _ROW_SIZE], np.uint8), [len(columns), len(ids)]),
+    )
+
+    order = np.argsort(columns)
+    bounds = arrays.run_bounds(columns[order])
+    common = np.flatnonzero(np.diff(bounds) > _WITNESSES)
+    firsts, counts = bounds[common], bounds[common + 1] - bounds[common]
+    estimates = counts * max(total_bytes / stripe["text"].nbytes, 1)
+    entries.level[order[arrays.ranges(firsts, counts)]] = np.repeat(_level(estimates), counts)
+
+    by_document = entries.level == _ROW_SIZE
+    by_document[order[arrays.ranges(firsts + _WITNESSES, counts - _WITNESSES)]] = True
+    keys = np.where(by_document, entries.doc_id.view(np.uint64), entries.column)
+    return entries.pack(keys, blocks)
 
 
 def _without_lone_columns(entries: _Entries) -> _Entries:

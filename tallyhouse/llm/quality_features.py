@@ -16,10 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import MEBIBYTE, owners, slices, split_words, to_binary, to_bytes
-from tallyhouse.llm.corpus import texts
+from tallyhouse.llm.corpus import text_of
 
 # Any other byte, which means a control code or part of a non-ASCII character, is of class 0.
 _BYTE_CLASSES = ("", string.ascii_lowercase, string.ascii_uppercase, string.digits)
@@ -39,20 +38,20 @@ VIEWS = {
 }
 
 
-def document_views(docs: DataFrame, *carried: Column) -> DataFrame:
-    """``doc_id, is_blank, content, metadata``, each view packed as half-precision numbers.
+def document_views(docs: DataFrame) -> DataFrame:
+    """``doc_id, is_blank, content, metadata``, each view packed as half-precision numbers."""
+    schema = "doc_id BIGINT, is_blank BOOLEAN, content BINARY, metadata BINARY"
+    return docs.select(F.col("doc_id").cast("long"), *view_inputs()).mapInArrow(describe, schema)
 
-    Any ``carried`` columns are passed along.
-    """
-    rows = texts(
-        docs,
+
+def view_inputs() -> list[Column]:
+    """The columns from which ``describe`` makes a document's views."""
+    return [
+        text_of("text"),
         F.expr(f"pmod(xxhash64(source), {_SOURCE_BUCKETS}) AS source"),
         F.expr(f"pmod(xxhash64(lang), {_LANGUAGE_BUCKETS}) AS lang"),
         F.expr(f"least(int(log2(greatest(n_chars, 1))), {_LENGTH_BUCKETS - 1}) AS length"),
-        *carried,
-    )
-    views = StructType.fromDDL("is_blank BOOLEAN, content BINARY, metadata BINARY")
-    return rows.mapInArrow(_describe, StructType([*rows.drop(*_INPUTS).schema, *views]))
+    ]
 
 
 def unpack(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
@@ -61,7 +60,8 @@ def unpack(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
     return numbers.reshape(-1, VIEWS[view]).astype(float)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, in order, with the views in place of the ``view_inputs``."""
     for batch in slices(batches, MEBIBYTE):
         yield (
             batch.drop_columns(_INPUTS)

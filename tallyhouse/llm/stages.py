@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
+from tallyhouse.llm.corpus import DOCUMENT_COLUMNS, SMALL_BATCHES, read_corpus_table
 from tallyhouse.llm.decontamination import benchmark_matches
 from tallyhouse.llm.exact_dedup import deduplicate
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.packing import pack_sequences
 from tallyhouse.llm.quality import filter_by_quality
 from tallyhouse.operators.skew import lookup
+from tallyhouse.session import configured
 from tallyhouse.sources.scratch import Workspace, clearing_scratch, written
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -64,7 +65,7 @@ def _identified(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     """Only the rejected ids outlast the search for them; its working tables are cleared."""
     verdicts = Workspace(docs.sparkSession)
-    with clearing_scratch():
+    with clearing_scratch(), configured(docs.sparkSession, SMALL_BATCHES):
         ids = verdicts.keep("rejected", find_rejected().select("doc_id").distinct())
     return lookup(_identified(docs), ids, ["doc_id"], spread_by="text", how="left_anti")
 
